@@ -1,0 +1,35 @@
+"""How the documents that other writers offer break the collection's validator."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stockroom.functions import variants
+from stockroom.operators import validation
+from stockroom.sources.tables import read_table
+
+
+def validate_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the required fields that each offered document lacks, or that it is no object at all."""
+    offered = read_table(spark, data_dir, "incoming_docs")
+    found = list_violations(offered, validation.MISSING, validation.NOT_AN_OBJECT)
+    return found.select("doc_no", "path", "problem", "document_id")
+
+
+def validate_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fields of offered documents whose type isn't the declared one."""
+    found = list_violations(read_table(spark, data_dir, "incoming_docs"), validation.WRONG_TYPE)
+    return found.select("doc_no", "path", "expected", "actual")
+
+
+def validate_stock_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stock quantities of offered documents that are numbers below zero."""
+    found = list_violations(read_table(spark, data_dir, "incoming_docs"), validation.BELOW_MINIMUM)
+    return found.select("doc_no", "path", "value", "document_id")
+
+
+def list_violations(offered: DataFrame, *problems: str) -> DataFrame:
+    """One row per violation of the given kinds, with the document's ``_id`` if that is a string."""
+    document_id = variants.as_string(variants.field(F.col("document"), "_id"))
+    checked = validation.validate(offered, "doc")
+    found = checked.select("doc_no", F.inline("violations"), document_id.alias("document_id"))
+    return found.where(F.col("problem").isin(*problems))
