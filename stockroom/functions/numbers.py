@@ -33,7 +33,10 @@ def to_int(value: Column, value_type: DataType) -> Column:
 
 
 def units_or(value: Column, default: int) -> Column:
-    """A count of units that is safe to add up: the default if unknown, and never below zero."""
+    """A count of units that is safe to add up: the default if unknown, and never below zero.
+
+    The default comes first, or an unknown reorder level would end up as 0.
+    """
     return F.greatest(F.coalesce(value, F.lit(default)), F.lit(0))
 
 

@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 from stockroom.functions.numbers import is_numeral
 from stockroom.schema import PRICE
 
+# The JSON type behind each of Spark's variant types, by the first letters of its name.
+_JSON_TYPES = """map(
+    'STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
+    'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object')"""
+
+# Integers beyond 64 bits are held as decimals of scale 0. So is 4.0, but with fewer digits.
+_INTEGER = r"BIGINT|DECIMAL\((19|[23]\d),0\)"
+
 
 def parse(text: Column) -> Column:
     """The value of a complete JSON text, else null."""
@@ -50,18 +58,7 @@ def elements(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """One of string, number, boolean, null, array and object; SQL null for an absent value."""
-    names = {
-        "STR": "string",
-        "BIG": "number",
-        "DEC": "number",
-        "DOU": "number",
-        "BOO": "boolean",
-        "VOI": "null",
-        "ARR": "array",
-        "OBJ": "object",
-    }
-    by_prefix = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return by_prefix[F.substring(F.schema_of_variant(value), 1, 3)]
+    return F.try_element_at(F.expr(_JSON_TYPES), F.left(F.schema_of_variant(value), F.lit(3)))
 
 
 def is_string(value: Column) -> Column:
@@ -74,8 +71,7 @@ def is_number(value: Column) -> Column:
 
 def is_integer(value: Column) -> Column:
     """Whether a number was written without a fraction or an exponent; 4.0 was not."""
-    # Both 4.0 and integers beyond 64 bits are held as decimals of scale 0; only the latter are long.
-    return F.schema_of_variant(value).rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$")
+    return F.schema_of_variant(value).rlike(f"^({_INTEGER})$")
 
 
 def as_string(value: Column) -> Column:
@@ -85,7 +81,7 @@ def as_string(value: Column) -> Column:
 
 def as_label(value: Column) -> Column:
     """An id or a name: a string as it is, an integer as its digits, else null."""
-    return F.when(is_string(value) | is_integer(value), value.cast("string"))
+    return F.when(F.schema_of_variant(value).rlike(f"^(STRING|{_INTEGER})$"), value.cast("string"))
 
 
 def as_price(value: Column) -> Column:

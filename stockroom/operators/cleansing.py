@@ -1,11 +1,13 @@
 """Checking a raw feed's columns, cleansing its values and telling valid rows from rejects."""
 
-from functools import reduce
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from stockroom.functions.numbers import to_int, units_or
 from stockroom.functions.text import is_empty, labels_that_apply
@@ -15,6 +17,7 @@ from stockroom.session import require_utc
 
 MISSING_COLUMN = "missing_column:%s"
 TYPE_MISMATCH = "type_mismatch:%s:expected=string:actual=%s"
+BAD_TIMESTAMP = "bad_timestamp:last_updated"
 
 
 class MissingColumnsError(ValueError):
@@ -43,60 +46,66 @@ def select_feed_columns(feed: DataFrame, *keep: str) -> DataFrame:
     absent = [name for name in FEED_COLUMNS if name not in spelling]
     if absent:
         raise MissingColumnsError(f"The feed lacks these columns: {', '.join(absent)}")
-    return feed.select(*(feed[spelling[name]].alias(name) for name in FEED_COLUMNS), *keep)
-
-
-class Cleansing:
-    """The cleansing rules as expressions over a raw feed, whatever types its columns have."""
-
-    def __init__(self, feed: DataFrame, *keep: str):
-        require_utc(feed.sparkSession)
-        self.feed = select_feed_columns(feed, *keep)
-        self.keep = keep
-        types = {field.name: field.dataType for field in self.feed.schema}
-
-        #: Ids and batch number without surrounding spaces. Case and other white space stay.
-        self.trimmed = {
-            name: F.trim(F.col(name).cast("string")) for name in (*ID_COLUMNS, "batch_number")
-        }
-        #: Quantities as read: null where unreadable, and possibly negative.
-        self.integers = {q.column: to_int(F.col(q.column), types[q.column]) for q in QUANTITIES}
-        #: Quantities with defaults filled in first, so that an unknown level is 25 and not 0.
-        self.quantities = {q.column: units_or(self.integers[q.column], q.default) for q in QUANTITIES}
-        self.updated_at = to_time(F.col("last_updated"), types["last_updated"])
-        #: Each reason to reject a row, with its condition.
-        self.faults = {f"blank:{name}": is_empty(self.trimmed[name]) for name in ID_COLUMNS} | {
-            "bad_timestamp:last_updated": self.updated_at.isNull()
-        }
-
-    @property
-    def is_rejected(self) -> Column:
-        return reduce(or_, self.faults.values())
-
-    @property
-    def report_columns(self) -> list[Column]:
-        values = self.trimmed | self.quantities | {"updated_at": self.updated_at}
-        return [values[name].alias(name) for name in REPORT_COLUMNS]
-
-    def cleansed(self) -> DataFrame:
-        """Every row cleansed, valid or not."""
-        return self.feed.select(*self.report_columns, *self.keep)
-
-    def accepted(self) -> DataFrame:
-        """The valid rows, cleansed. Repeats stay."""
-        return self.feed.where(~self.is_rejected).select(*self.report_columns, *self.keep)
-
-    def rejected(self) -> DataFrame:
-        """The other rows exactly as they came, with all their ``reasons``. Repeats stay."""
-        reasons = labels_that_apply(self.faults)
-        return self.feed.where(self.is_rejected).withColumn("reasons", reasons)
+    return feed.select(*(spelling[name] for name in FEED_COLUMNS), *keep).toDF(*FEED_COLUMNS, *keep)
+
+
+@dataclass(frozen=True)
+class Rules:
+    """The cleansing rules, as expressions over the raw feed columns."""
+
+    #: Ids and batch number without surrounding spaces. Case and other white space stay.
+    trimmed: Mapping[str, Column]
+    #: Quantities as read: null where unreadable, and possibly negative.
+    integers: Mapping[str, Column]
+    #: The columns of a cleansed report, under their names.
+    report: Mapping[str, Column]
+    #: Each reason to reject a row, with its condition.
+    faults: Mapping[str, Column]
+    is_rejected: Column
+    reasons: Column
+
+
+def with_rules(feed: DataFrame, *keep: str) -> tuple[DataFrame, Rules]:
+    """The feed's raw columns, and the rules that fit whatever types they have."""
+    require_utc(feed.sparkSession)
+    raw = select_feed_columns(feed, *keep)
+    return raw, _rules_for(tuple(field.dataType for field in raw.schema.fields[: len(FEED_COLUMNS)]))
+
+
+def cleanse(feed: DataFrame, *keep: str) -> DataFrame:
+    """Every row cleansed, valid or not, with any other columns to keep."""
+    raw, rules = with_rules(feed, *keep)
+    return raw.select(*rules.report.values(), *keep)
 
 
 def valid_reports(feed: DataFrame, *keep: str) -> DataFrame:
-    """The cleansed rows that have three ids and a time, with any other columns to keep."""
-    return Cleansing(feed, *keep).accepted()
+    """The cleansed rows that have three ids and a time. Repeats stay."""
+    raw, rules = with_rules(feed, *keep)
+    return raw.where(~rules.is_rejected).select(*rules.report.values(), *keep)
 
 
 def rejected_rows(feed: DataFrame, *keep: str) -> DataFrame:
-    """The raw rows that lack an id or a time, with any other columns to keep and ``reasons``."""
-    return Cleansing(feed, *keep).rejected()
+    """The other rows exactly as they came, with all their ``reasons``. Repeats stay."""
+    raw, rules = with_rules(feed, *keep)
+    return raw.where(rules.is_rejected).withColumn("reasons", rules.reasons)
+
+
+@cache
+def _rules_for(column_types: tuple[DataType, ...]) -> Rules:
+    """Cached because every expression costs calls to the JVM, and streams ask in every batch."""
+    types = dict(zip(FEED_COLUMNS, column_types))
+    trimmed = {name: F.trim(F.col(name).cast("string")) for name in (*ID_COLUMNS, "batch_number")}
+    integers = {q.column: to_int(F.col(q.column), types[q.column]) for q in QUANTITIES}
+    quantities = {q.column: units_or(integers[q.column], q.default) for q in QUANTITIES}
+    updated_at = to_time(F.col("last_updated"), types["last_updated"])
+    values = trimmed | quantities | {"updated_at": updated_at}
+    faults = {f"blank:{name}": is_empty(trimmed[name]) for name in ID_COLUMNS}
+    faults[BAD_TIMESTAMP] = updated_at.isNull()
+    return Rules(
+        trimmed=trimmed,
+        integers=integers,
+        report={name: values[name].alias(name) for name in REPORT_COLUMNS},
+        faults=faults,
+        is_rejected=reduce(or_, faults.values()),
+        reasons=labels_that_apply(faults),
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.operators.cleansing import Cleansing, valid_reports
+from stockroom.operators.cleansing import cleanse, valid_reports
 from stockroom.operators.ordering import Ordering, Previous
 from stockroom.operators.ranking import latest_per_key
 from stockroom.schema import KEY, PRECEDENCE, STATE_COLUMNS
@@ -29,7 +29,7 @@ def versions(reports: DataFrame, *columns: str) -> DataFrame:
 
 def timeline(feed: DataFrame) -> Ordering:
     """The order of each record's versions, with the records that flood this feed cut into slices."""
-    return Ordering.sample(Cleansing(feed).cleansed(), KEY, ["updated_at"])
+    return Ordering.sample(cleanse(feed), KEY, ["updated_at"])
 
 
 def stock_changes(feed: DataFrame, *columns: str, where: Column | None = None) -> DataFrame:

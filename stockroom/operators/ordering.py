@@ -161,7 +161,7 @@ class Ordering:
             window, nothing = self._window(), F.lit(None)
             return rows.withColumns({n: m.finish(nothing, window) for n, m in measures.items()})
 
-        sliced = self._sliced(rows)
+        sliced = self.sliced(rows)
         summaries = (
             sliced.where(self._is_hot)
             .groupBy(*self._keys, "_slice")
@@ -198,13 +198,26 @@ class Ordering:
         if not self.cuts:
             return _merge_runs(rows.withColumns(seeds), self._window(), head).select(result)
 
-        local = _merge_runs(self._sliced(rows).withColumns(seeds), self._window("_slice"), head)
+        local = _merge_runs(self.sliced(rows).withColumns(seeds), self._window("_slice"), head)
         # Only the first and last run of a slice can continue in another: two rows per slice.
         at_edge = F.col("_is_first") | F.col("next").isNull()
         edges = local.where(self._is_hot).where(at_edge)
         settled = local.where(~(self._is_hot & at_edge))
         return settled.select(result).union(_merge_runs(edges, self._window(), head).select(result))
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: 0 for ordinary keys, and for hot ones the number of cuts up to the row."""
+        point_type = rows.select(self._point).schema[0].dataType.simpleString()
+        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), f"array<{point_type}>", _CUT_FORMAT)
+        steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
+
+        def advance(passed: Column, step: Column) -> Column:
+            reached = F.try_element_at(cuts, passed + step) <= self._point
+            return F.when(reached, passed + step).otherwise(passed)
+
+        binary_search = F.aggregate(F.lit(steps), F.lit(0), advance)
+        return rows.withColumn("_slice", F.when(self._is_hot, binary_search).otherwise(0))
+
     @property
     def _keys(self) -> list[str]:
         return [self.key] if self.key else []
@@ -229,19 +242,6 @@ class Ordering:
     def _window(self, *more: str) -> WindowSpec:
         return Window.partitionBy(*self._partition(*more)).orderBy(*self.order)
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Number each hot row's slice by a binary search for the cuts at or below it."""
-        point_type = rows.select(self._point).schema[0].dataType.simpleString()
-        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), f"array<{point_type}>", _CUT_FORMAT)
-        steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.try_element_at(cuts, passed + step) <= self._point
-            return F.when(reached, passed + step).otherwise(passed)
-
-        search = F.aggregate(F.lit(steps), F.lit(0), advance)
-        return rows.withColumn("_slice", F.when(self._is_hot, search).otherwise(0))
-
 
 def _merge_runs(runs: DataFrame, window: WindowSpec, head: Column) -> DataFrame:
     """Merge each run whose end isn't known yet with the runs of equal state that follow it."""

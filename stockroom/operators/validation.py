@@ -1,13 +1,15 @@
 """The collection's validator: required fields, types and minimums, checked on JSON text."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions import variants
 from stockroom.functions.numbers import INT_MAX, INT_MIN
+from stockroom.functions.text import labels_that_apply
 from stockroom.functions.times import parse_utc_date_time
 
 
@@ -20,6 +22,11 @@ class Rule:
     required: bool = True
     minimum: int | None = None
 
+    @property
+    def parent(self) -> str:
+        """The path of the object that holds this field; empty at the top."""
+        return self.path.rpartition(".")[0]
+
 
 # The declared shape of an inventory document.
 INVENTORY_RULES = (
@@ -37,12 +44,13 @@ INVENTORY_RULES = (
     Rule("pipeline_loaded_at", "date", required=False),
 )
 
-NOT_AN_OBJECT, MISSING, WRONG_TYPE, BELOW_MINIMUM = (
-    "not_an_object",
-    "missing",
-    "wrong_type",
-    "below_minimum",
-)
+NOT_AN_OBJECT = "not_an_object"
+MISSING = "missing"
+WRONG_TYPE = "wrong_type"
+BELOW_MINIMUM = "below_minimum"
+
+_RULES_SCHEMA = "array<struct<path: string, type: string, required: boolean, minimum: bigint, parent: int>>"
+_VIOLATION_SCHEMA = "struct<path: string, problem: string, expected: string, actual: string, value: double>"
 
 
 def extended_date(value: Column) -> Column:
@@ -70,28 +78,36 @@ def validate(offered: DataFrame, column: str, rules: Sequence[Rule] = INVENTORY_
     actual, value) that is empty for a sound document. The fields inside an object are only
     checked if it is one.
     """
-    parsed = offered.select("*", variants.parse_once(F.col(column)).alias("document"))
-    values = {rule.path: variants.field(F.col("document"), *rule.path.split(".")) for rule in rules}
-    types = F.struct(*(stored_type(value).alias(path) for path, value in values.items()))
-    typed = parsed.select("*", F.explode(F.array(types)).alias("_types"))
-
-    found = []
-    for rule in rules:
-        actual = F.col("_types")[rule.path]
-        parent, _, _ = rule.path.rpartition(".")
-        if rule.required:
-            applies = F.col("_types")[parent].isin("object", "date") if parent else F.lit(True)
-            found.append(F.when(applies & actual.isNull(), _violation(rule, MISSING, actual)))
-        found.append(F.when(actual != rule.type, _violation(rule, WRONG_TYPE, actual)))
-        if rule.minimum is not None:
-            number = values[rule.path].try_cast("double")
-            too_low = actual.isin("int", "long", "double") & (number < rule.minimum)
-            found.append(F.when(too_low, _violation(rule, BELOW_MINIMUM, actual, number)))
-
-    is_object = F.col("document").isNotNull() & variants.opens_object(F.col(column))
-    unreadable = _violation(Rule("$", "object"), NOT_AN_OBJECT, F.lit(None))
-    violations = F.when(is_object, F.array_compact(F.array(*found))).otherwise(F.array(unreadable))
-    return typed.withColumn("violations", violations).drop("_types")
+    document = F.col("document")
+    values = F.array(*(variants.field(document, *rule.path.split(".")) for rule in rules))
+    paths = [rule.path for rule in rules]
+    described = [
+        asdict(rule) | {"parent": paths.index(rule.parent) if rule.parent else None} for rule in rules
+    ]
+    checks = F.from_json(F.lit(json.dumps(described)), _RULES_SCHEMA)
+
+    def check(rule: Column, index: Column) -> Column:
+        actual, number = F.get("_types", index), F.get("_values", index).try_cast("double")
+        has_parent = F.coalesce(F.get("_types", rule["parent"]), F.lit("")).isin("object", "date")
+        is_missing = actual.isNull() & rule["required"] & (rule["parent"].isNull() | has_parent)
+        is_too_low = actual.isin("int", "long", "double") & (number < rule["minimum"])
+        problems = {MISSING: is_missing, WRONG_TYPE: actual != rule["type"], BELOW_MINIMUM: is_too_low}
+        return F.transform(
+            labels_that_apply(problems),
+            lambda problem: _violation(rule["path"], problem, rule["type"], actual, number),
+        )
+
+    nothing = F.lit(None)
+    unreadable = _violation(F.lit("$"), F.lit(NOT_AN_OBJECT), F.lit("object"), nothing, nothing)
+    is_object = document.isNotNull() & variants.opens_object(F.col(column))
+    violations = F.when(is_object, F.flatten(F.transform(checks, check))).otherwise(F.array(unreadable))
+    return (
+        offered.select("*", variants.parse_once(F.col(column)).alias("document"))
+        .withColumn("_values", values)
+        .withColumn("_types", F.transform("_values", stored_type))
+        .withColumn("violations", violations)
+        .drop("_values", "_types")
+    )
 
 
 def typed_document(document: Column) -> list[Column]:
@@ -100,20 +116,14 @@ def typed_document(document: Column) -> list[Column]:
     def column(rule: Rule) -> Column:
         value = variants.field(document, *rule.path.split("."))
         if rule.type == "object":
-            inside = [r for r in INVENTORY_RULES if r.path.rpartition(".")[0] == rule.path]
+            inside = [r for r in INVENTORY_RULES if r.parent == rule.path]
             typed = F.struct(*map(column, inside))
         else:
             typed = extended_date(value) if rule.type == "date" else value.try_cast(rule.type)
         return typed.alias(rule.path.rpartition(".")[2])
 
-    return [column(rule) for rule in INVENTORY_RULES if "." not in rule.path]
+    return [column(rule) for rule in INVENTORY_RULES if not rule.parent]
 
 
-def _violation(rule: Rule, problem: str, actual: Column, value: Column | None = None) -> Column:
-    return F.struct(
-        F.lit(rule.path).alias("path"),
-        F.lit(problem).alias("problem"),
-        F.lit(rule.type).alias("expected"),
-        actual.cast("string").alias("actual"),
-        F.lit(value).cast("double").alias("value"),
-    )
+def _violation(path: Column, problem: Column, expected: Column, actual: Column, value: Column) -> Column:
+    return F.struct(path, problem, expected, actual, value).cast(_VIOLATION_SCHEMA)

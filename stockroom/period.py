@@ -1,11 +1,12 @@
 """Default dates of the trading period that the jobs report on. Every job takes others too."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 # The Monday after the last weekly load: the run time of loads and the "now" of reports.
 PERIOD_END = datetime(2026, 3, 30, tzinfo=UTC)
-# Models learn from what happened before this instant and are judged on the two weeks after it.
+# Models learn from what happened before this instant and predict the horizon after it.
 TRAINING_CUT_OFF = datetime(2026, 3, 16, tzinfo=UTC)
+HORIZON = timedelta(weeks=2)
 MONTH_ENDS = (
     datetime(2026, 2, 1, tzinfo=UTC),
     datetime(2026, 3, 1, tzinfo=UTC),

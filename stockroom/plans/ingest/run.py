@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import storage
-from stockroom.operators.cleansing import Cleansing, schema_findings
+from stockroom.functions import uris
+from stockroom.operators.cleansing import rejected_rows, schema_findings, with_rules
 from stockroom.operators.documents import feed_documents
 from stockroom.operators.merge import merge
 from stockroom.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, KEY
@@ -19,7 +20,7 @@ from stockroom.sinks.files import write_json_lines, write_table
 from stockroom.sinks.table import VersionedTable
 from stockroom.sources import deliveries
 from stockroom.sources.addresses import Source
-from stockroom.sources.feeds import file_location, read_feed
+from stockroom.sources.feeds import file_location, read_delivered_files, read_feed
 from stockroom.sources.synthetic import DEFAULT_RECORDS
 
 logger = logging.getLogger(__name__)
@@ -85,17 +86,24 @@ def run_ingest(
     source_uri: str | None = None,
     source_format: str | None = None,
     synthetic_records: int = DEFAULT_RECORDS,
+    *,
+    per_file: bool = False,
     **options,
 ) -> IngestResult:
     """Read a source and ``ingest`` it with the given options. No source means the built-in feed.
 
+    ``per_file`` is for folders of CSV or JSON files that don't all have the same columns.
+
     Raises ``UnsupportedSchemeError``, ``UnsupportedFormatError``, ``SourceNotFoundError``,
-    ``FetchError`` or ``MissingColumnsError``, all before any output is touched.
+    ``FetchError``, ``OverlapError`` or ``MissingColumnsError``, all before any output is touched.
     """
     source = Source.resolve(source_uri, source_format)
     if source.kind in ("local", "cluster"):
-        storage.require_outside(spark, file_location(source), output_json, quarantine_dir(output_json))
+        replaced = (output_json, quarantine_dir(output_json), file_checks_dir(output_json))
+        storage.require_outside(spark, file_location(source), *replaced)
     logger.info("Reading %s", source)
+    if per_file and source.kind != "synthetic" and source.format in deliveries.TEXT_FORMATS:
+        return ingest_deliveries(read_delivered_files(spark, source), source, output_json, **options)
     return ingest(read_feed(spark, source, synthetic_records), source, output_json, **options)
 
 
@@ -127,7 +135,7 @@ def ingest(
     rows, rejects, published = Observation(), Observation(), Observation()
     count = F.count("*").alias("count")
     provenance = [name for name in _PROVENANCE if name in feed.columns]
-    rejected = Cleansing(feed.observe(rows, count), *provenance).rejected()
+    rejected = rejected_rows(feed.observe(rows, count), *provenance)
     quarantine = write_table(rejected.observe(rejects, count), quarantine_dir(output_json))
     newest = feed_documents(feed, run_at).observe(published, count)
     documents = write_json_lines(newest, output_json, single_file)
@@ -162,7 +170,9 @@ def ingest_deliveries(
     columns for which it was set aside, go to a folder ending in ``_files`` beside the output.
     """
     lines = storage.materialize(deliveries.parse_lines(files, (source.format,)), "lines")
-    checks = write_table(deliveries.check_files(lines), f"{output_json.rstrip('/')}_files")
+    addresses = files.select("file_id", uris.without_secrets(F.col("source_uri")).alias("logged_uri"))
+    checks = deliveries.check_files(lines).join(addresses, "file_id")
+    checks = write_table(checks, file_checks_dir(output_json))
     # Nine columns can only go wrong in a few ways, however many files there are.
     distinct_findings = checks.select(F.inline("findings")).distinct().collect()
     findings = [finding for _, finding in sorted(distinct_findings)]
@@ -172,9 +182,9 @@ def ingest_deliveries(
 
 def count_records(feed: DataFrame, *by: str) -> DataFrame:
     """The four counts of a run summary, overall or by some columns, without making documents."""
-    cleansing = Cleansing(feed, *by)
-    record = F.when(~cleansing.is_rejected, cleansing.trimmed[KEY]).alias("record")
-    per_record = cleansing.feed.groupBy(*by, record).count()
+    raw, rules = with_rules(feed, *by)
+    record = F.when(~rules.is_rejected, rules.trimmed[KEY]).alias("record")
+    per_record = raw.groupBy(*by, record).count()
     is_valid = F.col("record").isNotNull()
 
     def total(value):
@@ -199,6 +209,10 @@ def quarantine_dir(output_json: str) -> str:
     return f"{output_json.rstrip('/')}_quarantine"
 
 
+def file_checks_dir(output_json: str) -> str:
+    return f"{output_json.rstrip('/')}_files"
+
+
 def summary_path(spark: SparkSession, output_json: str) -> str:
     return storage.join(storage.qualify(spark, output_json).rpartition("/")[0], SUMMARY_FILE)
 

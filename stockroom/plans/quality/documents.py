@@ -1,10 +1,12 @@
-"""How the documents that other writers offer break the collection's validator."""
+"""How documents break the collection's validator: those that others offer, and those stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions import variants
+from stockroom.functions.times import ISO_MILLISECONDS
 from stockroom.operators import validation
+from stockroom.operators.documents import json_text
 from stockroom.sources.tables import read_table
 
 
@@ -27,6 +29,19 @@ def validate_stock_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_no", "path", "value", "document_id")
 
 
+def collection_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what would have to be mended in the stored collection before its validator is switched on."""
+    return audit_collection(read_table(spark, data_dir, "inventory_store"))
+
+
+def audit_collection(store: DataFrame) -> DataFrame:
+    """Validate stored documents as they would be sent: without null fields, and with a real date."""
+    loaded_at = F.date_format("pipeline_loaded_at", ISO_MILLISECONDS)
+    sent = store.withColumn("pipeline_loaded_at", F.when(loaded_at.isNotNull(), F.struct(loaded_at.alias("$date"))))
+    checked = validation.validate(sent.select("_id", json_text(sent).alias("doc")), "doc")
+    return checked.select("_id", F.inline("violations")).select("_id", "path", "problem", "value")
+
+
 def list_violations(offered: DataFrame, *problems: str) -> DataFrame:
     """One row per violation of the given kinds, with the document's ``_id`` if that is a string."""
     document_id = variants.as_string(variants.field(F.col("document"), "_id"))

@@ -1,13 +1,13 @@
 """Exact reports on the faults of the raw feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom import storage
 from stockroom.functions.numbers import has_fraction, is_numeral
 from stockroom.functions.text import is_empty, is_white_space, or_empty
 from stockroom.functions.times import seconds_between
-from stockroom.operators.cleansing import Cleansing, rejected_rows, valid_reports
+from stockroom.operators.cleansing import BAD_TIMESTAMP, rejected_rows, valid_reports, with_rules
 from stockroom.operators.joins import lookup
 from stockroom.schema import FEED_COLUMNS, ID_COLUMNS, KEY, QUANTITY_COLUMNS, STATE_COLUMNS
 from stockroom.sinks.files import write_table
@@ -24,15 +24,15 @@ def load_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_faults(feed: DataFrame) -> DataFrame:
-    cleansing = Cleansing(feed, "load_no")
-    faults = {f"blank_{name}": cleansing.faults[f"blank:{name}"] for name in ID_COLUMNS}
-    faults["bad_timestamp"] = cleansing.updated_at.isNull()
-    warehouse = or_empty(cleansing.trimmed["warehouse_id"]).alias("warehouse_id")
-    report = cleansing.feed.groupBy("load_no", warehouse).agg(
+    raw, rules = with_rules(feed, "load_no")
+    faults = {f"blank_{name}": rules.faults[f"blank:{name}"] for name in ID_COLUMNS}
+    faults["bad_timestamp"] = rules.faults[BAD_TIMESTAMP]
+    warehouse = or_empty(rules.trimmed["warehouse_id"]).alias("warehouse_id")
+    report = raw.groupBy("load_no", warehouse).agg(
         F.count("*").alias("input_rows"),
-        F.count_if(cleansing.is_rejected).alias("rejected_rows"),
+        F.count_if(rules.is_rejected).alias("rejected_rows"),
         *(F.count_if(fault).alias(name) for name, fault in faults.items()),
-        F.count_distinct(F.when(~cleansing.is_rejected, cleansing.trimmed[KEY])).alias("records"),
+        F.count_distinct(F.when(~rules.is_rejected, rules.trimmed[KEY])).alias("records"),
     )
     return report.withColumn("reject_rate", F.col("rejected_rows") / F.col("input_rows"))
 
@@ -43,21 +43,21 @@ def feed_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_repairs(feed: DataFrame) -> DataFrame:
-    cleansing = Cleansing(feed, "load_no")
+    raw, rules = with_rules(feed, "load_no")
 
     def repair(name: str):
-        raw, whole = F.col(name).cast("string"), cleansing.integers[name]
-        unusable = F.when(is_white_space(raw), "missing").when(is_numeral(raw), "out_of_range")
+        text, whole = F.col(name).cast("string"), rules.integers[name]
+        unusable = F.when(is_white_space(text), "missing").when(is_numeral(text), "out_of_range")
         return (
             F.when(whole.isNull(), unusable.otherwise("unreadable"))
             .when(whole < 0, "clamped")
-            .when(raw.contains(".") & has_fraction(raw), "truncated")
+            .when(text.contains(".") & has_fraction(text), "truncated")
             .otherwise("intact")
         )
 
     # Rows differ in few combinations of repairs, so count those before turning columns into rows.
     combinations = (
-        cleansing.feed.where(~cleansing.is_rejected)
+        raw.where(~rules.is_rejected)
         .groupBy("load_no", *(repair(name).alias(name) for name in QUANTITY_COLUMNS))
         .count()
     )
@@ -67,6 +67,31 @@ def count_repairs(feed: DataFrame) -> DataFrame:
     )
 
 
+def feed_cleansing_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what cleansing makes of each odd value in the feed, to check the rules against real data."""
+    return trace_cleansing(read_table(spark, data_dir, "inventory_feed"))
+
+
+def trace_cleansing(feed: DataFrame) -> DataFrame:
+    """One row per column and ``raw`` value that cleansing changes or that gets its row rejected.
+
+    Times are listed only if they don't parse, since their spellings differ all the time.
+    """
+    raw, rules = with_rules(feed)
+
+    def outcome(name: str) -> Column:
+        text = F.col(name).cast("string")
+        if name == "last_updated":
+            cleansed, rejects = F.when(~rules.faults[BAD_TIMESTAMP], text), rules.faults[BAD_TIMESTAMP]
+        else:
+            cleansed, rejects = rules.report[name].cast("string"), rules.faults.get(f"blank:{name}", F.lit(False))
+        return F.struct(F.lit(name).alias("column_name"), text.alias("raw"), cleansed.alias("cleansed"), rejects.alias("rejects"))
+
+    outcomes = raw.select(F.inline(F.array(*map(outcome, FEED_COLUMNS))))
+    odd = outcomes.where(F.col("rejects") | ~F.col("raw").eqNullSafe(F.col("cleansed")))
+    return odd.groupBy(*odd.columns).agg(F.count("*").alias("row_count"))
+
+
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column in every load, to notice when a source starts sending other data."""
     return profile_columns(read_table(spark, data_dir, "inventory_feed"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.operators.cleansing import Cleansing, valid_reports
+from stockroom.operators.cleansing import valid_reports, with_rules
 from stockroom.schema import KEY, QUANTITY_COLUMNS
 from stockroom.sources.tables import read_table
 
@@ -66,14 +66,14 @@ def approx_hot_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_hot_keys(feed: DataFrame, share: float = HOT_SHARE) -> DataFrame:
-    cleansing = Cleansing(feed)
-    names = list(cleansing.trimmed)
+    raw, rules = with_rules(feed)
+    names = list(rules.trimmed)
     tracked, most = F.lit(TRACKED_VALUES), F.lit(int(1 / share) + 2)
-    partial = cleansing.feed.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+    partial = raw.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
         F.count("*").alias("rows"),
         *(
             F.call_function("approx_top_k_accumulate", F.coalesce(value, F.lit("")), tracked).alias(name)
-            for name, value in cleansing.trimmed.items()
+            for name, value in rules.trimmed.items()
         ),
     )
 
@@ -81,7 +81,8 @@ def estimate_hot_keys(feed: DataFrame, share: float = HOT_SHARE) -> DataFrame:
         merged = F.call_function("approx_top_k_combine", F.col(name), tracked)
         return F.call_function("approx_top_k_estimate", merged, most).alias(name)
 
-    tops = partial.agg(F.sum("rows").alias("total_rows"), *map(most_frequent, names))
+    # Grouped by a constant, because merging no sketches at all is an error in an ungrouped aggregate.
+    tops = partial.groupBy(F.lit("all")).agg(F.sum("rows").alias("total_rows"), *map(most_frequent, names))
     values = tops.unpivot("total_rows", names, "column_name", "top").select(
         "column_name", F.inline("top").alias("value", "estimated_rows"), "total_rows"
     )

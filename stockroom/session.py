@@ -1,9 +1,12 @@
 """Session settings that the jobs rely on. The caller owns the session."""
 
-from pyspark import cloudpickle
+import io
+import zipfile
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
-import stockroom
+from stockroom import storage
 
 # Results depend on these.
 REQUIRED_SETTINGS = {
@@ -32,11 +35,16 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    # The few helpers that run on executors travel with their tasks: nothing to install there.
-    cloudpickle.register_pickle_by_value(stockroom)
     return spark
 
 
+def create_session(name: str = "stockroom") -> SparkSession:
+    """A session for a program of its own. The master and all sizing are left to ``spark-submit``."""
+    # Recording the Python call site of every column expression makes plans slow to build.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    return configure(builder.appName(name).getOrCreate())
+
+
 def require_utc(spark: SparkSession) -> None:
     """Refuse to parse or print times in a session that would shift them silently."""
     zone = spark.conf.get("spark.sql.session.timeZone")
@@ -44,3 +52,19 @@ def require_utc(spark: SparkSession) -> None:
         raise RuntimeError(
             f"The session time zone is {zone}, not UTC. Call stockroom.session.configure first."
         )
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable on the executors, for the few steps that run Python there."""
+    package = Path(__file__).parent
+    name = f"{package.name}-tasks.zip"
+    # A package that isn't a folder was imported from an archive that --py-files has shipped.
+    if not package.is_dir() or any(path.endswith(name) for path in spark.sparkContext.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = storage.qualify(spark, storage.join(storage.scratch_folder(spark, "library"), name))
+    storage.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockroom import storage
 from stockroom.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
-from stockroom.session import configure
+from stockroom.session import ship_library
 from stockroom.sinks.table import no_rows
 from stockroom.task_files import whole_file
 
@@ -111,7 +111,7 @@ def send_documents(
     Each task that has documents opens one connection and sends them in bulks. Null fields are left
     out and the load time goes as a date. Sending a document again is harmless, so tasks may retry.
     """
-    configure(documents.sparkSession)
+    ship_library(documents.sparkSession)
     counts = documents.select(*DOCUMENT_COLUMNS).mapInArrow(
         partial(_send_partition, store, bulk_size), "sent bigint, written bigint"
     )

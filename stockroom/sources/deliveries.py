@@ -4,16 +4,18 @@ Spark's file readers assume one schema for all files. Deliveries come from many
 file is a row of (file_id, source_format, body), and its columns are bound by name as data.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions import delimited, variants
 from stockroom.functions.numbers import floor_div
-from stockroom.functions.text import labels_that_apply, non_blank_lines
+from stockroom.functions.text import non_blank_lines
 from stockroom.operators.cleansing import MISSING_COLUMN, TYPE_MISMATCH
 from stockroom.operators.joins import lookup
-from stockroom.schema import FEED_COLUMNS, QUANTITY_COLUMNS, TEXT_COLUMNS
-from stockroom.session import configure
+from stockroom.schema import FEED_COLUMNS, TEXT_COLUMNS
 from stockroom.sources.addresses import delivery_format
 
 TEXT_FORMATS = ("csv", "json")
@@ -22,23 +24,11 @@ PROVENANCE = ("file_id", "broken_line")
 
 # Lines are parsed in chunks of this many, so that a huge file is spread over many tasks.
 _CHUNK_LINES = 1000
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Stands in for the type of a column that a line has only under another case.
 _OTHER_CASE = "other_case"
 
 
-def read_delivered_files(spark: SparkSession, path: str, source_format: str) -> DataFrame:
-    """The text files at a path as deliveries. Each ``file_id`` is a hash of the file's address."""
-    configure(spark)
-    address = F.col("_metadata.file_path")
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64(address).alias("file_id"),
-        address.alias("source_uri"),
-        F.lit(source_format).alias("source_format"),
-        F.col("value").alias("body"),
-    )
-
-
 def is_readable(formats: tuple[str, ...] = TEXT_FORMATS) -> Column:
     """Whether a delivery has a body in one of the formats."""
     return F.col("body").isNotNull() & delivery_format().isin(*formats)
@@ -48,13 +38,14 @@ def parse_lines(files: DataFrame, formats: tuple[str, ...] = TEXT_FORMATS) -> Da
     """One row per non-blank line of the readable files, and at least one per file.
 
     The nine feed columns are text. ``is_row`` is false for a CSV header and for the one row of an
-    empty file. The struct ``types`` says which feed columns the line names, for ``check_files``.
+    empty file. For ``check_files``, ``types`` has the type of each feed column that a line names.
     """
     readers = {"csv": _csv_lines, "json": _json_lines}
-    first, *others = (readers[name](files.where(is_readable((name,)))) for name in formats)
-    for other in others:
-        first = first.unionByName(other)
-    return first
+    parsed = (readers[name](_split(files.where(is_readable((name,))))) for name in formats)
+    columns = (f"get(cells, {index}) AS {name}" for index, name in enumerate(FEED_COLUMNS))
+    return reduce(DataFrame.unionByName, parsed).selectExpr(
+        "file_id", "is_row", *columns, "broken_line", "types"
+    )
 
 
 def check_files(lines: DataFrame) -> DataFrame:
@@ -63,21 +54,23 @@ def check_files(lines: DataFrame) -> DataFrame:
     ``findings`` lists (position, finding) as ``schema_findings`` would for the file alone.
     ``absent_columns`` lists those that it lacks in every case, which make it unusable.
     """
-    seen = lines.groupBy("file_id").agg(
-        *(F.collect_set(F.col("types")[name]).alias(name) for name in FEED_COLUMNS)
-    )
-    findings = []
-    for position, name in enumerate(FEED_COLUMNS, start=1):
-        types = F.array_remove(name, _OTHER_CASE)
-        finding = F.when(F.size(types) == 0, MISSING_COLUMN % name)
-        if name in TEXT_COLUMNS:
-            actual = _column_type(types)
-            finding = finding.when(actual != "string", F.format_string(TYPE_MISMATCH, F.lit(name), actual))
-        findings.append(F.struct(F.lit(position).alias("position"), finding.alias("finding")))
-    return seen.select(
+    seen = (F.expr(f"collect_set(types[{index}])") for index in range(len(FEED_COLUMNS)))
+    files = lines.select("file_id", "types").distinct().groupBy("file_id").agg(F.array(*seen).alias("seen"))
+
+    def finding(name: Column, index: Column) -> Column:
+        types = F.array_remove(F.get("seen", index), _OTHER_CASE)
+        actual = _column_type(types)
+        mismatch = F.format_string(TYPE_MISMATCH, name, actual)
+        text = F.when(F.size(types) == 0, F.format_string(MISSING_COLUMN, name)).when(
+            name.isin(*TEXT_COLUMNS) & (actual != "string"), mismatch
+        )
+        return F.when(text.isNotNull(), F.struct((index + 1).alias("position"), text.alias("finding")))
+
+    names = _feed_columns()
+    return files.select(
         "file_id",
-        F.filter(F.array(*findings), lambda entry: entry["finding"].isNotNull()).alias("findings"),
-        labels_that_apply({name: F.size(name) == 0 for name in FEED_COLUMNS}).alias("absent_columns"),
+        F.array_compact(F.transform(names, finding)).alias("findings"),
+        F.filter(names, lambda _, index: F.size(F.get("seen", index)) == 0).alias("absent_columns"),
     )
 
 
@@ -97,73 +90,64 @@ def _split(files: DataFrame) -> DataFrame:
     return files.select("file_id", non_blank_lines(body).alias("lines"))
 
 
-def _spread(files: DataFrame, *keep: Column) -> DataFrame:
-    prepared = files.select("file_id", "lines", *keep)
-    lines = prepared.select("*", F.posexplode_outer("lines").alias("index", "line")).drop("lines")
+def _spread(files: DataFrame) -> DataFrame:
+    lines = files.select("*", F.posexplode_outer("lines").alias("index", "line")).drop("lines")
     return lines.repartition("file_id", floor_div(F.col("index"), _CHUNK_LINES))
 
 
 def _csv_lines(files: DataFrame) -> DataFrame:
-    with_header = _split(files).withColumn("header", delimited.cells(F.get("lines", 0)))
-    header = F.col("header")
-    places = F.struct(*(_place(header, name).alias(name) for name in FEED_COLUMNS))
-    types = F.struct(
-        *(_type_if_named(header, name, F.lit("string")).alias(name) for name in FEED_COLUMNS)
-    )
-    lines = _spread(with_header, places.alias("places"), types.alias("types"))
-    cells = lines.withColumn("cells", delimited.cells(F.col("line")))
-    return cells.select(
+    """Columns are looked up once per file, in its header."""
+    headed = _bind(files.withColumn("names", delimited.cells(F.get("lines", 0))))
+    types = _types(lambda _: F.lit("string"))
+    lines = _spread(headed.select("file_id", "lines", "places", types.alias("types")))
+    return lines.select("*", F.explode(F.array(delimited.cells(F.col("line")))).alias("values")).select(
         "file_id",
         F.coalesce(F.col("index") > 0, F.lit(False)).alias("is_row"),
-        *(
-            F.nullif(F.try_element_at("cells", F.col("places")[name]), F.lit("")).alias(name)
-            for name in FEED_COLUMNS
-        ),
+        F.transform("places", lambda place: F.nullif(F.get("values", place), F.lit(""))).alias("cells"),
         F.lit(None).cast("string").alias("broken_line"),
         "types",
     )
 
 
 def _json_lines(files: DataFrame) -> DataFrame:
-    parsed = _spread(_split(files)).select(
-        "file_id", "line", variants.fields(variants.parse(F.col("line"))).alias("fields")
-    )
-    names = F.map_keys("fields")
-    bound = parsed.select(
-        "file_id",
-        "line",
-        names.alias("names"),
-        *(
-            F.try_element_at(F.map_values("fields"), _place(names, name)).alias(name)
-            for name in FEED_COLUMNS
-        ),
-    )
-    types = (
-        _type_if_named(F.col("names"), name, _value_type(F.col(name))).alias(name)
-        for name in FEED_COLUMNS
-    )
+    """Columns are looked up in every line. A line that is no whole object has none."""
+    parsed = _spread(files).select("file_id", "line", variants.parse_once(F.col("line")).alias("object"))
+    fields = parsed.withColumn("fields", variants.fields(F.col("object")))
+    bound = _bind(fields.withColumns({"names": F.map_keys("fields"), "values": F.map_values("fields")}))
+
+    def cell(place: Column, name: Column) -> Column:
+        value = F.get("values", place)
+        return F.when(name.isin(*TEXT_COLUMNS), variants.as_label(value)).otherwise(_quantity_text(value))
+
     return bound.select(
         "file_id",
         F.col("line").isNotNull().alias("is_row"),
-        *(
-            (_quantity_text if name in QUANTITY_COLUMNS else variants.as_label)(F.col(name)).alias(name)
-            for name in FEED_COLUMNS
-        ),
+        F.zip_with("places", _feed_columns(), cell).alias("cells"),
         F.when(F.col("names").isNull(), F.col("line")).alias("broken_line"),
-        F.struct(*types).alias("types"),
+        _types(lambda place: _value_type(F.get("values", place))).alias("types"),
     )
 
 
-def _place(names: Column, name: str) -> Column:
-    """Where a column stands among names, from 1: in its own case if it can, else in any; or null."""
-    exact = F.array_position(names, name)
-    any_case = F.array_position(F.transform(names, lambda other: F.lower(other)), name)
-    return F.when(exact > 0, exact).otherwise(F.nullif(any_case, F.lit(0))).cast("int")
+def _bind(rows: DataFrame) -> DataFrame:
+    """Add the ``places`` of the feed columns among ``names``: in their own case if so, else in any."""
+
+    def place(name: Column) -> Column:
+        exact = F.array_position("names", name)
+        any_case = F.array_position(F.transform("names", lambda other: F.lower(other)), name)
+        return (F.when(exact > 0, exact).otherwise(F.nullif(any_case, F.lit(0))) - 1).cast("int")
+
+    return rows.withColumn("places", F.transform(_feed_columns(), place))
+
+
+def _types(type_at: Callable[[Column], Column]) -> Column:
+    def type_of(place: Column, name: Column) -> Column:
+        return F.when(F.get("names", place) == name, type_at(place)).when(place.isNotNull(), _OTHER_CASE)
+
+    return F.zip_with("places", _feed_columns(), type_of)
 
 
-def _type_if_named(names: Column, name: str, value_type: Column) -> Column:
-    in_other_case = F.exists(names, lambda other: F.lower(other) == name)
-    return F.when(F.array_contains(names, name), value_type).when(in_other_case, _OTHER_CASE)
+def _feed_columns() -> Column:
+    return F.split(F.lit(",".join(FEED_COLUMNS)), ",")
 
 
 def _value_type(value: Column) -> Column:
@@ -181,7 +165,7 @@ def _column_type(value_types: Column) -> Column:
     """The narrowest type that holds all of a column's values."""
     types = F.sort_array(F.array_remove(value_types, "null"))
     return (
-        F.when(F.size(types) == 1, types[0])
+        F.when(F.size(types) == 1, F.get(types, 0))
         .when(types == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )

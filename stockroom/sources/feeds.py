@@ -19,7 +19,7 @@ READ_OPTIONS = {
         "header": "true",
         "escape": '"',
         # Fail on a file whose header differs from the others', or its columns would be mixed up.
-        # Such files are read with stockroom.sources.deliveries.
+        # Such files are for read_delivered_files.
         "enforceSchema": "false",
     },
     "json": {},
@@ -45,16 +45,21 @@ def read_feed(
     configure(spark)
     if source.kind == "synthetic":
         return synthetic_feed(spark, synthetic_records)
-    reader = spark.read.format(source.format).options(**READ_OPTIONS[source.format])
-    if source.kind == "http":
-        return reader.load(_download(spark, source, fetch))
-    if source.kind == "blob":
-        path, credentials = blob_location(source.uri, remote.blob_connection_string())
-        return reader.options(**credentials).load(path)
-    path = file_location(source)
-    if not storage.exists(spark, path):
-        raise SourceNotFoundError(f"Nothing to read at {source.logged_uri}")
-    return reader.load(path)
+    return _load(spark, source, fetch, source.format, READ_OPTIONS[source.format])
+
+
+def read_delivered_files(
+    spark: SparkSession, source: Source, fetch: remote.Fetcher = remote.fetch_from_network
+) -> DataFrame:
+    """A source's text files as deliveries, one row each. ``file_id`` is a hash of the file's path."""
+    configure(spark)
+    path = F.col("_metadata.file_path")
+    return _load(spark, source, fetch, "text", {"wholetext": "true"}).select(
+        F.xxhash64(path).alias("file_id"),
+        path.alias("source_uri"),
+        F.lit(source.format).alias("source_format"),
+        F.col("value").alias("body"),
+    )
 
 
 def file_location(source: Source) -> str:
@@ -76,6 +81,21 @@ def blob_location(uri: str, connection_string: str) -> tuple[str, dict[str, str]
     return location, {f"fs.azure.account.key.{host}": settings["AccountKey"]}
 
 
+def _load(
+    spark: SparkSession, source: Source, fetch: remote.Fetcher, read_as: str, options: dict[str, str]
+) -> DataFrame:
+    reader = spark.read.format(read_as).options(**options)
+    if source.kind == "http":
+        return reader.load(_download(spark, source, fetch))
+    if source.kind == "blob":
+        path, credentials = blob_location(source.uri, remote.blob_connection_string())
+        return reader.options(**credentials).load(path)
+    path = file_location(source)
+    if not storage.exists(spark, path):
+        raise SourceNotFoundError(f"Nothing to read at {source.logged_uri}")
+    return reader.load(path)
+
+
 def _download(spark: SparkSession, source: Source, fetch: remote.Fetcher) -> str:
     uri = source.uri
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stockroom import storage
 from stockroom.functions import uris
+from stockroom.session import ship_library
 from stockroom.sources.addresses import delivery_kind
 from stockroom.task_files import whole_file
 
@@ -70,6 +71,7 @@ def stage_remote_feeds(
     again; it holds no addresses, as those may carry credentials.
     """
     spark = requests.sparkSession
+    ship_library(spark)
     remote = requests.withColumns(
         {
             "kind": delivery_kind(),

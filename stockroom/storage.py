@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_ROOT_SETTING = "spark.checkpoint.dir"
 
 
+class OverlapError(ValueError):
+    """Writing a job's output would destroy its input."""
+
+
 def join(base: str, *names: str) -> str:
     return "/".join([str(base).rstrip("/"), *names])
 
@@ -35,7 +39,7 @@ def require_outside(spark: SparkSession, source: str, *outputs: str) -> None:
     """Refuse to go on if replacing one of the output folders would destroy the source."""
     for output in outputs:
         if join(qualify(spark, source), "").startswith(join(qualify(spark, output), "")):
-            raise ValueError(f"The source lies inside {output}, which the job replaces")
+            raise OverlapError(f"The source lies inside {output}, which the job replaces")
 
 
 def last_name(spark: SparkSession, pattern: str) -> str | None:
@@ -55,10 +59,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

@@ -4,4 +4,4 @@ SELECT time_bucket(INTERVAL 15 MINUTE, added_at) - to_minutes(15 * back) AS wind
        count(*) AS adds, count(*) - count(_id) AS unlisted_adds,
        coalesce(sum(price), 0)::DECIMAL(38, 2) AS added_value
 FROM adds LEFT JOIN products ON _id = product_id, range(4) AS slides (back)
-GROUP BY 1, 2
+GROUP BY 1

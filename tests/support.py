@@ -2,13 +2,17 @@
 
 import math
 import os
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from stockroom.schema import FEED_COLUMNS, FEED_SCHEMA
 from stockroom.sql import statement_for
 
 TABLES = (
@@ -62,8 +66,17 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(spark, job, folder: str, **options) -> None:
-    assert_same(job(spark, folder, **options), query(folder, statement_for(job)))
+def feed_of(spark: SparkSession, *rows: dict) -> DataFrame:
+    """A raw feed of sound rows, each changed as given."""
+    sound = dict(zip(FEED_COLUMNS, ("R1", "P1", "W1", "10", "1", "0", "5", "2026-01-05T10:00:00Z", "B1")))
+    return table_of(spark, f"{FEED_SCHEMA}, load_no int", [(*(sound | {"load_no": 1} | row).values(),) for row in rows])
+
+
+def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small table, passed through Arrow so that no Python worker has to start."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def physical_plan(rows: DataFrame) -> str:
