@@ -11,7 +11,7 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 
 def is_empty(text: Column) -> Column:
     """True for null and for empty text."""
-    return text.isNull() | (text == "")
+    return or_empty(text) == ""
 
 
 def is_white_space(text: Column) -> Column:

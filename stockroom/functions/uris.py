@@ -1,7 +1,7 @@
 """Taking source addresses apart without decoding or normalising them.
 
 The patterns mean the same to Spark and to Python's ``re``, so that one address given to a job and
-a table of addresses are judged alike.
+a table of addresses are treated alike.
 """
 
 from pyspark.sql import Column

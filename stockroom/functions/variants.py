@@ -27,15 +27,6 @@ def parse(text: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(enclosed), "$[0][0].value", "variant")
 
 
-def parse_once(text: Column) -> Column:
-    """``parse`` for a ``select`` whose result is filtered or used several times.
-
-    Spark copies an ordinary expression into each later filter that mentions it, and would parse
-    the text again for every copy. It never does so with a generator.
-    """
-    return F.explode(F.array(parse(text)))
-
-
 def opens_object(text: Column) -> Column:
     """Whether a JSON text, provided that it parses, is an object."""
     return text.rlike(r"^\s*\{")

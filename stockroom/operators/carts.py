@@ -1,10 +1,11 @@
 """Carts: stored as JSON arrays, grown by add-to-cart events and priced from the catalog."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions import variants
 from stockroom.functions.numbers import floor_div
+from stockroom.functions.planning import once
 from stockroom.operators.joins import lookup
 from stockroom.operators.ordering import Ordering, Previous
 
@@ -14,35 +15,40 @@ LINE_COLUMNS = ("product_id", "name", "price")
 LINES_PER_PAGE = 50_000
 
 
-def decode_carts(stored: DataFrame) -> DataFrame:
-    """Add the ``lines`` and the ``status`` (ok, empty or malformed) of the JSON in ``cart``.
+def decode_carts(stored: DataFrame, page_lines: int = LINES_PER_PAGE) -> DataFrame:
+    """The JSON in each ``cart`` as one row per line, or one row without ``line_no`` if it has none.
 
-    A browser that has saved nothing, or null, has an empty cart. Any other text that isn't a
-    whole array is malformed and has null lines. Every element is a line, however little of it
-    can be read.
+    ``status`` is ok, empty or malformed. A browser that has saved nothing, or null, has an empty
+    cart. Any other text that isn't a whole array is malformed, and is kept in ``cart``. Every
+    element is a line, however little of it can be read. Numbers go on across a cart's pages.
     """
-    parsed = stored.select("*", variants.parse_once(F.col("cart")).alias("_value"))
-    never_saved = F.col("cart").isNull() | F.is_variant_null("_value")
-    elements = F.when(never_saved, F.array()).otherwise(variants.elements(F.col("_value")))
-    line_count = F.size(elements)
-    return parsed.withColumns(
-        {
-            "lines": F.transform(elements, _decode_line),
-            "status": F.when(elements.isNull(), "malformed")
-            .when(line_count == 0, "empty")
-            .otherwise("ok"),
-        }
-    ).drop("_value")
-
-
-def cart_lines(decoded: DataFrame, page_lines: int = LINES_PER_PAGE) -> DataFrame:
-    """One row per line of decoded carts, with ``line_no`` counting from 1 across their pages."""
-    skipped = F.col("page") * page_lines if "page" in decoded.columns else F.lit(0)
-    exploded = decoded.select(
-        "cart_id", skipped.alias("skipped"), F.posexplode("lines").alias("index", "line")
+    text, value, index, element = map(F.col, ("cart", "value", "index", "element"))
+    skipped = F.col("page") * page_lines if "page" in stored.columns else F.lit(0)
+    parsed = stored.select("cart_id", text, skipped.alias("skipped"), once(variants.parse(text)).alias("value"))
+    elements = F.when(text.isNull() | F.is_variant_null(value), F.array()).otherwise(variants.elements(value))
+    is_malformed = F.col("elements").isNull()
+    exploded = parsed.withColumn("elements", elements).select(
+        "cart_id",
+        "skipped",
+        is_malformed.alias("is_malformed"),
+        F.when(is_malformed, text).alias("cart"),
+        F.posexplode_outer("elements").alias("index", "element"),
     )
-    line_no = (F.col("skipped") + F.col("index") + 1).cast("int")
-    return exploded.select("cart_id", line_no.alias("line_no"), "line.*")
+    status = F.when(F.col("is_malformed"), "malformed").when(index.isNull(), "empty").otherwise("ok")
+    return exploded.select(
+        "cart_id",
+        status.alias("status"),
+        (F.col("skipped") + index + 1).cast("int").alias("line_no"),
+        variants.as_label(variants.field(element, "id")).alias("product_id"),
+        variants.as_string(variants.field(element, "name")).alias("name"),
+        variants.as_price(variants.field(element, "price")).alias("price"),
+        "cart",
+    )
+
+
+def cart_lines(decoded: DataFrame) -> DataFrame:
+    """Just the lines of decoded carts."""
+    return decoded.where(F.col("line_no").isNotNull()).select("cart_id", "line_no", *LINE_COLUMNS)
 
 
 def stored_lines(stored: DataFrame) -> DataFrame:
@@ -102,11 +108,3 @@ def baskets(adds: DataFrame) -> DataFrame:
     """The different products of each cart as (basket, item), listed in the catalog or not."""
     named = adds.where(F.col("product_id") != "")
     return named.select(F.col("cart_id").alias("basket"), F.col("product_id").alias("item")).distinct()
-
-
-def _decode_line(element: Column) -> Column:
-    return F.struct(
-        variants.as_label(variants.field(element, "id")).alias("product_id"),
-        variants.as_string(variants.field(element, "name")).alias("name"),
-        variants.as_price(variants.field(element, "price")).alias("price"),
-    )

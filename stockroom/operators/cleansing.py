@@ -10,9 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from stockroom.functions.numbers import to_int, units_or
+from stockroom.functions.planning import once
 from stockroom.functions.text import is_empty, labels_that_apply
 from stockroom.functions.times import to_time
-from stockroom.schema import FEED_COLUMNS, ID_COLUMNS, QUANTITIES, REPORT_COLUMNS, TEXT_COLUMNS
+from stockroom.schema import (
+    FEED_COLUMNS,
+    ID_COLUMNS,
+    KEY,
+    QUANTITIES,
+    REPORT_COLUMNS,
+    STATE_COLUMNS,
+    TEXT_COLUMNS,
+)
 from stockroom.session import require_utc
 
 MISSING_COLUMN = "missing_column:%s"
@@ -61,6 +70,8 @@ class Rules:
     report: Mapping[str, Column]
     #: Each reason to reject a row, with its condition.
     faults: Mapping[str, Column]
+    updated_at: Column
+    lacks_id: Column
     is_rejected: Column
     reasons: Column
 
@@ -81,7 +92,9 @@ def cleanse(feed: DataFrame, *keep: str) -> DataFrame:
 def valid_reports(feed: DataFrame, *keep: str) -> DataFrame:
     """The cleansed rows that have three ids and a time. Repeats stay."""
     raw, rules = with_rules(feed, *keep)
-    return raw.where(~rules.is_rejected).select(*rules.report.values(), *keep)
+    identified = raw.where(~rules.lacks_id).select("*", once(rules.updated_at).alias("updated_at"))
+    cleansed = (rules.report[name] for name in (KEY, *STATE_COLUMNS))
+    return identified.where(F.col("updated_at").isNotNull()).select(*cleansed, "updated_at", *keep)
 
 
 def rejected_rows(feed: DataFrame, *keep: str) -> DataFrame:
@@ -100,12 +113,15 @@ def _rules_for(column_types: tuple[DataType, ...]) -> Rules:
     updated_at = to_time(F.col("last_updated"), types["last_updated"])
     values = trimmed | quantities | {"updated_at": updated_at}
     faults = {f"blank:{name}": is_empty(trimmed[name]) for name in ID_COLUMNS}
+    lacks_id = reduce(or_, faults.values())
     faults[BAD_TIMESTAMP] = updated_at.isNull()
     return Rules(
         trimmed=trimmed,
         integers=integers,
         report={name: values[name].alias(name) for name in REPORT_COLUMNS},
         faults=faults,
-        is_rejected=reduce(or_, faults.values()),
+        updated_at=updated_at,
+        lacks_id=lacks_id,
+        is_rejected=lacks_id | faults[BAD_TIMESTAMP],
         reasons=labels_that_apply(faults),
     )

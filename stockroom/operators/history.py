@@ -1,5 +1,8 @@
 """The history of inventory records, as the versions that the feed reported."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,33 +20,38 @@ def newest_reports(reports: DataFrame, *within: str) -> DataFrame:
 def versions(reports: DataFrame, *columns: str) -> DataFrame:
     """One row per record and instant. Where reports disagree, the greatest state stands.
 
-    Given some state columns, the result has only those. Columns that come later in the tie rule
-    can't affect them and are never read.
+    Given some state columns, the result leaves out those that come after them in the tie rule, as
+    they can't affect them.
     """
-    columns = columns or STATE_COLUMNS
-    deciding = STATE_COLUMNS[: max(map(STATE_COLUMNS.index, columns)) + 1]
-    instants = [KEY, "updated_at"]
-    winners = latest_per_key(reports.select(*instants, *deciding), instants, deciding)
-    return winners.select(*instants, *columns)
+    deciding = _deciding(columns)
+    return latest_per_key(reports.select(KEY, "updated_at", *deciding), [KEY, "updated_at"], deciding)
 
 
-def timeline(feed: DataFrame) -> Ordering:
-    """The order of each record's versions, with the records that flood this feed cut into slices."""
-    return Ordering.sample(cleanse(feed), KEY, ["updated_at"])
+def timeline(feed: DataFrame, *columns: str, before: datetime | None = None) -> tuple[Ordering, DataFrame]:
+    """The order in time of each record's versions, and those ``versions``, ready to be put in it.
 
+    Records that flood this feed are cut into slices.
+    """
+    deciding = _deciding(columns)
+    reports = valid_reports(feed).select(KEY, "updated_at", *deciding)
+    if before:
+        reports = reports.where(F.col("updated_at") < before)
+    in_time = Ordering.sample(cleanse(feed), KEY, ["updated_at"])
+    return in_time, in_time.break_ties(reports, deciding)
 
-def stock_changes(feed: DataFrame, *columns: str, where: Column | None = None) -> DataFrame:
-    """Versions with the ``change`` in available stock since the version before, null for the first.
 
-    ``where`` limits the reports that take part.
-    """
-    reports = valid_reports(feed) if where is None else valid_reports(feed).where(where)
+def stock_changes(feed: DataFrame, *columns: str, before: datetime | None = None) -> DataFrame:
+    """Versions with the ``change`` in available stock since the version before, null for the first."""
+    in_time, history = timeline(feed, "available_stock", *columns, before=before)
     available = F.col("available_stock").cast("bigint")
-    history = versions(reports, "available_stock", *columns)
-    with_previous = timeline(feed).with_columns(history, change=Previous(available))
-    return with_previous.withColumn("change", available - F.col("change"))
+    with_previous = in_time.with_columns(history, previous=Previous(available))
+    return with_previous.withColumn("change", available - F.col("previous")).drop("previous")
 
 
 def outflow(change: Column) -> Column:
     """The units that left in a change of stock. Rises and first versions give 0."""
     return F.greatest(-change, F.lit(0))
+
+
+def _deciding(columns: Sequence[str]) -> Sequence[str]:
+    return STATE_COLUMNS[: max(map(STATE_COLUMNS.index, columns or STATE_COLUMNS)) + 1]

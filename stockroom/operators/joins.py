@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.numbers import ceil_div
+from stockroom.functions.planning import sort_hash
 
 # Each side of a tile holds about this many rows.
 TILE_ROWS = 256
@@ -19,9 +20,9 @@ def lookup(
     Spark broadcasts the dimension if it measures it small. Otherwise adaptive execution splits the
     hot partitions of ``facts``, but only if both sides are shuffled for this very join, and a
     dimension that was just aggregated by the same key is not. Joining on the key's hash as well
-    makes sure that it is, and sorts faster than text.
+    makes sure that it is.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = sort_hash(keys)
     joined = facts.withColumn("_key_hash", key_hash).join(
         dimension.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
     )

@@ -11,13 +11,17 @@ cuts are constants in the plan, a task that is run again gives the same rows.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stockroom.functions.planning import sort_hash
+from stockroom.operators.ranking import latest_per_key
+
 # Session setting: a key is cut into slices of about this many rows.
 SLICE_ROWS_SETTING = "spark.stockroom.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -25,6 +29,8 @@ DEFAULT_SLICE_ROWS = 50_000
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 16
 
+# The helper columns that say where a row goes.
+_PLACEMENT = ("_hash", "_slice")
 _CUT_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -123,12 +129,18 @@ class Previous:
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows grouped by an optional key and sorted ascending by columns that leave no ties."""
+    """Rows grouped by an optional key and sorted ascending by some columns.
+
+    The first of those is never null, and together they leave no ties. Rows that may tie go through
+    ``break_ties`` first.
+    """
 
     key: str | None
     order: tuple[str, ...]
     #: The (key, order) points at which a new slice begins, sorted, as JSON objects.
     cuts: tuple[str, ...] = ()
+    #: Whether more than a slice's worth of rows tie at one point, where no cut can part them.
+    has_crowded_ties: bool = False
 
     @classmethod
     def sample(cls, rows: DataFrame, key: str | None, order: Sequence[str]) -> "Ordering":
@@ -137,19 +149,33 @@ class Ordering:
         ``rows`` only has to be distributed like the rows to be ordered. As it is read twice, pass
         something cheap, such as the table that they derive from.
         """
-        ordering = cls(key, tuple(order))
+        uncut = cls(key, tuple(order))
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         row_count = rows.count()
         if row_count <= slice_rows:
-            return ordering
+            return uncut
         slice_rows = max(slice_rows, row_count // MAX_SLICES)
         step = min(SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(*ordering._keys, *order).sample(step / slice_rows, seed=0)
-        rank = F.row_number().over(ordering._window())
+        sample = rows.select(*uncut._keys, *order).sample(step / slice_rows, seed=0).dropna(subset=order[0])
+        rank = F.row_number().over(Window.partitionBy(*uncut._keys).orderBy(*order))
         points = sample.withColumn("_rank", rank).where(F.col("_rank") % step == 0)
-        cuts = F.sort_array(F.collect_set(ordering._point))
-        texts = points.agg(F.transform(cuts, lambda cut: F.to_json(cut, _CUT_FORMAT))).first()[0]
-        return cls(key, tuple(order), tuple(texts))
+        as_json = F.transform(F.sort_array(F.collect_list(uncut._point)), lambda p: F.to_json(p, _CUT_FORMAT))
+        found = points.agg(as_json).first()[0]
+        cuts = tuple(dict.fromkeys(found))
+        return cls(key, tuple(order), cuts, has_crowded_ties=len(cuts) < len(found))
+
+    def break_ties(self, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
+        """Of the rows that tie, keep the greatest by the precedence columns, nulls lowest.
+
+        The result is meant for ``with_columns`` or ``runs``, which then need no shuffle of their own.
+        Only crowded ties are worth an extra one, to thin them out before they meet in one task.
+        """
+        if self.has_crowded_ties:
+            return latest_per_key(rows, [*self._keys, *self.order], precedence)
+        window = Window.partitionBy(*self._slice_keys).orderBy(*self.order, *precedence)
+        order = F.struct(*self.order)
+        is_last = ~F.lead(order).over(window).eqNullSafe(order)
+        return self.sliced(rows).withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
 
     def with_columns(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column for each measure. The rows are shuffled once.
@@ -157,30 +183,15 @@ class Ordering:
         The rows of hot keys are read a second time to summarize their slices, so ``rows`` has to
         give the same rows whenever it is computed.
         """
-        if not self.cuts:
-            window, nothing = self._window(), F.lit(None)
-            return rows.withColumns({n: m.finish(nothing, window) for n, m in measures.items()})
-
         sliced = self.sliced(rows)
-        summaries = (
-            sliced.where(self._is_hot)
-            .groupBy(*self._keys, "_slice")
-            .agg(*(m.summarize(F.struct(*self.order)).alias(n) for n, m in measures.items()))
-        )
-        slices = Window.partitionBy(*self._partition()).orderBy("_slice")
-        carried = summaries.select(
-            F.struct(*self._keys, "_slice").alias("_place"),
-            F.struct(*(m.carry(F.col(n), slices).alias(n) for n, m in measures.items())).alias(
-                "_carried"
-            ),
-        )
-        # At most one row per cut and one per hot key, so about twice MAX_SLICES.
-        joined = sliced.join(
-            F.broadcast(carried), F.struct(*self._keys, "_slice") == F.col("_place"), "left"
-        ).drop("_place")
-        window = self._window("_slice")
-        values = {n: m.finish(F.col("_carried")[n], window) for n, m in measures.items()}
-        return joined.withColumns(values).drop("_slice", "_carried")
+        carried = dict.fromkeys(measures, F.lit(None))
+        if self.cuts:
+            # At most one row per cut and one per hot key, so about twice MAX_SLICES.
+            to_carry = F.broadcast(self._to_carry(sliced, measures))
+            sliced = sliced.join(to_carry, self._place == F.col("_place"), "left").drop("_place")
+            carried = {name: F.col("_carried")[name] for name in measures}
+        values = {name: measure.finish(carried[name], self._window) for name, measure in measures.items()}
+        return sliced.withColumns(values).drop(*_PLACEMENT, "_carried")
 
     def runs(self, rows: DataFrame, state: Column, *from_next: str) -> DataFrame:
         """Collapse consecutive rows with equal ``state`` into one.
@@ -188,45 +199,48 @@ class Ordering:
         A run has the columns of its first row, its ``length`` in rows and, in the struct ``next``,
         the named columns of the row that follows it; that is null for a key's last run.
         """
-        head = F.struct(*(from_next or self.order))
-        seeds = {
-            "_state": state,
-            "length": F.lit(1).cast("bigint"),
-            "next": F.lit(None).cast(rows.select(head).schema[0].dataType),
-        }
-        result = [*rows.columns, "length", "next"]
+        head = F.struct(*from_next)
+        no_next = F.lit(None).cast(rows.select(head).schema[0].dataType)
+        seeds = {"_state": state, "length": F.lit(1).cast("bigint"), "next": no_next}
+        result = [*rows.drop(*_PLACEMENT).columns, "length", "next"]
+        local = _merge_runs(self.sliced(rows).withColumns(seeds), self._window, head)
         if not self.cuts:
-            return _merge_runs(rows.withColumns(seeds), self._window(), head).select(result)
+            return local.select(result)
 
-        local = _merge_runs(self.sliced(rows).withColumns(seeds), self._window("_slice"), head)
         # Only the first and last run of a slice can continue in another: two rows per slice.
         at_edge = F.col("_is_first") | F.col("next").isNull()
-        edges = local.where(self._is_hot).where(at_edge)
-        settled = local.where(~(self._is_hot & at_edge))
-        return settled.select(result).union(_merge_runs(edges, self._window(), head).select(result))
+        whole_key = Window.partitionBy(*self._keys).orderBy(*self.order)
+        joined_up = _merge_runs(local.where(self._is_hot).where(at_edge), whole_key, head)
+        return local.where(~(self._is_hot & at_edge)).select(result).union(joined_up.select(result))
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: 0 for ordinary keys, and for hot ones the number of cuts up to the row."""
-        point_type = rows.select(self._point).schema[0].dataType.simpleString()
-        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), f"array<{point_type}>", _CUT_FORMAT)
-        steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.try_element_at(cuts, passed + step) <= self._point
-            return F.when(reached, passed + step).otherwise(passed)
-
-        binary_search = F.aggregate(F.lit(steps), F.lit(0), advance)
-        return rows.withColumn("_slice", F.when(self._is_hot, binary_search).otherwise(0))
+        if "_slice" in rows.columns:
+            return rows
+        number = F.when(self._is_hot, self._cuts_passed(rows)).otherwise(0) if self.cuts else F.lit(0)
+        return rows.withColumn("_slice", number).withColumn("_hash", sort_hash([*self._keys, "_slice"]))
 
     @property
     def _keys(self) -> list[str]:
         return [self.key] if self.key else []
 
+    @property
+    def _slice_keys(self) -> list[str]:
+        return ["_hash", *self._keys, "_slice"]
+
+    @property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self._slice_keys).orderBy(*self.order)
+
     @property
     def _point(self) -> Column:
         return F.struct(*self._keys, *self.order)
 
     @property
+    def _place(self) -> Column:
+        return F.struct(*self._keys, "_slice")
+
+    @cached_property
     def _is_hot(self) -> Column:
         if not self.key:
             return F.lit(True)
@@ -235,12 +249,28 @@ class Ordering:
         listed = key.isNotNull() & key.isin(sorted(hot - {None}))
         return key.isNull() | listed if None in hot else listed
 
-    def _partition(self, *more: str) -> list[Column | str]:
-        # Sorting by a hash first spares most comparisons of ids that share a long prefix.
-        return [F.xxhash64(self.key), self.key, *more] if self.key else list(more)
+    def _cuts_passed(self, rows: DataFrame) -> Column:
+        """A binary search among the cuts."""
+        point_type = rows.select(self._point).schema[0].dataType.simpleString()
+        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), f"array<{point_type}>", _CUT_FORMAT)
+        steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
+
+        def advance(passed: Column, step: Column) -> Column:
+            reached = F.try_element_at(cuts, passed + step) <= self._point
+            return F.when(reached, passed + step).otherwise(passed)
 
-    def _window(self, *more: str) -> WindowSpec:
-        return Window.partitionBy(*self._partition(*more)).orderBy(*self.order)
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+    def _to_carry(self, sliced: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        """What each slice of a hot key has to know about the key's other slices."""
+        summaries = (
+            sliced.where(self._is_hot)
+            .groupBy(*self._slice_keys)
+            .agg(*(measure.summarize(F.struct(*self.order)).alias(name) for name, measure in measures.items()))
+        )
+        slices = Window.partitionBy(*self._keys).orderBy("_slice")
+        carried = (measure.carry(F.col(name), slices).alias(name) for name, measure in measures.items())
+        return summaries.select(self._place.alias("_place"), F.struct(*carried).alias("_carried"))
 
 
 def _merge_runs(runs: DataFrame, window: WindowSpec, head: Column) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom.functions.planning import sort_hash
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows of each key, numbered from 1 in ``position``.
@@ -16,7 +18,14 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n
     return rows.withColumn("position", position).where(F.col("position") <= n)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """Each key's greatest row by the precedence columns, nulls lowest."""
-    order = [F.col(name).desc_nulls_last() for name in precedence]
-    return top_per_key(rows, keys, order, 1).drop("position")
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], sums: Sequence[str] = ()
+) -> DataFrame:
+    """Each key's greatest row by the precedence columns, nulls lowest; ``sums`` add up over all its rows.
+
+    This is an aggregate, so every input partition sends on one row per key however many it has.
+    """
+    others = [name for name in rows.columns if name not in (*keys, *precedence, *sums)]
+    winner = F.max(F.struct(*precedence, *others)).alias("_winner")
+    winners = rows.groupBy(sort_hash(keys), *keys).agg(winner, *(F.sum(name).alias(name) for name in sums))
+    return winners.select(*(name if name in (*keys, *sums) else f"_winner.{name}" for name in rows.columns))

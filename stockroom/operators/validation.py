@@ -3,12 +3,15 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions import variants
 from stockroom.functions.numbers import INT_MAX, INT_MIN
+from stockroom.functions.planning import once
 from stockroom.functions.text import labels_that_apply
 from stockroom.functions.times import parse_utc_date_time
 
@@ -49,8 +52,7 @@ MISSING = "missing"
 WRONG_TYPE = "wrong_type"
 BELOW_MINIMUM = "below_minimum"
 
-_RULES_SCHEMA = "array<struct<path: string, type: string, required: boolean, minimum: bigint, parent: int>>"
-_VIOLATION_SCHEMA = "struct<path: string, problem: string, expected: string, actual: string, value: double>"
+_RULE_SCHEMA = "path string, type string, required boolean, minimum bigint"
 
 
 def extended_date(value: Column) -> Column:
@@ -64,49 +66,57 @@ def stored_type(value: Column) -> Column:
     json_type = variants.json_type(value)
     integer_type = F.when(value.try_cast("double").between(INT_MIN, INT_MAX), "int").otherwise("long")
     return (
-        F.when(json_type == "boolean", "bool")
-        .when(json_type == "number", F.when(variants.is_integer(value), integer_type).otherwise("double"))
+        F.when(json_type == "number", F.when(variants.is_integer(value), integer_type).otherwise("double"))
         .when((json_type == "object") & extended_date(value).isNotNull(), "date")
-        .otherwise(json_type)
+        .otherwise(F.when(json_type == "boolean", "bool").otherwise(json_type))
     )
 
 
-def validate(offered: DataFrame, column: str, rules: Sequence[Rule] = INVENTORY_RULES) -> DataFrame:
-    """Check the JSON text in ``column`` against the rules, in one pass and without a shuffle.
+def find_violations(
+    offered: DataFrame, column: str, *keep: str, rules: Sequence[Rule] = INVENTORY_RULES
+) -> DataFrame:
+    """Check the JSON text in ``column`` against the rules, parsing it once and shuffling nothing.
 
-    Adds ``document``, the parsed value, and ``violations``, an array of (path, problem, expected,
-    actual, value) that is empty for a sound document. The fields inside an object are only
-    checked if it is one.
+    One row per violation: the columns to keep, ``path``, ``problem``, the ``expected`` and ``actual``
+    type, the ``value`` if it is too low, and the ``document_id`` if ``_id`` is a string. Text that
+    is no whole object has just that violation, and fields are only checked inside an object.
     """
-    document = F.col("document")
-    values = F.array(*(variants.field(document, *rule.path.split(".")) for rule in rules))
-    paths = [rule.path for rule in rules]
-    described = [
-        asdict(rule) | {"parent": paths.index(rule.parent) if rule.parent else None} for rule in rules
-    ]
-    checks = F.from_json(F.lit(json.dumps(described)), _RULES_SCHEMA)
-
-    def check(rule: Column, index: Column) -> Column:
-        actual, number = F.get("_types", index), F.get("_values", index).try_cast("double")
-        has_parent = F.coalesce(F.get("_types", rule["parent"]), F.lit("")).isin("object", "date")
-        is_missing = actual.isNull() & rule["required"] & (rule["parent"].isNull() | has_parent)
-        is_too_low = actual.isin("int", "long", "double") & (number < rule["minimum"])
-        problems = {MISSING: is_missing, WRONG_TYPE: actual != rule["type"], BELOW_MINIMUM: is_too_low}
-        return F.transform(
-            labels_that_apply(problems),
-            lambda problem: _violation(rule["path"], problem, rule["type"], actual, number),
-        )
-
-    nothing = F.lit(None)
-    unreadable = _violation(F.lit("$"), F.lit(NOT_AN_OBJECT), F.lit("object"), nothing, nothing)
+    document, value, actual = F.col("document"), F.col("found"), F.col("actual")
+    whole, nothing = Rule("$", "object"), F.lit(None).cast("variant")
+
+    def check(rule: Rule) -> Column:
+        found = nothing if rule is whole else variants.field(document, *rule.path.split("."))
+        declared = F.from_json(F.lit(json.dumps(asdict(rule))), _RULE_SCHEMA)
+        holder = variants.field(document, *rule.parent.split(".")) if rule.parent else nothing
+        return F.struct(declared.alias("rule"), found.alias("found"), holder.alias("holder"))
+
     is_object = document.isNotNull() & variants.opens_object(F.col(column))
-    violations = F.when(is_object, F.flatten(F.transform(checks, check))).otherwise(F.array(unreadable))
-    return (
-        offered.select("*", variants.parse_once(F.col(column)).alias("document"))
-        .withColumn("_values", values)
-        .withColumn("_types", F.transform("_values", stored_type))
-        .withColumn("violations", violations)
-        .drop("_values", "_types")
+    checks = F.when(is_object, F.array(*map(check, rules))).otherwise(F.array(check(whole)))
+    typed = (
+        offered.select(*keep, column, once(variants.parse(F.col(column))).alias("document"))
+        .withColumn("document_id", variants.as_string(variants.field(document, "_id")))
+        .select(*keep, "document_id", F.inline(checks))
+        .select("*", once(stored_type(value)).alias("actual"))
+    )
+
+    rule = F.col("rule")
+    is_inside_object = ~rule["path"].contains(".") | (variants.json_type(F.col("holder")) == "object")
+    number = value.try_cast("double")
+    problems = {
+        NOT_AN_OBJECT: rule["path"] == whole.path,
+        MISSING: (rule["path"] != whole.path) & actual.isNull() & rule["required"] & is_inside_object,
+        WRONG_TYPE: actual != rule["type"],
+        BELOW_MINIMUM: actual.isin("int", "long", "double") & (number < rule["minimum"]),
+    }
+    faulty = typed.where(reduce(or_, problems.values()))
+    return faulty.withColumn("problem", F.explode(labels_that_apply(problems))).select(
+        *keep,
+        rule["path"].alias("path"),
+        "problem",
+        rule["type"].alias("expected"),
+        "actual",
+        F.when(F.col("problem") == BELOW_MINIMUM, number).alias("value"),
+        "document_id",
     )
 
 
@@ -123,7 +133,3 @@ def typed_document(document: Column) -> list[Column]:
         return typed.alias(rule.path.rpartition(".")[2])
 
     return [column(rule) for rule in INVENTORY_RULES if not rule.parent]
-
-
-def _violation(path: Column, problem: Column, expected: Column, actual: Column, value: Column) -> Column:
-    return F.struct(path, problem, expected, actual, value).cast(_VIOLATION_SCHEMA)

@@ -56,12 +56,11 @@ def append_adds(stored: DataFrame, adds: DataFrame, products: DataFrame) -> tupl
     destroy whatever could still be repaired.
     """
     is_malformed = F.col("status") == "malformed"
-    restored = carts.decode_carts(stored).withColumn("cart", F.when(is_malformed, F.col("cart")))
-    restored = storage.materialize(restored, "restored")
+    restored = storage.materialize(carts.decode_carts(stored), "restored")
     malformed = restored.where(is_malformed).select("cart_id", "cart")
 
     lengths = restored.groupBy("cart_id").agg(
-        F.sum(F.array_size("lines")).alias("length"),
+        F.count("line_no").alias("length"),
         F.bool_or(is_malformed).alias("is_malformed"),
     )
     appended = (

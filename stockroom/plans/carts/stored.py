@@ -7,7 +7,6 @@ from stockroom.functions.numbers import amount_or_zero
 from stockroom.operators.carts import decode_carts, stored_lines, with_catalog
 from stockroom.operators.documents import available_per_product
 from stockroom.operators.joins import lookup
-from stockroom.schema import AMOUNT
 from stockroom.sources.tables import read_table, read_tables
 
 
@@ -22,17 +21,16 @@ def cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_carts(stored: DataFrame) -> DataFrame:
-    """A stored cart is one row already, so this needs no shuffle."""
-    prices = F.col("lines.price")
-    total = F.aggregate(
-        F.array_compact(prices), F.lit(0).cast(AMOUNT), lambda so_far, price: (so_far + price).cast(AMOUNT)
-    )
-    return decode_carts(stored).select(
-        "cart_id",
-        "status",
-        F.array_size(prices).cast("bigint").alias("line_count"),
-        F.array_size(F.filter(prices, lambda price: price.isNull())).cast("bigint").alias("unpriced_lines"),
-        total.alias("total"),
+    """A cart's lines are summed in the task that reads it, so one short row per cart is shuffled."""
+    is_readable = F.col("status") != "malformed"
+    return (
+        decode_carts(stored)
+        .groupBy("cart_id", "status")
+        .agg(
+            F.when(is_readable, F.count("line_no")).alias("line_count"),
+            F.when(is_readable, F.count("line_no") - F.count("price")).alias("unpriced_lines"),
+            F.when(is_readable, amount_or_zero(F.sum("price"))).alias("total"),
+        )
     )
 
 

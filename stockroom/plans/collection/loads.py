@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import storage
+from stockroom.functions import variants
+from stockroom.functions.planning import once
 from stockroom.functions.times import parse_iso
 from stockroom.operators.documents import CONTENT_PATHS, feed_documents, flatten
 from stockroom.operators.merge import change_counts, merge, pair_up, upsert
 from stockroom.operators.ranking import latest_per_key
-from stockroom.operators.validation import typed_document, validate
+from stockroom.operators.validation import find_violations, typed_document
 from stockroom.period import PERIOD_END
 from stockroom.plans.ingest.run import collection_table
 from stockroom.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
@@ -58,21 +60,21 @@ def validated_collection_load(
 
 
 def admit_documents(offered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validate (doc_no, doc) rows once.
+    """Validate (doc_no, doc) rows.
 
     Returns the last sound document of each ``_id``, typed, and all others with their violations.
     """
-    is_sound = F.size("violations") == 0
-    checked = validate(offered, "doc").select(
-        "doc_no",
-        "violations",
-        F.when(~is_sound, F.col("doc")).alias("doc"),
-        F.when(is_sound, F.struct(*typed_document(F.col("document")))).alias("typed"),
+    violation = F.struct("path", "problem", "expected", "actual", "value")
+    faults = (
+        find_violations(offered, "doc", "doc_no")
+        .groupBy("doc_no")
+        .agg(F.sort_array(F.collect_list(violation)).alias("violations"))
     )
-    checked = storage.materialize(checked, "checked")
-    sound = checked.where(F.col("typed").isNotNull()).select("typed.*", "doc_no")
-    refused = checked.where(~is_sound).select("doc_no", "doc", "violations")
-    return latest_per_key(sound, ["_id"], ["doc_no"]), refused
+    faults = storage.materialize(faults, "violations")
+    sound = offered.join(faults, "doc_no", "left_anti")
+    parsed = sound.select("doc_no", once(variants.parse(F.col("doc"))).alias("document"))
+    typed = parsed.select(*typed_document(F.col("document")), "doc_no")
+    return latest_per_key(typed, ["_id"], ["doc_no"]), offered.join(faults, "doc_no")
 
 
 def document_store_load(

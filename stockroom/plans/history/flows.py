@@ -11,6 +11,7 @@ from stockroom.operators.cleansing import valid_reports
 from stockroom.operators.history import outflow, stock_changes, versions
 from stockroom.operators.joins import lookup
 from stockroom.operators.medians import with_median
+from stockroom.operators.ranking import latest_per_key
 from stockroom.period import PERIOD_END
 from stockroom.schema import KEY
 from stockroom.sources.tables import read_table
@@ -42,16 +43,16 @@ def days_of_cover(spark: SparkSession, data_dir: str, now: datetime = PERIOD_END
 
 
 def estimate_cover(feed: DataFrame, now: datetime, days: int = 28) -> DataFrame:
-    time = F.col("updated_at")
-    changes = stock_changes(feed, "product_id", "warehouse_id", where=time < now)
-    newest = F.max(F.struct(time, "product_id", "warehouse_id", "available_stock"))
-    recent_outflow = F.when(time >= now - timedelta(days=days), outflow(F.col("change"))).otherwise(0)
-    records = changes.groupBy(KEY).agg(
-        newest["product_id"].alias("product_id"),
-        newest["warehouse_id"].alias("warehouse_id"),
-        newest["available_stock"].alias("available"),
-        F.sum(recent_outflow).alias("outflow"),
+    is_recent = F.col("updated_at") >= now - timedelta(days=days)
+    history = stock_changes(feed, "product_id", "warehouse_id", before=now).select(
+        KEY,
+        "product_id",
+        "warehouse_id",
+        F.col("available_stock").alias("available"),
+        F.when(is_recent, outflow(F.col("change"))).otherwise(0).alias("outflow"),
+        "updated_at",
     )
+    records = latest_per_key(history, [KEY], ["updated_at"], sums=["outflow"]).drop("updated_at")
     cover_days = F.try_divide(F.col("available").cast("bigint") * days, F.col("outflow"))
     return records.withColumn("cover_days", cover_days)
 
@@ -67,7 +68,8 @@ def find_outliers(reports: DataFrame, min_versions: int = 8, max_score: float =
     Medians are used because the outliers themselves can't drag them. They are exact, and are found
     from how often each count occurs, which is short even for a record that floods the feed.
     """
-    history = storage.materialize(versions(reports, "available_stock"), "versions")
+    history = versions(reports, "available_stock").select(KEY, "updated_at", "available_stock")
+    history = storage.materialize(history, "versions")
     counts = history.groupBy(KEY, "available_stock").count()
     centred = (
         with_median(counts, KEY, "available_stock", "count")

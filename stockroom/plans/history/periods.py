@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from stockroom import storage
 from stockroom.functions.times import seconds_between
-from stockroom.operators.cleansing import valid_reports
-from stockroom.operators.history import timeline, versions
+from stockroom.operators.history import timeline
 from stockroom.schema import KEY, STATE_COLUMNS
 from stockroom.sinks.files import write_table
 from stockroom.sources.tables import read_table
@@ -23,7 +22,8 @@ def stock_history_periods(
 
 def state_periods(feed: DataFrame) -> DataFrame:
     """A record's periods neither overlap nor leave gaps, and the last one has no end."""
-    runs = timeline(feed).runs(versions(valid_reports(feed)), F.struct(*STATE_COLUMNS), "updated_at")
+    in_time, history = timeline(feed)
+    runs = in_time.runs(history, F.struct(*STATE_COLUMNS), "updated_at")
     return runs.select(
         KEY,
         F.col("updated_at").alias("valid_from"),
@@ -40,8 +40,8 @@ def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_stockouts(feed: DataFrame) -> DataFrame:
     is_out = F.col("available_stock") == 0
-    history = versions(valid_reports(feed), "product_id", "warehouse_id", "available_stock")
-    runs = timeline(feed).runs(history, is_out, "updated_at", "available_stock")
+    in_time, history = timeline(feed, "product_id", "warehouse_id", "available_stock")
+    runs = in_time.runs(history, is_out, "updated_at", "available_stock")
     started_at, ended_at = F.col("updated_at"), F.col("next.updated_at")
     return runs.where(is_out).select(
         KEY,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockroom import storage
 from stockroom.operators.carts import distinct_adds
 from stockroom.operators.cleansing import valid_reports
-from stockroom.operators.history import newest_reports, timeline, versions
+from stockroom.operators.history import newest_reports, timeline
 from stockroom.operators.ordering import Ordering, Previous, RunningSum, Total
 from stockroom.period import MONTH_ENDS
 from stockroom.schema import KEY, REPORT_COLUMNS
@@ -101,8 +101,8 @@ def stock_at_add_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_when_added(adds: DataFrame, feed: DataFrame) -> DataFrame:
     """An as-of join without any pairs: adds read off a running total of each product's changes."""
     holding = F.struct("product_id", F.col("available_stock").cast("bigint").alias("available"))
-    history = versions(valid_reports(feed), "product_id", "available_stock")
-    steps = timeline(feed).with_columns(history, before=Previous(holding))
+    in_time, history = timeline(feed, "product_id", "available_stock")
+    steps = in_time.with_columns(history, before=Previous(holding))
 
     def change(product, records, available):
         return F.struct(product.alias("product_id"), records.alias("records"), available.alias("available"))

@@ -1,12 +1,14 @@
 WITH {{versions}},
 marked AS (
     SELECT *,
-           (product_id, warehouse_id, available_stock, reserved_stock, damaged_stock, reorder_level, batch_number) AS state,
+           (product_id, warehouse_id, available_stock, reserved_stock, damaged_stock, reorder_level,
+            batch_number) AS state,
            state IS DISTINCT FROM lag(state) OVER (PARTITION BY inventory_id ORDER BY updated_at) AS opens
     FROM versions
 ),
 numbered AS (
-    SELECT *, max(CASE WHEN opens THEN updated_at END) OVER (PARTITION BY inventory_id ORDER BY updated_at) AS valid_from
+    SELECT *, max(CASE WHEN opens THEN updated_at END)
+                  OVER (PARTITION BY inventory_id ORDER BY updated_at) AS valid_from
     FROM marked
 ),
 periods AS (

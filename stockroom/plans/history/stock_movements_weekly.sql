@@ -1,6 +1,7 @@
 WITH {{versions}},
 changes AS (
-    SELECT *, available_stock::BIGINT - lag(available_stock) OVER (PARTITION BY inventory_id ORDER BY updated_at) AS change
+    SELECT *, available_stock::BIGINT - lag(available_stock)
+                  OVER (PARTITION BY inventory_id ORDER BY updated_at) AS change
     FROM versions
 )
 SELECT product_id, date_trunc('week', updated_at)::DATE AS week_start, count(*) AS changes,

@@ -1,7 +1,9 @@
 WITH {{versions}},
 ends AS (
-    SELECT *, first(CASE WHEN available_stock > 0 THEN {ended_at: updated_at, restocked_to: available_stock} END IGNORE NULLS)
-                  OVER (PARTITION BY inventory_id ORDER BY updated_at ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS restock
+    SELECT *, first(CASE WHEN available_stock > 0 THEN {ended_at: updated_at, restocked_to: available_stock} END
+                    IGNORE NULLS)
+                  OVER (PARTITION BY inventory_id ORDER BY updated_at
+                        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS restock
     FROM versions
 )
 SELECT inventory_id, min(updated_at) AS started_at, arg_min(product_id, updated_at) AS product_id,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockroom.functions.text import distinct_words
 from stockroom.sources.tables import read_table
 
-# Products whose ids end in these digits are held out, so that the suggestions can be judged.
+# Products whose ids end in these digits are held out, so that the suggestions can be scored.
 HELD_OUT_ENDINGS = "05"
 # The model knows this many of the commonest words, which bounds its size for any catalog.
 VOCABULARY_SIZE = 1000

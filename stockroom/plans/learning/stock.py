@@ -102,7 +102,7 @@ def describe_records(feed: DataFrame, cut_off: datetime) -> tuple[DataFrame, Dat
     two weeks after it.
     """
     time = F.col("updated_at")
-    changes = stock_changes(feed, "reorder_level", where=time < cut_off + HORIZON)
+    changes = stock_changes(feed, "reorder_level", before=cut_off + HORIZON)
     day = timedelta(days=1)
     dated = (
         changes.withColumn("origin", F.explode(F.lit([cut_off - HORIZON, cut_off])))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.functions import variants
 from stockroom.functions.times import ISO_MILLISECONDS
 from stockroom.operators import validation
 from stockroom.operators.documents import json_text
@@ -38,13 +37,10 @@ def audit_collection(store: DataFrame) -> DataFrame:
     """Validate stored documents as they would be sent: without null fields, and with a real date."""
     loaded_at = F.date_format("pipeline_loaded_at", ISO_MILLISECONDS)
     sent = store.withColumn("pipeline_loaded_at", F.when(loaded_at.isNotNull(), F.struct(loaded_at.alias("$date"))))
-    checked = validation.validate(sent.select("_id", json_text(sent).alias("doc")), "doc")
-    return checked.select("_id", F.inline("violations")).select("_id", "path", "problem", "value")
+    found = validation.find_violations(sent.select("_id", json_text(sent).alias("doc")), "doc", "_id")
+    return found.select("_id", "path", "problem", "value")
 
 
 def list_violations(offered: DataFrame, *problems: str) -> DataFrame:
-    """One row per violation of the given kinds, with the document's ``_id`` if that is a string."""
-    document_id = variants.as_string(variants.field(F.col("document"), "_id"))
-    checked = validation.validate(offered, "doc")
-    found = checked.select("doc_no", F.inline("violations"), document_id.alias("document_id"))
-    return found.where(F.col("problem").isin(*problems))
+    """The violations of the given kinds in (doc_no, doc) rows."""
+    return validation.find_violations(offered, "doc", "doc_no").where(F.col("problem").isin(*problems))

@@ -82,10 +82,14 @@ def trace_cleansing(feed: DataFrame) -> DataFrame:
     def outcome(name: str) -> Column:
         text = F.col(name).cast("string")
         if name == "last_updated":
-            cleansed, rejects = F.when(~rules.faults[BAD_TIMESTAMP], text), rules.faults[BAD_TIMESTAMP]
+            rejects = rules.faults[BAD_TIMESTAMP]
+            cleansed = F.when(~rejects, text)
         else:
-            cleansed, rejects = rules.report[name].cast("string"), rules.faults.get(f"blank:{name}", F.lit(False))
-        return F.struct(F.lit(name).alias("column_name"), text.alias("raw"), cleansed.alias("cleansed"), rejects.alias("rejects"))
+            rejects = rules.faults.get(f"blank:{name}", F.lit(False))
+            cleansed = rules.report[name].cast("string")
+        return F.struct(
+            F.lit(name).alias("column_name"), text.alias("raw"), cleansed.alias("cleansed"), rejects.alias("rejects")
+        )
 
     outcomes = raw.select(F.inline(F.array(*map(outcome, FEED_COLUMNS))))
     odd = outcomes.where(F.col("rejects") | ~F.col("raw").eqNullSafe(F.col("cleansed")))

@@ -1,8 +1,10 @@
 WITH {{feed_reports}},
 mended AS (
     SELECT cleansed.* REPLACE (
-               CASE WHEN blank_product_id THEN trim(stored.product_id, ' ') ELSE cleansed.product_id END AS product_id,
-               CASE WHEN blank_warehouse_id THEN trim(stored.warehouse_id, ' ') ELSE cleansed.warehouse_id END AS warehouse_id)
+               CASE WHEN blank_product_id THEN trim(stored.product_id, ' ')
+                    ELSE cleansed.product_id END AS product_id,
+               CASE WHEN blank_warehouse_id THEN trim(stored.warehouse_id, ' ')
+                    ELSE cleansed.warehouse_id END AS warehouse_id)
     FROM cleansed JOIN inventory_store AS stored ON stored._id = cleansed.inventory_id
     WHERE blank_id AND NOT blank_inventory_id AND updated_at IS NOT NULL
 )

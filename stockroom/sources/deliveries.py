@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions import delimited, variants
 from stockroom.functions.numbers import floor_div
+from stockroom.functions.planning import once
 from stockroom.functions.text import non_blank_lines
 from stockroom.operators.cleansing import MISSING_COLUMN, TYPE_MISMATCH
 from stockroom.operators.joins import lookup
@@ -49,7 +50,7 @@ def parse_lines(files: DataFrame, formats: tuple[str, ...] = TEXT_FORMATS) -> Da
 
 
 def check_files(lines: DataFrame) -> DataFrame:
-    """Judge each file's columns from its parsed lines.
+    """Check each file's columns from its parsed lines.
 
     ``findings`` lists (position, finding) as ``schema_findings`` would for the file alone.
     ``absent_columns`` lists those that it lacks in every case, which make it unusable.
@@ -100,7 +101,7 @@ def _csv_lines(files: DataFrame) -> DataFrame:
     headed = _bind(files.withColumn("names", delimited.cells(F.get("lines", 0))))
     types = _types(lambda _: F.lit("string"))
     lines = _spread(headed.select("file_id", "lines", "places", types.alias("types")))
-    return lines.select("*", F.explode(F.array(delimited.cells(F.col("line")))).alias("values")).select(
+    return lines.select("*", once(delimited.cells(F.col("line"))).alias("values")).select(
         "file_id",
         F.coalesce(F.col("index") > 0, F.lit(False)).alias("is_row"),
         F.transform("places", lambda place: F.nullif(F.get("values", place), F.lit(""))).alias("cells"),
@@ -111,7 +112,7 @@ def _csv_lines(files: DataFrame) -> DataFrame:
 
 def _json_lines(files: DataFrame) -> DataFrame:
     """Columns are looked up in every line. A line that is no whole object has none."""
-    parsed = _spread(files).select("file_id", "line", variants.parse_once(F.col("line")).alias("object"))
+    parsed = _spread(files).select("file_id", "line", once(variants.parse(F.col("line"))).alias("object"))
     fields = parsed.withColumn("fields", variants.fields(F.col("object")))
     bound = _bind(fields.withColumns({"names": F.map_keys("fields"), "values": F.map_values("fields")}))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions import variants
+from stockroom.functions.planning import once
 from stockroom.session import configure
 
 
@@ -20,7 +21,7 @@ def json_objects(exports: DataFrame) -> DataFrame:
     """The rows whose ``doc`` is a whole JSON object, with it parsed as ``document``."""
     doc = F.col("doc")
     candidates = exports.where(variants.opens_object(doc))
-    parsed = candidates.select("*", variants.parse_once(doc).alias("document"))
+    parsed = candidates.select("*", once(variants.parse(doc)).alias("document"))
     return parsed.where(F.col("document").isNotNull()).drop("doc")
 
 

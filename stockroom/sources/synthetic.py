@@ -1,21 +1,18 @@
 """The built-in feed, for trying the job and load-testing a cluster without any source."""
 
-from datetime import UTC, datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.functions.times import format_iso
 from stockroom.operators.cleansing import select_feed_columns
 
 DEFAULT_RECORDS = 1000
 
-# Each id of the built-in feed: its format, and how many different ones there are.
-RECORD_FORMAT = "INV-%06d"
+# Each id of the built-in feed: its prefix, its least number of digits and how many there are.
+RECORD_ID = ("INV-", 6)
 CYCLIC_IDS = {
-    "product_id": ("PROD-%05d", 250),
-    "warehouse_id": ("WH-%03d", 8),
-    "batch_number": ("BATCH-%04d", 50),
+    "product_id": ("PROD-", 5, 250),
+    "warehouse_id": ("WH-", 3, 8),
+    "batch_number": ("BATCH-", 4, 50),
 }
 # Each quantity of row n is (step * n) mod cycle + floor, given as (step, cycle, floor).
 CYCLIC_QUANTITIES = {
@@ -24,8 +21,8 @@ CYCLIC_QUANTITIES = {
     "damaged_stock": (1, 10, 0),
     "reorder_level": (2, 120, 10),
 }
-# Reports are spread over this many days and hours from the first instant.
-FIRST_REPORT, DAYS, HOURS = datetime(2026, 1, 1, tzinfo=UTC), 28, 24
+# Reports fall in this month, on so many of its days and at so many full hours.
+MONTH, DAYS, HOURS = "2026-01", 28, 24
 # Planted defects: the column, how the affected ids end, and the value that they get.
 DEFECTS = (("available_stock", "005", None), ("last_updated", "007", "bad-ts"))
 
@@ -37,13 +34,13 @@ def synthetic_feed(spark: SparkSession, records: int = DEFAULT_RECORDS) -> DataF
 
 def flawless_feed(spark: SparkSession, records: int) -> DataFrame:
     n = F.col("id")
-    columns = {"inventory_id": F.format_string(RECORD_FORMAT, n)}
-    for name, (text_format, cycle) in CYCLIC_IDS.items():
-        columns[name] = F.format_string(text_format, n % cycle + 1)
+    columns = {"inventory_id": _numbered(*RECORD_ID, n)}
+    for name, (prefix, digits, cycle) in CYCLIC_IDS.items():
+        columns[name] = _numbered(prefix, digits, n % cycle + 1)
     for name, (step, cycle, floor) in CYCLIC_QUANTITIES.items():
         columns[name] = (n * step % cycle + floor).cast("int")
-    hours_in = n % DAYS * 24 + n % HOURS
-    columns["last_updated"] = format_iso(F.timestamp_add("HOUR", hours_in, F.lit(FIRST_REPORT)))
+    day, hour = _numbered(f"{MONTH}-", 2, n % DAYS + 1), _numbered("T", 2, n % HOURS)
+    columns["last_updated"] = F.concat(day, hour, F.lit(":00:00Z"))
     return select_feed_columns(spark.range(1, max(records, 0) + 1).withColumns(columns))
 
 
@@ -53,3 +50,8 @@ def plant_defects(feed: DataFrame, defects=DEFECTS) -> DataFrame:
         affected = F.col("inventory_id").endswith(ending)
         feed = feed.withColumn(column, F.when(affected, value).otherwise(F.col(column)))
     return feed
+
+
+def _numbered(prefix: str, digits: int, number: Column) -> Column:
+    text = number.cast("string")
+    return F.concat(F.lit(prefix), F.repeat(F.lit("0"), digits - F.length(text)), text)

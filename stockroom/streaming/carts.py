@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockroom import storage
 from stockroom.functions.numbers import amount_or_zero, value_of
+from stockroom.functions.planning import sort_hash
 from stockroom.operators.carts import with_catalog
 from stockroom.operators.cleansing import valid_reports
 from stockroom.operators.joins import lookup
@@ -210,10 +211,10 @@ class AddsAfterStockout(StreamJob):
         day, is_report = F.to_date("at"), F.col("add_id").isNull()
         other_day = F.date_add(day, F.when(is_report, 1).otherwise(-1))
         days = self.events.read(batch_id).select("product_id", F.explode(F.array(day, other_day)).alias("day"))
-        log = self.events.read()
+        log, moment = self.events.read(), ["product_id", "at", "add_id"]
         events = (
             lookup(log.withColumn("day", day), days.distinct(), ["product_id", "day"], "left_semi")
-            .groupBy("product_id", "at", "add_id")
+            .groupBy(sort_hash(moment), *moment)
             .agg(F.min("cart_id").alias("cart_id"), F.min(KEY).alias(KEY))
         )
         # Reports have no add_id, so they sort before the adds of the same instant.

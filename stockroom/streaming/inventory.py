@@ -11,18 +11,13 @@ from stockroom.functions.text import or_empty
 from stockroom.operators.cleansing import rejected_rows, valid_reports
 from stockroom.operators.documents import flatten, nest
 from stockroom.operators.history import newest_reports
+from stockroom.operators.ranking import latest_per_key
 from stockroom.plans.collection.weekly import load_numbers
-from stockroom.schema import (
-    DOCUMENT_SCHEMA,
-    FEED_SCHEMA,
-    KEY,
-    PRECEDENCE,
-    REPORT_SCHEMA,
-)
+from stockroom.schema import DOCUMENT_SCHEMA, FEED_SCHEMA, KEY, PRECEDENCE, REPORT_SCHEMA
 from stockroom.sinks.table import VersionedTable
 from stockroom.sources import deliveries
 from stockroom.sources.tables import read_table
-from stockroom.streaming.job import StreamJob, accumulate
+from stockroom.streaming.job import StreamJob, accumulate, fold_into
 from stockroom.streaming.replay import replay_loads, replay_table
 
 _REJECTS = f"{FEED_SCHEMA}, reasons array<string>"
@@ -74,7 +69,7 @@ class DeliveryIntake(StreamJob):
             self.quarantine.append(rejected_rows(feed, *deliveries.PROVENANCE), batch_id)
             # A file arrives whole and once, so the counts of files add up across batches.
             per_file = newest_reports(valid_reports(feed, "file_id"), "file_id").withColumn("files", F.lit(1))
-            _keep_newest(self.documents, per_file, batch_id, "files", lowest=["file_id"])
+            _keep_newest(self.documents, per_file, batch_id, "files", "file_id")
 
 
 def stream_delivery_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -183,19 +178,19 @@ def _states_after_loads(known: DataFrame, loaded: DataFrame) -> DataFrame:
     return states.withColumns({"event": event, "is_last": is_last}).where("is_new").drop("state")
 
 
-def _keep_newest(
-    table: VersionedTable, reports: DataFrame, batch_id: int, counter: str, lowest: Sequence[str] = ()
-) -> None:
+def _keep_newest(table: VersionedTable, reports: DataFrame, batch_id: int, counter: str, *last_ties: str) -> None:
     """Merge reports into a table of documents, adding up ``counter`` for each record.
 
-    The newest report wins by the usual tie rule, and among equal ones that with the ``lowest``
-    values in the given integer columns.
+    The newest report wins by the usual tie rule, and among equal ones that with the lowest values
+    in the integer columns ``last_ties``.
     """
-    documents = nest(reports, datetime.now(UTC), "updated_at", counter, *lowest)
+    inverted = {f"inverted_{name}": F.bitwise_not(name) for name in last_ties}
+
+    def newest(rows: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
+        ranked = rows.withColumns(inverted)
+        return latest_per_key(ranked, [key], [*precedence, *inverted], [counter]).drop(*inverted)
+
+    documents = nest(newest(reports, KEY, PRECEDENCE), datetime.now(UTC), "updated_at", counter, *last_ties)
     # The stock fields are in feed order, so the struct compares as the tie rule wants.
     precedence = ["updated_at", "product_id", "warehouse_id", "stock", "batch_number"]
-    others = [name for name in documents.columns if name not in (*precedence, "_id", counter)]
-    inverted = (F.bitwise_not(name).alias(f"inverted_{name}") for name in lowest)
-    winner = F.max(F.struct(*precedence, *inverted, *others))
-    fields = (winner[name].alias(name) for name in (*precedence, *others))
-    accumulate(table, documents, batch_id, *fields, F.sum(counter).alias(counter))
+    fold_into(table, documents, batch_id, lambda rows: newest(rows, "_id", precedence))

@@ -1,6 +1,7 @@
 """What all stream jobs share: running batches, and merging them into tables exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +15,7 @@ class StreamJob(ABC):
     """A streaming query whose tables and checkpoint live in one folder.
 
     After a stop, Spark runs the unfinished batch again under the same number. ``process`` has to
-    make that harmless, which ``AppendLog`` and ``accumulate`` do.
+    make that harmless, which ``AppendLog`` and ``fold_into`` do.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -59,14 +60,33 @@ class DistinctAddsJob(StreamJob):
             self.process(adds, batch_id)
 
 
-def accumulate(table: VersionedTable, changes: DataFrame, batch_id: int, *combined: Column) -> None:
-    """Fold a batch's rows into the stored rows of their keys, unless the table includes the batch.
+def fold_into(
+    table: VersionedTable, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Merge a batch's rows with the stored rows of their keys, unless the table includes the batch.
 
-    ``combined`` are the aggregates that make one row of a key's stored and new rows. Only the
-    keys in ``changes`` are written.
+    ``changes`` has one row per key, and ``combine`` makes one row of a key's stored and new row.
+    Only the keys in ``changes`` are written.
     """
     version = table.version()
     if version.includes(batch_id):
         return
-    stored = table.read(version).join(changes.select(table.key), table.key, "left_semi")
-    table.upsert(stored.unionByName(changes).groupBy(table.key).agg(*combined), batch_id)
+    if version.number == 0:
+        table.upsert(changes, batch_id)
+        return
+    # The changes are needed twice. Kept in memory, they also have a size that Spark can go by.
+    changes = changes.persist()
+    try:
+        stored = table.read(version).join(changes, table.key, "left_semi")
+        table.upsert(combine(stored.unionByName(changes)), batch_id)
+    finally:
+        changes.unpersist()
+
+
+def accumulate(table: VersionedTable, rows: DataFrame, batch_id: int, *totals: Column) -> None:
+    """``fold_into`` for a table of sums and extremes. ``totals`` reduce any rows of a key to one."""
+
+    def combine(some_rows: DataFrame) -> DataFrame:
+        return some_rows.groupBy(table.key).agg(*totals)
+
+    fold_into(table, combine(rows), batch_id, combine)

@@ -10,8 +10,8 @@ from stockroom import storage
 from stockroom.sources.tables import read_table, table_path
 
 DEFAULT_BATCHES = 3
-# A batch of a small table is split into files of about this many rows, to be read in parallel.
-_ROWS_PER_FILE = 25_000
+# Splitting a batch into files smaller than this costs more than reading them in parallel saves.
+_LEAST_FILE_ROWS = 25_000
 
 
 def replay_table(
@@ -26,9 +26,7 @@ def replay_table(
     files = len(rows.inputFiles())
     if files < max(batches, 2):
         path = storage.join(work_dir, "landing", name)
-        batch_rows = max(ceil(rows.count() / batches), 1)
-        files_per_batch = min(ceil(batch_rows / _ROWS_PER_FILE), spark.sparkContext.defaultParallelism)
-        _land(rows, path, maxRecordsPerFile=ceil(batch_rows / files_per_batch))
+        _land(rows, path, _rows_per_file(rows, batches))
         files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     reader = spark.readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", max(ceil(files / batches), 1)).parquet(path)
@@ -43,21 +41,29 @@ def replay_loads(
     the stream each time that it is yielded.
     """
     landing = storage.join(work_dir, "landing")
-    step = max(ceil(len(loads) / batches), 1)
+    step, rows_per_file = max(ceil(len(loads) / batches), 1), _rows_per_file(feed, batches)
     for start in range(0, len(loads), step):
         instalment = loads[start : start + step]
         rows = feed.where(F.col("load_no").between(instalment[0], instalment[-1]))
-        is_new = _land(rows, storage.join(landing, f"loads-{instalment[0]}-{instalment[-1]}"))
+        folder = storage.join(landing, f"loads-{instalment[0]}-{instalment[-1]}")
+        is_new = _land(rows, folder, rows_per_file)
         if is_new or instalment[-1] == loads[-1]:
             reader = feed.sparkSession.readStream.schema(feed.schema)
             yield reader.option("recursiveFileLookup", "true").parquet(landing)
 
 
-def _land(rows: DataFrame, folder: str, **options) -> bool:
+def _rows_per_file(rows: DataFrame, batches: int) -> int:
+    """A file size at which every batch has some files, and a large one has enough for all cores."""
+    batch_rows = max(ceil(rows.count() / batches), 1)
+    files = min(ceil(batch_rows / _LEAST_FILE_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+    return ceil(batch_rows / files)
+
+
+def _land(rows: DataFrame, folder: str, rows_per_file: int) -> bool:
     """Write rows unless an earlier run did: under new file names, they would be streamed again."""
     marker = storage.join(folder, "_LANDED")
     if storage.exists(rows.sparkSession, marker):
         return False
-    rows.write.mode("overwrite").options(**options).parquet(folder)
+    rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
     storage.write_text(rows.sparkSession, marker, "")
     return True

@@ -37,7 +37,7 @@ def sliced_spark(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def shop() -> str:
-    """The shop's tables, at a size on which estimates and models can be judged."""
+    """The shop's tables, at a size on which estimates and models can be scored."""
     return data_dir("sf0.01")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockroom.schema import FEED_COLUMNS, FEED_SCHEMA
-from stockroom.sql import statement_for
 
 TABLES = (
     "inventory_feed",

@@ -33,7 +33,8 @@ def test_a_search_follows_a_chain_to_its_end_and_prefers_the_smaller_source(spar
 @pytest.mark.parametrize("tables", ["shop", "awkward_shop"])
 def test_the_recall_trace_is_a_breadth_first_search(request, spark, tables):
     folder = request.getfixturevalue(tables)
-    statement = "WITH {{feed_reports}} SELECT batch_number, inventory_id, damaged_stock FROM reports WHERE batch_number <> ''"
+    statement = """WITH {{feed_reports}}
+        SELECT batch_number, inventory_id, damaged_stock FROM reports WHERE batch_number <> ''"""
     records, batches, frontier = defaultdict(set), defaultdict(set), {}
     for batch, record, damaged in rows_of(query(folder, expand(statement))):
         records[batch].add(record)

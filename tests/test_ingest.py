@@ -83,7 +83,8 @@ def test_without_a_source_the_built_in_feed_is_used_and_a_rerun_replaces_the_out
     assert len(list((tmp_path / "documents").glob("part-*"))) == 1
     assert result.quarantine.count() == 1
     summary = summary_in(tmp_path)
-    assert (summary["source_uri"], summary["valid_records"], summary["invalid_records"]) == ("synthetic-generator", 999, 1)
+    assert summary["source_uri"] == "synthetic-generator"
+    assert (summary["valid_records"], summary["invalid_records"]) == (999, 1)
 
 
 def test_each_mistake_has_its_own_error_and_leaves_the_output_alone(spark, tmp_path):

@@ -13,7 +13,8 @@ from tests.support import feed_of, rows_of, table_of
 OUTCOMES = """WITH {{versions}},
 falls AS (
     SELECT *, updated_at < TIMESTAMP '2026-03-16' AS is_past,
-           greatest(lag(available_stock) OVER (PARTITION BY inventory_id ORDER BY updated_at) - available_stock, 0) AS fall
+           lag(available_stock) OVER (PARTITION BY inventory_id ORDER BY updated_at) AS earlier,
+           greatest(earlier - available_stock, 0) AS fall
     FROM versions WHERE updated_at < TIMESTAMP '2026-03-30'
 )
 SELECT inventory_id, arg_max(available_stock, updated_at) FILTER (is_past) AS last_available,
@@ -133,7 +134,8 @@ def test_demand_models_ignore_adds_from_the_cut_off_on(spark, shop):
 def test_price_suggestions(spark, folder, shop):
     result = prices.price_suggestions(spark, folder).toPandas()
     statement = """SELECT _id AS product_id,
-        CASE WHEN coalesce(price, 0) <= 0 THEN 'unpriced' WHEN _id[-1] IN ('0', '5') THEN 'test' ELSE 'train' END AS role
+        CASE WHEN coalesce(price, 0) <= 0 THEN 'unpriced'
+             WHEN _id[-1] IN ('0', '5') THEN 'test' ELSE 'train' END AS role
         FROM products"""
     assert_states_the_facts(result, folder, statement)
     assert np.isfinite(result.suggested_price).all() and (result.suggested_price > 0).all()

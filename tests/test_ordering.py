@@ -48,7 +48,12 @@ def test_measures_are_exact_whatever_the_cuts(ordered, rows, key):
     table, ordering = ordered
     value = F.col("value")
     measured = ordering(key).with_columns(
-        table, position=Position(), sum=RunningSum(value), total=Total(value), max=RunningMax(value), before=Previous(value)
+        table,
+        position=Position(),
+        sum=RunningSum(value),
+        total=Total(value),
+        max=RunningMax(value),
+        before=Previous(value),
     )
     expected = {}
     for group in groups(rows, keyed=key is not None):
@@ -71,20 +76,37 @@ def test_runs_continue_across_slices(ordered, rows):
     assert {row[0]: row[1:] for row in rows_of(runs.select("tie", "length", "next.tie"))} == expected
 
 
+@pytest.mark.parametrize("copies", [0, 100])
+def test_ties_are_broken_alike_whether_or_not_they_are_crowded(sliced_spark, rows, copies):
+    tied = [(key, int(tie) // 2, tie, value) for key, _, tie, value in rows] + [("hot", 7, "copy", 9)] * copies
+    table = table_of(sliced_spark, SCHEMA, tied)
+    ordering = Ordering.sample(table, "key", ["at"])
+    assert ordering.cuts and ordering.has_crowded_ties == bool(copies)
+    numbered = ordering.with_columns(ordering.break_ties(table, ["value", "tie"]), position=Position())
+    expected = []
+    for group in groups(tied):
+        ties = (list(same) for _, same in groupby(group, key=lambda row: row[1]))
+        winners = [max(same, key=lambda row: (row[3] or 0, row[2])) for same in ties]
+        expected += [(*row, place) for place, row in enumerate(winners, start=1)]
+    assert Counter(rows_of(numbered)) == Counter(expected)
+
+
 def test_a_hot_key_is_cut_into_even_slices_even_if_its_times_are_all_equal(spark):
     session = spark.newSession()
     session.conf.set("spark.stockroom.sliceRows", "2000")
-    is_hot = F.col("id") % 3 == 0
-    table = session.range(90_000).select(F.when(is_hot, -1).otherwise(F.col("id")).alias("key"), F.lit(7).alias("at"), "id")
+    table = session.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "7 AS at", "id")
     sizes = Ordering.sample(table, "key", ["at", "id"]).sliced(table).groupBy("key", "_slice").count()
     assert sizes.agg(F.max("count")).first()[0] < 2 * 2000
     assert sizes.where("key >= 0 AND _slice > 0").isEmpty()
 
 
-def test_without_hot_keys_the_plan_is_one_window(spark, rows):
+def test_without_hot_keys_rows_are_shuffled_and_sorted_once(spark, rows):
     table = table_of(spark, SCHEMA, rows)
-    plan = physical_plan(Ordering.sample(table, "key", ["at", "tie"]).with_columns(table, n=Position()))
-    assert plan.count("Exchange") == 1 and "Join" not in plan
+    ordering = Ordering.sample(table, "key", ["at"])
+    untied = ordering.break_ties(table, ["tie"])
+    for result in (ordering.with_columns(untied, n=Position()), ordering.runs(untied, F.col("value"), "at")):
+        plan = physical_plan(result)
+        assert plan.count("Exchange") == plan.count("Sort ") == 1 and "Join" not in plan
 
 
 @pytest.mark.parametrize("session", ["spark", "sliced_spark"])

@@ -1,7 +1,5 @@
 """The shapes of plans that the jobs' cost at scale depends on."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from stockroom.operators.cleansing import valid_reports
 from stockroom.operators.documents import feed_documents
 from stockroom.operators.joins import lookup
 from stockroom.period import PERIOD_END
-from stockroom.plans.carts.stored import cart_totals
+from stockroom.plans.carts.stored import cart_lines_in_order
 from stockroom.plans.quality.documents import validate_field_types
 from stockroom.plans.stock.audits import stale_inventory
 from stockroom.session import configure
@@ -20,7 +18,7 @@ from tests.support import physical_plan
 def test_documents_take_one_shuffle_with_the_losing_rows_dropped_before_it(spark, shop):
     plan = physical_plan(feed_documents(read_table(spark, shop, "inventory_feed"), PERIOD_END))
     _, before_the_shuffle = plan.split("Exchange")
-    assert re.search(r"WindowGroupLimit .* Partial", before_the_shuffle)
+    assert "partial_max" in before_the_shuffle
     assert "Python" not in plan and "load_no" not in plan
 
 
@@ -29,7 +27,13 @@ def test_cleansing_stays_in_generated_code(spark, shop):
     assert all("*(1)" in step for step in plan.splitlines() if step and "FileScan" not in step)
 
 
-@pytest.mark.parametrize("job", [cart_totals, validate_field_types])
+def test_a_time_is_parsed_once_however_often_it_is_used(spark, shop):
+    reports = valid_reports(read_table(spark, shop, "inventory_feed"))
+    plan = physical_plan(reports.where(F.col("updated_at").between("2026-01-01", PERIOD_END)))
+    assert plan.count("as timestamp)") == 1
+
+
+@pytest.mark.parametrize("job", [cart_lines_in_order, validate_field_types])
 def test_json_is_parsed_once_and_never_shuffled(spark, shop, job):
     plan = physical_plan(job(spark, shop))
     assert plan.count("parseJson") == 1 and "Exchange" not in plan

@@ -35,7 +35,8 @@ def test_staging_copies_bytes_exactly_and_a_failed_fetch_leaves_nothing(spark, t
     manifest = remote.stage_remote_feeds(requests, str(tmp_path), fetch)
     outcomes = rows_of(manifest.select("file_id", "status", "size_bytes", "error"))
     assert outcomes == [(0, "staged", 6, None), (1, "failed", None, "ConnectionError")]
-    assert {path.name: path.read_bytes() for path in (tmp_path / "files").iterdir()} == {"0.gz": b"\xc3\xa9\r\n\x00\xff"}
+    staged = {path.name: path.read_bytes() for path in (tmp_path / "files").iterdir()}
+    assert staged == {"0.gz": b"\xc3\xa9\r\n\x00\xff"}
     assert "secret" not in str(rows_of(manifest))
 
 

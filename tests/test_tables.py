@@ -163,7 +163,7 @@ def test_a_cart_too_long_for_one_row_is_saved_in_pages_and_restored_whole(spark)
         (1, 2, 1),
         (2, 0, 0),
     ]
-    assert rows_of(carts.cart_lines(carts.decode_carts(saved), page_lines=3)) == lines
+    assert rows_of(carts.cart_lines(carts.decode_carts(saved, page_lines=3))) == lines
 
 
 def test_a_product_added_twice_counts_twice(spark):
