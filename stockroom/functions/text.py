@@ -25,7 +25,8 @@ def or_empty(text: Column) -> Column:
 
 def non_blank_lines(text: Column) -> Column:
     """The lines of a file that hold something, without their LF or CRLF endings."""
-    return F.filter(F.split(text, r"\r?\n|\r\z"), lambda line: ~is_white_space(line))
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.filter(lines, lambda line: line.rlike(r"\S"))
 
 
 def distinct_words(text: Column) -> Column:

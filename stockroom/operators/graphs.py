@@ -5,7 +5,6 @@ most. A node with a great many neighbours is handled like any other hot join key
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -25,19 +24,21 @@ def spread_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     gets its ``hops`` and its nearest ``source``, the smallest if several are equally near. The
     search passes through the groups, so the members of a group are never paired.
     """
-    start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    levels = []
-    frontier = storage.materialize(start, "level")
-    for hops in count(1):
-        levels.append(frontier)
+    frontier, size = storage.materialize_counted(sources.select("node", F.col("node").alias("source")), "level")
+    levels = [frontier]
+    while size:
         groups = lookup(memberships, frontier, ["node"]).groupBy("group").agg(F.min("source").alias("source"))
-        touched = lookup(memberships, groups, ["group"]).groupBy("node").agg(F.min("source").alias("source"))
+        touched = lookup(memberships, groups, ["group"]).select("node", "source")
         # Touching is mutual, so a neighbour that was reached before is in the last two levels.
-        known = reduce(DataFrame.union, levels[-2:]).select("node")
-        reached = touched.join(known, "node", "left_anti").select("node", F.lit(hops).alias("hops"), "source")
-        frontier = storage.materialize(reached, "level")
-        if frontier.isEmpty():
-            return _union_all(levels)
+        known = reduce(DataFrame.union, levels[-2:]).select("node", F.lit(None).alias("source"))
+        reached = (
+            touched.union(known)
+            .groupBy("node")
+            .agg(F.min("source").alias("source"), F.bool_or(F.isnull("source")).alias("is_known"))
+        )
+        frontier, size = storage.materialize_counted(reached.where("NOT is_known").drop("is_known"), "level")
+        levels.append(frontier)
+    return _union_all([level.select("node", F.lit(hops).alias("hops"), "source") for hops, level in enumerate(levels)])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -45,22 +46,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the
     neighbour, or itself, that has the lowest hash. With a fresh hash each time the graph shrinks
-    by a constant share per step, so even a long chain takes only logarithmically many.
+    by a constant share per step, so even a long chain takes only logarithmically many. ``links`` is
+    read twice, so it should be a stored table.
     """
     merges = []
-    edges = storage.materialize(_both_ways(links), "edges")
-    while not merges or not edges.isEmpty():
-        def ticket(name: str):
-            return F.struct(F.xxhash64(F.lit(len(merges)), name).alias("hash"), F.col(name).alias("node"))
-
-        lowest = F.min(F.least(ticket("a"), ticket("b")))["node"]
+    edges = _both_ways(links)
+    while True:
+        own, neighbour = (F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("node")) for end in "ab")
+        lowest = F.min(F.least(own, neighbour))["node"]
         merged = edges.groupBy(F.col("a").alias("node")).agg(lowest.alias("component"))
-        merged = storage.materialize(merged, "merged")
-        merges.append(merged)
-        for end in ("a", "b"):
-            renamed = lookup(edges, merged.withColumnRenamed("node", end), [end])
+        merges.append(storage.materialize(merged, "merged"))
+        for end in "ab":
+            renamed = lookup(edges, merges[-1].withColumnRenamed("node", end), [end])
             edges = renamed.drop(end).withColumnRenamed("component", end)
-        edges = storage.materialize(edges.where(F.col("a") != F.col("b")).distinct(), "edges")
+        edges, remaining = storage.materialize_counted(edges.where("a <> b").distinct(), "edges")
+        if not remaining:
+            break
 
     labels = merges.pop()
     for merged in reversed(merges):

@@ -50,4 +50,4 @@ def tiled_join(
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = spread(left, "_tile_row", left_size, "_tile_column", right_size)
     columns = spread(right, "_tile_column", right_size, "_tile_row", left_size)
-    return rows.join(columns.hint("shuffle_hash"), tile).drop("_tile_row", "_tile_column")
+    return rows.join(columns, tile).drop("_tile_row", "_tile_column")

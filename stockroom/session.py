@@ -1,6 +1,7 @@
 """Session settings that the jobs rely on. The caller owns the session."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -27,6 +28,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_shipping = threading.Lock()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session for the jobs. Every job does this itself, and repeating it is harmless."""
@@ -58,13 +61,14 @@ def ship_library(spark: SparkSession) -> None:
     """Make this package importable on the executors, for the few steps that run Python there."""
     package = Path(__file__).parent
     name = f"{package.name}-tasks.zip"
-    # A package that isn't a folder was imported from an archive that --py-files has shipped.
-    if not package.is_dir() or any(path.endswith(name) for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = storage.qualify(spark, storage.join(storage.scratch_folder(spark, "library"), name))
-    storage.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    with _shipping:
+        # A package that isn't a folder was imported from an archive that --py-files has shipped.
+        if not package.is_dir() or any(path.endswith(name) for path in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = storage.qualify(spark, storage.join(storage.scratch_folder(spark, "library"), name))
+        storage.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)

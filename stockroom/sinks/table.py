@@ -47,12 +47,12 @@ class VersionedTable:
         self.key = key
         self.schema = StructType.fromDDL(schema)
         self.max_changes = max_changes
+        self._last_seen: int | None = None
 
     def version(self, number: int | None = None) -> Version:
         """The given version, or else the newest. Version 0 is the empty table."""
         if number is None:
-            newest = storage.last_name(self.spark, storage.join(self.path, "log", "[0-9]*.json"))
-            number = int(newest.removesuffix(".json")) if newest else 0
+            number = self._newest_number()
         if number == 0:
             return Version()
         return Version(**json.loads(storage.read_text(self.spark, self._entry_path(number))))
@@ -112,6 +112,17 @@ class VersionedTable:
             has_rows = storage.exists(self.spark, storage.join(self.path, changes))
             version = self._add_changes(version, changes if has_rows else None, step)
 
+    def _newest_number(self) -> int:
+        """A stream adds to the log with every batch, so it is listed once and then only followed."""
+        if self._last_seen is None:
+            newest = storage.last_name(self.spark, storage.join(self.path, "log", "[0-9]*.json"))
+            self._last_seen = int(newest.removesuffix(".json")) if newest else 0
+        number = self._last_seen
+        while storage.exists(self.spark, self._entry_path(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
+
     def _add_changes(self, current: Version, folder: str | None, progress: int | None) -> Version:
         changes = (*current.changes, folder) if folder else current.changes
         progress = current.progress if progress is None else progress

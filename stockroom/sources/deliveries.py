@@ -87,7 +87,7 @@ def feed_rows(lines: DataFrame, set_aside: DataFrame) -> DataFrame:
 
 
 def _split(files: DataFrame) -> DataFrame:
-    body = F.regexp_replace("body", f"^{_BYTE_ORDER_MARK}", "")
+    body = F.ltrim("body", F.lit(_BYTE_ORDER_MARK))
     return files.select("file_id", non_blank_lines(body).alias("lines"))
 
 

@@ -10,7 +10,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_ROOT_SETTING = "spark.checkpoint.dir"
 
@@ -120,6 +121,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, purpose), rows.sparkSession)
 
 
+def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows, which is counted on the way."""
+    written = Observation()
+    return materialize(rows.observe(written, F.count("*").alias("rows")), purpose), written.get["rows"]
+
+
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like ``materialize``, but read in the given session and removed when the block ends."""

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom import storage
@@ -128,23 +128,26 @@ class CartVisits(DistinctAddsJob):
         version = self.visits.version()
         if version.includes(batch_id):
             return
-        slot = F.floor(F.unix_seconds("added_at") / self.GAP.total_seconds()).alias("slot")
-        slots = batch.groupBy("cart_id", slot, "product_id").agg(
+        slots = batch.groupBy("cart_id", self._slot_of("added_at").alias("slot"), "product_id").agg(
             F.min("added_at").alias("first_at"), F.max("added_at").alias("last_at"), F.count("*").alias("adds")
         )
-        self.slots.append(slots, batch_id)
+        self.slots.append(slots.sortWithinPartitions("slot"), batch_id)
 
-        earliest = batch.groupBy("cart_id").agg(F.min("added_at").alias("earliest"))
         stored = self.visits.read(version)
-        touched = earliest.join(stored, "cart_id", "left")
-        is_settled = F.col("ended_at") < F.col("earliest") - self.GAP
-        since = F.least(F.min("earliest"), F.min(F.when(~is_settled, F.col("started_at"))))
-        reach = touched.groupBy("cart_id").agg(since.alias("since"))
-        reached = lookup(self.slots.read(), reach, ["cart_id"]).where(F.col("first_at") >= F.col("since"))
-        with storage.staged(reached, self.spark) as recent:
+        touched = batch.groupBy("cart_id").agg(F.min("added_at").alias("earliest")).join(stored, "cart_id", "left")
+        with storage.staged(touched, self.spark) as touched:
+            # Visits that ended well before a cart's earliest new add stay; the rest are rebuilt.
+            is_settled = F.coalesce(F.col("ended_at") < F.col("earliest") - self.GAP, F.lit(False))
+            since = self._slot_of(F.least("earliest", F.when(~is_settled, F.col("started_at"))))
+            reach = touched.groupBy("cart_id").agg(F.min(since).alias("since"))
+            # As a constant, the overall reach lets the scan skip the older parts of the log.
+            log = self.slots.read().where(F.col("slot") >= F.lit(touched.agg(F.min(since)).first()[0]))
+            rebuilt = self._visits_of(lookup(log, reach, ["cart_id"]).where(F.col("slot") >= F.col("since")))
             # An upsert replaces all of a cart's rows, so visits that were merged away disappear.
-            settled = touched.where(is_settled).select(stored.columns)
-            self.visits.upsert(settled.unionByName(self._visits_of(recent)), batch_id)
+            self.visits.upsert(touched.where(is_settled).select(stored.columns).unionByName(rebuilt), batch_id)
+
+    def _slot_of(self, time: Column | str) -> Column:
+        return F.floor(F.unix_micros(time) / (self.GAP // timedelta(microseconds=1)))
 
     def _visits_of(self, slots: DataFrame) -> DataFrame:
         in_turn = Window.partitionBy("cart_id").orderBy("slot")
@@ -185,7 +188,7 @@ class AddsAfterStockout(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.events = self.log(
-            "events", "product_id string, at timestamp, add_id bigint, cart_id bigint, inventory_id string"
+            "events", "product_id string, day date, at timestamp, add_id bigint, cart_id bigint, inventory_id string"
         )
         self.flagged = self.table(
             "flagged",
@@ -205,15 +208,17 @@ class AddsAfterStockout(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.flagged.version().includes(batch_id):
             return
-        self.events.append(batch, batch_id)
+        self.events.append(batch.withColumn("day", F.to_date("at")).sortWithinPartitions("day"), batch_id)
 
         # A new add looks back into the day before, and a new report reaches into the day after.
-        day, is_report = F.to_date("at"), F.col("add_id").isNull()
-        other_day = F.date_add(day, F.when(is_report, 1).otherwise(-1))
-        days = self.events.read(batch_id).select("product_id", F.explode(F.array(day, other_day)).alias("day"))
-        log, moment = self.events.read(), ["product_id", "at", "add_id"]
+        is_report = F.col("add_id").isNull()
+        days = F.array("day", F.date_add("day", F.when(is_report, 1).otherwise(-1)))
+        touched = self.events.read(batch_id).select("product_id", F.explode(days).alias("day"))
+        # As constants, the days let the scan skip the other parts of the log.
+        calendar = [row.day for row in touched.select("day").distinct().collect()]
+        log, moment = self.events.read().where(F.col("day").isin(calendar)), ["product_id", "at", "add_id"]
         events = (
-            lookup(log.withColumn("day", day), days.distinct(), ["product_id", "day"], "left_semi")
+            lookup(log, touched.distinct(), ["product_id", "day"], "left_semi")
             .groupBy(sort_hash(moment), *moment)
             .agg(F.min("cart_id").alias("cart_id"), F.min(KEY).alias(KEY))
         )

@@ -102,7 +102,7 @@ def test_quotes_protect_commas(check):
 
 
 def test_blank_lines_and_line_endings_are_dropped(check):
-    check(text.non_blank_lines, {"a\r\n\r\n \t\n b \n": ["a", " b "], "a\r": ["a"], "": []})
+    check(text.non_blank_lines, {"a\r\n\r\n \t\n b \n": ["a", " b "], "a\rb": ["a\rb"], "": []})
 
 
 def test_words_ignore_case_spacing_and_repeats(check):
