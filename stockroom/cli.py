@@ -5,7 +5,8 @@ import inspect
 import logging
 import os
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -36,17 +37,22 @@ _REFUSALS = (
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
-    _start_logging(options.log_file)
-    try:
-        options.command(options)
-    except _REFUSALS as refusal:
-        logger.error("%s", refusal)
-        return 1
+    with _logging_to(options.log_file):
+        try:
+            options.command(options)
+        except _REFUSALS as refusal:
+            logger.error("%s", refusal)
+            return 1
     return 0
 
 
 def _ingest(options: argparse.Namespace) -> None:
     spark = create_session()
+    collection = store = None
+    if options.collection_table:
+        collection = collection_table(spark, options.collection_table)
+    if options.mongo_uri:
+        store = open_store(spark, options.mongo_uri, options.mongo_db, options.mongo_collection)
     run_ingest(
         spark,
         options.output_json,
@@ -56,10 +62,8 @@ def _ingest(options: argparse.Namespace) -> None:
         per_file=options.per_file,
         run_at=options.run_at,
         single_file=options.single_file,
-        collection=options.collection_table and collection_table(spark, options.collection_table),
-        store=open_store(spark, options.mongo_uri, options.mongo_db, options.mongo_collection)
-        if options.mongo_uri
-        else None,
+        collection=collection,
+        store=store,
     )
 
 
@@ -108,13 +112,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _start_logging(log_file: Path | None) -> None:
+@contextmanager
+def _logging_to(log_file: Path | None) -> Iterator[None]:
     handlers = [logging.StreamHandler(sys.stderr)]
     if log_file:
         log_file.parent.mkdir(parents=True, exist_ok=True)
         handlers.append(logging.FileHandler(log_file, encoding="utf-8"))
     library_logger = logging.getLogger("stockroom")
     library_logger.setLevel(logging.INFO)
-    library_logger.handlers = handlers
     for handler in handlers:
         handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(message)s"))
+        library_logger.addHandler(handler)
+    try:
+        yield
+    finally:
+        for handler in handlers:
+            library_logger.removeHandler(handler)
+            handler.close()

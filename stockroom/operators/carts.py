@@ -51,6 +51,11 @@ def cart_lines(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("line_no").isNotNull()).select("cart_id", "line_no", *LINE_COLUMNS)
 
 
+def malformed_carts(decoded: DataFrame) -> DataFrame:
+    """Those of the decoded carts that couldn't be read, as they were stored."""
+    return decoded.where(F.col("status") == "malformed").select("cart_id", "cart")
+
+
 def stored_lines(stored: DataFrame) -> DataFrame:
     """The lines of all readable stored carts."""
     return cart_lines(decode_carts(stored))

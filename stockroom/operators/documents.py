@@ -18,6 +18,8 @@ CONTENT_PATHS = (
     "last_updated",
     "batch_number",
 )
+# How documents are printed: times in UTC to the millisecond, and no null fields.
+JSON_OPTIONS = {"timestampFormat": ISO_MILLISECONDS, "timeZone": "UTC", "ignoreNullFields": "true"}
 
 
 def nest(reports: DataFrame, loaded_at: datetime, *keep: str) -> DataFrame:
@@ -67,6 +69,5 @@ def available_per_product(documents: DataFrame) -> DataFrame:
 
 
 def json_text(documents: DataFrame) -> Column:
-    """Each row as one line of JSON. Null fields are left out."""
-    options = {"timestampFormat": ISO_MILLISECONDS, "timeZone": "UTC", "ignoreNullFields": "true"}
-    return F.to_json(F.struct(*documents.columns), options)
+    """Each row as one line of JSON."""
+    return F.to_json(F.struct(*documents.columns), JSON_OPTIONS)

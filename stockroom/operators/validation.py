@@ -52,6 +52,8 @@ MISSING = "missing"
 WRONG_TYPE = "wrong_type"
 BELOW_MINIMUM = "below_minimum"
 
+# The one rule that text which is no JSON object is held to.
+_WHOLE = Rule("$", "object")
 _RULE_SCHEMA = "path string, type string, required boolean, minimum bigint"
 
 
@@ -81,34 +83,16 @@ def find_violations(
     type, the ``value`` if it is too low, and the ``document_id`` if ``_id`` is a string. Text that
     is no whole object has just that violation, and fields are only checked inside an object.
     """
-    document, value, actual = F.col("document"), F.col("found"), F.col("actual")
-    whole, nothing = Rule("$", "object"), F.lit(None).cast("variant")
-
-    def check(rule: Rule) -> Column:
-        found = nothing if rule is whole else variants.field(document, *rule.path.split("."))
-        declared = F.from_json(F.lit(json.dumps(asdict(rule))), _RULE_SCHEMA)
-        holder = variants.field(document, *rule.parent.split(".")) if rule.parent else nothing
-        return F.struct(declared.alias("rule"), found.alias("found"), holder.alias("holder"))
-
-    is_object = document.isNotNull() & variants.opens_object(F.col(column))
-    checks = F.when(is_object, F.array(*map(check, rules))).otherwise(F.array(check(whole)))
-    typed = (
-        offered.select(*keep, column, once(variants.parse(F.col(column))).alias("document"))
-        .withColumn("document_id", variants.as_string(variants.field(document, "_id")))
-        .select(*keep, "document_id", F.inline(checks))
-        .select("*", once(stored_type(value)).alias("actual"))
-    )
-
-    rule = F.col("rule")
+    rule, actual, number = F.col("rule"), F.col("actual"), F.col("found").try_cast("double")
+    is_whole = rule["path"] == _WHOLE.path
     is_inside_object = ~rule["path"].contains(".") | (variants.json_type(F.col("holder")) == "object")
-    number = value.try_cast("double")
     problems = {
-        NOT_AN_OBJECT: rule["path"] == whole.path,
-        MISSING: (rule["path"] != whole.path) & actual.isNull() & rule["required"] & is_inside_object,
+        NOT_AN_OBJECT: is_whole,
+        MISSING: ~is_whole & actual.isNull() & rule["required"] & is_inside_object,
         WRONG_TYPE: actual != rule["type"],
         BELOW_MINIMUM: actual.isin("int", "long", "double") & (number < rule["minimum"]),
     }
-    faulty = typed.where(reduce(or_, problems.values()))
+    faulty = _pair_with_rules(offered, column, keep, rules).where(reduce(or_, problems.values()))
     return faulty.withColumn("problem", F.explode(labels_that_apply(problems))).select(
         *keep,
         rule["path"].alias("path"),
@@ -133,3 +117,27 @@ def typed_document(document: Column) -> list[Column]:
         return typed.alias(rule.path.rpartition(".")[2])
 
     return [column(rule) for rule in INVENTORY_RULES if not rule.parent]
+
+
+def _pair_with_rules(offered: DataFrame, column: str, keep: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
+    """One row per document and ``rule``, so that one small expression can check them all.
+
+    It has the value ``found`` at the rule's path, its ``actual`` type, and the ``holder`` one level up.
+    """
+    document = F.col("document")
+
+    def value_at(path: str) -> Column:
+        return variants.field(document, *path.split(".")) if path else F.lit(None).cast("variant")
+
+    def entry(rule: Rule, path: str) -> Column:
+        declared = F.from_json(F.lit(json.dumps(asdict(rule))), _RULE_SCHEMA)
+        return F.struct(declared.alias("rule"), value_at(path).alias("found"), value_at(rule.parent).alias("holder"))
+
+    is_object = document.isNotNull() & variants.opens_object(F.col(column))
+    entries = F.when(is_object, F.array(*(entry(rule, rule.path) for rule in rules)))
+    return (
+        offered.select(*keep, column, once(variants.parse(F.col(column))).alias("document"))
+        .withColumn("document_id", variants.as_string(value_at("_id")))
+        .select(*keep, "document_id", F.inline(entries.otherwise(F.array(entry(_WHOLE, "")))))
+        .select("*", once(stored_type(F.col("found"))).alias("actual"))
+    )

@@ -57,7 +57,7 @@ def append_adds(stored: DataFrame, adds: DataFrame, products: DataFrame) -> tupl
     """
     is_malformed = F.col("status") == "malformed"
     restored = storage.materialize(carts.decode_carts(stored), "restored")
-    malformed = restored.where(is_malformed).select("cart_id", "cart")
+    malformed = carts.malformed_carts(restored)
 
     lengths = restored.groupBy("cart_id").agg(
         F.count("line_no").alias("length"),

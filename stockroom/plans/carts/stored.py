@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom import storage
 from stockroom.functions.numbers import amount_or_zero
-from stockroom.operators.carts import decode_carts, stored_lines, with_catalog
+from stockroom.operators.carts import cart_lines, decode_carts, malformed_carts, stored_lines, with_catalog
 from stockroom.operators.documents import available_per_product
 from stockroom.operators.joins import lookup
+from stockroom.sinks.files import write_table
 from stockroom.sources.tables import read_table, read_tables
 
 
-def cart_lines_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each stored cart's lines in the order added. ``cart_totals`` flags the unreadable carts."""
-    return stored_lines(read_table(spark, data_dir, "stored_carts"))
+def cart_lines_in_order(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List each stored cart's lines in the order added, and write the unreadable carts to a table."""
+    decoded = decode_carts(read_table(spark, data_dir, "stored_carts"))
+    output_dir = storage.output_folder(spark, output_dir, "carts")
+    write_table(malformed_carts(decoded), storage.join(output_dir, "malformed_carts"))
+    return cart_lines(decoded)
 
 
 def cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,8 +122,10 @@ def ingest(
 
     The folder ``output_json`` is replaced by the documents as JSON Lines. Beside it go the rejected
     rows, in a folder of the same name ending in ``_quarantine``, and last of all the summary. With
-    the same ``run_at``, a rerun leaves the same output. ``findings`` stands in for the check of the
-    feed's schema where the files behind it were checked one by one.
+    the same ``run_at``, a rerun leaves the same output.
+
+    ``single_file`` is for small outputs that another tool takes as one file. ``findings`` stands in
+    for the check of the feed's schema where the files behind it were checked one by one.
     """
     spark = feed.sparkSession
     run_at = _load_time(run_at)
@@ -137,8 +139,10 @@ def ingest(
     provenance = [name for name in _PROVENANCE if name in feed.columns]
     rejected = rejected_rows(feed.observe(rows, count), *provenance)
     quarantine = write_table(rejected.observe(rejects, count), quarantine_dir(output_json))
-    newest = feed_documents(feed, run_at).observe(published, count)
-    documents = write_json_lines(newest, output_json, single_file)
+    newest = feed_documents(feed, run_at)
+    if single_file:
+        newest = newest.repartition(1)
+    documents = write_json_lines(newest.observe(published, count), output_json)
 
     if collection is not None:
         stored = collection.read().select(*DOCUMENT_COLUMNS)

@@ -67,7 +67,7 @@ class OutboxStore:
     mode applies the files later. Use a new folder for each load.
     """
 
-    folder: str
+    folder: str = field(repr=False)
     database: str
     collection: str
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from stockroom.operators.documents import json_text
+from stockroom.operators.documents import JSON_OPTIONS
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -11,12 +11,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_json_lines(rows: DataFrame, path: str, single_file: bool = False) -> DataFrame:
-    """Write one JSON object per line, without null fields, and return a scan of what was written.
-
-    ``single_file`` is for small outputs that another tool takes as one file: the rows are still
-    computed in parallel, but one task writes them all.
-    """
-    lines = rows.select(json_text(rows))
-    (lines.repartition(1) if single_file else lines).write.mode("overwrite").text(path)
+def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
+    """Write one JSON object per line, without null fields, and return a scan of what was written."""
+    rows.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
     return rows.sparkSession.read.schema(rows.schema).json(path)

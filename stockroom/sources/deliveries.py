@@ -87,11 +87,13 @@ def feed_rows(lines: DataFrame, set_aside: DataFrame) -> DataFrame:
 
 
 def _split(files: DataFrame) -> DataFrame:
+    """Each file's body as an array of ``lines``."""
     body = F.ltrim("body", F.lit(_BYTE_ORDER_MARK))
     return files.select("file_id", non_blank_lines(body).alias("lines"))
 
 
 def _spread(files: DataFrame) -> DataFrame:
+    """One row per ``line`` with its ``index``; both are null for an empty file."""
     lines = files.select("*", F.posexplode_outer("lines").alias("index", "line")).drop("lines")
     return lines.repartition("file_id", floor_div(F.col("index"), _CHUNK_LINES))
 
@@ -115,15 +117,10 @@ def _json_lines(files: DataFrame) -> DataFrame:
     parsed = _spread(files).select("file_id", "line", once(variants.parse(F.col("line"))).alias("object"))
     fields = parsed.withColumn("fields", variants.fields(F.col("object")))
     bound = _bind(fields.withColumns({"names": F.map_keys("fields"), "values": F.map_values("fields")}))
-
-    def cell(place: Column, name: Column) -> Column:
-        value = F.get("values", place)
-        return F.when(name.isin(*TEXT_COLUMNS), variants.as_label(value)).otherwise(_quantity_text(value))
-
     return bound.select(
         "file_id",
         F.col("line").isNotNull().alias("is_row"),
-        F.zip_with("places", _feed_columns(), cell).alias("cells"),
+        F.transform("places", lambda place: _as_cell(F.get("values", place))).alias("cells"),
         F.when(F.col("names").isNull(), F.col("line")).alias("broken_line"),
         _types(lambda place: _value_type(F.get("values", place))).alias("types"),
     )
@@ -141,6 +138,8 @@ def _bind(rows: DataFrame) -> DataFrame:
 
 
 def _types(type_at: Callable[[Column], Column]) -> Column:
+    """Each feed column's type, given the type at a place; null for those that aren't named."""
+
     def type_of(place: Column, name: Column) -> Column:
         return F.when(F.get("names", place) == name, type_at(place)).when(place.isNotNull(), _OTHER_CASE)
 
@@ -152,6 +151,7 @@ def _feed_columns() -> Column:
 
 
 def _value_type(value: Column) -> Column:
+    """The column type that one JSON value calls for. Arrays and objects are kept as text."""
     json_type = variants.json_type(value)
     return (
         F.when(variants.is_string(value), "string")
@@ -172,8 +172,8 @@ def _column_type(value_types: Column) -> Column:
     )
 
 
-def _quantity_text(value: Column) -> Column:
-    """A quantity as a CSV file would have it. The JSON number 2e3 is spelled out, unlike the text."""
+def _as_cell(value: Column) -> Column:
+    """A JSON value as a CSV file would have it. The JSON number 2e3 is spelled out, unlike the text."""
     has_exponent = F.schema_of_variant(value) == "DOUBLE"
     spelled_out = F.when(has_exponent, value.try_cast("decimal(38,18)").cast("string"))
     return F.coalesce(spelled_out, value.cast("string"))

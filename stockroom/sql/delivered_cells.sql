@@ -41,7 +41,6 @@ named_cells AS (
     FROM csv_cells AS body JOIN (SELECT * FROM csv_cells WHERE line_no = 1) AS header USING (file_id, place)
     UNION ALL
     SELECT file_id, line_no, lower(name), cell FROM json_cells
-    WHERE type IN ('VARCHAR', 'BIGINT', 'UBIGINT') OR lower(name) SIMILAR TO '.*_(stock|level)'
 ),
 delivered_rows AS (
     SELECT file_id, format,

@@ -24,7 +24,7 @@ R2,,W1,1,1,1,1,pending,B2
 
 
 def json_lines(folder: Path) -> list[dict]:
-    return [json.loads(line) for part in folder.glob("part-*") for line in part.read_text().splitlines()]
+    return [json.loads(line) for part in folder.glob("part-*.json") for line in part.read_text().splitlines()]
 
 
 def summary_in(folder: Path) -> dict:

@@ -11,7 +11,7 @@ from stockroom.operators import carts
 from stockroom.operators.merge import upsert
 from stockroom.period import PERIOD_END
 from stockroom.plans.carts.adds import cart_add_and_save
-from stockroom.plans.carts.stored import total_carts
+from stockroom.plans.carts.stored import cart_lines_in_order, total_carts
 from stockroom.plans.catalog.listing import catalog_refresh
 from stockroom.plans.collection import weekly
 from stockroom.plans.collection.loads import collection_json_export, upsert_newer_only, validated_collection_load
@@ -145,7 +145,9 @@ def test_carts_are_saved_as_arrays_and_malformed_ones_set_aside(spark, awkward_s
     cart_add_and_save(spark, awkward_shop, str(tmp_path))
     stored = read_table(spark, awkward_shop, "stored_carts")
     malformed = stored.join(total_carts(stored).where("status = 'malformed'"), "cart_id", "left_semi")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/malformed_carts")) == rows_of(malformed)
+    cart_lines_in_order(spark, awkward_shop, f"{tmp_path}/listed")
+    for folder in ("malformed_carts", "listed/malformed_carts"):
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{folder}")) == rows_of(malformed)
     saved = {cart_id: json.loads(cart) for cart_id, _, cart in rows_of(spark.read.parquet(f"{tmp_path}/carts"))}
     assert saved.keys() >= {row[0] for row in rows_of(stored.subtract(malformed))}
     assert not saved.keys() & {row[0] for row in rows_of(malformed)}
