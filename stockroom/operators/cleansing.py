@@ -64,8 +64,6 @@ class Rules:
 
     #: Ids and batch number without surrounding spaces. Case and other white space stay.
     trimmed: Mapping[str, Column]
-    #: Quantities as read: null where unreadable, and possibly negative.
-    integers: Mapping[str, Column]
     #: The columns of a cleansed report, under their names.
     report: Mapping[str, Column]
     #: Each reason to reject a row, with its condition.
@@ -108,8 +106,7 @@ def _rules_for(column_types: tuple[DataType, ...]) -> Rules:
     """Cached because every expression costs calls to the JVM, and streams ask in every batch."""
     types = dict(zip(FEED_COLUMNS, column_types))
     trimmed = {name: F.trim(F.col(name).cast("string")) for name in (*ID_COLUMNS, "batch_number")}
-    integers = {q.column: to_int(F.col(q.column), types[q.column]) for q in QUANTITIES}
-    quantities = {q.column: units_or(integers[q.column], q.default) for q in QUANTITIES}
+    quantities = {q.column: units_or(to_int(F.col(q.column), types[q.column]), q.default) for q in QUANTITIES}
     updated_at = to_time(F.col("last_updated"), types["last_updated"])
     values = trimmed | quantities | {"updated_at": updated_at}
     faults = {f"blank:{name}": is_empty(trimmed[name]) for name in ID_COLUMNS}
@@ -117,7 +114,6 @@ def _rules_for(column_types: tuple[DataType, ...]) -> Rules:
     faults[BAD_TIMESTAMP] = updated_at.isNull()
     return Rules(
         trimmed=trimmed,
-        integers=integers,
         report={name: values[name].alias(name) for name in REPORT_COLUMNS},
         faults=faults,
         updated_at=updated_at,

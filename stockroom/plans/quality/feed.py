@@ -1,10 +1,13 @@
 """Exact reports on the faults of the raw feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from stockroom import storage
-from stockroom.functions.numbers import has_fraction, is_numeral
+from stockroom.functions.numbers import has_fraction, is_numeral, to_int
 from stockroom.functions.text import is_empty, is_white_space, or_empty
 from stockroom.functions.times import seconds_between
 from stockroom.operators.cleansing import BAD_TIMESTAMP, rejected_rows, valid_reports, with_rules
@@ -43,27 +46,24 @@ def feed_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_repairs(feed: DataFrame) -> DataFrame:
+    """Quantities repeat a lot, so they are counted first and each different one is looked at once."""
     raw, rules = with_rules(feed, "load_no")
-
-    def repair(name: str):
-        text, whole = F.col(name).cast("string"), rules.integers[name]
-        unusable = F.when(is_white_space(text), "missing").when(is_numeral(text), "out_of_range")
-        return (
-            F.when(whole.isNull(), unusable.otherwise("unreadable"))
-            .when(whole < 0, "clamped")
-            .when(text.contains(".") & has_fraction(text), "truncated")
-            .otherwise("intact")
-        )
-
-    # Rows differ in few combinations of repairs, so count those before turning columns into rows.
-    combinations = (
-        raw.where(~rules.is_rejected)
-        .groupBy("load_no", *(repair(name).alias(name) for name in QUANTITY_COLUMNS))
-        .count()
+    valid = raw.where(~rules.is_rejected).select("load_no", *(F.col(name).cast("string") for name in QUANTITY_COLUMNS))
+    frequencies = _value_counts(valid, QUANTITY_COLUMNS)
+    text = F.col("value")
+    whole = to_int(text, StringType())
+    repair = (
+        F.when(is_white_space(text), "missing")
+        .when(~is_numeral(text), "unreadable")
+        .when(whole.isNull(), "out_of_range")
+        .when(whole < 0, "clamped")
+        .when(has_fraction(text), "truncated")
+        .otherwise("intact")
     )
-    repairs = combinations.unpivot(["load_no", "count"], list(QUANTITY_COLUMNS), "column_name", "repair")
-    return repairs.groupBy("load_no", "column_name").agg(
-        *(F.sum(F.when(F.col("repair") == kind, F.col("count")).otherwise(0)).alias(kind) for kind in REPAIRS)
+    return (
+        frequencies.withColumn("repair", repair)
+        .groupBy("load_no", "column_name")
+        .agg(*(_rows_where(F.col("repair") == kind).alias(kind) for kind in REPAIRS))
     )
 
 
@@ -104,22 +104,14 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_columns(feed: DataFrame) -> DataFrame:
     value, rows = F.col("value"), F.col("count")
     as_text = feed.select("load_no", *(F.col(name).cast("string") for name in FEED_COLUMNS))
-    frequencies = (
-        as_text.unpivot("load_no", list(FEED_COLUMNS), "column_name", "value")
-        .groupBy("load_no", "column_name", "value")
-        .count()
-    )
-
-    def rows_where(condition):
-        return F.sum(F.when(condition, rows).otherwise(0))
-
     is_blank = F.trim(value) == ""
     most_frequent = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("rank"), value)))
+    frequencies = _value_counts(as_text, FEED_COLUMNS)
     return frequencies.groupBy("load_no", "column_name").agg(
         F.sum(rows).alias("row_count"),
-        rows_where(value.isNull()).alias("null_count"),
-        rows_where(is_blank).alias("blank_count"),
-        rows_where(~is_blank & (F.trim(value) != value)).alias("padded_count"),
+        _rows_where(value.isNull()).alias("null_count"),
+        _rows_where(is_blank).alias("blank_count"),
+        _rows_where(~is_blank & (F.trim(value) != value)).alias("padded_count"),
         F.count(value).alias("distinct_count"),
         F.max(F.length(value)).alias("max_length"),
         most_frequent["value"].alias("top_value"),
@@ -223,3 +215,14 @@ def replay_rejects(rejects: DataFrame, store: DataFrame) -> tuple[DataFrame, Dat
     )
     recovered = valid_reports(mended, "filled").distinct()
     return recovered, rejected_rows(mended, "original").select("original.*")
+
+
+def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``count`` of each ``value`` of each ``column_name`` in each load."""
+    cells = rows.unpivot("load_no", list(columns), "column_name", "value")
+    return cells.groupBy("load_no", "column_name", "value").count()
+
+
+def _rows_where(condition: Column) -> Column:
+    """How many rows the counted values that meet a condition stand for."""
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))

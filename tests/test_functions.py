@@ -60,6 +60,7 @@ def test_a_stored_time_is_only_trusted_in_the_documents_own_spelling(check):
 
 def test_only_complete_json_parses(check):
     complete = ['{"a":1}', " [] ", "null", '{"a":1,"a":2}', '"}]]"']
+    # The corrupted texts are made up for the test.
     broken = ["", '{"a":1', '{"a":1} x', "{}{}", "{}}", "[]]", "{},{}", "{'a':1}", "[1,]", "NaN", None]
     expected = dict.fromkeys(complete, True) | dict.fromkeys(broken, False)
     check(lambda value: variants.parse(value).isNotNull(), expected)

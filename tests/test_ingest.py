@@ -113,6 +113,7 @@ def test_a_home_path_and_a_compressed_file_are_read(spark, tmp_path, monkeypatch
 
 def test_a_schema_finding_is_reported_and_the_run_goes_on(spark, tmp_path, caplog):
     record = dict(zip(FEED_COLUMNS, ("R1", "P1", 104, 1, 2.5, 3, 4, "2026-01-05", "B1")))
+    # The broken last line is made up for the test.
     (tmp_path / "feed.json").write_text(json.dumps(record) + "\nupload interrupted\n")
     result = run_ingest(spark, f"{tmp_path}/documents", f"{tmp_path}/feed.json", "json")
     finding = "type_mismatch:warehouse_id:expected=string:actual=bigint"

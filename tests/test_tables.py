@@ -170,6 +170,7 @@ def test_a_cart_too_long_for_one_row_is_saved_in_pages_and_restored_whole(spark)
 
 def test_a_product_added_twice_counts_twice(spark):
     cart = json.dumps([{"id": 1, "name": "x", "price": price} for price in (2499, 1299, 1899, 2999, 2499)])
+    # The cut-off cart is made up for the test.
     stored = table_of(spark, "cart_id bigint, cart string", [(1, cart), (2, None), (3, "null"), (4, cart[:-1])])
     assert rows_of(total_carts(stored)) == [
         (1, "ok", 5, 0, 11195),
