@@ -28,7 +28,8 @@ def spread_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     levels = [frontier]
     while size:
         groups = lookup(memberships, frontier, ["node"]).groupBy("group").agg(F.min("source").alias("source"))
-        touched = lookup(memberships, groups, ["group"]).select("node", "source")
+        # Both small sides are stored, so Spark sees when it can leave the memberships unshuffled.
+        touched = lookup(memberships, storage.materialize(groups, "groups"), ["group"]).select("node", "source")
         # Touching is mutual, so a neighbour that was reached before is in the last two levels.
         known = reduce(DataFrame.union, levels[-2:]).select("node", F.lit(None).alias("source"))
         reached = (

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockroom import storage
-from stockroom.operators.merge import upsert
+from stockroom.functions.planning import sort_hash
 
 
 @dataclass(frozen=True)
@@ -60,18 +60,21 @@ class VersionedTable:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, the newest by default. Later writes don't affect the result."""
         version = version or self.version()
-        rows = self._scan(version.snapshot) if version.snapshot else no_rows(self.spark, self.schema)
+        snapshot = self._scan(version.snapshot)
         if not version.changes:
-            return rows
-        changes = [
-            self._scan(folder).withColumn("_age", F.lit(age))
-            for age, folder in enumerate(reversed(version.changes))
-        ]
-        newest_first = F.rank().over(Window.partitionBy(self.key).orderBy("_age"))
-        changed = reduce(DataFrame.union, changes)
-        if len(changes) > 1:
-            changed = changed.withColumn("_rank", newest_first).where("_rank = 1")
-        return upsert(rows, changed.select(self.schema.names), self.key).select(self.schema.names)
+            return snapshot
+        changes = self._aged(version.changes)
+        untouched = snapshot.join(changes.select(self.key), self.key, "left_anti")
+        return self._newest(changes).unionByName(untouched)
+
+    def read_keys(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
+        """Only the rows whose keys occur in ``keys``.
+
+        If that is a small stored table, Spark broadcasts it, and nothing else here is shuffled.
+        """
+        version = version or self.version()
+        parts = self._aged([version.snapshot, *version.changes])
+        return self._newest(parts.join(keys.select(self.key), self.key, "left_semi"))
 
     def adopt(self, parquet_path: str) -> None:
         """Start from existing Parquet data without copying it, unless the table has begun already.
@@ -143,11 +146,22 @@ class VersionedTable:
     def _conform(self, rows: DataFrame, *more) -> DataFrame:
         return rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema), *more)
 
-    def _scan(self, folder: str) -> DataFrame:
+    def _scan(self, folder: str | None) -> DataFrame:
+        if folder is None:
+            return no_rows(self.spark, self.schema)
         # The table's own folders are named relative to it, so that it can be moved.
         path = folder if ":" in folder else storage.join(self.path, folder)
         return self.spark.read.schema(self.schema).parquet(path).select(self.schema.names)
 
+    def _aged(self, folders: Sequence[str | None]) -> DataFrame:
+        """The rows of some folders, given oldest first, with an ``_age`` of 0 for the newest."""
+        parts = (self._scan(folder).withColumn("_age", F.lit(age)) for age, folder in enumerate(reversed(folders)))
+        return reduce(DataFrame.union, parts)
+
+    def _newest(self, aged: DataFrame) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy(sort_hash([self.key]), self.key).orderBy("_age"))
+        return aged.withColumn("_rank", rank).where("_rank = 1").select(self.schema.names)
+
     def _entry_path(self, number: int) -> str:
         return storage.join(self.path, "log", f"{number:012d}.json")
 

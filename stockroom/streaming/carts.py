@@ -133,9 +133,9 @@ class CartVisits(DistinctAddsJob):
         )
         self.slots.append(slots.sortWithinPartitions("slot"), batch_id)
 
-        stored = self.visits.read(version)
-        touched = batch.groupBy("cart_id").agg(F.min("added_at").alias("earliest")).join(stored, "cart_id", "left")
-        with storage.staged(touched, self.spark) as touched:
+        carts = batch.groupBy("cart_id").agg(F.min("added_at").alias("earliest"))
+        stored = self.visits.read_keys(carts, version)
+        with storage.staged(carts.join(stored, "cart_id", "left"), self.spark) as touched:
             # Visits that ended well before a cart's earliest new add stay; the rest are rebuilt.
             is_settled = F.coalesce(F.col("ended_at") < F.col("earliest") - self.GAP, F.lit(False))
             since = self._slot_of(F.least("earliest", F.when(~is_settled, F.col("started_at"))))

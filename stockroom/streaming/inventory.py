@@ -142,7 +142,7 @@ class ReorderAlerts(StreamJob):
         if version.includes(batch_id):
             return
         loaded = newest_reports(valid_reports(batch, "load_no"), "load_no")
-        known = self.states.read(version).join(batch.select(F.trim(KEY).alias(KEY)).distinct(), KEY, "left_semi")
+        known = self.states.read_keys(batch.select(F.trim(KEY).alias(KEY)).distinct(), version)
         with storage.staged(_states_after_loads(known, loaded), self.spark) as steps:
             self.alerts.append(steps.where(F.col("event").isNotNull()), batch_id)
             # The states go last: as long as they don't include the batch, it is redone from the same ones.

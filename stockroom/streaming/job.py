@@ -74,13 +74,9 @@ def fold_into(
     if version.number == 0:
         table.upsert(changes, batch_id)
         return
-    # The changes are needed twice. Kept in memory, they also have a size that Spark can go by.
-    changes = changes.persist()
-    try:
-        stored = table.read(version).join(changes, table.key, "left_semi")
-        table.upsert(combine(stored.unionByName(changes)), batch_id)
-    finally:
-        changes.unpersist()
+    # The changes are needed twice. Once written, they also have a size that Spark can go by.
+    with storage.staged(changes, table.spark) as changes:
+        table.upsert(combine(table.read_keys(changes, version).unionByName(changes)), batch_id)
 
 
 def accumulate(table: VersionedTable, rows: DataFrame, batch_id: int, *totals: Column) -> None:

@@ -44,6 +44,7 @@ def test_versions_accumulate_are_compacted_and_stay_readable(spark, table):
     first = table.read()
     table.upsert(table_of(spark, SCHEMA, [("a", 3)]), progress=1)
     assert rows_of(table.read()) == [("a", 3), ("b", 1)] and len(table.version().changes) == 2
+    assert rows_of(table.read_keys(table_of(spark, "key string", [("a",), ("a",), ("z",)]))) == [("a", 3)]
     table.upsert(table_of(spark, SCHEMA, [("c", 4)]))
     assert rows_of(table.read()) == [("a", 3), ("b", 1), ("c", 4)]
     assert not table.version().changes and table.version().progress == 1
