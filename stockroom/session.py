@@ -21,6 +21,8 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     # Split the hot key of a join even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Feeds compress well and are costly to cleanse, so even a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     # Carts and seen events never expire, so stream state has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
