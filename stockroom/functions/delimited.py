@@ -10,9 +10,7 @@ _CELL = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
 def cells(line: Column) -> Column:
     """The cells of one line. Double quotes protect commas, and nothing is trimmed."""
     quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
-    return F.when(line.contains('"'), F.transform(quoted_cells, _unquote)).otherwise(
-        F.split(line, ",")
-    )
+    return F.when(line.contains('"'), F.transform(quoted_cells, _unquote)).otherwise(F.split(line, ","))
 
 
 def _unquote(cell: Column) -> Column:

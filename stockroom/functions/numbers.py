@@ -13,6 +13,7 @@ _NUMERAL = r"^\s*(?<sign>[+-]?)(?=\.?[0-9])(?<whole>[0-9]*)(\.[0-9]*)?\s*$"
 
 
 def is_numeral(text: Column) -> Column:
+    """Whether text is a plain decimal numeral, with any white space around it."""
     return text.rlike(_NUMERAL)
 
 
@@ -56,4 +57,5 @@ def value_of(units: Column, price: Column) -> Column:
 
 
 def amount_or_zero(amount: Column) -> Column:
+    """A sum of money that is 0 where there was nothing to add."""
     return F.coalesce(amount, F.lit(0)).cast(AMOUNT)

@@ -20,6 +20,7 @@ def is_white_space(text: Column) -> Column:
 
 
 def or_empty(text: Column) -> Column:
+    """Null as empty text."""
     return F.coalesce(text, F.lit(""))
 
 
@@ -37,6 +38,4 @@ def distinct_words(text: Column) -> Column:
 
 def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
     """The labels whose conditions hold, in the order given."""
-    return F.array_compact(
-        F.array(*(F.when(condition, label) for label, condition in conditions.items()))
-    )
+    return F.array_compact(F.array(*(F.when(condition, label) for label, condition in conditions.items())))

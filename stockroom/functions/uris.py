@@ -19,10 +19,12 @@ def scheme(uri: Column) -> Column:
 
 
 def authority(uri: Column) -> Column:
+    """The host or container, with any user information and port."""
     return F.regexp_extract(uri, URI_PARTS, 2)
 
 
 def path(uri: Column) -> Column:
+    """What follows the authority, up to the query or fragment."""
     return F.regexp_extract(uri, URI_PARTS, 3)
 
 

@@ -53,10 +53,12 @@ def json_type(value: Column) -> Column:
 
 
 def is_string(value: Column) -> Column:
+    """Whether a value is a JSON string."""
     return F.schema_of_variant(value) == "STRING"
 
 
 def is_number(value: Column) -> Column:
+    """Whether a value is a JSON number. The string "37" is not."""
     return json_type(value) == "number"
 
 

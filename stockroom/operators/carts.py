@@ -100,9 +100,7 @@ def steps_between_products(adds: DataFrame) -> DataFrame:
 
 def with_catalog(rows: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
     """Add the catalog's ``name`` and ``price`` by ``product_id``, and ``listed`` for a left join."""
-    catalog = products.select(
-        F.col("_id").alias("product_id"), "name", "price", F.lit(True).alias("listed")
-    )
+    catalog = products.select(F.col("_id").alias("product_id"), "name", "price", F.lit(True).alias("listed"))
     joined = lookup(rows, catalog, ["product_id"], how)
     if how != "left":
         return joined.drop("listed")

@@ -92,9 +92,7 @@ class Baskets:
 
 def _meetings_in_small(members: DataFrame) -> DataFrame:
     """One row (a, b, support_a, support_b) each time that two items meet in a small basket."""
-    gathered = members.groupBy("basket").agg(
-        F.sort_array(F.collect_list(F.struct("item", "support"))).alias("items")
-    )
+    gathered = members.groupBy("basket").agg(F.sort_array(F.collect_list(F.struct("item", "support"))).alias("items"))
     later = F.slice("items", F.col("index") + 2, F.size("items"))
     return (
         gathered.select("items", F.posexplode("items").alias("index", "first"))

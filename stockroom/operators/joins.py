@@ -12,9 +12,7 @@ from stockroom.functions.planning import sort_hash
 TILE_ROWS = 256
 
 
-def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows per key to a table with few rows per key.
 
     Spark broadcasts the dimension if it measures it small. Otherwise adaptive execution splits the
@@ -29,9 +27,7 @@ def lookup(
     return joined.drop("_key_hash")
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: tuple[str, str]
-) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: tuple[str, str]) -> DataFrame:
     """Inner join for keys that have many rows on both sides and whose matches are all wanted.
 
     Adaptive execution splits by input size and so misses a small key with a huge output. Here a

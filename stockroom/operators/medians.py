@@ -8,9 +8,7 @@ from stockroom.functions.numbers import floor_div
 from stockroom.operators.ordering import Ordering, RunningSum, Total
 
 
-def with_median(
-    counts: DataFrame, key: str, value: str, weight: str, tie_breaker: str | None = None
-) -> DataFrame:
+def with_median(counts: DataFrame, key: str, value: str, weight: str, tie_breaker: str | None = None) -> DataFrame:
     """Add each key's ``median`` and ``total`` weight to rows that say how often a value occurs.
 
     The median of an even number is the mean of the middle two. A value that has several rows within

@@ -29,9 +29,7 @@ def merge(stored: DataFrame, incoming: DataFrame, key: str, on_match: Column, *k
         .otherwise(on_match)
     )
     decided = pair_up(stored, incoming, key).withColumn("action", action)
-    winner = F.when(F.col("action").isin("kept", "skipped"), F.col("stored")).otherwise(
-        F.col("incoming")
-    )
+    winner = F.when(F.col("action").isin("kept", "skipped"), F.col("stored")).otherwise(F.col("incoming"))
     return decided.select(*(winner[name].alias(name) for name in stored.columns), "action", *keep)
 
 

@@ -51,9 +51,7 @@ def similar_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
 
     # Every copy of one set pairs with every copy of the other, and that is the result itself.
     members = lookup(rows, sets, ["words"]).select("set", "id")
-    left, right = (
-        lookup(members.toDF(f"set_{end}", f"id_{end}"), matches, [f"set_{end}"]) for end in ("a", "b")
-    )
+    left, right = (lookup(members.toDF(f"set_{end}", f"id_{end}"), matches, [f"set_{end}"]) for end in ("a", "b"))
     pairs = tiled_join(left, right.drop("similarity"), ["set_a", "set_b"], ("copies_a", "copies_b"))
     return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("id_a") < F.col("id_b"))).select(
         F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"), "similarity"

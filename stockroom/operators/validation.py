@@ -74,9 +74,7 @@ def stored_type(value: Column) -> Column:
     )
 
 
-def find_violations(
-    offered: DataFrame, column: str, *keep: str, rules: Sequence[Rule] = INVENTORY_RULES
-) -> DataFrame:
+def find_violations(offered: DataFrame, column: str, *keep: str, rules: Sequence[Rule] = INVENTORY_RULES) -> DataFrame:
     """Check the JSON text in ``column`` against the rules, parsing it once and shuffling nothing.
 
     One row per violation: the columns to keep, ``path``, ``problem``, the ``expected`` and ``actual``

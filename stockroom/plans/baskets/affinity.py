@@ -17,6 +17,10 @@ def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def associate_pairs(adds: DataFrame, min_carts: int = 3) -> DataFrame:
+    """Confidence is the share of one product's carts that hold the other too.
+
+    Lift is how many times more often they meet than they would by chance.
+    """
     held = Baskets(baskets(adds))
     both, with_a, with_b = F.col("shared"), F.col("support_a"), F.col("support_b")
     return held.frequent_pairs(min_carts).select(
@@ -37,6 +41,7 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mine_bundles(adds: DataFrame, min_carts: int = 10) -> DataFrame:
+    """Every set of two or more products in at least ``min_carts`` baskets, with its ids sorted and joined."""
     return (
         Baskets(baskets(adds))
         .frequent_sets(min_carts)

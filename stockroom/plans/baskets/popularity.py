@@ -21,6 +21,7 @@ def top_products_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_daily(adds: DataFrame, products: DataFrame, places: int = 10) -> DataFrame:
+    """Days are in UTC, and a tie goes to the smaller product id."""
     per_day = (
         distinct_adds(adds)
         .groupBy(F.to_date("added_at").alias("day"), "product_id")
@@ -69,6 +70,10 @@ def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_products(adds: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Each move from one product to another within a cart is a link.
+
+    ``in_weight`` counts the moves that lead to a product.
+    """
     named = adds.where(F.col("product_id") != "")
     steps = steps_between_products(named).groupBy("previous", "product_id").count()
     links = storage.materialize(steps.toDF("source", "target", "weight"), "links")

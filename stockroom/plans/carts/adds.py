@@ -23,6 +23,10 @@ def price_cart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_adds(adds: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines are numbered by time and then ``add_id``.
+
+    A redelivered add counts once, and a product without a price adds nothing to the running total.
+    """
     priced = carts.with_catalog(carts.distinct_adds(adds), products)
     lines = carts.add_order(adds, "cart_id").with_columns(
         priced, line_no=Position(), running_total=RunningSum(F.col("price"))
@@ -82,9 +86,7 @@ def cart_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def allocate_stock(adds: DataFrame, store: DataFrame) -> DataFrame:
     """A product's documents are used up in ``_id`` order, so each serves one range of its queue."""
     named = adds.where(F.col("product_id").isNotNull())
-    queue = carts.add_order(named, "product_id").with_columns(
-        carts.distinct_adds(named), queue_position=Position()
-    )
+    queue = carts.add_order(named, "product_id").with_columns(carts.distinct_adds(named), queue_position=Position())
     available = F.col("available")
     stocked = guarded_stock(store).where(available > 0).select("product_id", "_id", "warehouse_id", available)
     supply = Ordering.sample(stocked, "product_id", ["_id"]).with_columns(stocked, last=RunningSum(available))

@@ -69,6 +69,7 @@ def cart_stock_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_stock(stored: DataFrame, store: DataFrame) -> DataFrame:
+    """Each line wants one unit. ``blocked_carts`` counts the carts that alone want more than there is."""
     units, carts = F.col("units"), F.col("carts")
     # How many carts want so many units of a product: a few rows even for the best seller.
     demand = (

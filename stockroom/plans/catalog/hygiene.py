@@ -19,6 +19,7 @@ def catalog_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_fields(exports: DataFrame) -> DataFrame:
+    """One row per top-level field and JSON type, with the ``share`` of all whole documents that have it."""
     entries = F.posexplode_outer(variants.fields(F.col("document"))).alias("index", "field", "value")
     census = (
         json_objects(exports)

@@ -45,6 +45,9 @@ def catalog_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_availability(products: DataFrame, store: DataFrame) -> DataFrame:
+    """A product is untracked without any record, out of stock with no units, low while its units don't exceed
+    its records' summed reorder levels, and otherwise in stock.
+    """
     available = F.col("available")
     stock = (
         guarded_stock(store)

@@ -45,9 +45,7 @@ def merge_newer(stored: DataFrame, documents: DataFrame) -> DataFrame:
     return merge(stored, documents, "_id", on_match)
 
 
-def validated_collection_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def validated_collection_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the offered documents that pass the validator, and quarantine the others."""
     accepted, refused = admit_documents(read_table(spark, data_dir, "incoming_docs"))
     output_dir = storage.output_folder(spark, output_dir, "validated")
@@ -125,9 +123,7 @@ def list_changes(stored: DataFrame, documents: DataFrame) -> DataFrame:
     return compared.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
-def collection_json_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def collection_json_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the collection as it is, one nested JSON document per line, and return those lines."""
     path = storage.join(storage.output_folder(spark, output_dir, "export"), "documents")
     write_json_lines(read_table(spark, data_dir, "inventory_store"), path)

@@ -110,9 +110,7 @@ def count_load_effects(feed: DataFrame, store: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     every_load = feed.select("load_no").distinct()
-    effects = writes.select("load_no", effect.alias("effect")).unionByName(
-        every_load, allowMissingColumns=True
-    )
+    effects = writes.select("load_no", effect.alias("effect")).unionByName(every_load, allowMissingColumns=True)
     counts = effects.groupBy("load_no").agg(
         *(F.count_if(F.col("effect") == kind).alias(kind) for kind in ("inserted", "changed", "restamped")),
         F.count("effect").alias("written"),
@@ -122,9 +120,7 @@ def count_load_effects(feed: DataFrame, store: DataFrame) -> DataFrame:
     return counts.withColumn("collection_size", size).where(F.col("load_no").isNotNull())
 
 
-def _load_all(
-    spark: SparkSession, data_dir: str, output_dir: str | None, run_at: datetime
-) -> VersionedTable:
+def _load_all(spark: SparkSession, data_dir: str, output_dir: str | None, run_at: datetime) -> VersionedTable:
     feed = read_table(spark, data_dir, "inventory_feed")
     output_dir = storage.output_folder(spark, output_dir, "loads")
     collection = loaded_collection(spark, storage.join(output_dir, "collection"))

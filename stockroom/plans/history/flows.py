@@ -23,6 +23,7 @@ def stock_movements_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_movements(feed: DataFrame) -> DataFrame:
+    """Weeks start on Monday. A record's first version changes nothing, and a rise counts as a restock."""
     change = F.col("change")
     return (
         stock_changes(feed, "product_id")
@@ -43,6 +44,10 @@ def days_of_cover(spark: SparkSession, data_dir: str, now: datetime = PERIOD_END
 
 
 def estimate_cover(feed: DataFrame, now: datetime, days: int = 28) -> DataFrame:
+    """Outflow is the sum of the falls in the last ``days``; without any, ``cover_days`` is null.
+
+    Reports dated from ``now`` on come from wrong clocks and are ignored.
+    """
     is_recent = F.col("updated_at") >= now - timedelta(days=days)
     history = stock_changes(feed, "product_id", "warehouse_id", before=now).select(
         KEY,

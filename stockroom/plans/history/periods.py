@@ -11,9 +11,7 @@ from stockroom.sinks.files import write_table
 from stockroom.sources.tables import read_table
 
 
-def stock_history_periods(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stock_history_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a history table with one period, from and to, for each state of each record."""
     periods = state_periods(read_table(spark, data_dir, "inventory_feed"))
     output_dir = storage.output_folder(spark, output_dir, "history")
@@ -39,6 +37,7 @@ def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_stockouts(feed: DataFrame) -> DataFrame:
+    """An episode is a run of versions with nothing available. One that is still going on has no end."""
     is_out = F.col("available_stock") == 0
     in_time, history = timeline(feed, "product_id", "warehouse_id", "available_stock")
     runs = in_time.runs(history, is_out, "updated_at", "available_stock")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom import storage
@@ -16,9 +16,7 @@ from stockroom.schema import KEY, REPORT_COLUMNS
 from stockroom.sources.tables import read_table, read_tables
 
 
-def stock_as_of(
-    spark: SparkSession, data_dir: str, cut_offs: Sequence[datetime] = MONTH_ENDS
-) -> DataFrame:
+def stock_as_of(spark: SparkSession, data_dir: str, cut_offs: Sequence[datetime] = MONTH_ENDS) -> DataFrame:
     """Reconstruct every record's position just before each month end."""
     return positions_before(valid_reports(read_table(spark, data_dir, "inventory_feed")), cut_offs)
 
@@ -104,7 +102,7 @@ def stock_when_added(adds: DataFrame, feed: DataFrame) -> DataFrame:
     in_time, history = timeline(feed, "product_id", "available_stock")
     steps = in_time.with_columns(history, before=Previous(holding))
 
-    def change(product, records, available):
+    def change(product: Column, records: Column, available: Column) -> Column:
         return F.struct(product.alias("product_id"), records.alias("records"), available.alias("available"))
 
     before = F.col("before")
@@ -114,13 +112,13 @@ def stock_when_added(adds: DataFrame, feed: DataFrame) -> DataFrame:
     shifts = change(F.col("product_id"), F.lit(0), holding["available"] - before["available"])
     moves = F.when(before.isNull(), F.array(arrives)).when(stays, F.array(shifts))
     changes = steps.select(
-        F.col("updated_at").alias("at"), F.inline(moves.otherwise(F.array(arrives, leaves)))
+        KEY, F.col("updated_at").alias("at"), F.inline(moves.otherwise(F.array(arrives, leaves)))
     ).where((F.col("records") != 0) | (F.col("available") != 0))
 
-    # Changes have no add_id, so they sort before the adds of the same instant.
+    # Changes have no add_id, so they sort before the adds of the same instant, and by record.
     probes = distinct_adds(adds, "product_id", "added_at").withColumnRenamed("added_at", "at")
     events = storage.materialize(changes.unionByName(probes, allowMissingColumns=True), "events")
-    totals = Ordering.sample(events, "product_id", ["at", "add_id"]).with_columns(
+    totals = Ordering.sample(events, "product_id", ["at", "add_id", KEY]).with_columns(
         events, records=RunningSum(F.col("records")), available=RunningSum(F.col("available"))
     )
     return totals.where(F.col("add_id").isNotNull()).select(

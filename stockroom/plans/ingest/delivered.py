@@ -30,9 +30,7 @@ def inventory_ingest_json(
     return _ingest_format(spark, data_dir, "json", output_dir, run_at)
 
 
-def delivery_run_summaries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def delivery_run_summaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save what the inventory job would make of each delivered file on its own."""
     summaries = summarize_deliveries(read_table(spark, data_dir, "feed_files"))
     output_dir = storage.output_folder(spark, output_dir, "deliveries")

@@ -69,9 +69,7 @@ def inventory_run_summary(
     return summaries.withColumn("schema_errors", F.array_join("schema_errors", ","))
 
 
-def inventory_quarantine(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def inventory_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every rejected row as it came, with all its reasons, so that it can be fixed and resent."""
     rejects = rejected_rows(read_table(spark, data_dir, "inventory_feed"), "load_no")
     output_dir = storage.output_folder(spark, output_dir, "quarantine")

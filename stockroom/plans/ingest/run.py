@@ -99,8 +99,7 @@ def run_ingest(
     """
     source = Source.resolve(source_uri, source_format)
     if source.kind in ("local", "cluster"):
-        replaced = (output_json, quarantine_dir(output_json), file_checks_dir(output_json))
-        storage.require_outside(spark, file_location(source), *replaced)
+        storage.require_outside(spark, file_location(source), *_replaced_folders(output_json))
     logger.info("Reading %s", source)
     if per_file and source.kind != "synthetic" and source.format in deliveries.TEXT_FORMATS:
         return ingest_deliveries(read_delivered_files(spark, source), source, output_json, **options)
@@ -128,6 +127,8 @@ def ingest(
     for the check of the feed's schema where the files behind it were checked one by one.
     """
     spark = feed.sparkSession
+    if collection is not None:
+        storage.require_outside(spark, collection.path, *_replaced_folders(output_json))
     run_at = _load_time(run_at)
     findings = schema_findings(feed.schema) if findings is None else findings
     if findings:
@@ -165,9 +166,7 @@ def ingest(
     return IngestResult(documents, quarantine, summary)
 
 
-def ingest_deliveries(
-    files: DataFrame, source: Source, output_json: str, **options
-) -> IngestResult:
+def ingest_deliveries(files: DataFrame, source: Source, output_json: str, **options) -> IngestResult:
     """``ingest`` the delivered files of the source's format, each read by its own columns.
 
     A file that lacks a feed column contributes nothing. The findings on every file, and the
@@ -210,17 +209,24 @@ def dry_run(feed: DataFrame, source: Source, run_at: datetime | None = None) ->
 
 
 def quarantine_dir(output_json: str) -> str:
+    """Where a run keeps its rejected rows."""
     return f"{output_json.rstrip('/')}_quarantine"
 
 
 def file_checks_dir(output_json: str) -> str:
+    """Where a run on delivered files keeps its findings on each."""
     return f"{output_json.rstrip('/')}_files"
 
 
 def summary_path(spark: SparkSession, output_json: str) -> str:
+    """Where a run leaves its summary: in the folder that holds its output."""
     return storage.join(storage.qualify(spark, output_json).rpartition("/")[0], SUMMARY_FILE)
 
 
+def _replaced_folders(output_json: str) -> list[str]:
+    return [output_json, quarantine_dir(output_json), file_checks_dir(output_json)]
+
+
 def _load_time(run_at: datetime | None) -> datetime:
     """The run's one time in UTC, to the millisecond that documents keep. It defaults to now."""
     run_at = run_at or datetime.now(UTC)

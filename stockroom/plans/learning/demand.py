@@ -20,16 +20,14 @@ HORIZON_WEEKS = HORIZON // WEEK
 HISTORY_WEEKS = 16
 HALF_LIVES = (4, 8, inf, 2)
 
-# The recommender keeps this many neighbours per product; popular products fill any gaps.
-NEIGHBOURS = 20
+# A neighbour seen in a smaller share of a product's carts than this is chance, and gets no vote.
+MIN_SHARE = 0.03
 # Scores are summed as integers in these units, so that the order of summing can't break a tie.
 _SCORE_UNIT = 10**9
 _RANKS_PER_TASK = 1000
 
 
-def product_demand_forecast(
-    spark: SparkSession, data_dir: str, cut_off: datetime = TRAINING_CUT_OFF
-) -> DataFrame:
+def product_demand_forecast(spark: SparkSession, data_dir: str, cut_off: datetime = TRAINING_CUT_OFF) -> DataFrame:
     """Forecast how often each product will be added to carts in the two weeks after the cut-off."""
     return forecast_demand(read_table(spark, data_dir, "cart_adds"), cut_off)
 
@@ -74,9 +72,7 @@ def forecast_demand(adds: DataFrame, cut_off: datetime) -> DataFrame:
     )
 
 
-def cart_recommendations(
-    spark: SparkSession, data_dir: str, cut_off: datetime = TRAINING_CUT_OFF
-) -> DataFrame:
+def cart_recommendations(spark: SparkSession, data_dir: str, cut_off: datetime = TRAINING_CUT_OFF) -> DataFrame:
     """Suggest five further listed products to every cart, from the adds before the cut-off."""
     return recommend(*read_tables(spark, data_dir, "cart_adds", "products"), cut_off)
 
@@ -85,7 +81,8 @@ def recommend(adds: DataFrame, products: DataFrame, cut_off: datetime, count: in
     """Item-to-item suggestions: each product in a cart votes for those that shoppers add next to it.
 
     A vote is the share of the product's carts in which the other came directly before or after it.
-    Looking at neighbouring adds, not at all pairs in a cart, keeps the work linear in the adds.
+    Looking at neighbouring adds, not at all pairs in a cart, keeps the work linear in the adds: each
+    of them can account for ``1 / MIN_SHARE`` votes at most. Popular products fill any gaps.
     """
     listed = products.select(F.col("_id").alias("product_id"))
     history = lookup(adds.where(F.col("added_at") < cut_off), listed, ["product_id"], "left_semi")
@@ -125,10 +122,10 @@ def _neighbours(history: DataFrame, popular: DataFrame) -> DataFrame:
         .groupBy("product_id", "neighbour")
         .agg(F.count_distinct("cart_id").alias("together"))
     )
-    closest = top_per_key(together, ["product_id"], [F.desc("together"), F.asc("neighbour")], NEIGHBOURS)
     # Two imaginary carts temper the shares of products that few have added.
-    points = F.floor(F.col("together") / (F.col("carts") + 2) * _SCORE_UNIT)
-    return lookup(closest, popular, ["product_id"]).select("product_id", "neighbour", points.alias("points"))
+    share = F.col("together") / (F.col("carts") + 2)
+    voting = lookup(together, popular, ["product_id"]).where(share >= MIN_SHARE)
+    return voting.select("product_id", "neighbour", F.floor(share * _SCORE_UNIT).alias("points"))
 
 
 def _popular_candidates(owned: DataFrame, popular: DataFrame, count: int) -> DataFrame:

@@ -36,9 +36,7 @@ def suggest_prices(products: DataFrame) -> DataFrame:
     words = F.coalesce(distinct_words(F.col("name")), F.array())
     named = products.select(F.col("_id").alias("product_id"), price, role.alias("role"), words.alias("words"))
     train = named.where(F.col("role") == "train").withColumn("label", F.log(price))
-    examples, mean, lowest, highest = train.agg(
-        F.count("*"), F.avg("label"), F.min("label"), F.max("label")
-    ).first()
+    examples, mean, lowest, highest = train.agg(F.count("*"), F.avg("label"), F.min("label"), F.max("label")).first()
 
     vocabulary = _commonest_words(train)
     if vocabulary and lowest < highest:

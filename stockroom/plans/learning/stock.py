@@ -66,9 +66,7 @@ def predict_stockouts(feed: DataFrame, cut_off: datetime) -> DataFrame:
     return current.select(KEY, "last_available", F.round(risk, 6).alias("risk"), "ran_out")
 
 
-def reorder_level_tuning(
-    spark: SparkSession, data_dir: str, cut_off: datetime = TRAINING_CUT_OFF
-) -> DataFrame:
+def reorder_level_tuning(spark: SparkSession, data_dir: str, cut_off: datetime = TRAINING_CUT_OFF) -> DataFrame:
     """Learn a reorder level for each record that covers two weeks of outflow nine times in ten."""
     return suggest_levels(read_table(spark, data_dir, "inventory_feed"), cut_off)
 
@@ -136,9 +134,7 @@ def describe_records(feed: DataFrame, cut_off: datetime) -> tuple[DataFrame, Dat
         .where(F.col("last_available").isNotNull())
     )
     features = (f"double({value}) AS {name}" for name, value in FEATURES.items())
-    described = records.selectExpr(
-        KEY, "origin", "last_available", "current_level", "ran_out", "outflow", *features
-    )
+    described = records.selectExpr(KEY, "origin", "last_available", "current_level", "ran_out", "outflow", *features)
     described = storage.materialize(described, "records")
     is_current = F.col("origin") == cut_off
     return described.where(~is_current), described.where(is_current)

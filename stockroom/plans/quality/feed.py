@@ -27,6 +27,7 @@ def load_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_faults(feed: DataFrame) -> DataFrame:
+    """Every row counts, repeats too, and under each of its reasons. A null warehouse is shown as empty."""
     raw, rules = with_rules(feed, "load_no")
     faults = {f"blank_{name}": rules.faults[f"blank:{name}"] for name in ID_COLUMNS}
     faults["bad_timestamp"] = rules.faults[BAD_TIMESTAMP]
@@ -102,6 +103,10 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_columns(feed: DataFrame) -> DataFrame:
+    """Counts of nulls, blanks, padded and different values, the greatest length and the commonest value.
+
+    All are exact and taken from the raw rows. Of equally common values the smallest is shown.
+    """
     value, rows = F.col("value"), F.col("count")
     as_text = feed.select("load_no", *(F.col(name).cast("string") for name in FEED_COLUMNS))
     is_blank = F.trim(value) == ""
@@ -125,6 +130,10 @@ def feed_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_conflicts(reports: DataFrame) -> DataFrame:
+    """Reports that are equal once cleansed are one variant.
+
+    ``is_newest`` marks the conflicts at a record's last instant, which decide its document.
+    """
     instants = (
         reports.select(KEY, "updated_at", *STATE_COLUMNS)
         .distinct()
@@ -147,11 +156,13 @@ def feed_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_late_rows(reports: DataFrame) -> DataFrame:
+    """A report is late if it is older than its record's mark, the newest time in any earlier load.
+
+    A record is regressed if all its reports in a load are late, since that load would set it back.
+    """
     time, mark = F.col("updated_at"), F.col("mark")
     # A record has one row per load here, however many reports it sent.
-    earlier_loads = (
-        Window.partitionBy(KEY).orderBy("load_no").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_loads = Window.partitionBy(KEY).orderBy("load_no").rowsBetween(Window.unboundedPreceding, -1)
     spans = (
         reports.groupBy(KEY, "load_no")
         .agg(F.count("*").alias("rows"), F.min(time).alias("oldest"), F.max(time).alias("newest"))

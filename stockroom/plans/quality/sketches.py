@@ -26,6 +26,10 @@ def approx_warehouse_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_coverage(reports: DataFrame) -> DataFrame:
+    """One HyperLogLog sketch per warehouse and load.
+
+    Their running union counts a record once, however many loads report it.
+    """
     loads = reports.groupBy("warehouse_id", "load_no").agg(
         F.count("*").alias("valid_rows"), F.hll_sketch_agg(KEY, COVERAGE_PRECISION).alias("sketch")
     )
@@ -45,6 +49,8 @@ def approx_stock_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_quantiles(reports: DataFrame) -> DataFrame:
+    """The count, least and greatest value are exact. Each quantile is a value that really occurs."""
+
     def distribution(name: str):
         quantiles = F.percentile_approx(name, list(QUANTILES.values()), QUANTILE_ACCURACY)
         return F.struct(
@@ -66,6 +72,7 @@ def approx_hot_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_hot_keys(feed: DataFrame, share: float = HOT_SHARE) -> DataFrame:
+    """A frequent-items sketch per column, over all rows, rejected ones too. Blank values aren't listed."""
     raw, rules = with_rules(feed)
     names = list(rules.trimmed)
     tracked, most = F.lit(TRACKED_VALUES), F.lit(int(1 / share) + 2)

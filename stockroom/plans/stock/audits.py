@@ -25,6 +25,7 @@ def orphan_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_orphans(store: DataFrame, products: DataFrame, product_key: str = "_id") -> DataFrame:
+    """Ids have to match exactly, so one in another case or with padding is an orphan, and so is a null."""
     listed = products.select(F.col(product_key).alias("product_id"))
     reason = F.when(is_empty(F.col("product_id")), "no_product_id").otherwise("not_in_catalog")
     return lookup(flatten(store), listed, ["product_id"], "left_anti").select(
@@ -38,6 +39,7 @@ def duplicate_inventory_records(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def find_duplicates(store: DataFrame) -> DataFrame:
+    """Records that lack any of the three are left out, as nothing says that they hold the same stock."""
     place = ("product_id", "warehouse_id", "batch_number")
     stock = guarded_stock(store)
     for name in place:

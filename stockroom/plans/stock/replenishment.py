@@ -15,6 +15,10 @@ def reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_low_stock(store: DataFrame, products: DataFrame) -> DataFrame:
+    """``priority`` counts from 1 in each warehouse, by shortfall and then ``_id``.
+
+    A record of an unlisted product stays, without a name.
+    """
     margin = F.col("margin")
     low = (
         guarded_stock(store)

@@ -22,6 +22,7 @@ def stock_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roll_up(store: DataFrame) -> DataFrame:
+    """An id that a level sums over is shown as ``*``, and a null one as empty. Every level adds up to the total."""
     ids = ("product_id", "warehouse_id")
     stock = guarded_stock(store).withColumns({name: or_empty(F.col(name)) for name in ids})
     measures = [
@@ -48,6 +49,7 @@ def inventory_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_warehouses(store: DataFrame, products: DataFrame) -> DataFrame:
+    """A record is unpriced if its product is unlisted or has a null or negative price."""
     holdings = (
         guarded_stock(store)
         .groupBy(or_empty(F.col("warehouse_id")).alias("warehouse_id"), "product_id")
@@ -73,6 +75,7 @@ def abc_product_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_products(store: DataFrame, products: DataFrame) -> DataFrame:
+    """Only products with stock of some value take part, most valuable first. See ``CLASS_LIMITS``."""
     value = F.col("stock_value")
     valued = with_catalog(available_per_product(store), products).select(
         "product_id",
@@ -84,9 +87,7 @@ def classify_products(store: DataFrame, products: DataFrame) -> DataFrame:
         valued, position=Position(), so_far=RunningSum(value), total=Total(value)
     )
     so_far, total = F.col("so_far"), F.col("total")
-    classes = (
-        F.when((so_far - value) * 100 < total * limit, name) for name, limit in CLASS_LIMITS.items()
-    )
+    classes = (F.when((so_far - value) * 100 < total * limit, name) for name, limit in CLASS_LIMITS.items())
     return ranked.select(
         "product_id",
         "units",
@@ -103,6 +104,7 @@ def damaged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_damaged_batches(store: DataFrame, min_percent: int = 10) -> DataFrame:
+    """A batch's units are its available, reserved and damaged ones together, over all warehouses."""
     units, damaged = F.col("units"), F.col("damaged")
     batches = (
         guarded_stock(store)

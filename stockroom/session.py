@@ -54,9 +54,7 @@ def require_utc(spark: SparkSession) -> None:
     """Refuse to parse or print times in a session that would shift them silently."""
     zone = spark.conf.get("spark.sql.session.timeZone")
     if zone not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
-        raise RuntimeError(
-            f"The session time zone is {zone}, not UTC. Call stockroom.session.configure first."
-        )
+        raise RuntimeError(f"The session time zone is {zone}, not UTC. Call stockroom.session.configure first.")
 
 
 def ship_library(spark: SparkSession) -> None:

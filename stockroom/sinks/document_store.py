@@ -27,11 +27,15 @@ BulkUpsert = Callable[[list[dict]], int]
 
 
 class DocumentStore(Protocol):
+    """Somewhere to send documents. It travels to the executors, so it holds settings and no connection."""
+
     def connect(self) -> AbstractContextManager[BulkUpsert]:
         """Open one connection. This runs on an executor."""
 
 
 class Receipt(NamedTuple):
+    """What one load sent to a store."""
+
     sent: int
     #: Inserted plus modified, by the store's word. A retried task finds its work done and counts less.
     written: int
@@ -103,9 +107,7 @@ def open_store(spark: SparkSession, address: str, database: str, collection: str
     return OutboxStore(storage.qualify(spark, address), database, collection)
 
 
-def send_documents(
-    documents: DataFrame, store: DocumentStore, bulk_size: int = REQUESTS_PER_BULK
-) -> Receipt:
+def send_documents(documents: DataFrame, store: DocumentStore, bulk_size: int = REQUESTS_PER_BULK) -> Receipt:
     """Replace or insert every document by its ``_id``.
 
     Each task that has documents opens one connection and sends them in bulks. Null fields are left

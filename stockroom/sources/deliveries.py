@@ -44,9 +44,7 @@ def parse_lines(files: DataFrame, formats: tuple[str, ...] = TEXT_FORMATS) -> Da
     readers = {"csv": _csv_lines, "json": _json_lines}
     parsed = (readers[name](_split(files.where(is_readable((name,))))) for name in formats)
     columns = (f"get(cells, {index}) AS {name}" for index, name in enumerate(FEED_COLUMNS))
-    return reduce(DataFrame.unionByName, parsed).selectExpr(
-        "file_id", "is_row", *columns, "broken_line", "types"
-    )
+    return reduce(DataFrame.unionByName, parsed).selectExpr("file_id", "is_row", *columns, "broken_line", "types")
 
 
 def check_files(lines: DataFrame) -> DataFrame:

@@ -103,9 +103,7 @@ def _download(spark: SparkSession, source: Source, fetch: remote.Fetcher) -> str
         return fetch(request | {"source_uri": uri})
 
     # Plans end up in logs, so this one only sees the address without its credentials.
-    request = spark.range(1).select(
-        F.col("id").alias("file_id"), F.lit(source.logged_uri).alias("source_uri")
-    )
+    request = spark.range(1).select(F.col("id").alias("file_id"), F.lit(source.logged_uri).alias("source_uri"))
     staging_dir = storage.scratch_folder(spark, "download")
     outcome = remote.stage_remote_feeds(request, staging_dir, fetch_source).first()
     if outcome.status != "staged":

@@ -42,6 +42,7 @@ class FetchError(RuntimeError):
 
 
 def blob_connection_string() -> str:
+    """The credentials for blob storage, or an error that says how to give them."""
     connection_string = os.environ.get(CONNECTION_STRING_VARIABLE)
     if not connection_string:
         raise FetchError(f"Set {CONNECTION_STRING_VARIABLE} to read from az:// addresses")
@@ -61,9 +62,7 @@ def fetch_recorded(request: dict) -> Iterator[bytes]:
     yield request["body"].encode()
 
 
-def stage_remote_feeds(
-    requests: DataFrame, staging_dir: str, fetch: Fetcher = fetch_from_network
-) -> DataFrame:
+def stage_remote_feeds(requests: DataFrame, staging_dir: str, fetch: Fetcher = fetch_from_network) -> DataFrame:
     """Copy every web or blob (file_id, source_uri) to ``staging_dir/files`` and list the outcome.
 
     Bodies stream through the tasks a chunk at a time. A fetch that fails is recorded and the others

@@ -33,6 +33,7 @@ def synthetic_feed(spark: SparkSession, records: int = DEFAULT_RECORDS) -> DataF
 
 
 def flawless_feed(spark: SparkSession, records: int) -> DataFrame:
+    """The built-in feed before any defect is planted. Each row is a function of its number alone."""
     n = F.col("id")
     columns = {"inventory_id": _numbered(*RECORD_ID, n)}
     for name, (prefix, digits, cycle) in CYCLIC_IDS.items():

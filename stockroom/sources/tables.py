@@ -7,10 +7,12 @@ from stockroom.session import configure
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies."""
     return storage.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table, in a session that is set up for the jobs."""
     return read_tables(spark, data_dir, name)[0]
 
 

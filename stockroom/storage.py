@@ -21,6 +21,7 @@ class OverlapError(ValueError):
 
 
 def join(base: str, *names: str) -> str:
+    """A path below ``base``, which may be a plain path or an address."""
     return "/".join([str(base).rstrip("/"), *names])
 
 
@@ -36,11 +37,11 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def require_outside(spark: SparkSession, source: str, *outputs: str) -> None:
-    """Refuse to go on if replacing one of the output folders would destroy the source."""
+def require_outside(spark: SparkSession, path: str, *outputs: str) -> None:
+    """Refuse to go on if replacing one of the output folders would destroy what lies at ``path``."""
     for output in outputs:
-        if join(qualify(spark, source), "").startswith(join(qualify(spark, output), "")):
-            raise OverlapError(f"The source lies inside {output}, which the job replaces")
+        if join(qualify(spark, path), "").startswith(join(qualify(spark, output), "")):
+            raise OverlapError(f"The job replaces {output}, so its source and its tables can't lie inside it")
 
 
 def last_name(spark: SparkSession, pattern: str) -> str | None:
@@ -51,6 +52,7 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
@@ -60,10 +62,12 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small UTF-8 file."""
     write_bytes(spark, path, text.encode())
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:

@@ -102,6 +102,8 @@ def test_each_mistake_has_its_own_error_and_leaves_the_output_alone(spark, tmp_p
     for error, source, source_format in mistakes:
         with pytest.raises(error):
             run_ingest(spark, str(output), source, source_format)
+    with pytest.raises(storage.OverlapError):
+        run_ingest(spark, str(output), collection=collection_table(spark, f"{output}/collection"))
     assert sorted(path.name for path in tmp_path.rglob("*")) == ["documents", "feed.csv", "short.csv"]
 
 
