@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stockroom import storage
 from stockroom.session import configure
 
+# The tables that hold JSON text, with their keys.
+_JSON_TABLES = {"incoming_docs": "doc_no", "product_exports": "export_no", "stored_carts": "cart_id"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -19,4 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """The named tables, in a session that is set up for the jobs."""
     configure(spark)
-    return [spark.read.parquet(table_path(data_dir, name)) for name in names]
+    return [_read(spark, data_dir, name) for name in names]
+
+
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    rows = spark.read.parquet(table_path(data_dir, name))
+    # A single file may be a single row group, which one task would have to parse alone. Moving JSON
+    # text costs far less than parsing it. A table of many files is spread already and stays put.
+    if name in _JSON_TABLES and len(rows.inputFiles()) == 1:
+        return rows.repartition(spark.sparkContext.defaultParallelism, _JSON_TABLES[name])
+    return rows

@@ -11,7 +11,7 @@ from stockroom.plans.carts.stored import cart_lines_in_order
 from stockroom.plans.quality.documents import validate_field_types
 from stockroom.plans.stock.audits import stale_inventory
 from stockroom.session import configure
-from stockroom.sources.tables import read_table
+from stockroom.sources.tables import read_table, table_path
 from tests.support import physical_plan
 
 
@@ -33,10 +33,14 @@ def test_a_time_is_parsed_once_however_often_it_is_used(spark, shop):
     assert plan.count("as timestamp)") == 1
 
 
-@pytest.mark.parametrize("job", [cart_lines_in_order, validate_field_types])
-def test_json_is_parsed_once_and_never_shuffled(spark, shop, job):
-    plan = physical_plan(job(spark, shop))
-    assert plan.count("parseJson") == 1 and "Exchange" not in plan
+@pytest.mark.parametrize(
+    "job, table", [(cart_lines_in_order, "stored_carts"), (validate_field_types, "incoming_docs")]
+)
+def test_json_is_parsed_once_and_only_shuffled_out_of_a_single_file(spark, shop, tmp_path, job, table):
+    spark.read.parquet(table_path(shop, table)).repartition(2).write.parquet(table_path(tmp_path, table))
+    for folder, shuffles in ((tmp_path, 0), (shop, 1)):
+        plan = physical_plan(job(spark, str(folder)))
+        assert plan.count("parseJson") == 1 and plan.count("Exchange") == shuffles
 
 
 def test_a_report_reads_only_the_columns_that_it_needs(spark, shop):
