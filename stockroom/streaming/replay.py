@@ -12,6 +12,8 @@ from stockroom.sources.tables import read_table, table_path
 DEFAULT_BATCHES = 3
 # Splitting a batch into files smaller than this costs more than reading them in parallel saves.
 _LEAST_FILE_ROWS = 25_000
+# Records what has been landed. Landed again under new file names, it would be streamed twice.
+_MARKER = "_LANDED"
 
 
 def replay_table(
@@ -20,13 +22,15 @@ def replay_table(
     """All rows of a table as a stream of about so many batches.
 
     Batches are made of whole files. A table with enough of them is read in place; one with too few
-    is first copied into smaller files under ``work_dir``.
+    is copied, once, into smaller files under ``work_dir``.
     """
     rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     files = len(rows.inputFiles())
     if files < max(batches, 2):
         path = storage.join(work_dir, "landing", name)
-        _land(rows, path, _rows_per_file(rows, batches))
+        if not storage.exists(spark, storage.join(path, _MARKER)):
+            _land(rows, path, _rows_per_file(rows, batches))
+            storage.write_text(spark, storage.join(path, _MARKER), "")
         files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     reader = spark.readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", max(ceil(files / batches), 1)).parquet(path)
@@ -38,18 +42,27 @@ def replay_loads(
     """Land a feed a few whole loads at a time, in order, and yield its stream after each landing.
 
     A limit on files could end a batch in the middle of a load, so here the caller catches up with
-    the stream each time that it is yielded.
+    the stream each time that it is yielded. Loads that an earlier run has landed are skipped, so
+    the same folder serves week after week.
     """
-    landing = storage.join(work_dir, "landing")
+    spark, landing = feed.sparkSession, storage.join(work_dir, "landing")
+    marker = storage.join(landing, _MARKER)
+
+    def stream() -> DataFrame:
+        return spark.readStream.schema(feed.schema).option("recursiveFileLookup", "true").parquet(landing)
+
+    if storage.exists(spark, marker):
+        last_landed = int(storage.read_text(spark, marker))
+        loads = [load for load in loads if load > last_landed]
+        if not loads:
+            yield stream()
     step, rows_per_file = max(ceil(len(loads) / batches), 1), _rows_per_file(feed, batches)
     for start in range(0, len(loads), step):
-        instalment = loads[start : start + step]
-        rows = feed.where(F.col("load_no").between(instalment[0], instalment[-1]))
-        folder = storage.join(landing, f"loads-{instalment[0]}-{instalment[-1]}")
-        is_new = _land(rows, folder, rows_per_file)
-        if is_new or instalment[-1] == loads[-1]:
-            reader = feed.sparkSession.readStream.schema(feed.schema)
-            yield reader.option("recursiveFileLookup", "true").parquet(landing)
+        first, last = loads[start], loads[start : start + step][-1]
+        rows = feed.where(F.col("load_no").between(first, last))
+        _land(rows, storage.join(landing, f"from-load-{first}"), rows_per_file)
+        storage.write_text(spark, marker, str(last))
+        yield stream()
 
 
 def _rows_per_file(rows: DataFrame, batches: int) -> int:
@@ -59,11 +72,5 @@ def _rows_per_file(rows: DataFrame, batches: int) -> int:
     return ceil(batch_rows / files)
 
 
-def _land(rows: DataFrame, folder: str, rows_per_file: int) -> bool:
-    """Write rows unless an earlier run did: under new file names, they would be streamed again."""
-    marker = storage.join(folder, "_LANDED")
-    if storage.exists(rows.sparkSession, marker):
-        return False
+def _land(rows: DataFrame, folder: str, rows_per_file: int) -> None:
     rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    storage.write_text(rows.sparkSession, marker, "")
-    return True

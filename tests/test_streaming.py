@@ -94,6 +94,14 @@ def test_a_load_that_arrives_in_parts_is_refused(spark, tmp_path):
     assert rows_of(job.alerts.read().select("load_no", "event")) == [(1, "raised")]
 
 
+def test_alerts_go_on_from_where_they_were_when_the_feed_has_a_new_load(spark, tmp_path):
+    low, restocked = {"available_stock": "0"}, {"last_updated": "2026-01-12", "load_no": 2}
+    for week, rows in enumerate([[low], [low, restocked]]):
+        feed_of(spark, *rows).write.parquet(f"{tmp_path}/{week}/inventory_feed.parquet")
+        alerts = STREAMS["stream_reorder_alerts"](spark, f"{tmp_path}/{week}", f"{tmp_path}/job")
+    assert rows_of(alerts.select("load_no", "event")) == [(1, "raised"), (2, "cleared")]
+
+
 def test_a_table_of_several_files_is_streamed_in_place(spark, tmp_path):
     spark.range(0, 60, 1, 6).write.parquet(f"{tmp_path}/numbers.parquet")
     sizes = []
