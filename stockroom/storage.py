@@ -44,6 +44,13 @@ def require_outside(spark: SparkSession, path: str, *outputs: str) -> None:
             raise OverlapError(f"The job replaces {output}, so its source and its tables can't lie inside it")
 
 
+def new_output(spark: SparkSession, path: str) -> str:
+    """The absolute form of a folder that a job is about to fill. It is an error if it holds anything."""
+    if exists(spark, join(path, "*")):
+        raise FileExistsError(f"{path} isn't empty")
+    return qualify(spark, path)
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The name that sorts last among those matching a pattern."""
     file_system, location = _locate(spark, pattern)
@@ -53,10 +60,15 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 

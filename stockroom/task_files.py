@@ -1,6 +1,7 @@
-"""Writing single files to shared storage from inside a Python task.
+"""Writing and reading single files in shared storage from inside a Python task.
 
-Python workers have no access to Hadoop's file systems, so this goes through Arrow's.
+Python workers have no access to Hadoop's file systems, so this goes through Arrow's. Addresses must
+carry their scheme, as ``storage.qualify`` gives them: a bare path would mean the executor's own disk.
 """
 
 import os
@@ -13,7 +14,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 
 
 @contextmanager
-def whole_file(uri: str) -> Iterator[NativeFile]:
+def whole_file(uri: str, buffer_size: int | None = None) -> Iterator[NativeFile]:
     """Open a file that appears under its name only once it is complete.
 
     Until then it has a hidden name that Spark's readers skip, so a task that dies leaves nothing
@@ -24,7 +25,7 @@ def whole_file(uri: str) -> Iterator[NativeFile]:
     draft = f"{folder}/.{uuid.uuid4().hex}"
     file_system.create_dir(folder)
     try:
-        with file_system.open_output_stream(draft, compression=None) as stream:
+        with file_system.open_output_stream(draft, compression=None, buffer_size=buffer_size) as stream:
             yield stream
     except BaseException:
         if file_system.get_file_info(draft).is_file:
@@ -33,10 +34,16 @@ def whole_file(uri: str) -> Iterator[NativeFile]:
     file_system.move(draft, path)
 
 
+def open_file(uri: str) -> NativeFile:
+    """Open a file for reading at any offset."""
+    file_system, path = _locate(uri)
+    return file_system.open_input_file(path)
+
+
 def _locate(uri: str) -> tuple[FileSystem, str]:
     scheme, colon, rest = uri.partition(":")
     if scheme == "file":
         return LocalFileSystem(), "/" + rest.lstrip("/")
     if not colon or "/" in scheme:
-        return LocalFileSystem(), os.path.abspath(uri)
+        raise ValueError(f"{uri} has no scheme, so a task can't tell which storage it lies in")
     return FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
