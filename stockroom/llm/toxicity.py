@@ -23,11 +23,15 @@ NGRAM_SIZES = (3, 4, 5, 6)
 PASSAGE_WORDS = 32
 DIMENSIONS = 8
 
-STEPS = 100
-LEARNING_RATE = 0.15
+STEPS = 60
+LEARNING_RATE = 0.4
+# The softmax starts out steep, since one word is a small part of a passage's mean.
+INITIAL_SCALE = 50
 # An n-gram gets a vector if it occurs so often, and keeps one if it explains enough to pay this penalty.
 MIN_COUNT = 3
-SPARSITY = 0.02
+SPARSITY = 3e-5
+# Vectors whose gradients stay below this move more slowly, so that rare n-grams don't memorise texts.
+GRADIENT_FLOOR = 0.01
 
 # Signs that stand in for letters in disguised words count as letters, as does everything beyond ASCII.
 _IS_WORD_BYTE = bytes(byte > 0x7F or chr(byte) in string.ascii_letters + string.digits + "@$*" for byte in range(256))
@@ -106,7 +110,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def fit(texts: pa.Array, labels: np.ndarray, class_sizes: dict[int, int], seed: int = 0) -> ToxicityModel:
-    """Minimise the cross-entropy with Adam, shrinking the vectors of n-grams that explain little to zero."""
+    """Minimise the cross-entropy of embeddings and softmax together, with a penalty on each n-gram's evidence.
+
+    An n-gram can only speak for toxicity, never against it: harmless words don't excuse an insult.
+    ``class_sizes`` are the numbers of labelled documents that the examples stand for.
+    """
     counts = np.bincount(labels, minlength=2)
     prior = np.log([class_sizes.get(0, 0) + 1e-6, class_sizes.get(1, 0) + 1e-12])
     if not counts.all():
@@ -114,20 +122,21 @@ def fit(texts: pa.Array, labels: np.ndarray, class_sizes: dict[int, int], seed:
     bags, buckets = _Bags.of(texts).with_frequent_ngrams()
     stands_for = np.exp(prior) / counts
     importance = (stands_for / stands_for[1])[labels]
+    penalty = SPARSITY * np.sqrt(counts[1])
 
-    random = np.random.default_rng(seed)
     embeddings = np.zeros((len(buckets), DIMENSIONS), np.float32)
-    weights, bias = random.normal(0, 1, (DIMENSIONS, 2)), prior - prior.mean()
-    optimizers = [_Adam(embeddings, 8 * LEARNING_RATE), _Adam(weights, LEARNING_RATE), _Adam(bias, LEARNING_RATE)]
-    for _ in range(STEPS):
+    weights, bias = np.random.default_rng(seed).normal(0, 1, (DIMENSIONS, 2)), prior - prior.mean()
+    weights *= INITIAL_SCALE / np.linalg.norm(weights[:, 1] - weights[:, 0])
+    embeddings_optimizer, weights_optimizer, bias_optimizer = map(_Adam, (embeddings, weights, bias))
+    for pace in np.linspace(LEARNING_RATE, 0, STEPS, endpoint=False):
         direction = (weights[:, 1] - weights[:, 0]).astype(np.float32)
         logits, attention = bags.pool(embeddings @ direction)
         errors = (_sigmoid(logits + bias[1] - bias[0]) - labels) * importance
-        pulls = bags.spread(errors, attention, len(buckets)).astype(np.float32)
-        gradients = np.outer(pulls, direction), np.outer(pulls @ embeddings, (-1, 1)), errors.sum() * np.array([-1, 1])
-        rates = [optimizer.step(gradient) for optimizer, gradient in zip(optimizers, gradients)]
-        shrink = rates[0] * SPARSITY * np.linalg.norm(direction) / PASSAGE_WORDS
-        embeddings *= np.maximum(1 - shrink / (np.linalg.norm(embeddings, axis=1, keepdims=True) + 1e-12), 0)
+        pulls = (bags.spread(errors, attention, len(buckets)) + penalty).astype(np.float32)
+        weights_optimizer.step(np.outer(pulls @ embeddings, (-1, 1)), pace)
+        bias_optimizer.step(errors.sum() * np.array([-1, 1]), pace)
+        embeddings_optimizer.step(np.outer(pulls, direction), pace, GRADIENT_FLOOR)
+        embeddings[embeddings @ direction < 0] = 0
     used = embeddings.any(axis=1)
     return ToxicityModel(buckets[used], embeddings[used], weights, bias)
 
@@ -183,7 +192,8 @@ class _Bags:
 
     def pool(self, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's log odds before the bias, from those of each bucket, and each passage's part in them."""
-        words = np.bincount(self.ngram_words, evidence.take(self.ngram_buckets), len(self.word_ngrams)) / self.word_ngrams
+        sums = np.bincount(self.ngram_words, evidence.take(self.ngram_buckets), len(self.word_ngrams))
+        words = sums / self.word_ngrams
         # A short passage is filled up with zero vectors, so an insult counts the same in any text.
         passages = np.bincount(self.use_passages, words.take(self.use_words), self.passage_bounds[-1]) / PASSAGE_WORDS
         firsts, counts = self.passage_bounds[:-1], np.diff(self.passage_bounds)
@@ -218,18 +228,17 @@ def _ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class _Adam:
     """Adam with one scale per row, so that a vector moves along its gradient."""
 
-    def __init__(self, values: np.ndarray, rate: float):
-        self._values, self._rate = values, rate
+    def __init__(self, values: np.ndarray):
+        self._values = values
         self._momentum, self._scale, self._steps = np.zeros_like(values), 0.0, 0
 
-    def step(self, gradient: np.ndarray) -> np.ndarray:
-        """Move the values in place and return each row's step size."""
+    def step(self, gradient: np.ndarray, pace: float, floor: float = 1e-8) -> None:
+        """Move the values in place. Rows whose gradients stay below ``floor`` move more slowly."""
         self._steps += 1
-        self._momentum += 0.2 * (gradient - self._momentum)
-        self._scale += 0.02 * (np.mean(gradient**2, axis=-1, keepdims=True) - self._scale)
-        rates = self._rate / (np.sqrt(self._scale / (1 - 0.98**self._steps)) + 1e-8)
-        self._values -= rates * self._momentum / (1 - 0.8**self._steps)
-        return rates
+        self._momentum += 0.3 * (gradient - self._momentum)
+        self._scale += 0.05 * (np.einsum("...i,...i", gradient, gradient)[..., None] - self._scale)
+        spread = np.sqrt(self._scale / (1 - 0.95**self._steps))
+        self._values -= float(pace) / (1 - 0.7**self._steps) / (spread + floor) * self._momentum
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
