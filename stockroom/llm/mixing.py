@@ -158,7 +158,8 @@ def _quotas(sources: DataFrame) -> DataFrame:
         F.col("source_size").alias("left"),
         F.array().cast("array<bigint>").alias("quotas"),
     )
-    allotted = sources.withColumns({"quota": F.aggregate("strata", start, allot)["quotas"], "whole_copies": whole_copies})
+    quotas = F.aggregate("strata", start, allot)["quotas"]
+    allotted = sources.withColumns({"quota": quotas, "whole_copies": whole_copies})
     per_source = ["source", "source_size", "target", "whole_copies"]
     return allotted.select(*per_source, F.inline(F.arrays_zip("strata", "quota"))).select(
         *per_source, "strata.stratum", "strata.docs", "quota"

@@ -126,7 +126,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words the mix takes, beside its source's size and target."""
     mixed = mix_sources(read_table(spark, data_dir, "documents"), **MIX)
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
 def is_held_out() -> Column:

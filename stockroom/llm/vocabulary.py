@@ -95,7 +95,7 @@ def _can_be_cut(definition: dict) -> bool:
         == ("ByteLevel", True, False)
         and (model["type"], model.get("dropout")) == ("BPE", None)
         and all(
-            _UNCUT_TOKEN.fullmatch(token["content"]) and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+            _UNCUT_TOKEN.fullmatch(token["content"]) and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in definition["added_tokens"]
         )
     )

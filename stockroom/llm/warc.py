@@ -48,8 +48,8 @@ def write_archives(
     spark = prepare(pages.sparkSession)
     folder = storage.new_output(spark, folder)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    payloads = pages.select(F.col("page_id").cast("bigint"), "url", text_or_empty("html").cast("binary").alias("payload"))
-    payloads = payloads.withColumn("digest", F.sha2("payload", 256))
+    payload = text_or_empty("html").cast("binary").alias("payload")
+    payloads = pages.select(F.col("page_id").cast("bigint"), "url", payload, F.sha2(payload, 256).alias("digest"))
     repeated = (
         payloads.where(F.octet_length("payload") >= min_revisit_bytes)
         .groupBy("digest")
@@ -106,7 +106,8 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
 
 def _spread(places: DataFrame) -> DataFrame:
     """Each row stands for megabytes of work, so Spark must not size the tasks by the rows."""
-    return places.select("path", "size", "offset").repartition(shuffle_partitions(places.sparkSession), "path", "offset")
+    partitions = shuffle_partitions(places.sparkSession)
+    return places.select("path", "size", "offset").repartition(partitions, "path", "offset")
 
 
 def _jumps(path: str, size: int, start: int, split_bytes: int) -> Iterator[tuple]:

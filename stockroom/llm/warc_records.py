@@ -92,7 +92,8 @@ class Split:
         end = self._inflate(offset, chunks)
         header, _, rest = b"".join(chunks).partition(_BLANK_LINE)
         fields, length = _framing(header)
-        return (Record(fields, rest[:length]), end) if end and length is not None and rest[length:] == _BLANK_LINE else None
+        is_whole = end and length is not None and rest[length:] == _BLANK_LINE
+        return (Record(fields, rest[:length]), end) if is_whole else None
 
     def _frame(self, offset: int) -> tuple[dict[str, str], int, int] | None:
         """A plain record's fields and the bounds of its block."""
