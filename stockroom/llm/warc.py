@@ -133,8 +133,8 @@ def _reachable(candidates: DataFrame, longest_chain: int) -> DataFrame:
         return rows.where("jump < size").select("path", F.col("jump").alias("offset"), *more)
 
     # A range can only be entered where some jump lands, which leaves about one candidate per range.
-    entries = candidates.where("offset = 0").union(candidates.join(landings(candidates).distinct(), place, "left_semi"))
-    nodes = entries.withColumn("is_reached", F.col("offset") == 0)
+    entries = candidates.join(landings(candidates).distinct(), place, "left_semi")
+    nodes = candidates.where("offset = 0").unionByName(entries).withColumn("is_reached", F.col("offset") == 0)
     for _ in range(longest_chain.bit_length()):
         nodes = storage.materialize(nodes, "jumps")
         arrivals = landings(nodes.where("is_reached"), F.lit(True).alias("is_hit"))
