@@ -16,13 +16,10 @@ from stockroom.sources.tables import read_table, read_tables
 
 WEEK = timedelta(weeks=1)
 HORIZON_WEEKS = HORIZON // WEEK
-# The forecast looks back this many weeks, and tries these half-lives for their weights.
-HISTORY_WEEKS = 16
+# The forecast weighs every past week, and tries these half-lives, in weeks, for the weights.
 HALF_LIVES = (4, 8, inf, 2)
 
-# A neighbour seen in a smaller share of a product's carts than this is chance, and gets no vote.
-MIN_SHARE = 0.03
-# Scores are summed as integers in these units, so that the order of summing can't break a tie.
+# Scores are integers in these units, so that ties are exact.
 _SCORE_UNIT = 10**9
 _RANKS_PER_TASK = 1000
 
@@ -39,37 +36,38 @@ def forecast_demand(adds: DataFrame, cut_off: datetime) -> DataFrame:
     adds at all are taken as unobserved, not as zero demand.
     """
     micros = F.unix_micros("added_at") - F.unix_micros(F.lit(cut_off))
-    weeks = range(-HISTORY_WEEKS, HORIZON_WEEKS)
     weekly = (
         distinct_adds(adds.where(F.col("product_id").isNotNull()), "product_id", "added_at")
-        .withColumn("week", F.floor(micros / (WEEK // timedelta(microseconds=1))))
-        .groupBy("product_id")
-        .agg(F.min("week").alias("first"), *(F.expr(f"count_if(week = {w}) AS `{w}`") for w in weeks))
-        .where(F.col("first") < 0)
+        .groupBy("product_id", F.floor(micros / (WEEK // timedelta(microseconds=1))).alias("week"))
+        .agg(F.count("*").alias("adds"))
     )
     weekly = storage.materialize(weekly, "weekly")
-    past = range(-HISTORY_WEEKS, 0)
-    totals = weekly.selectExpr(*(f"sum(`{week}`)" for week in past)).first()
-    observed = [week for week, total in zip(past, totals) if total]
+    week = F.col("week")
+    # One row per calendar week, however many adds there are.
+    observed = sorted(row.week for row in weekly.where(week < 0).select(week).distinct().collect())
 
-    def adds_from(week: int) -> Column:
-        return F.expr(" + ".join(f"`{week + step}`" for step in range(HORIZON_WEEKS)))
+    def adds_from(first: int) -> Column:
+        return F.sum(F.when(week.between(first, first + HORIZON_WEEKS - 1), F.col("adds")).otherwise(0))
 
     def forecast_from(origin: int, half_life: float) -> Column:
-        weights = {week: 0.5 ** ((origin - week) / half_life) for week in observed if week < origin}
-        scale = HORIZON_WEEKS / (sum(weights.values()) or 1)
-        return F.expr(" + ".join(["0D", *(f"{w * scale!r}D * `{week}`" for week, w in weights.items())]))
-
-    rehearsal = -HORIZON_WEEKS
-    misses = (F.abs(forecast_from(rehearsal, h) - adds_from(rehearsal)) for h in HALF_LIVES)
-    errors = weekly.agg(*(F.sum(miss.cast("decimal(28,6)")) for miss in misses)).first()
+        past = [number for number in observed if number < origin] or [origin]
+        scale = HORIZON_WEEKS / sum(0.5 ** ((past[-1] - number) / half_life) for number in past)
+        weighted = F.when(week < origin, F.col("adds") * scale * F.pow(0.5, (past[-1] - week) / half_life))
+        # Decimals add up alike in any order.
+        return F.sum(F.coalesce(weighted, F.lit(0)).cast("decimal(28,12)"))
+
+    rehearsal, products = -HORIZON_WEEKS, weekly.groupBy("product_id")
+    misses = products.agg(*(F.abs(forecast_from(rehearsal, h) - adds_from(rehearsal)) for h in HALF_LIVES))
+    misses = misses.toDF("product_id", *(f"miss_{at}" for at in range(len(HALF_LIVES))))
+    errors = misses.agg(*map(F.sum, misses.columns[1:])).first()
     half_life = min(HALF_LIVES, key=lambda h: errors[HALF_LIVES.index(h)] or 0)
-    return weekly.select(
-        "product_id",
+    forecasts = products.agg(
         adds_from(rehearsal).alias("previous_adds"),
-        forecast_from(0, half_life).alias("forecast"),
+        forecast_from(0, half_life).cast("double").alias("forecast"),
         adds_from(0).alias("actual_adds"),
+        F.min(week).alias("first_week"),
     )
+    return forecasts.where(F.col("first_week") < 0).drop("first_week")
 
 
 def cart_recommendations(spark: SparkSession, data_dir: str, cut_off: datetime = TRAINING_CUT_OFF) -> DataFrame:
@@ -78,27 +76,31 @@ def cart_recommendations(spark: SparkSession, data_dir: str, cut_off: datetime =
 
 
 def recommend(adds: DataFrame, products: DataFrame, cut_off: datetime, count: int = 5) -> DataFrame:
-    """Item-to-item suggestions: each product in a cart votes for those that shoppers add next to it.
+    """Item-to-item suggestions: a product scores by its strongest tie to anything in the cart.
 
-    A vote is the share of the product's carts in which the other came directly before or after it.
-    Looking at neighbouring adds, not at all pairs in a cart, keeps the work linear in the adds: each
-    of them can account for ``1 / MIN_SHARE`` votes at most. Popular products fill any gaps.
+    A tie is the share of a product's carts in which the other came directly before or after it, and
+    none is too weak to count. The result is the exact top ``count``, found without trying every
+    neighbour: a cart of n products holds at most n of them already, so whatever comes after a product's
+    first n + ``count`` neighbours is beaten by ``count`` that are new. Popular products fill any gaps.
     """
     listed = products.select(F.col("_id").alias("product_id"))
     history = lookup(adds.where(F.col("added_at") < cut_off), listed, ["product_id"], "left_semi")
     history = storage.materialize(history, "history")
     owned = history.select("cart_id", "product_id").distinct()
     popular = _by_popularity(owned)
-
-    votes = lookup(owned, _neighbours(history, popular), ["product_id"]).select(
-        "cart_id", F.col("neighbour").alias("product_id"), "points"
-    )
-    candidates = votes.union(_popular_candidates(owned, popular, count)).unionByName(
+    sizes = storage.materialize(owned.groupBy("cart_id").agg((F.count("*") + count).alias("last")), "sizes")
+
+    # Ranks meet in bands that double in length, so a cart is never shown a popular product's whole list.
+    asking = lookup(owned, sizes, ["cart_id"]).withColumn("band", F.explode(F.sequence(F.lit(0), _band("last"))))
+    offered = _neighbours(history, popular).withColumn("band", _band("rank"))
+    ties = lookup(asking, offered, ["product_id", "band"]).where(F.col("rank") <= F.col("last"))
+    ties = ties.select("cart_id", F.col("neighbour").alias("product_id"), "points")
+    candidates = ties.union(_popular_candidates(sizes, popular)).unionByName(
         owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True
     )
     scored = (
         candidates.groupBy("cart_id", "product_id")
-        .agg(F.sum("points").alias("points"), F.count("is_owned").alias("owned"))
+        .agg(F.max("points").alias("points"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
     best = top_per_key(scored, ["cart_id"], [F.desc("points"), F.asc("product_id")], count)
@@ -114,6 +116,7 @@ def _by_popularity(owned: DataFrame) -> DataFrame:
 
 
 def _neighbours(history: DataFrame, popular: DataFrame) -> DataFrame:
+    """All of each product's neighbours, with their ``points`` and their ``rank`` by those."""
     forward = F.struct(F.col("previous").alias("product_id"), F.col("product_id").alias("neighbour"))
     backward = F.struct("product_id", F.col("previous").alias("neighbour"))
     together = (
@@ -124,16 +127,22 @@ def _neighbours(history: DataFrame, popular: DataFrame) -> DataFrame:
     )
     # Two imaginary carts temper the shares of products that few have added.
     share = F.col("together") / (F.col("carts") + 2)
-    voting = lookup(together, popular, ["product_id"]).where(share >= MIN_SHARE)
-    return voting.select("product_id", "neighbour", F.floor(share * _SCORE_UNIT).alias("points"))
+    points = F.floor(share * _SCORE_UNIT)
+    ties = lookup(together, popular, ["product_id"]).select("product_id", "neighbour", points.alias("points"))
+    ties = storage.materialize(ties, "ties").withColumn("descending", -F.col("points"))
+    return Ordering.sample(ties, "product_id", ["descending", "neighbour"]).with_columns(ties, rank=Position())
+
+
+def _band(rank: str) -> Column:
+    """Band 0 has the first 15 ranks, and each further one as many as all before it."""
+    return F.length(F.bin(F.col(rank).bitwiseOR(15))) - 4
 
 
-def _popular_candidates(owned: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """For a cart of n products the n + ``count`` most popular, of which ``count`` must be new to it.
+def _popular_candidates(sizes: DataFrame, popular: DataFrame) -> DataFrame:
+    """For each cart the most popular products down to its ``last`` rank, so that enough are new to it.
 
-    Their points only break ties and fill gaps. A huge cart's ranks are listed by many tasks.
+    Their few points only fill gaps. A huge cart's ranks are listed by many tasks.
     """
-    sizes = owned.groupBy("cart_id").agg((F.count("*") + count).alias("last"))
     first = F.col("first")
     ranks = (
         sizes.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_RANKS_PER_TASK))))

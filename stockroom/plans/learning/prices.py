@@ -1,6 +1,6 @@
 """Learning what a product should cost from what its name says about it."""
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from stockroom.sources.tables import read_table
 
 # Products whose ids end in these digits are held out, so that the suggestions can be scored.
 HELD_OUT_ENDINGS = "05"
-# The model knows this many of the commonest words, which bounds its size for any catalog.
-VOCABULARY_SIZE = 1000
+# Every word is hashed into the model's weights, of which there are so many per word, up to 32 MB.
+WEIGHTS_PER_WORD = 256
+MAX_WEIGHTS = 1 << 22
 # A word's effect is pulled toward none as if it had also been seen this often without one.
 PRIOR_SIGHTINGS = 0.5
 
@@ -24,6 +25,7 @@ def price_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_prices(products: DataFrame) -> DataFrame:
     """A ridge regression of log price on the name's words: fabric, garment and brand each scale it.
 
+    Every word takes part, however rare. Each is hashed twice, so two words seldom share both weights.
     ``role`` tells whether a product was learned from (train), held out (test) or is unpriced.
     Suggestions stay within the range of the prices that were learned from.
     """
@@ -33,24 +35,23 @@ def suggest_prices(products: DataFrame) -> DataFrame:
         .when(F.col("_id").rlike(rf"[{HELD_OUT_ENDINGS}]\z"), "test")
         .otherwise("train")
     )
-    words = F.coalesce(distinct_words(F.col("name")), F.array())
+    spellings = F.transform(distinct_words(F.col("name")), lambda word: F.array(word, F.concat(word, F.lit(" "))))
+    words = F.coalesce(F.flatten(spellings), F.array())
     named = products.select(F.col("_id").alias("product_id"), price, role.alias("role"), words.alias("words"))
     train = named.where(F.col("role") == "train").withColumn("label", F.log(price))
-    examples, mean, lowest, highest = train.agg(F.count("*"), F.avg("label"), F.min("label"), F.max("label")).first()
-
-    vocabulary = _commonest_words(train)
-    if vocabulary and lowest < highest:
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-        learner = LinearRegression(solver="normal", regParam=PRIOR_SIGHTINGS / examples, standardization=False)
+    statistics = (F.count, F.avg, F.stddev, F.min, F.max)
+    examples, mean, spread, lowest, highest = train.agg(*(statistic("label") for statistic in statistics)).first()
+
+    known_words = train.select(F.explode("words")).distinct().count() // 2
+    if known_words and lowest < highest:
+        size = min(1 << (known_words * WEIGHTS_PER_WORD).bit_length(), MAX_WEIGHTS)
+        encoder = HashingTF(numFeatures=size, inputCol="words", outputCol="features")
+        # Spark divides the penalty by the labels' spread, and a word's effect is shared by its two weights.
+        penalty = 2 * PRIOR_SIGHTINGS * spread / examples
+        learner = LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, maxIter=60, tol=1e-5)
         model = learner.fit(encoder.transform(train))
         predicted = model.transform(encoder.transform(named))
     else:
         predicted = named.withColumn("prediction", F.lit(mean).cast("double"))
     bounded = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return predicted.select("product_id", "price", "role", F.round(F.exp(bounded), 2).alias("suggested_price"))
-
-
-def _commonest_words(train: DataFrame) -> list[str]:
-    counts = train.select(F.explode("words").alias("word")).groupBy("word").count()
-    commonest = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
-    return [row.word for row in commonest.collect()]

@@ -1,5 +1,10 @@
 """The models beat their baselines on what they haven't seen, and never look at it."""
 
+import random
+from collections import Counter
+from datetime import timedelta
+from decimal import Decimal
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +15,8 @@ from stockroom.sources.tables import read_table, read_tables
 from tests import quality
 from tests.support import feed_of, rows_of, table_of
 
+ADDS = "add_id bigint, cart_id bigint, product_id string, added_at timestamp"
+EARLIER = TRAINING_CUT_OFF - timedelta(days=1)
 OUTCOMES = """WITH {{versions}},
 falls AS (
     SELECT *, updated_at < TIMESTAMP '2026-03-16' AS is_past,
@@ -156,3 +163,39 @@ def test_suggested_prices_depend_on_neither_held_out_prices_nor_case_and_spacing
 def test_no_price_is_suggested_without_anything_to_learn_from(spark):
     products = table_of(spark, "_id string, name string, price decimal(18,2)", [("P1", "Tee", None)])
     assert prices.suggest_prices(products).first().suggested_price is None
+
+
+def test_a_word_beyond_the_thousand_commonest_still_moves_the_price(spark):
+    common = [(f"C{n}-{copy}x", f"tee brand{n}", Decimal(100)) for n in range(1100) for copy in range(3)]
+    rare = [("R1x", "tee heirloom", Decimal(900)), ("R2x", "tee heirloom", Decimal(900)), ("Hx", "tee heirloom", None)]
+    suggested = prices.suggest_prices(table_of(spark, "_id string, name string, price decimal(18,2)", common + rare))
+    assert suggested.where("product_id = 'Hx'").first().suggested_price > 400
+
+
+def test_an_add_of_seventeen_weeks_ago_still_moves_the_forecast(spark):
+    adds = [(0, 1, "old", TRAINING_CUT_OFF - timedelta(weeks=17)), (1, 1, "new", TRAINING_CUT_OFF - timedelta(days=1))]
+    old, new = reversed(rows_of(demand.forecast_demand(table_of(spark, ADDS, adds), TRAINING_CUT_OFF)))
+    assert 0 < old[2] < new[2] and old[2] + new[2] == pytest.approx(2)
+
+
+def test_a_best_sellers_weak_neighbours_still_count(spark):
+    # Each of the hit's neighbours came next to it in one of 51 carts; "solo" is far more popular.
+    carts = [["hit", f"n{n:02d}"] for n in range(50)] + [["solo"]] * 40 + [["hit"]]
+    adds = [(cart * 2 + n, cart, product, EARLIER) for cart, held in enumerate(carts) for n, product in enumerate(held)]
+    products = table_of(spark, "_id string", {(add[2],) for add in adds})
+    suggested = demand.recommend(table_of(spark, ADDS, adds), products, TRAINING_CUT_OFF).where("cart_id = 90")
+    assert [row[2] for row in rows_of(suggested)] == ["n00", "n01", "n02", "n03", "n04"]
+
+
+def test_pruned_recommendations_are_the_exact_best(sliced_spark):
+    chance = random.Random(0)
+    carts = [chance.sample(range(60), chance.choice([2, 3, 8, 40])) for _ in range(40)]
+    adds = [(cart * 99 + n, cart, f"P{p:02d}", EARLIER) for cart, held in enumerate(carts) for n, p in enumerate(held)]
+    holders = Counter(product for held in carts for product in held)
+    together = Counter(pair for held in carts for a, b in zip(held, held[1:]) for pair in ((a, b), (b, a)))
+    products = table_of(sliced_spark, "_id string", {(add[2],) for add in adds})
+    suggested = rows_of(demand.recommend(table_of(sliced_spark, ADDS, adds), products, TRAINING_CUT_OFF))
+    for cart, held in enumerate(carts):
+        scores = {new: max(together[own, new] / (holders[own] + 2) for own in held) for new in holders.keys() - held}
+        best = sorted(scores, key=lambda new: (-scores[new], new))[:5]
+        assert [row[2] for row in suggested if row[0] == cart] == [f"P{product:02d}" for product in best]
