@@ -68,26 +68,23 @@ class Baskets:
             .select(F.array("item").alias("items"), "rest", F.lit(1).alias("shared"))
         )
 
-        def frequent(candidates: DataFrame) -> DataFrame:
-            totals = candidates.groupBy("items").agg(F.sum("shared").alias("shared"))
-            return totals.where(F.col("shared") >= min_support)
-
-        passes = []
+        found = []
         while True:
-            grown = (
-                growing.select("*", F.posexplode("rest").alias("index", "added"))
-                .groupBy(
-                    F.array_append("items", F.col("added")).alias("items"),
-                    F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
-                )
+            # Count first, from the added item alone, and copy the remainders only for the sets that are frequent.
+            growing = storage.materialize(growing, "remainders")
+            extended = growing.select("*", F.posexplode("rest").alias("index", "added"))
+            extended = extended.withColumn("items", F.array_append("items", F.col("added")))
+            totals = extended.groupBy("items").agg(F.sum("shared").alias("shared"))
+            frequent, count = storage.materialize_counted(totals.where(F.col("shared") >= min_support), "sets")
+            found.append(frequent)
+            if count < 2:
+                return reduce(DataFrame.union, found).withColumn("items", F.sort_array("items"))
+            unfinished = extended.where(F.col("index") + 1 < F.size("rest"))
+            growing = (
+                lookup(unfinished, frequent.select("items"), ["items"], "left_semi")
+                .groupBy("items", F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"))
                 .agg(F.sum("shared").alias("shared"))
             )
-            passes.append(storage.materialize(grown, "sets"))
-            unfinished = passes[-1].where(F.size("rest") > 0)
-            if unfinished.isEmpty():
-                break
-            growing = lookup(unfinished, frequent(passes[-1]), ["items"], "left_semi")
-        return frequent(reduce(DataFrame.union, passes)).withColumn("items", F.sort_array("items"))
 
 
 def _meetings_in_small(members: DataFrame) -> DataFrame:

@@ -22,22 +22,33 @@ def spread_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
 
     ``sources`` has ``node`` and ``memberships`` has (node, group). Every node that can be reached
     gets its ``hops`` and its nearest ``source``, the smallest if several are equally near. The
-    search passes through the groups, so the members of a group are never paired.
+    search passes through the groups, so the members of a group are never paired. A group is crossed
+    once. Whenever half of the memberships belong to crossed groups, the others are stored on their
+    own, so all hops together rewrite them once at most and later hops read less and less.
     """
     frontier, size = storage.materialize_counted(sources.select("node", F.col("node").alias("source")), "level")
-    levels = [frontier]
+    levels, crossed, open_rows, crossed_rows = [frontier], [], memberships.count(), 0
     while size:
+        if 2 * crossed_rows > open_rows:
+            remaining = lookup(memberships, _union_all(crossed).select("group"), ["group"], "left_anti")
+            memberships, open_rows = storage.materialize_counted(remaining, "memberships")
+            crossed, crossed_rows = [], 0
         groups = lookup(memberships, frontier, ["node"]).groupBy("group").agg(F.min("source").alias("source"))
         # Both small sides are stored, so Spark sees when it can leave the memberships unshuffled.
-        touched = lookup(memberships, storage.materialize(groups, "groups"), ["group"]).select("node", "source")
+        crossed.append(storage.materialize(groups, "groups"))
+        touched = lookup(memberships, crossed[-1], ["group"]).select("node", "source")
         # Touching is mutual, so a neighbour that was reached before is in the last two levels.
         known = reduce(DataFrame.union, levels[-2:]).select("node", F.lit(None).alias("source"))
         reached = (
             touched.union(known)
             .groupBy("node")
-            .agg(F.min("source").alias("source"), F.bool_or(F.isnull("source")).alias("is_known"))
+            .agg(F.min("source").alias("source"), F.count("source").alias("rows"), F.count("*").alias("mentions"))
         )
-        frontier, size = storage.materialize_counted(reached.where("NOT is_known").drop("is_known"), "level")
+        new, counts = reached.where("rows = mentions"), Observation()
+        # The memberships through which this hop left its nodes and found new ones estimate what it crossed.
+        new = new.observe(counts, F.count("*").alias("nodes"), F.sum("rows").alias("rows"))
+        frontier = storage.materialize(new.select("node", "source"), "level")
+        size, crossed_rows = counts.get["nodes"], crossed_rows + (counts.get["rows"] or 0) + size
         levels.append(frontier)
     return _union_all([level.select("node", F.lit(hops).alias("hops"), "source") for hops, level in enumerate(levels)])
 
