@@ -10,20 +10,17 @@ from stockroom.operators.joins import lookup
 from stockroom.operators.ordering import Ordering, Previous
 
 LINE_COLUMNS = ("product_id", "name", "price")
-# About as many lines as a browser can store. A cart that outgrows this, such as a kiosk's, is
-# saved in several pages so that no row and no task ever has to hold all of it.
-LINES_PER_PAGE = 50_000
 
 
-def decode_carts(stored: DataFrame, page_lines: int = LINES_PER_PAGE) -> DataFrame:
+def decode_carts(stored: DataFrame) -> DataFrame:
     """The JSON in each ``cart`` as one row per line, or one row without ``line_no`` if it has none.
 
     ``status`` is ok, empty or malformed. A browser that has saved nothing, or null, has an empty
     cart. Any other text that isn't a whole array is malformed, and is kept in ``cart``. Every
-    element is a line, however little of it can be read. Numbers go on across a cart's pages.
+    element is a line, however little of it can be read. Pages number theirs from ``first_line``.
     """
     text, value, index, element = map(F.col, ("cart", "value", "index", "element"))
-    skipped = F.col("page") * page_lines if "page" in stored.columns else F.lit(0)
+    skipped = F.col("first_line") - 1 if "first_line" in stored.columns else F.lit(0)
     parsed = stored.select("cart_id", text, skipped.alias("skipped"), once(variants.parse(text)).alias("value"))
     elements = F.when(text.isNull() | F.is_variant_null(value), F.array()).otherwise(variants.elements(value))
     is_malformed = F.col("elements").isNull()
@@ -61,24 +58,28 @@ def stored_lines(stored: DataFrame) -> DataFrame:
     return cart_lines(decode_carts(stored))
 
 
-def encode_carts(carts: DataFrame, lines: DataFrame, page_lines: int = LINES_PER_PAGE) -> DataFrame:
-    """Save numbered lines as (cart_id, page, cart), where ``cart`` is a JSON array in line order.
+def encode_carts(carts: DataFrame, lines: DataFrame, page_lines: int | None = None) -> DataFrame:
+    """Save numbered lines as one row (cart_id, cart) per cart, where ``cart`` is a JSON array in line order.
 
-    Every ``cart_id`` in ``carts`` gets a page 0, which is ``[]`` if it has no lines.
+    Every ``cart_id`` in ``carts`` gets a row, which is ``[]`` if it has no lines. A row has to fit in
+    a task's memory. Where a kiosk's cart might not, ``page_lines`` saves it as several rows of so many
+    lines, each with the number of its ``first_line``.
     """
     saved_line = F.struct(F.col("product_id").alias("id"), "name", "price")
+    first_line = floor_div(F.col("line_no") - 1, page_lines) * page_lines + 1 if page_lines else F.lit(1)
     entries = lines.select(
         "cart_id",
-        floor_div(F.col("line_no") - 1, page_lines).cast("int").alias("page"),
+        first_line.cast("int").alias("first_line"),
         F.struct("line_no", saved_line.alias("line")).alias("entry"),
     )
-    first_pages = carts.select("cart_id", F.lit(0).alias("page"))
+    first_pages = carts.select("cart_id", F.lit(1).alias("first_line"))
     in_order = F.sort_array(F.collect_list("entry"))["line"]
-    return (
+    pages = (
         entries.unionByName(first_pages, allowMissingColumns=True)
-        .groupBy("cart_id", "page")
+        .groupBy("cart_id", "first_line")
         .agg(F.to_json(in_order, {"ignoreNullFields": "false"}).alias("cart"))
     )
+    return pages if page_lines else pages.drop("first_line")
 
 
 def distinct_adds(adds: DataFrame, *columns: str) -> DataFrame:

@@ -40,20 +40,24 @@ def price_adds(adds: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def cart_add_and_save(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cart_add_and_save(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, page_lines: int | None = None
+) -> DataFrame:
     """Append the new adds to the stored carts, save them, and list the lines of what was saved.
 
     The saved carts go to a folder of their own and the stored ones stay as they are, so a rerun
-    doesn't append anything twice.
+    doesn't append anything twice. Each is one row, unless ``page_lines`` asks for pages.
     """
     tables = read_tables(spark, data_dir, "stored_carts", "cart_adds", "products")
-    grown, malformed = append_adds(*tables)
+    grown, malformed = append_adds(*tables, page_lines)
     output_dir = storage.output_folder(spark, output_dir, "carts")
     write_table(malformed, storage.join(output_dir, "malformed_carts"))
     return carts.stored_lines(write_table(grown, storage.join(output_dir, "carts")))
 
 
-def append_adds(stored: DataFrame, adds: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+def append_adds(
+    stored: DataFrame, adds: DataFrame, products: DataFrame, page_lines: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The carts with their adds appended, encoded; and the malformed carts, unchanged.
 
     Stored lines keep their prices. A malformed cart takes no adds, since saving over it would
@@ -75,7 +79,7 @@ def append_adds(stored: DataFrame, adds: DataFrame, products: DataFrame) -> tupl
     old_lines = carts.cart_lines(restored)
     lines = old_lines.union(appended.select(old_lines.columns))
     cart_ids = restored.select("cart_id").union(adds.select("cart_id")).distinct()
-    return carts.encode_carts(cart_ids.join(malformed, "cart_id", "left_anti"), lines), malformed
+    return carts.encode_carts(cart_ids.join(malformed, "cart_id", "left_anti"), lines, page_lines), malformed
 
 
 def cart_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:

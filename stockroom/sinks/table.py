@@ -8,17 +8,20 @@ seeing the version before. There may be many readers, but only one writer at a t
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from stockroom import storage
 from stockroom.functions.planning import sort_hash
 
+# Bounds the list of touched buckets that a lookup collects. Beyond it, buckets grow instead.
+MAX_BUCKETS = 8192
+
 
 @dataclass(frozen=True)
 class Version:
@@ -29,6 +32,12 @@ class Version:
     changes: Sequence[str] = ()
     #: The last load or stream batch that this version includes.
     progress: int | None = None
+    #: How many folders the snapshot is split into, by a hash of the key.
+    buckets: int = 1
+
+    @property
+    def folders(self) -> list[str]:
+        return [folder for folder in (self.snapshot, *self.changes) if folder]
 
     def includes(self, step: int) -> bool:
         return self.progress is not None and step <= self.progress
@@ -38,16 +47,33 @@ class VersionedTable:
     """A keyed table with atomic replaces and upserts, and a record of how far loading has come.
 
     An upsert writes only the changed rows. After ``max_changes`` of them the table is rewritten as
-    one snapshot, which keeps reading cheap.
+    one snapshot, which keeps reading cheap. A snapshot is split into buckets of about ``bucket_bytes``,
+    so that looking up a few keys reads only a few of them.
+
+    The last ``kept_versions`` versions stay readable. A writer removes the folders that it wrote itself
+    once none of those needs them; what earlier runs left behind is listed by ``expired_folders``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, schema: str, max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        schema: str,
+        max_changes: int = 16,
+        kept_versions: int = 32,
+        bucket_bytes: int = 64 << 20,
+    ):
         self.spark = spark
         self.path = path
         self.key = key
         self.schema = StructType.fromDDL(schema)
         self.max_changes = max_changes
+        self.kept_versions = kept_versions
+        self.bucket_bytes = bucket_bytes
         self._last_seen: int | None = None
+        # The folders that this writer made, with the last version that needs each.
+        self._own_folders: dict[str, int] = {}
 
     def version(self, number: int | None = None) -> Version:
         """The given version, or else the newest. Version 0 is the empty table."""
@@ -63,7 +89,7 @@ class VersionedTable:
         snapshot = self._scan(version.snapshot)
         if not version.changes:
             return snapshot
-        changes = self._aged(version.changes)
+        changes = self._aged(map(self._scan, version.changes))
         untouched = snapshot.join(changes.select(self.key), self.key, "left_anti")
         return self._newest(changes).unionByName(untouched)
 
@@ -73,7 +99,10 @@ class VersionedTable:
         If that is a small stored table, Spark broadcasts it, and nothing else here is shuffled.
         """
         version = version or self.version()
-        parts = self._aged([version.snapshot, *version.changes])
+        touched = None
+        if version.buckets > 1:
+            touched = [row[0] for row in keys.select(self._bucket(version.buckets)).distinct().collect()]
+        parts = self._aged([self._scan(version.snapshot, touched), *map(self._scan, version.changes)])
         return self._newest(parts.join(keys.select(self.key), self.key, "left_semi"))
 
     def adopt(self, parquet_path: str) -> None:
@@ -89,12 +118,12 @@ class VersionedTable:
         """Make ``rows``, which may derive from this table, its whole content."""
         current = self.version()
         progress = current.progress if progress is None else progress
-        self._commit(Version(current.number + 1, self._write(rows), (), progress))
+        self._commit(self._snapshot(current.number + 1, rows, progress, like=current))
 
     def restore(self, version: Version) -> None:
         """Bring back an earlier version, with its progress, as a new snapshot."""
         number = self.version().number + 1
-        self._commit(Version(number, self._write(self.read(version)), (), version.progress))
+        self._commit(self._snapshot(number, self.read(version), version.progress, like=version))
 
     def upsert(self, rows: DataFrame, progress: int | None = None) -> None:
         """Replace all stored rows of each key that ``rows`` has, and insert the other keys."""
@@ -115,6 +144,13 @@ class VersionedTable:
             has_rows = storage.exists(self.spark, storage.join(self.path, changes))
             version = self._add_changes(version, changes if has_rows else None, step)
 
+    def expired_folders(self) -> list[str]:
+        """The table's own folders that only versions before the kept ones need, for its owner to remove."""
+        versions = [self.version(number) for number in range(1, self._newest_number() + 1)]
+        kept = {folder for version in versions[-self.kept_versions :] for folder in version.folders}
+        named = {folder for version in versions for folder in version.folders if ":" not in folder}
+        return [path for path in map(self._path_of, sorted(named - kept)) if storage.exists(self.spark, path)]
+
     def _newest_number(self) -> int:
         """A stream adds to the log with every batch, so it is listed once and then only followed."""
         if self._last_seen is None:
@@ -129,34 +165,60 @@ class VersionedTable:
     def _add_changes(self, current: Version, folder: str | None, progress: int | None) -> Version:
         changes = (*current.changes, folder) if folder else current.changes
         progress = current.progress if progress is None else progress
-        version = Version(current.number + 1, current.snapshot, changes, progress)
+        version = Version(current.number + 1, current.snapshot, changes, progress, current.buckets)
         if len(changes) > self.max_changes:
-            version = Version(version.number, self._write(self.read(version)), (), progress)
+            version = self._snapshot(version.number, self.read(version), progress, like=version)
         return self._commit(version)
 
     def _commit(self, version: Version) -> Version:
         storage.publish_text(self.spark, self._entry_path(version.number), json.dumps(asdict(version)))
+        for folder, last_use in list(self._own_folders.items()):
+            if folder in version.folders:
+                self._own_folders[folder] = version.number
+            elif last_use <= version.number - self.kept_versions:
+                storage.discard(self.spark, self._path_of(folder))
+                del self._own_folders[folder]
         return version
 
-    def _write(self, rows: DataFrame) -> str:
+    def _snapshot(self, number: int, rows: DataFrame, progress: int | None, like: Version) -> Version:
+        """Write all rows, in as many buckets as a version of about their size calls for."""
+        size = sum(storage.size(self.spark, self._path_of(folder)) for folder in like.folders)
+        buckets = min(size // self.bucket_bytes + 1, MAX_BUCKETS)
+        return Version(number, self._write(rows, buckets), (), progress, buckets)
+
+    def _write(self, rows: DataFrame, buckets: int = 1) -> str:
         folder = self._new_folder()
-        self._conform(rows).write.parquet(storage.join(self.path, folder))
+        writer = self._conform(rows).write
+        if buckets > 1:
+            bucketed = self._conform(rows, self._bucket(buckets)).hint("rebalance", "_bucket")
+            writer = bucketed.write.partitionBy("_bucket")
+        writer.parquet(self._path_of(folder))
+        self._own_folders[folder] = self._newest_number()
         return folder
 
     def _conform(self, rows: DataFrame, *more) -> DataFrame:
         return rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema), *more)
 
-    def _scan(self, folder: str | None) -> DataFrame:
+    def _bucket(self, buckets: int) -> Column:
+        key = F.col(self.key).cast(self.schema[self.key].dataType)
+        return F.pmod(F.hash(key), F.lit(buckets)).alias("_bucket")
+
+    def _path_of(self, folder: str) -> str:
+        """The table's own folders are named relative to it, so that it can be moved."""
+        return folder if ":" in folder else storage.join(self.path, folder)
+
+    def _scan(self, folder: str | None, buckets: Sequence[int] | None = None) -> DataFrame:
         if folder is None:
             return no_rows(self.spark, self.schema)
-        # The table's own folders are named relative to it, so that it can be moved.
-        path = folder if ":" in folder else storage.join(self.path, folder)
-        return self.spark.read.schema(self.schema).parquet(path).select(self.schema.names)
+        schema = self.schema if buckets is None else StructType([*self.schema, StructField("_bucket", IntegerType())])
+        rows = self.spark.read.schema(schema).parquet(self._path_of(folder))
+        return (rows if buckets is None else rows.where(F.col("_bucket").isin(buckets))).select(self.schema.names)
 
-    def _aged(self, folders: Sequence[str | None]) -> DataFrame:
-        """The rows of some folders, given oldest first, with an ``_age`` of 0 for the newest."""
-        parts = (self._scan(folder).withColumn("_age", F.lit(age)) for age, folder in enumerate(reversed(folders)))
-        return reduce(DataFrame.union, parts)
+    @staticmethod
+    def _aged(parts: Iterable[DataFrame]) -> DataFrame:
+        """The rows of some parts, given oldest first, with an ``_age`` of 0 for the newest."""
+        aged = (part.withColumn("_age", F.lit(age)) for age, part in enumerate(reversed(list(parts))))
+        return reduce(DataFrame.union, aged)
 
     def _newest(self, aged: DataFrame) -> DataFrame:
         rank = F.rank().over(Window.partitionBy(sort_hash([self.key]), self.key).orderBy("_age"))

@@ -44,6 +44,18 @@ def require_outside(spark: SparkSession, path: str, *outputs: str) -> None:
             raise OverlapError(f"The job replaces {output}, so its source and its tables can't lie inside it")
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for those that the caller has made itself, in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def new_output(spark: SparkSession, path: str) -> str:
     """The absolute form of a folder that a job is about to fill. It is an error if it holds anything."""
     if exists(spark, join(path, "*")):
@@ -150,8 +162,7 @@ def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     try:
         yield _store(rows, path, spark)
     finally:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+        discard(spark, path)
 
 
 def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:

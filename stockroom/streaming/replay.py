@@ -10,6 +10,8 @@ from stockroom import storage
 from stockroom.sources.tables import read_table, table_path
 
 DEFAULT_BATCHES = 3
+# A large table takes more batches, so that none reads more than about this.
+MAX_BATCH_BYTES = 8 << 30
 # Splitting a batch into files smaller than this costs more than reading them in parallel saves.
 _LEAST_FILE_ROWS = 25_000
 # Records what has been landed. Landed again under new file names, it would be streamed twice.
@@ -17,9 +19,14 @@ _MARKER = "_LANDED"
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    work_dir: str,
+    batches: int = DEFAULT_BATCHES,
+    max_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """All rows of a table as a stream of about so many batches.
+    """All rows of a table as a stream of about so many batches, or as many more as ``max_bytes`` calls for.
 
     Batches are made of whole files. A table with enough of them is read in place; one with too few
     is copied, once, into smaller files under ``work_dir``.
@@ -33,6 +40,8 @@ def replay_table(
             storage.write_text(spark, storage.join(path, _MARKER), "")
         files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     reader = spark.readStream.schema(rows.schema)
+    if storage.size(spark, path) > batches * max_bytes:
+        return reader.option("maxBytesPerTrigger", max_bytes).parquet(path)
     return reader.option("maxFilesPerTrigger", max(ceil(files / batches), 1)).parquet(path)
 
 

@@ -109,3 +109,13 @@ def test_a_table_of_several_files_is_streamed_in_place(spark, tmp_path):
     writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
     assert sizes == [20, 20, 20] and not (tmp_path / "work").exists()
+
+
+def test_batches_of_a_large_table_are_bounded_by_bytes(spark, tmp_path):
+    spark.range(0, 60, 1, 6).write.parquet(f"{tmp_path}/numbers.parquet")
+    one_file = max(path.stat().st_size for path in tmp_path.glob("numbers.parquet/*.parquet"))
+    sizes = []
+    writer = replay_table(spark, str(tmp_path), "numbers", f"{tmp_path}/work", max_bytes=one_file).writeStream
+    writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    assert sizes == [10] * 6

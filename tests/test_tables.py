@@ -149,24 +149,33 @@ def test_carts_are_saved_as_arrays_and_malformed_ones_set_aside(spark, awkward_s
     cart_lines_in_order(spark, awkward_shop, f"{tmp_path}/listed")
     for folder in ("malformed_carts", "listed/malformed_carts"):
         assert rows_of(spark.read.parquet(f"{tmp_path}/{folder}")) == rows_of(malformed)
-    saved = {cart_id: json.loads(cart) for cart_id, _, cart in rows_of(spark.read.parquet(f"{tmp_path}/carts"))}
+    saved = {cart_id: json.loads(cart) for cart_id, cart in rows_of(spark.read.parquet(f"{tmp_path}/carts"))}
     assert saved.keys() >= {row[0] for row in rows_of(stored.subtract(malformed))}
     assert not saved.keys() & {row[0] for row in rows_of(malformed)}
     assert [] in saved.values()
     assert {tuple(line) for lines in saved.values() for line in lines} == {("id", "name", "price")}
 
 
-def test_a_cart_too_long_for_one_row_is_saved_in_pages_and_restored_whole(spark):
+def test_on_request_a_cart_is_saved_in_pages_and_restored_whole(spark):
     lines = [(1, n, f"P{n % 2}", 'Kid\'s "खेप" \\', Decimal(n) if n % 3 else None) for n in range(1, 8)]
     table = table_of(spark, "cart_id bigint, line_no int, product_id string, name string, price decimal(18,2)", lines)
     saved = carts.encode_carts(table_of(spark, "cart_id bigint", [(1,), (2,)]), table.repartition(3), page_lines=3)
-    assert [(cart_id, page, len(json.loads(text))) for cart_id, page, text in rows_of(saved)] == [
-        (1, 0, 3),
+    assert [(cart_id, first_line, len(json.loads(text))) for cart_id, first_line, text in rows_of(saved)] == [
         (1, 1, 3),
-        (1, 2, 1),
-        (2, 0, 0),
+        (1, 4, 3),
+        (1, 7, 1),
+        (2, 1, 0),
     ]
-    assert rows_of(carts.cart_lines(carts.decode_carts(saved, page_lines=3))) == lines
+    assert rows_of(carts.stored_lines(saved)) == lines
+
+
+def test_by_default_even_a_very_long_cart_is_one_row(spark):
+    lines = spark.range(1, 50_002).selectExpr(
+        "1L AS cart_id", "int(id) AS line_no", "string(id) AS product_id", "'Tee' AS name", "decimal(id) AS price"
+    )
+    saved = carts.encode_carts(lines.select("cart_id").distinct(), lines)
+    assert saved.columns == ["cart_id", "cart"] and saved.count() == 1
+    assert carts.stored_lines(saved).where("line_no = product_id").count() == 50_001
 
 
 def test_a_product_added_twice_counts_twice(spark):
@@ -179,3 +188,32 @@ def test_a_product_added_twice_counts_twice(spark):
         (3, "empty", 0, 0, 0),
         (4, "malformed", None, None, None),
     ]
+
+
+def test_looking_up_a_key_reads_only_its_bucket(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "key", SCHEMA, max_changes=1, bucket_bytes=1000)
+    for step in range(3):
+        table.upsert(spark.range(step * 500, 1500).selectExpr("string(id) AS key", f"{step} AS value"))
+    version = table.version()
+    assert version.buckets > 4 and table.read().count() == 1500
+    keys = table_of(spark, "key string", [("700",), ("1200",)])
+    needed = {f"_bucket={row[0]}" for row in keys.select(F.pmod(F.hash("key"), F.lit(version.buckets))).collect()}
+    # The other buckets are deliberately corrupted, so reading one would fail.
+    for part in (tmp_path / version.snapshot).glob("*/*.parquet"):
+        if part.parent.name not in needed:
+            part.write_bytes(b"not Parquet")
+    assert rows_of(table.read_keys(keys)) == [("1200", 2), ("700", 1)]
+
+
+def test_a_writer_expires_its_own_old_snapshots_and_lists_those_of_earlier_runs(spark, tmp_path):
+    def opened() -> VersionedTable:
+        return VersionedTable(spark, str(tmp_path), "key", SCHEMA, kept_versions=2)
+
+    opened().replace(table_of(spark, SCHEMA, [("a", 0)]))
+    table = opened()
+    for value in range(1, 5):
+        table.replace(table_of(spark, SCHEMA, [("a", value)]))
+    assert len(list((tmp_path / "data").iterdir())) == 3
+    assert table.expired_folders() == [f"{tmp_path}/{table.version(1).snapshot}"]
+    table.restore(table.version(4))
+    assert rows_of(table.read()) == [("a", 3)]
