@@ -11,13 +11,13 @@ from stockroom.functions import variants
 from stockroom.functions.planning import once
 from stockroom.functions.times import parse_iso
 from stockroom.operators.documents import CONTENT_PATHS, feed_documents, flatten
-from stockroom.operators.merge import change_counts, merge, pair_up, upsert
+from stockroom.operators.merge import change_counts, pair_up
 from stockroom.operators.ranking import latest_per_key
 from stockroom.operators.validation import find_violations, typed_document
 from stockroom.period import PERIOD_END
-from stockroom.plans.ingest.run import collection_table
+from stockroom.plans.ingest.run import after_last_load, collection_table, load_documents
 from stockroom.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
-from stockroom.sinks.document_store import OutboxStore, open_store, send_documents
+from stockroom.sinks.document_store import open_store, send_documents
 from stockroom.sinks.files import write_json_lines, write_table
 from stockroom.sinks.table import VersionedTable
 from stockroom.sources.exports import read_export
@@ -34,15 +34,14 @@ def upsert_newer_only(
     output_dir = storage.output_folder(spark, output_dir, "upsert")
     collection = collection_table(spark, storage.join(output_dir, "collection"))
     collection.adopt(table_path(data_dir, "inventory_store"))
-    collection.replace(merge_newer(collection.read().select(*DOCUMENT_COLUMNS), documents))
-    return flatten(collection.read())
+    load_newer(collection, storage.materialize(documents, "documents"))
+    return flatten(after_last_load(collection))
 
 
-def merge_newer(stored: DataFrame, documents: DataFrame) -> DataFrame:
+def load_newer(collection: VersionedTable, documents: DataFrame) -> None:
     """Upsert documents that are strictly newer. A stored time that can't be read protects nothing."""
     stored_time, new_time = (parse_iso(F.col(f"{side}.last_updated")) for side in ("stored", "incoming"))
-    on_match = F.when(new_time <= stored_time, "skipped").otherwise("replaced")
-    return merge(stored, documents, "_id", on_match)
+    load_documents(collection, documents, F.when(new_time <= stored_time, "skipped").otherwise("replaced"))
 
 
 def validated_collection_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,7 +52,7 @@ def validated_collection_load(spark: SparkSession, data_dir: str, output_dir: st
     path = storage.join(output_dir, "collection")
     collection = VersionedTable(spark, path, "_id", f"{DOCUMENT_SCHEMA}, doc_no bigint")
     collection.adopt(table_path(data_dir, "inventory_store"))
-    collection.replace(upsert(collection.read(), accepted, "_id"))
+    collection.upsert(accepted)
     return flatten(collection.read())
 
 
@@ -92,11 +91,10 @@ def document_store_load(
     feed, stored = read_tables(spark, data_dir, "inventory_feed", "inventory_store")
     address = address or storage.join(storage.output_folder(spark, output_dir, "store"), "outbox")
     store = open_store(spark, address, database, collection)
-    documents = feed_documents(feed, run_at)
+    documents = storage.materialize(feed_documents(feed, run_at), "documents")
     logger.info("Loaded %s: %s", store, send_documents(documents, store))
-    delivered = store.received(spark) if isinstance(store, OutboxStore) else documents
     without_batch = F.count_if(F.col("incoming.batch_number").isNull()).alias("without_batch_number")
-    return change_counts(stored.select(*DOCUMENT_COLUMNS), delivered, "_id", without_batch)
+    return change_counts(stored.select(*DOCUMENT_COLUMNS), documents, "_id", without_batch)
 
 
 def collection_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from stockroom import storage
 from stockroom.operators.cleansing import rejected_rows, valid_reports
 from stockroom.operators.documents import flatten
 from stockroom.period import PERIOD_END
-from stockroom.plans.ingest.run import SUMMARY_SCHEMA, collection_table, dry_run, run_ingest
+from stockroom.plans.ingest.run import SUMMARY_SCHEMA, after_last_load, collection_table, dry_run, run_ingest
 from stockroom.sinks.files import write_table
 from stockroom.sources.addresses import Source
 from stockroom.sources.tables import read_table, table_path
@@ -52,7 +52,7 @@ def inventory_ingest_upsert(
     source = table_path(data_dir, "inventory_feed")
     output_json = documents_dir(spark, output_dir)
     run_ingest(spark, output_json, source, "parquet", run_at=run_at, collection=collection)
-    return flatten(collection.read())
+    return flatten(after_last_load(collection))
 
 
 def inventory_run_summary(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import storage
@@ -20,7 +20,7 @@ from stockroom.sinks.files import write_json_lines, write_table
 from stockroom.sinks.table import VersionedTable
 from stockroom.sources import deliveries
 from stockroom.sources.addresses import Source
-from stockroom.sources.feeds import file_location, read_delivered_files, read_feed
+from stockroom.sources.feeds import file_location, read_feed, read_file_lines
 from stockroom.sources.synthetic import DEFAULT_RECORDS
 
 logger = logging.getLogger(__name__)
@@ -76,8 +76,23 @@ class IngestResult:
 
 
 def collection_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The inventory collection as a table. ``action`` is what the last load did to a document."""
-    return VersionedTable(spark, path, "_id", f"{DOCUMENT_SCHEMA}, action string")
+    """The inventory collection as a table, with the ``action`` that last concerned each document and when."""
+    return VersionedTable(spark, path, "_id", f"{DOCUMENT_SCHEMA}, action string, action_version int")
+
+
+def load_documents(collection: VersionedTable, documents: DataFrame, on_match: Column) -> None:
+    """``merge`` stored documents into the collection. Only their own keys are written."""
+    version = collection.version()
+    stored = collection.read_keys(documents, version).select(*DOCUMENT_COLUMNS)
+    merged = merge(stored, documents, "_id", on_match)
+    collection.upsert(merged.withColumn("action_version", F.lit(version.number + 1)))
+
+
+def after_last_load(collection: VersionedTable) -> DataFrame:
+    """All documents, with the ``action`` of the last load: kept for those that it didn't mention."""
+    version = collection.version()
+    action = F.when(F.col("action_version") == version.number, F.col("action")).otherwise("kept")
+    return collection.read(version).select(*DOCUMENT_COLUMNS, action.alias("action"))
 
 
 def run_ingest(
@@ -102,7 +117,9 @@ def run_ingest(
         storage.require_outside(spark, file_location(source), *_replaced_folders(output_json))
     logger.info("Reading %s", source)
     if per_file and source.kind != "synthetic" and source.format in deliveries.TEXT_FORMATS:
-        return ingest_deliveries(read_delivered_files(spark, source), source, output_json, **options)
+        lines = deliveries.parse_file_lines(read_file_lines(spark, source), source.format)
+        lines = storage.materialize(lines, "lines")
+        return ingest_lines(lines, lines.select("file_id", "source_uri").distinct(), source, output_json, **options)
     return ingest(read_feed(spark, source, synthetic_records), source, output_json, **options)
 
 
@@ -115,41 +132,37 @@ def ingest(
     collection: VersionedTable | None = None,
     store: DocumentStore | None = None,
     single_file: bool = False,
-    findings: Sequence[str] | None = None,
+    file_checks: DataFrame | None = None,
 ) -> IngestResult:
     """Check, cleanse and publish a raw feed, and load it into a collection or a store if given.
 
     The folder ``output_json`` is replaced by the documents as JSON Lines. Beside it go the rejected
     rows, in a folder of the same name ending in ``_quarantine``, and last of all the summary. With
-    the same ``run_at``, a rerun leaves the same output.
+    the same ``run_at``, a rerun leaves the same output. All of it is computed into scratch tables and
+    loaded before any of it is published, so a feed or a load that fails leaves the earlier run's whole.
 
-    ``single_file`` is for small outputs that another tool takes as one file. ``findings`` stands in
+    ``single_file`` is for small outputs that another tool takes as one file. ``file_checks`` stands in
     for the check of the feed's schema where the files behind it were checked one by one.
     """
     spark = feed.sparkSession
     if collection is not None:
         storage.require_outside(spark, collection.path, *_replaced_folders(output_json))
     run_at = _load_time(run_at)
-    findings = schema_findings(feed.schema) if findings is None else findings
+    findings = schema_findings(feed.schema) if file_checks is None else _distinct_findings(file_checks)
     if findings:
         logger.warning("The schema of %s is not as expected: %s", source.logged_uri, findings)
 
     # The counts ride along on the two writes, so the feed is read twice and shuffled once.
-    rows, rejects, published = Observation(), Observation(), Observation()
-    count = F.count("*").alias("count")
+    rows = Observation()
     provenance = [name for name in _PROVENANCE if name in feed.columns]
-    rejected = rejected_rows(feed.observe(rows, count), *provenance)
-    quarantine = write_table(rejected.observe(rejects, count), quarantine_dir(output_json))
-    newest = feed_documents(feed, run_at)
-    if single_file:
-        newest = newest.repartition(1)
-    documents = write_json_lines(newest.observe(published, count), output_json)
+    rejected = rejected_rows(feed.observe(rows, F.count("*").alias("count")), *provenance)
+    rejects, invalid_records = storage.materialize_counted(rejected, "rejects")
+    newest, valid_records = storage.materialize_counted(feed_documents(feed, run_at), "documents")
 
     if collection is not None:
-        stored = collection.read().select(*DOCUMENT_COLUMNS)
-        collection.replace(merge(stored, documents, "_id", F.lit("replaced")))
+        load_documents(collection, newest, F.lit("replaced"))
     if store is not None:
-        logger.info("Loaded %s: %s", store, send_documents(documents, store))
+        logger.info("Loaded %s: %s", store, send_documents(newest, store))
 
     summary = RunSummary(
         source.logged_uri,
@@ -157,30 +170,35 @@ def ingest(
         run_at,
         findings,
         input_records=rows.get["count"],
-        invalid_records=rejects.get["count"],
-        valid_records=published.get["count"],
+        invalid_records=invalid_records,
+        valid_records=valid_records,
         mongo_loaded=collection is not None or store is not None,
     )
+    if file_checks is not None:
+        write_table(file_checks, file_checks_dir(output_json))
+    quarantine = write_table(rejects, quarantine_dir(output_json))
+    documents = write_json_lines(newest.repartition(1) if single_file else newest, output_json)
     summary.write(spark, summary_path(spark, output_json))
     logger.info("Finished: %s", summary)
     return IngestResult(documents, quarantine, summary)
 
 
 def ingest_deliveries(files: DataFrame, source: Source, output_json: str, **options) -> IngestResult:
-    """``ingest`` the delivered files of the source's format, each read by its own columns.
+    """``ingest_lines`` for a table of deliveries, of which those in the source's format are read."""
+    lines = storage.materialize(deliveries.parse_lines(files, (source.format,)), "lines")
+    return ingest_lines(lines, files, source, output_json, **options)
+
+
+def ingest_lines(lines: DataFrame, files: DataFrame, source: Source, output_json: str, **options) -> IngestResult:
+    """``ingest`` the stored, parsed lines of the ``files`` (file_id, source_uri), each read by its own columns.
 
     A file that lacks a feed column contributes nothing. The findings on every file, and the
     columns for which it was set aside, go to a folder ending in ``_files`` beside the output.
     """
-    lines = storage.materialize(deliveries.parse_lines(files, (source.format,)), "lines")
     addresses = files.select("file_id", uris.without_secrets(F.col("source_uri")).alias("logged_uri"))
-    checks = deliveries.check_files(lines).join(addresses, "file_id")
-    checks = write_table(checks, file_checks_dir(output_json))
-    # Nine columns can only go wrong in a few ways, however many files there are.
-    distinct_findings = checks.select(F.inline("findings")).distinct().collect()
-    findings = [finding for _, finding in sorted(distinct_findings)]
+    checks = storage.materialize(deliveries.check_files(lines).join(addresses, "file_id"), "checks")
     feed = deliveries.feed_rows(lines, deliveries.unusable_files(checks))
-    return ingest(feed, source, output_json, findings=findings, **options)
+    return ingest(feed, source, output_json, file_checks=checks, **options)
 
 
 def count_records(feed: DataFrame, *by: str) -> DataFrame:
@@ -223,6 +241,11 @@ def summary_path(spark: SparkSession, output_json: str) -> str:
     return storage.join(storage.qualify(spark, output_json).rpartition("/")[0], SUMMARY_FILE)
 
 
+def _distinct_findings(file_checks: DataFrame) -> list[str]:
+    """Nine columns can only go wrong in a few ways, however many files there are."""
+    return [finding for _, finding in sorted(file_checks.select(F.inline("findings")).distinct().collect())]
+
+
 def _replaced_folders(output_json: str) -> list[str]:
     return [output_json, quarantine_dir(output_json), file_checks_dir(output_json)]
 

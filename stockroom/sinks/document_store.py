@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
+from time import time_ns
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import storage
+from stockroom.operators.ranking import latest_per_key
 from stockroom.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
 from stockroom.session import ship_library
 from stockroom.sinks.table import no_rows
@@ -68,7 +70,7 @@ class OutboxStore:
     """A shared folder that takes the requests in a store's place, as Extended JSON Lines.
 
     It serves for dry runs, and for stores that the cluster can't reach: an import tool in upsert
-    mode applies the files later. Use a new folder for each load.
+    mode applies the files later, in the order of their names, which begin with the time of sending.
     """
 
     folder: str = field(repr=False)
@@ -86,18 +88,19 @@ class OutboxStore:
             requests.write("".join(f"{line}\n" for line in lines).encode())
             return len(documents)
 
-        with whole_file(f"{self.path}/{uuid.uuid4().hex}.json") as requests:
+        with whole_file(f"{self.path}/{time_ns()}-{uuid.uuid4().hex}.json") as requests:
             yield bulk_upsert
 
     def received(self, spark: SparkSession) -> DataFrame:
-        """The documents that have arrived, each once however often it was sent."""
+        """What the store would hold: the last document sent for each ``_id``, by any load."""
         schema = DOCUMENT_SCHEMA.replace("timestamp", "struct<`$date`: timestamp>")
         if storage.exists(spark, self.path):
-            requests = spark.read.schema(schema).json(self.path)
+            requests = spark.read.schema(schema).json(self.path).select("*", "_metadata.file_name")
         else:
-            requests = no_rows(spark, schema)
+            requests = no_rows(spark, f"{schema}, file_name string")
         loaded_at = F.col("pipeline_loaded_at")["$date"]
-        return requests.withColumn("pipeline_loaded_at", loaded_at).distinct()
+        dated = requests.withColumn("pipeline_loaded_at", loaded_at)
+        return latest_per_key(dated, ["_id"], ["file_name"]).drop("file_name")
 
 
 def open_store(spark: SparkSession, address: str, database: str, collection: str) -> DocumentStore:

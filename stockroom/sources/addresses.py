@@ -70,7 +70,7 @@ def delivery_kind() -> Column:
     return kind.otherwise("unsupported")
 
 
-def resolve_deliveries(files: DataFrame) -> DataFrame:
+def resolve_deliveries(files: DataFrame, *keep: str) -> DataFrame:
     """How each (file_id, source_uri, source_format) would be read. Nothing is fetched."""
     uri, kind, source_format = F.col("source_uri"), F.col("kind"), F.col("format")
     error = F.when(kind == "unsupported", "unsupported_scheme").when(
@@ -90,4 +90,5 @@ def resolve_deliveries(files: DataFrame) -> DataFrame:
         F.when(kind == "blob", uris.authority(uri)).alias("container"),
         path.alias("path"),
         logged_uri.alias("logged_uri"),
+        *keep,
     )

@@ -1,7 +1,7 @@
 """Reading many delivered CSV and JSON Lines files, each by its own columns.
 
-Spark's file readers assume one schema for all files. Deliveries come from many senders, so here a
-file is a row of (file_id, source_format, body), and its columns are bound by name as data.
+Spark's file readers assume one schema for all files. Deliveries come from many senders, so here
+files are read as lines, from storage or from a table of bodies, and columns are bound by name as data.
 """
 
 from collections.abc import Callable
@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockroom import storage
 from stockroom.functions import delimited, variants
 from stockroom.functions.numbers import floor_div
 from stockroom.functions.planning import once
@@ -41,10 +42,28 @@ def parse_lines(files: DataFrame, formats: tuple[str, ...] = TEXT_FORMATS) -> Da
     The nine feed columns are text. ``is_row`` is false for a CSV header and for the one row of an
     empty file. For ``check_files``, ``types`` has the type of each feed column that a line names.
     """
-    readers = {"csv": _csv_lines, "json": _json_lines}
+    readers = {"csv": _csv_bodies, "json": lambda bodies: _json_cells(_spread(bodies))}
     parsed = (readers[name](_split(files.where(is_readable((name,))))) for name in formats)
-    columns = (f"get(cells, {index}) AS {name}" for index, name in enumerate(FEED_COLUMNS))
-    return reduce(DataFrame.unionByName, parsed).selectExpr("file_id", "is_row", *columns, "broken_line", "types")
+    return _as_feed(reduce(DataFrame.unionByName, parsed))
+
+
+def parse_file_lines(lines: DataFrame, source_format: str) -> DataFrame:
+    """``parse_lines`` for a scan of text files, with each file's ``source_uri``. No line is shuffled.
+
+    A file of any size is read in splits. CSV takes a first pass to find the headers, one row per file,
+    which the lines then look their columns up in. Blank lines stay, but aren't rows.
+    """
+    lines = lines.withColumn("line", F.when(F.col("line").rlike(r"\S"), F.col("line")))
+    if source_format == "json":
+        return _as_feed(_json_cells(lines, "source_uri"), "source_uri")
+    first = F.min(F.when(F.col("line").isNotNull(), F.struct("position", "line")))
+    headers = lines.groupBy("file_id").agg(first.alias("header"))
+    layouts = _with_layout(headers, F.col("header.line")).select(
+        "file_id", F.col("header.position").alias("header_position"), "places", "types"
+    )
+    bound = lookup(lines, storage.materialize(layouts, "headers"), ["file_id"])
+    is_row = F.col("line").isNotNull() & (F.col("position") != F.col("header_position"))
+    return _as_feed(_csv_cells(bound, is_row, "source_uri"), "source_uri")
 
 
 def check_files(lines: DataFrame) -> DataFrame:
@@ -96,23 +115,36 @@ def _spread(files: DataFrame) -> DataFrame:
     return lines.repartition("file_id", floor_div(F.col("index"), _CHUNK_LINES))
 
 
-def _csv_lines(files: DataFrame) -> DataFrame:
+def _as_feed(parsed: DataFrame, *keep: str) -> DataFrame:
+    columns = (f"get(cells, {index}) AS {name}" for index, name in enumerate(FEED_COLUMNS))
+    return parsed.selectExpr("file_id", "is_row", *columns, "broken_line", "types", *keep)
+
+
+def _csv_bodies(files: DataFrame) -> DataFrame:
+    headed = _with_layout(files, F.get("lines", 0)).select("file_id", "lines", "places", "types")
+    return _csv_cells(_spread(headed), F.coalesce(F.col("index") > 0, F.lit(False)))
+
+
+def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     """Columns are looked up once per file, in its header."""
-    headed = _bind(files.withColumn("names", delimited.cells(F.get("lines", 0))))
-    types = _types(lambda _: F.lit("string"))
-    lines = _spread(headed.select("file_id", "lines", "places", types.alias("types")))
+    bound = _bind(files.withColumn("names", delimited.cells(header)))
+    return bound.withColumn("types", _types(lambda _: F.lit("string")))
+
+
+def _csv_cells(lines: DataFrame, is_row: Column, *keep: str) -> DataFrame:
     return lines.select("*", once(delimited.cells(F.col("line"))).alias("values")).select(
         "file_id",
-        F.coalesce(F.col("index") > 0, F.lit(False)).alias("is_row"),
+        is_row.alias("is_row"),
         F.transform("places", lambda place: F.nullif(F.get("values", place), F.lit(""))).alias("cells"),
         F.lit(None).cast("string").alias("broken_line"),
         "types",
+        *keep,
     )
 
 
-def _json_lines(files: DataFrame) -> DataFrame:
+def _json_cells(lines: DataFrame, *keep: str) -> DataFrame:
     """Columns are looked up in every line. A line that is no whole object has none."""
-    parsed = _spread(files).select("file_id", "line", once(variants.parse(F.col("line"))).alias("object"))
+    parsed = lines.select("file_id", "line", *keep, once(variants.parse(F.col("line"))).alias("object"))
     fields = parsed.withColumn("fields", variants.fields(F.col("object")))
     bound = _bind(fields.withColumns({"names": F.map_keys("fields"), "values": F.map_values("fields")}))
     return bound.select(
@@ -121,6 +153,7 @@ def _json_lines(files: DataFrame) -> DataFrame:
         F.transform("places", lambda place: _as_cell(F.get("values", place))).alias("cells"),
         F.when(F.col("names").isNull(), F.col("line")).alias("broken_line"),
         _types(lambda place: _value_type(F.get("values", place))).alias("types"),
+        *keep,
     )
 
 

@@ -1,6 +1,6 @@
 """Reading schemaless document collections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions import variants
@@ -31,16 +31,27 @@ def listed_products(exports: DataFrame, *keep: str) -> DataFrame:
     An id may be a string, an integer or an object id. Documents without one are left out, and
     other fields that can't be read are null.
     """
-    document = F.col("document")
-    product_id = F.coalesce(
-        variants.as_label(variants.field(document, "_id")),
-        variants.as_string(variants.field(document, "_id", "$oid")),
-    )
-    listing = json_objects(exports).select(
-        *keep,
+    listing = json_objects(exports).select(*keep, *listing_columns(F.col("document")))
+    return listing.where(F.col("product_id").isNotNull())
+
+
+def listing_columns(document: Column) -> list[Column]:
+    """A parsed product's ``product_id``, ``name``, ``price`` and ``image_url``."""
+    product_id = F.coalesce(variants.as_label(variants.field(document, "_id")), _object_id(document))
+    return [
         product_id.alias("product_id"),
         variants.as_label(variants.field(document, "name")).alias("name"),
         variants.as_price_or_numeral(variants.field(document, "price")).alias("price"),
         variants.as_label(variants.field(document, "image_url")).alias("image_url"),
-    )
-    return listing.where(F.col("product_id").isNotNull())
+    ]
+
+
+def id_type(document: Column) -> Column:
+    """Whether a parsed product's id is a string, an integer or an oid; null for anything else."""
+    key = variants.field(document, "_id")
+    kind = F.when(variants.is_string(key), "string").when(variants.is_integer(key), "integer")
+    return kind.when(_object_id(document).isNotNull(), "oid")
+
+
+def _object_id(document: Column) -> Column:
+    return variants.as_string(variants.field(document, "_id", "$oid"))

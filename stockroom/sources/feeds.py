@@ -3,6 +3,7 @@
 import os
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from stockroom.functions import uris
 from stockroom.session import configure
 from stockroom.sources import remote
 from stockroom.sources.addresses import Source
+from stockroom.sources.blobs import BlobAccount
 from stockroom.sources.synthetic import DEFAULT_RECORDS, synthetic_feed
 
 # No reader is given a schema: the job has to see the columns and types that were really sent.
@@ -19,7 +21,7 @@ READ_OPTIONS = {
         "header": "true",
         "escape": '"',
         # Fail on a file whose header differs from the others', or its columns would be mixed up.
-        # Such files are for read_delivered_files.
+        # Such files are for read_file_lines.
         "enforceSchema": "false",
     },
     "json": {},
@@ -39,8 +41,8 @@ def read_feed(
 ) -> DataFrame:
     """The raw rows of a source: a file, a folder or a pattern, or else the built-in feed.
 
-    Blobs and files are read in place, in parallel. A web address can't be split, so an executor
-    first copies it to shared staging.
+    Blobs and files are read in place, in parallel. A web address, or a blob at an endpoint of its own,
+    can't be split, so an executor first copies it to shared staging.
     """
     configure(spark)
     if source.kind == "synthetic":
@@ -48,17 +50,20 @@ def read_feed(
     return _load(spark, source, fetch, source.format, READ_OPTIONS[source.format])
 
 
-def read_delivered_files(
+def read_file_lines(
     spark: SparkSession, source: Source, fetch: remote.Fetcher = remote.fetch_from_network
 ) -> DataFrame:
-    """A source's text files as deliveries, one row each. ``file_id`` is a hash of the file's path."""
+    """Every ``line`` of a source's text files, read in splits. ``file_id`` is a hash of the file's path.
+
+    ``position`` orders the lines of a file, and is the same each time that this scan is read.
+    """
     configure(spark)
     path = F.col("_metadata.file_path")
-    return _load(spark, source, fetch, "text", {"wholetext": "true"}).select(
+    return _load(spark, source, fetch, "text", {"lineSep": "\n"}).select(
         F.xxhash64(path).alias("file_id"),
         path.alias("source_uri"),
-        F.lit(source.format).alias("source_format"),
-        F.col("value").alias("body"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number")).alias("position"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
 
 
@@ -70,30 +75,22 @@ def file_location(source: Source) -> str:
     return f"file://{os.path.expanduser(source.uri)}" if source.uri.startswith("~") else source.uri
 
 
-def blob_location(uri: str, connection_string: str) -> tuple[str, dict[str, str]]:
-    """Where Hadoop's Azure connector finds ``az://container/blob``, and the options that admit it."""
-    settings = dict(part.split("=", 1) for part in connection_string.split(";") if "=" in part)
-    if "AccountName" not in settings or "AccountKey" not in settings:
-        raise remote.FetchError("The connection string has to hold AccountName and AccountKey")
-    host = f"{settings['AccountName']}.dfs.{settings.get('EndpointSuffix', 'core.windows.net')}"
-    _, container, path = re.match(uris.URI_PARTS, uri).groups()
-    location = f"abfss://{container}@{host}/{path.lstrip('/')}"
-    return location, {f"fs.azure.account.key.{host}": settings["AccountKey"]}
-
-
 def _load(
     spark: SparkSession, source: Source, fetch: remote.Fetcher, read_as: str, options: dict[str, str]
 ) -> DataFrame:
     reader = spark.read.format(read_as).options(**options)
-    if source.kind == "http":
-        return reader.load(_download(spark, source, fetch))
-    if source.kind == "blob":
-        path, credentials = blob_location(source.uri, remote.blob_connection_string())
-        return reader.options(**credentials).load(path)
-    path = file_location(source)
-    if not storage.exists(spark, path):
-        raise SourceNotFoundError(f"Nothing to read at {source.logged_uri}")
-    return reader.load(path)
+    if source.kind in ("local", "cluster"):
+        path = file_location(source)
+    elif source.kind == "blob" and (in_place := BlobAccount.parse(remote.blob_connection_string()).locate(source.uri)):
+        path, reader = in_place[0], reader.options(**in_place[1])
+    else:
+        path = _download(spark, source, fetch)
+    try:
+        return reader.load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SourceNotFoundError(f"Nothing to read at {source.logged_uri}") from None
 
 
 def _download(spark: SparkSession, source: Source, fetch: remote.Fetcher) -> str:
@@ -106,6 +103,8 @@ def _download(spark: SparkSession, source: Source, fetch: remote.Fetcher) -> str
     request = spark.range(1).select(F.col("id").alias("file_id"), F.lit(source.logged_uri).alias("source_uri"))
     staging_dir = storage.scratch_folder(spark, "download")
     outcome = remote.stage_remote_feeds(request, staging_dir, fetch_source).first()
+    if outcome.error == remote.NOT_FOUND:
+        raise SourceNotFoundError(f"Nothing to read at {source.logged_uri}")
     if outcome.status != "staged":
         raise remote.FetchError(f"Couldn't fetch {source.logged_uri}: {outcome.error}")
     return outcome.staged_path

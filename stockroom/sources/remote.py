@@ -27,6 +27,8 @@ CONNECTION_STRING_VARIABLE = "AZURE_STORAGE_CONNECTION_STRING"
 DEFAULT_SUFFIX = ".csv"
 CHUNK_BYTES = 1 << 20
 TIMEOUT_SECONDS = 60
+# The error recorded for a source that doesn't exist.
+NOT_FOUND = "Nothing exists at this address"
 
 #: Takes a request, as a dict of its columns, and yields the bytes at its ``source_uri``.
 Fetcher = Callable[[dict], Iterator[bytes]]
@@ -51,8 +53,20 @@ def blob_connection_string() -> str:
 
 def fetch_from_network(request: dict) -> Iterator[bytes]:
     """Download from a web server or from blob storage."""
-    download = _download_blob if request["kind"] == "blob" else _download_http
-    return download(request["source_uri"])
+    if request["kind"] == "blob":
+        return download_blob(request["source_uri"], blob_connection_string())
+    return _download_http(request["source_uri"])
+
+
+def download_blob(uri: str, connection_string: str) -> Iterator[bytes]:
+    """Download ``az://container/blob`` with the Azure client, which takes every kind of connection string."""
+    try:
+        from azure.storage.blob import BlobClient
+    except ImportError:
+        raise FetchError("Install azure-storage-blob on the executors to stage blobs") from None
+    _, container, path = re.match(uris.URI_PARTS, uri).groups()
+    with BlobClient.from_connection_string(connection_string, container, path.lstrip("/")) as blob:
+        yield from blob.download_blob().chunks()
 
 
 def fetch_recorded(request: dict) -> Iterator[bytes]:
@@ -67,16 +81,14 @@ def stage_remote_feeds(requests: DataFrame, staging_dir: str, fetch: Fetcher = f
 
     Bodies stream through the tasks a chunk at a time. A fetch that fails is recorded and the others
     go on. The list is written to ``staging_dir/manifest`` at once, so that using it fetches nothing
-    again; it holds no addresses, as those may carry credentials.
+    again; it holds no addresses, as those may carry credentials. A copy is named by its ``file_id``
+    and its address's extension, or the request's own ``suffix``.
     """
     spark = requests.sparkSession
     ship_library(spark)
-    remote = requests.withColumns(
-        {
-            "kind": delivery_kind(),
-            "suffix": F.coalesce(uris.suffix(F.col("source_uri")), F.lit(DEFAULT_SUFFIX)),
-        }
-    ).where(F.col("kind").isin("http", "blob"))
+    suffix = F.col("suffix") if "suffix" in requests.columns else uris.suffix(F.col("source_uri"))
+    remote = requests.withColumns({"kind": delivery_kind(), "suffix": F.coalesce(suffix, F.lit(DEFAULT_SUFFIX))})
+    remote = remote.where(F.col("kind").isin("http", "blob"))
     folder = storage.qualify(spark, storage.join(staging_dir, "files"))
     # A list of addresses is small however long the downloads take, so spread it over all cores.
     spread = remote.repartition(spark.sparkContext.defaultParallelism, "file_id")
@@ -120,6 +132,8 @@ def _chunks(fetch: Fetcher, request: dict) -> Iterator[bytes]:
     except FetchError:
         raise
     except Exception as error:
+        if 404 in (getattr(error, "code", None), getattr(error, "status_code", None)):
+            raise FetchError(NOT_FOUND) from None
         # Clients quote the address in their messages, so only the kind of failure is kept.
         raise FetchError(f"{type(error).__name__} {getattr(error, 'code', '')}".strip()) from None
 
@@ -136,14 +150,3 @@ def _download_http(uri: str) -> Iterator[bytes]:
         yield from iter(partial(response.read, CHUNK_BYTES), b"")
         if response.length:
             raise FetchError("The connection closed before the whole body had arrived")
-
-
-def _download_blob(uri: str) -> Iterator[bytes]:
-    connection_string = blob_connection_string()
-    try:
-        from azure.storage.blob import BlobClient
-    except ImportError:
-        raise FetchError("Install azure-storage-blob on the executors to stage blobs") from None
-    _, container, path = re.match(uris.URI_PARTS, uri).groups()
-    with BlobClient.from_connection_string(connection_string, container, path.lstrip("/")) as blob:
-        yield from blob.download_blob().chunks()

@@ -5,15 +5,18 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockroom import cli, storage
 from stockroom.operators.cleansing import MissingColumnsError
 from stockroom.period import PERIOD_END
-from stockroom.plans.ingest.run import collection_table, run_ingest
+from stockroom.plans.ingest.archive import import_csv_archive
+from stockroom.plans.ingest.run import after_last_load, collection_table, run_ingest
 from stockroom.schema import FEED_COLUMNS
 from stockroom.sources.addresses import Source, UnsupportedFormatError, UnsupportedSchemeError
-from stockroom.sources.feeds import SourceNotFoundError
-from tests.support import feed_of, rows_of
+from stockroom.sources.deliveries import check_files, parse_file_lines
+from stockroom.sources.feeds import SourceNotFoundError, read_file_lines
+from tests.support import feed_of, physical_plan, rows_of
 
 HEADER = ",".join(FEED_COLUMNS)
 CSV = f"""{HEADER}
@@ -168,3 +171,80 @@ def test_the_command_line_runs_and_lists_jobs_and_explains_mistakes(spark, shop,
     assert cli.main(["ingest", "--source-uri=ftp://host/a.csv", f"--output-json={tmp_path}/documents"]) == 1
     printed = capsys.readouterr()
     assert "reorder_alerts" in printed.out and "unknown scheme" in printed.err
+
+
+@pytest.fixture
+def small_splits(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    return session
+
+
+def test_a_large_file_is_read_by_several_tasks_beside_one_with_another_header(small_splits, tmp_path):
+    rows = "".join(f"R{n},P1,W1,{n},1,0,5,2026-01-05,B1\r\n" for n in range(3000))
+    (tmp_path / "large.csv").write_text(f"\n{HEADER}\r\n{rows}{HEADER}\n")
+    (tmp_path / "other.csv").write_text(",".join(reversed(FEED_COLUMNS)) + "\nB9,2026-01-01,4,3,2,1,W9,P9,other")
+    (tmp_path / "blank.csv").write_text(" \n")
+    lines = parse_file_lines(read_file_lines(small_splits, Source.resolve(str(tmp_path))), "csv")
+    assert "Exchange hashpartitioning" not in physical_plan(lines)
+    read = lines.where("is_row").select("inventory_id", "available_stock", F.spark_partition_id().alias("task"))
+    found = rows_of(read)
+    expected = [(f"R{n}", str(n)) for n in range(3000)] + [("other", "1"), ("inventory_id", "available_stock")]
+    assert [row[:2] for row in found] == sorted(expected)
+    assert len({task for record, _, task in found if record.startswith("R")}) >= 4
+    assert rows_of(check_files(lines).select(F.size("absent_columns"))) == [(0,), (0,), (9,)]
+
+
+def test_json_files_are_read_by_line_each_with_its_own_keys(small_splits, tmp_path):
+    (tmp_path / "in").mkdir()
+    records = (dict(zip(FEED_COLUMNS, (f"R{n}", "P1", "W1", n, 0, 0, 5, "2026-01-05", None))) for n in range(500))
+    # The broken last line is made up for the test.
+    (tmp_path / "in/large.json").write_text("".join(f"{json.dumps(record)}\n\n" for record in records) + "{cut")
+    (tmp_path / "in/short.json").write_text('{"inventory_id": "S1"}')
+    summary = run_ingest(small_splits, f"{tmp_path}/documents", f"{tmp_path}/in", "json", per_file=True).summary
+    assert (summary.input_records, summary.invalid_records, summary.valid_records) == (501, 1, 500)
+
+
+def test_a_failed_run_leaves_the_earlier_output_whole(spark, tmp_path):
+    class FailingStore:
+        def connect(self):
+            raise ConnectionError("store is down")
+
+    (tmp_path / "a.csv").write_text(CSV)
+    (tmp_path / "b.csv").write_text(",".join(reversed(FEED_COLUMNS)) + "\nB9,2026-01-01,4,3,2,1,W9,P9,R9\n")
+    output = tmp_path / "out"
+    run_ingest(spark, f"{output}/documents", f"{tmp_path}/a.csv")
+    before = {path: path.read_bytes() for path in output.rglob("*") if path.is_file()}
+    with pytest.raises(Exception, match="(?i)header"):
+        run_ingest(spark, f"{output}/documents", f"{tmp_path}/*.csv")
+    with pytest.raises(Exception, match="store is down"):
+        run_ingest(spark, f"{output}/documents", f"{tmp_path}/b.csv", store=FailingStore())
+    assert {path: path.read_bytes() for path in output.rglob("*") if path.is_file()} == before
+
+
+def test_a_load_writes_only_its_own_keys(spark, tmp_path):
+    collection = collection_table(spark, f"{tmp_path}/collection")
+    (tmp_path / "feed.csv").write_text(CSV)
+    run_ingest(spark, f"{tmp_path}/documents", synthetic_records=20, collection=collection)
+    run_ingest(spark, f"{tmp_path}/documents", f"{tmp_path}/feed.csv", collection=collection)
+    assert spark.read.parquet(f"{tmp_path}/collection/{collection.version().changes[-1]}").count() == 1
+    assert rows_of(after_last_load(collection).groupBy("action").count()) == [("inserted", 1), ("kept", 19)]
+
+
+def test_importing_an_archived_file_again_replaces_its_rows(spark, tmp_path):
+    for folder, name, text in [("a", "1.csv", CSV), ("a", "week 2.csv", CSV), ("a", "3.csv", "aisle\nA1\n")]:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / name).write_text(text)
+    (tmp_path / "b").mkdir()
+    (tmp_path / "b/1.csv").write_text(CSV.replace("R1", "R5"))
+    import_csv_archive(spark, f"{tmp_path}/a", f"{tmp_path}/out")
+    reports = import_csv_archive(spark, f"{tmp_path}/b", f"{tmp_path}/out")
+    assert rows_of(reports.select("load_no", "inventory_id", "batch_number")) == [
+        (1, "R5", None),
+        (1, "R5", "B, 1"),
+        (2, "R1", None),
+        (2, "R1", "B, 1"),
+    ]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine").select("load_no")) == [(1,), (2,)]
+    set_aside = spark.read.parquet(f"{tmp_path}/out/files").where("size(absent_columns) > 0")
+    assert rows_of(set_aside.select("file")) == [("3.csv",)]

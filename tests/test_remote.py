@@ -5,6 +5,7 @@ import io
 import json
 import sys
 from contextlib import contextmanager
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock
@@ -15,11 +16,17 @@ import pytest
 
 from stockroom.operators.documents import feed_documents
 from stockroom.operators.merge import change_counts
-from stockroom.period import PERIOD_END
+from stockroom.period import PERIOD_END, TRAINING_CUT_OFF
+from stockroom.plans.catalog.snapshot import snapshot_catalog
+from stockroom.plans.ingest.blobs import ingest_blobs
+from stockroom.schema import FEED_COLUMNS
 from stockroom.sinks.document_store import MongoStore, OutboxStore, open_store, send_documents
 from stockroom.sources import remote
 from stockroom.sources.addresses import Source
-from stockroom.sources.feeds import blob_location, read_feed
+from stockroom.sources.blobs import BlobAccount
+from stockroom.sources.collections import MongoCollection
+from stockroom.sources.feeds import SourceNotFoundError, read_feed
+from stockroom.task_files import whole_file
 from tests.support import feed_of, rows_of, table_of
 
 
@@ -79,7 +86,7 @@ def test_a_blob_needs_a_connection_string(spark, monkeypatch):
 
 
 def test_a_blob_is_read_in_place_with_the_accounts_key():
-    location, options = blob_location("az://box//in/feed.csv?x", "AccountName=shop;AccountKey=bWFkZSB1cA==;")
+    location, options = BlobAccount.parse("AccountName=shop;AccountKey=bWFkZSB1cA==;").locate("az://box//in/feed.csv?x")
     assert location == "abfss://box@shop.dfs.core.windows.net/in/feed.csv"
     assert options == {"fs.azure.account.key.shop.dfs.core.windows.net": "bWFkZSB1cA=="}
 
@@ -137,3 +144,126 @@ def test_a_mongo_store_sends_unordered_upserts_and_hides_its_address(spark, monk
         assert bulk_upsert([{"_id": "R1", "product_id": "P1"}]) == 5
     pymongo.ReplaceOne.assert_called_once_with({"_id": "R1"}, {"_id": "R1", "product_id": "P1"}, upsert=True)
     bulk_write.assert_called_once_with([pymongo.ReplaceOne.return_value], ordered=False)
+
+
+def test_a_second_load_into_an_outbox_replaces_the_first_by_id(spark, documents, tmp_path):
+    store = open_store(spark, str(tmp_path), "shop", "inventory")
+    send_documents(documents, store)
+    send_documents(feed_documents(feed_of(spark, {"available_stock": "3"}), TRAINING_CUT_OFF), store)
+    received = store.received(spark).select("_id", "stock.available", "pipeline_loaded_at")
+    assert rows_of(received)[:2] == [("R1", 3, TRAINING_CUT_OFF), ("R2", 10, PERIOD_END)] and received.count() == 7
+
+
+def test_a_signature_admits_a_blob_in_place_and_is_never_printed():
+    for text in ("AccountName=shop", "BlobEndpoint=https://shop.blob.core.windows.net/"):
+        account = BlobAccount.parse(f"{text};SharedAccessSignature=?sv=1&sig=secret")
+        assert "secret" not in repr(account) and account.locate("az://box/feed.csv")[1] == {
+            "fs.azure.account.auth.type.shop.dfs.core.windows.net": "SAS",
+            "fs.azure.sas.fixed.token.shop.dfs.core.windows.net": "sv=1&sig=secret",
+        }
+    with pytest.raises(remote.FetchError, match="SharedAccessSignature"):
+        BlobAccount.parse("AccountName=shop")
+
+
+def test_a_blob_that_is_read_in_place_may_be_missing(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv(remote.CONNECTION_STRING_VARIABLE, "AccountName=shop;SharedAccessSignature=sig=secret")
+    # A local folder stands in for the account.
+    monkeypatch.setattr(BlobAccount, "locate", lambda _, uri: (uri.replace("az://box", str(tmp_path)), {}))
+    (tmp_path / "feed.csv").write_text("a\n1\n")
+    assert rows_of(read_feed(spark, Source.resolve("az://box/feed.csv"))) == [("1",)]
+    with pytest.raises(SourceNotFoundError, match="az://box/gone.csv"):
+        read_feed(spark, Source.resolve("az://box/gone.csv"))
+
+
+def test_a_blob_at_its_own_endpoint_is_staged_and_may_be_missing(spark, monkeypatch):
+    class ServiceError(Exception):
+        status_code = 404
+
+    def fetch(request):
+        if "gone" in request["source_uri"]:
+            raise ServiceError("sig=secret")
+        yield b"a\n1\n"
+
+    text = "BlobEndpoint=https://cold.example:8443/depot;SharedAccessSignature=sig=secret"
+    monkeypatch.setenv(remote.CONNECTION_STRING_VARIABLE, text)
+    assert rows_of(read_feed(spark, Source.resolve("az://box/feed.csv"), fetch=fetch)) == [("1",)]
+    with pytest.raises(SourceNotFoundError):
+        read_feed(spark, Source.resolve("az://box/gone.csv"), fetch=fetch)
+
+
+def test_every_blob_is_accounted_for_and_a_refused_one_stops_the_run(spark, tmp_path):
+    header, row = ",".join(FEED_COLUMNS), "R1,P1,W1,1,1,1,1,2026-01-05,B1"
+    bodies = {"a": f"{header}\n{row}\nR2\n", "b": f"{header}\r\n{row}", "empty": "", "other": "<a/>"}
+
+    def fetch(request, account):
+        name = request["address"].rpartition("/")[2]
+        if account.secret != "secret":
+            raise PermissionError(account.secret)
+        if name not in bodies:
+            raise remote.FetchError(remote.NOT_FOUND)
+        yield bodies[name].encode()
+
+    rows = [(n - 1, f"az://box/{name}?x", {"other": "xml"}.get(name)) for n, name in enumerate([*bodies, "gone"])]
+    requests = table_of(spark, "file_id bigint, source_uri string, source_format string", [*rows, (9, "/local", None)])
+    outcomes = ingest_blobs(requests, f"{tmp_path}/documents", {"b.*": "AccountName=shop;AccountKey=secret"}, fetch)
+    assert rows_of(outcomes.drop("address", "credential")) == [
+        (-1, "ok", 2, 1, 1),
+        (0, "ok", 1, 0, 0),
+        (1, "missing_columns", None, None, None),
+        (2, "not_read", None, None, None),
+        (3, "not_found", None, None, None),
+    ]
+    with pytest.raises(remote.FetchError, match="PermissionError$"):
+        ingest_blobs(requests, f"{tmp_path}/documents", {".*": "AccountName=shop;AccountKey=wrong"}, fetch)
+    assert spark.read.json(f"{tmp_path}/documents").count() == 1
+
+
+def test_a_snapshot_keeps_every_document_and_survives_a_failed_read(spark, tmp_path):
+    pages = {
+        "first": ['{"_id": 7, "name": "Tee", "Price": 1, "tags": null}', '{"_id": "7", "price": "2.005"}'],
+        "second": ['{"_id": {"$oid": "ab"}}', '{"_id": 1.5}'],
+    }
+
+    class Pages:
+        def __init__(self, *names):
+            self.names = names
+
+        def ranges(self):
+            return list(self.names)
+
+        def documents(self, part):
+            return iter(pages[part])
+
+    snapshot = snapshot_catalog(spark, Pages(*pages), str(tmp_path))
+    assert rows_of(snapshot) == [
+        (None, None, None, None, None, "", pages["second"][1]),
+        ("integer", "7", "Tee", None, None, "Price,tags", pages["first"][0]),
+        ("oid", "ab", None, None, None, "", pages["second"][0]),
+        ("string", "7", None, Decimal("2.01"), None, "", pages["first"][1]),
+    ]
+    with pytest.raises(Exception, match="Couldn't read the collection: KeyError") as failure:
+        snapshot_catalog(spark, Pages("first", "reader:secret@host"), str(tmp_path))
+    assert "secret" not in str(failure.value) and snapshot.count() == 4
+    assert len(list((tmp_path / "log").glob("*.json"))) == 1
+
+
+def test_a_mongo_collection_is_read_in_ranges_of_its_id_index(monkeypatch):
+    pymongo = MagicMock()
+    monkeypatch.setitem(sys.modules, "pymongo", pymongo)
+    monkeypatch.setitem(sys.modules, "bson", SimpleNamespace(json_util=json))
+    source = pymongo.MongoClient.return_value.__enter__.return_value.get_database().get_collection()
+    source.estimated_document_count.return_value = 500_000
+    source.aggregate.return_value = [{"_id": n} for n in range(32)] + [{"_id": "P1"}]
+    collection = MongoCollection("mongodb://reader:secret@host", "shop", "products")
+    ranges = collection.ranges()
+    assert list(map(json.loads, ranges)) == [[None, {"_id": 16}], [{"_id": 16}, {"_id": "P1"}], [{"_id": "P1"}, None]]
+    cursor = source.find().hint("_id_")
+    cursor.min.return_value.max.return_value = [{"_id": 17}]
+    assert list(collection.documents(ranges[1])) == ['{"_id": 17}'] and "secret" not in repr(collection)
+    cursor.min.assert_called_once_with([("_id", 16)])
+    cursor.min.return_value.max.assert_called_once_with([("_id", "P1")])
+
+
+def test_a_task_refuses_a_path_that_would_mean_its_own_disk(tmp_path):
+    with pytest.raises(ValueError, match="no scheme"), whole_file(f"{tmp_path}/a.json"):
+        pass
