@@ -153,7 +153,7 @@ def stream_reorder_alerts(spark: SparkSession, data_dir: str, output_dir: str |
     """Raise an alert when a load takes a record to its reorder level, and clear it on recovery."""
     feed = read_table(spark, data_dir, "inventory_feed")
     job = ReorderAlerts(spark, storage.output_folder(spark, output_dir, "reorder-alerts"))
-    for stream in replay_loads(feed, load_numbers(feed), job.output_dir):
+    for stream in replay_loads(spark, data_dir, load_numbers(feed), job.output_dir):
         job.catch_up(stream)
     return job.alerts.read()
 

@@ -46,32 +46,48 @@ def replay_table(
 
 
 def replay_loads(
-    feed: DataFrame, loads: list[int], work_dir: str, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    loads: list[int],
+    work_dir: str,
+    batches: int = DEFAULT_BATCHES,
+    max_bytes: int = MAX_BATCH_BYTES,
 ) -> Iterator[DataFrame]:
-    """Land a feed a few whole loads at a time, in order, and yield its stream after each landing.
+    """The feed as a stream that gains a few whole loads, in order, each time that it is yielded.
 
     A limit on files could end a batch in the middle of a load, so here the caller catches up with
-    the stream each time that it is yielded. Loads that an earlier run has landed are skipped, so
-    the same folder serves week after week.
+    the stream each time. A feed that is partitioned by ``load_no`` is streamed in place. Any other is
+    landed under ``work_dir``, skipping the loads of earlier runs, so the same folder serves week after week.
     """
-    spark, landing = feed.sparkSession, storage.join(work_dir, "landing")
+    feed, path = read_table(spark, data_dir, "inventory_feed"), table_path(data_dir, "inventory_feed")
+    batches = max(batches, ceil(storage.size(spark, path) / max_bytes))
+    landing = storage.join(work_dir, "landing")
     marker = storage.join(landing, _MARKER)
 
-    def stream() -> DataFrame:
+    def in_batches(numbers: list[int]) -> list[list[int]]:
+        step = max(ceil(len(numbers) / batches), 1)
+        return [numbers[start : start + step] for start in range(0, len(numbers), step)]
+
+    def landed() -> DataFrame:
         return spark.readStream.schema(feed.schema).option("recursiveFileLookup", "true").parquet(landing)
 
     if storage.exists(spark, marker):
         last_landed = int(storage.read_text(spark, marker))
         loads = [load for load in loads if load > last_landed]
         if not loads:
-            yield stream()
-    step, rows_per_file = max(ceil(len(loads) / batches), 1), _rows_per_file(feed, batches)
-    for start in range(0, len(loads), step):
-        first, last = loads[start], loads[start : start + step][-1]
-        rows = feed.where(F.col("load_no").between(first, last))
-        _land(rows, storage.join(landing, f"from-load-{first}"), rows_per_file)
-        storage.write_text(spark, marker, str(last))
-        yield stream()
+            yield landed()
+    elif storage.exists(spark, storage.join(path, "load_no=*")):
+        # The checkpoint knows which files it has seen. It must not forget them, or skip a load for its age.
+        for numbers in in_batches(loads):
+            reader = spark.readStream.schema(feed.schema).options(basePath=path, maxFileAge="36500d")
+            yield reader.parquet(storage.join(path, f"load_no={{{','.join(map(str, numbers))}}}"))
+        return
+    rows_per_file = _rows_per_file(feed, batches)
+    for numbers in in_batches(loads):
+        rows = feed.where(F.col("load_no").between(numbers[0], numbers[-1]))
+        _land(rows, storage.join(landing, f"from-load-{numbers[0]}"), rows_per_file)
+        storage.write_text(spark, marker, str(numbers[-1]))
+        yield landed()
 
 
 def _rows_per_file(rows: DataFrame, batches: int) -> int:

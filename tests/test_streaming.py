@@ -119,3 +119,12 @@ def test_batches_of_a_large_table_are_bounded_by_bytes(spark, tmp_path):
     writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
     assert sizes == [10] * 6
+
+
+def test_a_feed_partitioned_by_load_is_streamed_in_place_and_resumed(spark, awkward_shop, tmp_path):
+    feed = spark.read.parquet(f"{awkward_shop}/inventory_feed.parquet")
+    for loads in ("load_no < 4", "load_no >= 4"):
+        feed.where(loads).write.mode("append").partitionBy("load_no").parquet(f"{tmp_path}/inventory_feed.parquet")
+        alerts = STREAMS["stream_reorder_alerts"](spark, str(tmp_path), f"{tmp_path}/job")
+    assert_same(alerts, query(awkward_shop, statement_for(STREAMS["stream_reorder_alerts"])))
+    assert not (tmp_path / "job/landing").exists()
