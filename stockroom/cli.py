@@ -1,4 +1,4 @@
-"""The command line: ``ingest`` a feed, ``run`` any job on the shop's tables, or ``list`` the jobs."""
+"""The command line: take in feeds and catalogs, ``run`` any job on the shop's tables, or ``list`` the jobs."""
 
 import argparse
 import inspect
@@ -13,11 +13,15 @@ from pathlib import Path
 from stockroom import storage
 from stockroom.jobs import all_jobs
 from stockroom.operators.cleansing import MissingColumnsError
+from stockroom.plans.catalog.snapshot import snapshot_catalog
+from stockroom.plans.ingest.archive import import_csv_archive
+from stockroom.plans.ingest.blobs import ingest_blobs
 from stockroom.plans.ingest.run import collection_table, run_ingest
 from stockroom.session import create_session
 from stockroom.sinks.document_store import open_store
 from stockroom.sinks.files import write_table
 from stockroom.sources.addresses import UnsupportedFormatError, UnsupportedSchemeError
+from stockroom.sources.collections import MongoCollection, StoreReadError
 from stockroom.sources.feeds import SourceNotFoundError
 from stockroom.sources.remote import FetchError
 from stockroom.sources.synthetic import DEFAULT_RECORDS
@@ -29,6 +33,7 @@ _REFUSALS = (
     FetchError,
     MissingColumnsError,
     SourceNotFoundError,
+    StoreReadError,
     UnsupportedFormatError,
     UnsupportedSchemeError,
     storage.OverlapError,
@@ -68,6 +73,24 @@ def _ingest(options: argparse.Namespace) -> None:
     )
 
 
+def _ingest_blobs(options: argparse.Namespace) -> None:
+    outcomes = ingest_blobs(create_session().read.parquet(options.requests), options.output_json, run_at=options.run_at)
+    path = f"{options.output_json.rstrip('/')}_blobs"
+    logger.info("Accounted for %d blobs in %s", write_table(outcomes, path).count(), path)
+
+
+def _import_archive(options: argparse.Namespace) -> None:
+    reports = import_csv_archive(create_session(), options.archive_dir, options.output_dir)
+    logger.info("%s now holds %d reports", options.output_dir, reports.count())
+
+
+def _snapshot_catalog(options: argparse.Namespace) -> None:
+    if not options.mongo_uri:
+        raise StoreReadError("Give --mongo-uri or set MONGO_URI")
+    collection = MongoCollection(options.mongo_uri, options.mongo_db, options.mongo_collection)
+    logger.info("Saved %d documents", snapshot_catalog(create_session(), collection, options.table).count())
+
+
 def _run(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     writes = "output_dir" in inspect.signature(job).parameters
@@ -104,6 +127,21 @@ def _parser() -> argparse.ArgumentParser:
     option("--mongo-db", default="shop", help="database in the store")
     option("--mongo-collection", default="inventory", help="collection in that database")
 
+    option = command("ingest-blobs", _ingest_blobs, "Ingest many blobs as one feed, and account for each.")
+    option("--requests", required=True, help="Parquet table of file_id, source_uri and source_format")
+    option("--output-json", required=True, help="folder to replace with the documents")
+    option("--run-at", type=datetime.fromisoformat, help="load time to stamp; default: now")
+
+    option = command("import-archive", _import_archive, "Import CSV files of any size and layout into one table.")
+    option("--archive-dir", required=True, help="folder of CSV files, each named by its load")
+    option("--output-dir", required=True, help="give the same folder again to add or replace files")
+
+    option = command("snapshot-catalog", _snapshot_catalog, "Copy the product collection from MongoDB to a table.")
+    option("--mongo-uri", default=os.getenv("MONGO_URI"), help="the store; default: $MONGO_URI")
+    option("--mongo-db", default="shop", help="database in the store")
+    option("--mongo-collection", default="products", help="collection in that database")
+    option("--table", required=True, help="versioned table that takes the snapshot")
+
     option = command("run", _run, "Run one job and write its result as Parquet to OUTPUT_DIR/result.")
     option("job", choices=all_jobs(), metavar="JOB", help="see the list command")
     option("--data-dir", required=True, help="folder with the shop's tables")

@@ -4,6 +4,8 @@ Everything goes through Hadoop's file system layer, so a path means the same her
 ``spark.read``, with the same credentials.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -177,4 +179,7 @@ def _locate(spark: SparkSession, path: str):
 
 @cache
 def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="stockroom-")
+    """A new folder for a session on one machine that names none. It goes when the program ends."""
+    root = tempfile.mkdtemp(prefix="stockroom-")
+    atexit.register(shutil.rmtree, root, ignore_errors=True)
+    return root

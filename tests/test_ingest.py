@@ -248,3 +248,16 @@ def test_importing_an_archived_file_again_replaces_its_rows(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine").select("load_no")) == [(1,), (2,)]
     set_aside = spark.read.parquet(f"{tmp_path}/out/files").where("size(absent_columns) > 0")
     assert rows_of(set_aside.select("file")) == [("3.csv",)]
+
+
+def test_the_command_line_imports_an_archive_and_asks_for_missing_credentials(spark, tmp_path, monkeypatch, capsys):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/7.csv").write_text(CSV)
+    assert cli.main(["import-archive", f"--archive-dir={tmp_path}/in", f"--output-dir={tmp_path}/out"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out/reports").where("load_no = 7").count() == 2
+    for variable in ("MONGO_URI", "AZURE_STORAGE_CONNECTION_STRING"):
+        monkeypatch.delenv(variable, raising=False)
+    assert cli.main(["snapshot-catalog", f"--table={tmp_path}/catalog"]) == 1
+    assert cli.main(["ingest-blobs", f"--requests={tmp_path}/out/files", f"--output-json={tmp_path}/documents"]) == 1
+    printed = capsys.readouterr().err
+    assert "MONGO_URI" in printed and "AZURE_STORAGE_CONNECTION_STRING" in printed
