@@ -1,9 +1,9 @@
 """Toxicity scores from bags of subword embeddings and a linear softmax (after Joulin et al., 2017).
 
 A word is the mean of the vectors of its character n-grams, so a misspelling that training never saw
-still shares most of them. A passage is the mean of its words, and the softmax scores it. A document
-pools its passages' odds by their mean, which the worst passage dominates, so abuse at the end of a
-long text isn't diluted. Embeddings and softmax are trained together on a bounded sample.
+still shares most of them. A passage is the mean of its distinct words, and the softmax scores it. A
+document pools its passages' odds by their mean, which the worst passage dominates, so abuse at the
+end of a long text isn't diluted. Embeddings and softmax are trained together on a bounded sample.
 """
 
 import io
@@ -85,11 +85,12 @@ def train_toxicity(
     clean, toxic = (labelled.where(F.col("toxic") == label).orderBy(draw).limit(sample_rows) for label in (0, 1))
     # At most twice sample_rows ids.
     chosen = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
-    chosen = storage.materialize(chosen.where(F.octet_length("text") <= sample_bytes), "examples")
+    chosen = storage.materialize(chosen, "examples")
 
     in_draw_order = Window.partitionBy("toxic").orderBy(draw).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sizes = chosen.groupBy("doc_id", "toxic").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
-    fitting = sizes.withColumn("bytes", F.sum("bytes").over(in_draw_order)).where(F.col("bytes") <= sample_bytes)
+    fits = F.col("bytes") <= sample_bytes
+    fitting = sizes.where(fits).withColumn("bytes", F.sum("bytes").over(in_draw_order)).where(fits)
     sample = chosen.join(F.broadcast(fitting.select("doc_id")), "doc_id").toArrow()
     sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), class_sizes, seed)
@@ -176,10 +177,12 @@ class _Bags:
         word_counts = np.diff(word_bounds)
         passage_bounds = bounds_of(np.maximum(-(-word_counts // PASSAGE_WORDS), 1))
         shifts = np.repeat(passage_bounds[:-1] * PASSAGE_WORDS - word_bounds[:-1], word_counts)
-        use_passages = (np.arange(len(starts)) + shifts) // PASSAGE_WORDS
+        # A word counts once in a passage, or spam that repeats a harmless one would pile up its evidence.
+        uses = np.sort((np.arange(len(starts)) + shifts) // PASSAGE_WORDS << 32 | words.indices.to_numpy())
+        uses = uses[np.diff(uses, prepend=-1) != 0]
         buckets, owners = _ngrams(words.dictionary)
         word_ngrams = np.maximum(np.bincount(owners, minlength=len(words.dictionary)), 1)
-        return cls(buckets, owners, word_ngrams, words.indices.to_numpy(), use_passages, passage_bounds)
+        return cls(buckets, owners, word_ngrams, uses & 0xFFFFFFFF, uses >> 32, passage_bounds)
 
     def with_frequent_ngrams(self) -> tuple["_Bags", np.ndarray]:
         """The same bags with only the n-grams that get a vector, renumbered, and the buckets of those."""

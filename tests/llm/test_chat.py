@@ -12,7 +12,7 @@ from tests.llm.support import prose
 from tests.support import rows_of, table_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-CHAT = [Message("system", "Be brief."), Message("user", "Hi 🙂"), Message("assistant", "Hello"), Message("user", "Bye")]
+CHAT = list(map(Message, ["system", "user", "assistant", "user"], ["Be brief.", "Hi 🙂", "Hello", "Bye"]))
 TRICKY = st.lists(
     st.sampled_from(["</s>", "<s>", "[INST]", "[/INST]", "[REPLY]", "[ROLE]", "[TEXT]", "/TEXT]", "s>", *"\\[<]\n0é"])
 ).map("".join)
