@@ -27,6 +27,7 @@ STRATA_PER_DOUBLING = 4
 LOT_ROWS = 256
 
 _STRATUM = ["source", "stratum"]
+_ADDED = ("size", "source_size", "target", "copies")
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -52,8 +53,8 @@ def mix_sources(
     Repeated rows are documents of their own. Other columns pass through, unless named like a new one.
     """
     mixed = _mix(docs, weights, share, max_copies, preference, seed)
-    added = mixed.columns[1:]
-    return mixed.select(*(F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added), *added)
+    kept = [F.col(own).alias(name) for own, name in zip(mixed.columns, docs.columns) if name.lower() not in _ADDED]
+    return mixed.select(*kept, *_ADDED)
 
 
 def mixed_documents(
@@ -66,21 +67,25 @@ def mixed_documents(
 ) -> DataFrame:
     """The mix itself: each row, unchanged, as many times as ``mix_sources`` takes it."""
     mixed = _mix(docs, weights, share, max_copies, preference, seed)
-    return mixed.select(F.inline(F.array_repeat("row", F.col("copies"))))
+    repeated = mixed.withColumn("copies", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return repeated.drop(*_ADDED).toDF(*docs.columns)
 
 
 def _mix(
     docs: DataFrame, weights: Weights, share: float, max_copies: float, preference: Column | None, seed: int
 ) -> DataFrame:
+    """The caller's columns, under names that can't clash, and the added ones. Spark prunes those that go unused."""
     configure(docs.sparkSession)
+    own = [f"own_{number}" for number in range(len(docs.columns))]
     sized = docs.select(
-        F.struct("*").alias("row"),
+        "*",
         # As a struct, a null source joins like any other.
         F.struct(F.col("source").alias("name")).alias("source"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
         (F.lit(None) if preference is None else F.greatest(preference, F.lit(0))).cast("double").alias("preference"),
         once(F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")).alias("size"),
-    ).withColumns(
+    )
+    sized = sized.toDF(*own, *sized.columns[len(own) :]).withColumns(
         {
             "stratum": F.coalesce(F.floor(F.log2("size") * STRATA_PER_DOUBLING), F.lit(-1)),
             "preference": F.coalesce("preference", "size"),
@@ -105,7 +110,7 @@ def _mix(
     pareto_rank = F.try_divide(chance / (1 - chance) * (1 - inclusion), inclusion)
     is_picked = F.row_number().over(in_lot.orderBy(pareto_rank.asc_nulls_last(), chance)) <= F.col("picks")
     copies = (F.col("whole_copies") + is_picked.cast("int")).cast("int")
-    return drawn.select("row", "size", "source_size", "target", copies.alias("copies"))
+    return drawn.withColumn("copies", copies).select(*own, *_ADDED)
 
 
 def _targets(strata: DataFrame, weights: Weights, share: float, max_copies: float) -> DataFrame:

@@ -35,6 +35,8 @@ def test_targets_of_a_case_worked_by_hand(sliced_spark):
     assert rows_of(totals) == [(None, 20, 45, 45), ("Z", 90, 45, 50), ("a", 9, 27, 27), ("é", 1, 3, 3)]
     assert mixed.columns == ["doc_id", "text", "source", "row", "size", "source_size", "target", "copies"]
     assert "Python" not in physical_plan(mixed)
+    after_the_shuffle = physical_plan(mixed.select("doc_id", "copies")).split("Exchange")[0]
+    assert "own_0" in after_the_shuffle and "own_1" not in after_the_shuffle
 
     repeated = mixed_documents(docs, (1, 2, 3))
     assert repeated.columns == docs.columns and rows_of(repeated.select("copies").distinct()) == [("theirs",)]
