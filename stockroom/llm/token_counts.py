@@ -27,7 +27,8 @@ def frequent_lengths(docs: DataFrame, vocabulary: Vocabulary, sample_rows: int =
     The sample only decides which tier answers for a pre-token. Counts are exact with any table.
     """
     sample = docs.select(text_or_empty().alias("text")).where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
-    pieces, _ = pretokens.cut(sample.limit(sample_rows).toArrow()["text"].combine_chunks())
+    # Unlike a limit, take stops reading partitions once it has enough.
+    pieces, _ = pretokens.cut(pa.array([row.text for row in sample.take(sample_rows)], pa.string()))
     seen = pc.value_counts(pieces)
     table = PieceTable(TABLE_SLOT_BITS, np.int8)
     commonest = seen.field("values").take(np.argsort(-seen.field("counts").to_numpy(), kind="stable")[: table.room])
