@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 
 from stockroom import storage
 from stockroom.functions.numbers import ceil_div
-from stockroom.llm.batches import bounds_of, prepare, ranges, shuffle_partitions, text_or_empty
+from stockroom.llm.batches import bounds_of, prepare, ranges, rows_of, shuffle_partitions, text_or_empty
 from stockroom.operators.graphs import connected_components
 from stockroom.operators.joins import lookup
 
@@ -31,7 +31,7 @@ HASH_SEED = 42
 # A tile holds about this many table rows and eight times as many visitors. Cells average a quarter.
 TILE_ROWS = 2048
 VISITORS_PER_ROW = 8
-# The most shingle hashes, or candidate pairs, that a task holds at once.
+# The most shingle hashes, candidate pairs or links that a task holds at once.
 CHUNK = 1 << 19
 
 
@@ -112,6 +112,24 @@ def link_fingerprints(
     )
 
 
+def connect(links: DataFrame, chunk_links: int = CHUNK) -> DataFrame:
+    """Label every ``fingerprint`` of the links (a, b) with a ``component`` that it shares.
+
+    Each chunk of links is first contracted to stars inside a task. Only the stars that share a node
+    still have to be joined up by iteration, which saves most of its steps.
+    """
+    links, link_count = storage.materialize_counted(links, "links")
+    stars = links.coalesce(link_count // chunk_links + 1).mapInArrow(
+        partial(_contract, chunk_links=chunk_links), "fingerprint bigint, root bigint"
+    )
+    stars = storage.materialize(stars, "stars")
+    homes = stars.groupBy("fingerprint").agg(F.min("root").alias("node"))
+    bridges = lookup(stars, homes, ["fingerprint"]).where("root <> node").select("root", "node").distinct()
+    joined_up = connected_components(storage.materialize(bridges.toDF("a", "b"), "bridges"))
+    labelled = lookup(homes, joined_up, ["node"], "left")
+    return labelled.select("fingerprint", F.coalesce("component", "node").alias("component"))
+
+
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     if shingle_words < 1 or not 1 <= max_distance < 16:
         raise ValueError("A shingle has at least one word, and the distance is 1 to 15 bits")
@@ -128,9 +146,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     prints = storage.materialize(prints, "fingerprints")
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     nodes, node_count = storage.materialize_counted(nodes, "nodes")
-    links = storage.materialize(link_fingerprints(nodes, node_count, max_distance), "links")
-
-    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    components = connect(link_fingerprints(nodes, node_count, max_distance))
     linked = storage.materialize(lookup(components, nodes, ["fingerprint"]), "linked")
     names = linked.groupBy("component").agg(F.min("first_id").alias("linked_id"))
     named = lookup(linked, names, ["component"]).select("fingerprint", "linked_id")
@@ -220,6 +236,15 @@ def _candidates(
             yield np.repeat(visitors[able[chunk]], counts[chunk]), table[ranges(firsts[chunk], counts[chunk])]
 
 
+def _contract(batches: Iterator[pa.RecordBatch], chunk_links: int) -> Iterator[pa.RecordBatch]:
+    links = rows_of(batches)
+    while len(chunk := np.fromiter(islice(links, chunk_links), (np.int64, 2))):
+        prints, ends = np.unique(chunk, return_inverse=True)
+        roots = np.arange(len(prints))
+        _unite(roots, *ends.reshape(-1, 2).T)
+        yield pa.record_batch({"fingerprint": prints, "root": prints[roots]})
+
+
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Join the trees of each pair, leaving every node pointing straight at its root."""
     while (apart := roots[left] != roots[right]).any():

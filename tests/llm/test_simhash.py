@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from stockroom.llm import queries
-from stockroom.llm.simhash import drop_near_duplicates, find_near_duplicates, fingerprint, link_fingerprints
+from stockroom.llm.simhash import connect, drop_near_duplicates, find_near_duplicates, fingerprint, link_fingerprints
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, stored
 from tests.support import rows_of, table_of
 
@@ -62,6 +62,15 @@ def test_a_crowd_of_near_copies_gives_a_forest_and_not_all_pairs(spark):
     assert link_fingerprints(nodes, 1024, 4).count() < 10 * 1024
 
 
+@pytest.mark.parametrize("chunk_links", [7, 1000])
+def test_chains_are_connected_across_chunks(spark, chunk_links):
+    links = [(n, n + 1) for n in range(-30, 60) if n % 30]
+    random.Random(0).shuffle(links)
+    labelled = connect(table_of(spark, "a bigint, b bigint", links), chunk_links)
+    extents = labelled.groupBy("component").agg(F.min("fingerprint"), F.max("fingerprint"), F.count("*"))
+    assert rows_of(extents.drop("component")) == [(-29, 0, 30), (1, 30, 30), (31, 60, 30)]
+
+
 def test_groups_of_odd_rows(sliced_spark):
     text = prose(1, 3000)
     rows = [
