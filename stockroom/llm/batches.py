@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from stockroom.session import configure, ship_library
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-# A batch's working arrays take some twenty times its text, so this is what bounds a worker's memory.
-BATCH_BYTES = 2 << 20
+# A batch's working arrays take some fifty times its text, so this is what bounds a worker's memory.
+BATCH_BYTES = 512 << 10
 
 
 def prepare(spark: SparkSession) -> SparkSession:

@@ -113,7 +113,7 @@ class Encoder:
         """The ids of all texts end to end, and the bounds of each text among them."""
         pieces, text_bounds = pretokens.cut(texts)
         starts, counts = self._locate(pieces, pretokens.keys_of(pieces))
-        return self._ids.take(ranges(starts, counts)), bounds_of(counts)[text_bounds]
+        return self._ids.take(ranges(starts, counts)).astype(np.int32), bounds_of(counts)[text_bounds]
 
     def count(self, pieces: pa.Array, keys: np.ndarray) -> np.ndarray:
         """The number of ids of each piece."""
@@ -166,7 +166,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self._places = pretokens.PieceTable(CACHE_SLOT_BITS, np.int64)
-        self._ids = np.zeros(1, np.int32)
+        self._ids = np.zeros(1, np.min_scalar_type(self._size - 1))
         self._used = 0
 
 
