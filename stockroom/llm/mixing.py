@@ -6,7 +6,8 @@ random odds divided by their inclusion odds, and the lowest are taken.
 
 A fixed number of documents isn't a fixed number of words, so a source is sampled in strata of similar
 size, whose quotas are chosen so that the words add up. That also keeps the source's spread of lengths.
-A large stratum is drawn in random lots of bounded size, so no task ranks a whole source.
+A large stratum is drawn in random lots of bounded size, so no task ranks a whole source. Only the
+targets are worked out in one task, from one row per source.
 """
 
 from collections.abc import Mapping, Sequence
