@@ -24,7 +24,8 @@ TEXT_FORMATS = ("csv", "json")
 # Where a row came from, and its text if it couldn't be read. Rejects keep these.
 PROVENANCE = ("file_id", "broken_line")
 
-# Lines are parsed in chunks of this many, so that a huge file is spread over many tasks.
+# A body is parsed where it lies. Only a larger one than this is dealt out, so many lines to a task.
+_LARGE_BODY_BYTES = 1 << 20
 _CHUNK_LINES = 1000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Stands in for the type of a column that a line has only under another case.
@@ -42,8 +43,8 @@ def parse_lines(files: DataFrame, formats: tuple[str, ...] = TEXT_FORMATS) -> Da
     The nine feed columns are text. ``is_row`` is false for a CSV header and for the one row of an
     empty file. For ``check_files``, ``types`` has the type of each feed column that a line names.
     """
-    readers = {"csv": _csv_bodies, "json": lambda bodies: _json_cells(_spread(bodies))}
-    parsed = (readers[name](_split(files.where(is_readable((name,))))) for name in formats)
+    readers = {"csv": _csv_bodies, "json": lambda bodies: _json_cells(_lines(bodies, lambda split: split))}
+    parsed = (readers[name](files.where(is_readable((name,)))) for name in formats)
     return _as_feed(reduce(DataFrame.unionByName, parsed))
 
 
@@ -103,16 +104,20 @@ def feed_rows(lines: DataFrame, set_aside: DataFrame) -> DataFrame:
     return lookup(rows, set_aside.select("file_id"), ["file_id"], "left_anti")
 
 
-def _split(files: DataFrame) -> DataFrame:
-    """Each file's body as an array of ``lines``."""
-    body = F.ltrim("body", F.lit(_BYTE_ORDER_MARK))
-    return files.select("file_id", non_blank_lines(body).alias("lines"))
+def _lines(files: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row per ``line`` with its ``index``; both are null for an empty file.
 
-
-def _spread(files: DataFrame) -> DataFrame:
-    """One row per ``line`` with its ``index``; both are null for an empty file."""
-    lines = files.select("*", F.posexplode_outer("lines").alias("index", "line")).drop("lines")
-    return lines.repartition("file_id", floor_div(F.col("index"), _CHUNK_LINES))
+    ``describe`` may add columns from a file's array of ``lines``, which its lines then carry.
+    """
+    is_large = F.octet_length("body") > _LARGE_BODY_BYTES
+    split = non_blank_lines(F.ltrim("body", F.lit(_BYTE_ORDER_MARK))).alias("lines")
+    usual, large = (
+        describe(files.where(condition).select("file_id", split))
+        .select("*", F.posexplode_outer("lines").alias("index", "line"))
+        .drop("lines")
+        for condition in (~is_large, is_large)
+    )
+    return usual.union(large.repartition("file_id", floor_div(F.col("index"), _CHUNK_LINES)))
 
 
 def _as_feed(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -121,8 +126,8 @@ def _as_feed(parsed: DataFrame, *keep: str) -> DataFrame:
 
 
 def _csv_bodies(files: DataFrame) -> DataFrame:
-    headed = _with_layout(files, F.get("lines", 0)).select("file_id", "lines", "places", "types")
-    return _csv_cells(_spread(headed), F.coalesce(F.col("index") > 0, F.lit(False)))
+    lines = _lines(files, lambda split: _with_layout(split, F.get("lines", 0)).drop("names"))
+    return _csv_cells(lines, F.coalesce(F.col("index") > 0, F.lit(False)))
 
 
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:

@@ -5,8 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stockroom import storage
 from stockroom.session import configure
 
-# The tables that hold JSON text, with their keys.
-_JSON_TABLES = {"incoming_docs": "doc_no", "product_exports": "export_no", "stored_carts": "cart_id"}
+# The tables that hold JSON or CSV text, with their keys.
+_TEXT_TABLES = {
+    "feed_files": "file_id",
+    "incoming_docs": "doc_no",
+    "product_exports": "export_no",
+    "stored_carts": "cart_id",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,8 +32,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = spark.read.parquet(table_path(data_dir, name))
-    # A single file may be a single row group, which one task would have to parse alone. Moving JSON
+    # A single file may be a single row group, which one task would have to parse alone. Moving such
     # text costs far less than parsing it. A table of many files is spread already and stays put.
-    if name in _JSON_TABLES and len(rows.inputFiles()) == 1:
-        return rows.repartition(spark.sparkContext.defaultParallelism, _JSON_TABLES[name])
+    if name in _TEXT_TABLES and len(rows.inputFiles()) == 1:
+        return rows.repartition(spark.sparkContext.defaultParallelism, _TEXT_TABLES[name])
     return rows

@@ -14,9 +14,9 @@ from stockroom.plans.ingest.archive import import_csv_archive
 from stockroom.plans.ingest.run import after_last_load, collection_table, run_ingest
 from stockroom.schema import FEED_COLUMNS
 from stockroom.sources.addresses import Source, UnsupportedFormatError, UnsupportedSchemeError
-from stockroom.sources.deliveries import check_files, parse_file_lines
+from stockroom.sources.deliveries import check_files, parse_file_lines, parse_lines
 from stockroom.sources.feeds import SourceNotFoundError, read_file_lines
-from tests.support import feed_of, physical_plan, rows_of
+from tests.support import feed_of, physical_plan, rows_of, table_of
 
 HEADER = ",".join(FEED_COLUMNS)
 CSV = f"""{HEADER}
@@ -261,3 +261,11 @@ def test_the_command_line_imports_an_archive_and_asks_for_missing_credentials(sp
     assert cli.main(["ingest-blobs", f"--requests={tmp_path}/out/files", f"--output-json={tmp_path}/documents"]) == 1
     printed = capsys.readouterr().err
     assert "MONGO_URI" in printed and "AZURE_STORAGE_CONNECTION_STRING" in printed
+
+
+def test_a_large_body_in_a_table_is_parsed_like_a_small_one(spark):
+    row = "R1,P1,W1,10,1,0,5,2026-01-05T10:00:00Z,B1\n"
+    bodies = [(count, "csv", f"{HEADER}\n{row * count}") for count in (0, 2, 30_000)]
+    lines = parse_lines(table_of(spark, "file_id bigint, source_format string, body string", bodies))
+    counts = lines.groupBy("file_id").agg(F.count_if(F.col("is_row") & (F.col("batch_number") == "B1")))
+    assert rows_of(counts) == [(0, 0), (2, 2), (30_000, 30_000)]
