@@ -1,5 +1,6 @@
 """Small cases worked out by hand, for ties, nulls and boundaries. They share nothing with the SQL statements."""
 
+import json
 from datetime import date
 from decimal import Decimal
 
@@ -188,3 +189,180 @@ def test_a_repair_mends_reloads_or_sets_aside_and_a_second_changes_nothing(spark
     assert second == [(*row[:-2], "kept", 0) for row in first if row[0] != "lost"]
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").select("_id", "faults.path")
     assert rows_of(quarantine) == [("lost", ["stock.available", "warehouse_id"])]
+
+
+SOUND = dict.fromkeys(("_id", "inventory_id", "product_id", "warehouse_id", "last_updated"), "x") | {
+    "stock": dict.fromkeys(STOCK_FIELDS, 0)
+}
+
+
+def offered(*docs: dict | str | None) -> list[dict]:
+    return [{"doc_no": n, "doc": json.dumps(doc) if isinstance(doc, dict) else doc} for n, doc in enumerate(docs)]
+
+
+def test_a_null_field_is_present_and_stock_fields_are_only_required_of_an_object(run):
+    without_stock = {name: value for name, value in SOUND.items() if name != "stock"}
+    partial_stock = SOUND | {"_id": 7, "stock": {"Available": 1, "reserved": None, "damaged": "1", "reorder_level": 1}}
+    # The cut-off document is made up for the test.
+    docs = offered(SOUND, without_stock, partial_stock, SOUND | {"stock": None}, None, "[]", '{"_id": "x"')
+    assert run("validate_required_fields", incoming_docs=docs) == [
+        (1, "stock", "missing", "x"),
+        (2, "stock.available", "missing", None),
+        *((doc_no, "$", "not_an_object", None) for doc_no in (4, 5, 6)),
+    ]
+
+
+def test_types_are_those_that_a_document_store_would_see(run):
+    stock = {"available": 2**31 - 1, "reserved": 2**31, "damaged": 4.0, "reorder_level": "37"}
+    docs = offered(
+        SOUND | {"stock": stock, "pipeline_loaded_at": {"$date": "2026-01-05T00:00:00Z"}, "extra": None},
+        SOUND | {"stock": [], "batch_number": None, "pipeline_loaded_at": "2026-01-05T00:00:00Z"},
+    )
+    assert run("validate_field_types", incoming_docs=docs) == [
+        (0, "stock.damaged", "int", "double"),
+        (0, "stock.reorder_level", "int", "string"),
+        (0, "stock.reserved", "int", "long"),
+        (1, "batch_number", "string", "null"),
+        (1, "pipeline_loaded_at", "date", "string"),
+        (1, "stock", "object", "array"),
+    ]
+
+
+def test_only_numbers_can_be_below_the_minimum(run):
+    stock = {"available": 0, "reserved": -0.5, "damaged": "-8", "reorder_level": -(2**40), "lost": -1}
+    assert run("validate_stock_minimum", incoming_docs=offered({"stock": stock})) == [
+        (0, "stock.reorder_level", -(2.0**40), None),
+        (0, "stock.reserved", -0.5, None),
+    ]
+
+
+def test_an_alert_is_raised_at_the_level_itself_and_ranked_within_its_warehouse(run):
+    store = [
+        document("above", "P1", "W1", 6, 5),
+        document("at", "P1", "W1", 5, 5),
+        document("b", "P2", "W1", -1, 3),
+        document("Z", "P2", "W1", 1, 4),
+        document("unknown", None, None, stock=None),
+    ]
+    assert run("reorder_alerts", inventory_store=store, products=[product("P1") | {"name": "Tee"}]) == [
+        ("Z", "W1", "P2", None, 1, 4, 3, "low", 1),
+        ("at", "W1", "P1", "Tee", 5, 5, 0, "low", 3),
+        ("b", "W1", "P2", None, 0, 3, 3, "out_of_stock", 2),
+        ("unknown", None, None, None, 0, 25, 25, "out_of_stock", 1),
+    ]
+
+
+def test_a_record_is_stale_after_more_than_thirty_days_without_a_valid_report(run):
+    feed = [report("edge", "2026-02-28", 1), report("over", "2026-02-27T23:59:59Z", 1), report("over", "2026-03-30", 1)]
+    feed += [report("rejected", "2026-03-20", 1, warehouse_id=" ")]
+    store = [document(name, "P1", available=-1) for name in ("edge", "over", "rejected")]
+    assert run("stale_inventory", inventory_store=store, inventory_feed=feed) == [
+        ("over", "P1", "W1", -1, utc("2026-02-27T23:59:59"), 30),
+        ("rejected", "P1", "W1", -1, None, None),
+    ]
+
+
+def test_duplicates_share_three_exact_non_empty_values(run):
+    batches = [("b", "B1", 4), ("Z", "B1", -2), ("c", "B1", 6), ("d", "b1", 1), ("e", "", 1), ("f", "", 1)]
+    store = [document(_id, "P1", available=units, batch_number=batch) for _id, batch, units in batches]
+    assert run("duplicate_inventory_records", inventory_store=store) == [("P1", "W1", "B1", 3, "Z", "c", 10, 6)]
+
+
+def test_a_batch_with_exactly_a_tenth_damaged_is_listed(run):
+    def held(_id, batch, available, damaged, warehouse_id="W1"):
+        return document(_id, "P1", warehouse_id, batch_number=batch, stock={"available": available, "damaged": damaged})
+
+    store = [held("1", "tenth", 9, -5), held("2", "tenth", None, 1, None), held("3", "less", 10, 1)]
+    store += [held("4", "nothing", 0, 0), held("5", "", 0, 9)]
+    assert run("damaged_batches", inventory_store=store) == [("tenth", 2, 1, 1, 10, 1, 0.1)]
+
+
+def test_a_free_product_is_priced_and_one_with_a_negative_price_is_not(run):
+    store = [document("1", "P1", None, 3), document("2", "free", "", 5), document("3", "wrong", "", 7)]
+    prices = [product("P1", "0.10"), product("free", 0), product("wrong", -1)]
+    assert run("inventory_valuation", inventory_store=store, products=prices) == [("", 3, Decimal("0.30"), 0, 0, 1, 7)]
+
+
+def test_every_level_of_the_rollup_adds_up_beyond_32_bits(run):
+    most = 2**31 - 1
+    store = [document("1", None, "W1", most, 0), document("2", "", "W2", most, most)]
+    assert run("stock_rollup", inventory_store=store) == [
+        ("product", "", "*", 2, 2 * most, 0, 0, 1),
+        ("product_warehouse", "", "W1", 1, most, 0, 0, 0),
+        ("product_warehouse", "", "W2", 1, most, 0, 0, 1),
+        ("total", "*", "*", 2, 2 * most, 0, 0, 1),
+        ("warehouse", "*", "W1", 1, most, 0, 0, 0),
+        ("warehouse", "*", "W2", 1, most, 0, 0, 1),
+    ]
+
+
+def test_a_position_leaves_out_the_reports_of_the_cut_off_itself(run):
+    feed = [report("R1", "2026-02-01", 5), report("R1", "2026-02-01", 4), report("R1", "2026-03-01", 9)]
+    positions = [(as_of, available) for as_of, _, _, _, available, *_ in run("stock_as_of", inventory_feed=feed)]
+    assert positions == [(utc("2026-03-01"), 5), (utc("2026-04-01"), 9)]
+
+
+def test_a_stockout_runs_to_the_next_report_with_stock(run):
+    history = [("05", 0), ("06", "n/a"), ("07T00:00:00.9Z", 0), ("07T00:00:00.9Z", 3), ("08", -1)]
+    feed = [report("R1", f"2026-01-{time}", units) for time, units in history]
+    assert run("stockout_episodes", inventory_feed=feed) == [
+        ("R1", utc("2026-01-05"), "P1", "W1", 2, utc("2026-01-07T00:00:00.9"), 3, 172_800),
+        ("R1", utc("2026-01-08"), "P1", "W1", 1, None, None, None),
+    ]
+
+
+def test_a_state_that_returns_is_a_new_period_and_null_differs_from_empty(run):
+    feed = [report("R1", f"2026-01-0{day}", 1, batch=batch) for day, batch in enumerate((None, None, " ", None), 1)]
+    found = run("stock_history_periods", inventory_feed=feed * 2)
+    periods = [(start.day, end and end.day, *rest[-2:]) for _, start, end, *rest in found]
+    assert periods == [(1, 3, None, 2), (3, 4, "", 1), (4, None, None, 1)]
+
+
+def test_a_movement_belongs_to_the_later_reports_week_and_product(run):
+    feed = [report("R1", "2025-12-01", 10), report("R1", "2026-01-11T23:59:59Z", 4)]
+    feed += [report("R1", "2026-01-12", 4), report("R1", "2026-01-13", 9, "P2")]
+    assert run("stock_movements_weekly", inventory_feed=feed) == [
+        ("P1", date(2026, 1, 5), 1, 0, 0, 6),
+        ("P1", date(2026, 1, 12), 1, 0, 0, 0),
+        ("P2", date(2026, 1, 12), 1, 1, 5, 0),
+    ]
+
+
+def test_only_lines_with_two_prices_can_drift(run):
+    lines = [{"id": "P1", "price": 1.005}, {"id": "P1", "price": 3}, {"id": 7, "price": 1}, {"id": "P1", "price": "1"}]
+    stored = [{"cart_id": 1, "cart": json.dumps([*lines, None])}, {"cart_id": 2, "cart": "[]"}]
+    assert run("cart_price_drift", stored_carts=stored, products=[product("P1", 2), product("7")]) == [
+        (1, 5, 1, 1, 1, Decimal("4.01"), 4)
+    ]
+
+
+def test_a_cart_is_blocked_only_if_it_alone_wants_more_than_there_is(run):
+    carts = [["P1"] * 3, ["P1"] * 2, ["P2", None]]
+    stored = [{"cart_id": n, "cart": json.dumps([{"id": _id} for _id in cart])} for n, cart in enumerate(carts)]
+    store = [document("1", "P1", available=2), document("2", "P1", available=-9)]
+    assert run("cart_stock_check", stored_carts=stored, inventory_store=store) == [
+        ("P1", 5, 2, 2, 3, 1),
+        ("P2", 1, 1, 0, 1, 1),
+    ]
+
+
+def test_cart_lines_are_numbered_by_time_and_an_unpriced_one_adds_nothing(run):
+    adds = [add(3, "P1", "2026-01-06"), add(2, "P1", "2026-01-06")]
+    adds += [add(9, "P2", "2026-01-05"), add(1, "p1", "2026-01-05")]
+    assert run("price_cart_lines", cart_adds=adds * 2, products=[product("P1", "0.10"), product("P2")]) == [
+        (2, 1, 2, "P1", None, Decimal("0.10"), Decimal("0.10")),
+        (3, 1, 3, "P1", None, Decimal("0.10"), Decimal("0.20")),
+        (9, 1, 1, "P2", None, None, 0),
+    ]
+
+
+def test_availability_compares_the_sums_of_a_products_documents(run):
+    store = [document("1", "low", "W1", 9, 4), document("2", "low", None, 1, 6), document("3", "out", stock=None)]
+    store += [document("4", "fine", "W1", 26), document("5", "unlisted", "W1", 1)]
+    listed = [product(name) for name in ("low", "out", "fine", "new")]
+    assert [(row[0], *row[3:]) for row in run("catalog_availability", inventory_store=store, products=listed)] == [
+        ("fine", 1, 26, 1, "in_stock"),
+        ("low", 2, 10, 1, "low"),
+        ("new", 0, 0, 0, "untracked"),
+        ("out", 1, 0, 0, "out_of_stock"),
+    ]
