@@ -11,7 +11,7 @@ from stockroom.sources.tables import read_table
 # Products whose ids end in these digits are held out, so that the suggestions can be scored.
 HELD_OUT_ENDINGS = "05"
 # Every word is hashed into the model's weights, of which there are so many per word, up to 32 MB.
-WEIGHTS_PER_WORD = 256
+WEIGHTS_PER_WORD = 16
 MAX_WEIGHTS = 1 << 22
 # A word's effect is pulled toward none as if it had also been seen this often without one.
 PRIOR_SIGHTINGS = 0.5
