@@ -1,7 +1,7 @@
 """Toxicity scores from bags of subword embeddings and a linear softmax (after Joulin et al., 2017).
 
 A word is the mean of the vectors of its character n-grams, so a misspelling that training never saw
-still shares most of them. A passage is the mean of its distinct words, and the softmax scores it. A
+still shares most of them. A passage is the mean of its words, and the softmax scores it. A
 document pools its passages' odds by their mean, which the worst passage dominates, so abuse at the
 end of a long text isn't diluted. Embeddings and softmax are trained together on a bounded sample.
 """
@@ -177,12 +177,10 @@ class _Bags:
         word_counts = np.diff(word_bounds)
         passage_bounds = bounds_of(np.maximum(-(-word_counts // PASSAGE_WORDS), 1))
         shifts = np.repeat(passage_bounds[:-1] * PASSAGE_WORDS - word_bounds[:-1], word_counts)
-        # A word counts once in a passage, or spam that repeats a harmless one would pile up its evidence.
-        uses = np.sort((np.arange(len(starts)) + shifts) // PASSAGE_WORDS << 32 | words.indices.to_numpy())
-        uses = uses[np.diff(uses, prepend=-1) != 0]
+        use_passages = (np.arange(len(starts)) + shifts) // PASSAGE_WORDS
         buckets, owners = _ngrams(words.dictionary)
         word_ngrams = np.maximum(np.bincount(owners, minlength=len(words.dictionary)), 1)
-        return cls(buckets, owners, word_ngrams, uses & 0xFFFFFFFF, uses >> 32, passage_bounds)
+        return cls(buckets, owners, word_ngrams, words.indices.to_numpy(), use_passages, passage_bounds)
 
     def with_frequent_ngrams(self) -> tuple["_Bags", np.ndarray]:
         """The same bags with only the n-grams that get a vector, renumbered, and the buckets of those."""
