@@ -16,20 +16,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom import storage
-from stockroom.llm.batches import binary_array, bounds_of, flat_bytes, prepare, text_or_empty
+from stockroom.llm.batches import binary_array, bounds_of, flat_bytes, prepare, ranges, text_or_empty
 
 BUCKET_BITS = 20
 NGRAM_SIZES = (3, 4, 5, 6)
-PASSAGE_WORDS = 32
+PASSAGE_WORDS = 256
 DIMENSIONS = 8
 
 STEPS = 60
 LEARNING_RATE = 0.4
 # The softmax starts out steep, since one word is a small part of a passage's mean.
-INITIAL_SCALE = 50
-# An n-gram gets a vector if it occurs so often, and keeps one if it explains enough to pay this penalty.
-MIN_COUNT = 3
-SPARSITY = 3e-5
+INITIAL_SCALE = 400
+# An n-gram gets a vector if it leans toward toxic texts with this log likelihood ratio against chance.
+MIN_LOG_RATIO = 6
+# Each distinct word of a text votes for its n-grams. A text has so many votes for one, however long it is.
+MAX_VOTES = 3
+# An n-gram keeps its vector if it explains enough to pay this penalty.
+SPARSITY = 1e-6
 # Vectors whose gradients stay below this move more slowly, so that rare n-grams don't memorise texts.
 GRADIENT_FLOOR = 0.01
 
@@ -114,13 +117,16 @@ def fit(texts: pa.Array, labels: np.ndarray, class_sizes: dict[int, int], seed:
     """Minimise the cross-entropy of embeddings and softmax together, with a penalty on each n-gram's evidence.
 
     An n-gram can only speak for toxicity, never against it: harmless words don't excuse an insult.
+    Those that the labels don't single out keep the zero vector.
     ``class_sizes`` are the numbers of labelled documents that the examples stand for.
     """
     counts = np.bincount(labels, minlength=2)
     prior = np.log([class_sizes.get(0, 0) + 1e-6, class_sizes.get(1, 0) + 1e-12])
     if not counts.all():
         return ToxicityModel(np.zeros(0, int), np.zeros((0, DIMENSIONS)), np.zeros((DIMENSIONS, 2)), prior)
-    bags, buckets = _Bags.of(texts).with_frequent_ngrams()
+    bags = _Bags.of(texts)
+    is_telling = _telling_buckets(bags.votes(labels))
+    bags, buckets = bags.only(is_telling), np.flatnonzero(is_telling)
     stands_for = np.exp(prior) / counts
     importance = (stands_for / stands_for[1])[labels]
     penalty = SPARSITY * np.sqrt(counts[1])
@@ -142,6 +148,21 @@ def fit(texts: pa.Array, labels: np.ndarray, class_sizes: dict[int, int], seed:
     return ToxicityModel(buckets[used], embeddings[used], weights, bias)
 
 
+def _telling_buckets(votes: np.ndarray) -> np.ndarray:
+    """Which buckets have more of their votes from toxic texts than chance explains.
+
+    There are far more n-grams than examples, so some rare ones would otherwise fit the labels by accident.
+    The test is the likelihood ratio against the toxic share of all votes (Dunning, 1993).
+    """
+    shares = votes.sum(axis=1, keepdims=True) / max(votes.sum(), 1)
+    is_telling = votes[1] > 0
+    observed = votes[:, is_telling]
+    expected = observed.sum(axis=0) * shares
+    log_ratios = (observed * np.log(np.maximum(observed, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=0)
+    is_telling[np.flatnonzero(is_telling)] = (observed[1] > expected[1]) & (log_ratios > MIN_LOG_RATIO)
+    return is_telling
+
+
 def _scorer(spark: SparkSession, model: ToxicityModel):
     # At most one vector per bucket: 40 MB.
     shared = prepare(spark).sparkContext.broadcast(model)
@@ -182,14 +203,25 @@ class _Bags:
         word_ngrams = np.maximum(np.bincount(owners, minlength=len(words.dictionary)), 1)
         return cls(buckets, owners, word_ngrams, words.indices.to_numpy(), use_passages, passage_bounds)
 
-    def with_frequent_ngrams(self) -> tuple["_Bags", np.ndarray]:
-        """The same bags with only the n-grams that get a vector, renumbered, and the buckets of those."""
-        uses = np.bincount(self.use_words, minlength=len(self.word_ngrams))
-        is_frequent = np.bincount(self.ngram_buckets, uses[self.ngram_words], 1 << BUCKET_BITS) >= MIN_COUNT
-        kept = is_frequent[self.ngram_buckets]
-        numbers = (np.cumsum(is_frequent) - 1)[self.ngram_buckets[kept]]
-        rest = self.word_ngrams, self.use_words, self.use_passages, self.passage_bounds
-        return _Bags(numbers, self.ngram_words[kept].astype(np.int64), *rest), np.flatnonzero(is_frequent)
+    def votes(self, labels: np.ndarray) -> np.ndarray:
+        """For each class and bucket, the distinct words that hold it in each text, up to ``MAX_VOTES``, added up."""
+        by_word = self.ngram_buckets[np.argsort(self.ngram_words, kind="stable")]
+        lengths = np.bincount(self.ngram_words, minlength=len(self.word_ngrams))
+        starts = bounds_of(lengths)
+        votes = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+        texts = np.split(self.use_words, np.searchsorted(self.use_passages, self.passage_bounds[1:-1]))
+        for label, words in zip(labels, map(np.unique, texts)):
+            buckets, counts = np.unique(by_word[ranges(starts[words], lengths[words])], return_counts=True)
+            votes[label, buckets] += np.minimum(counts, MAX_VOTES)
+        return votes
+
+    def only(self, is_wanted: np.ndarray) -> "_Bags":
+        """The same bags with only the wanted buckets, numbered anew, and the uses of the words that hold one."""
+        kept = is_wanted[self.ngram_buckets]
+        numbers, owners = (np.cumsum(is_wanted) - 1)[self.ngram_buckets[kept]], self.ngram_words[kept]
+        used = np.isin(self.use_words, owners)
+        uses = self.use_words[used], self.use_passages[used]
+        return _Bags(numbers, owners, self.word_ngrams, *uses, self.passage_bounds)
 
     def pool(self, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's log odds before the bias, from those of each bucket, and each passage's part in them."""

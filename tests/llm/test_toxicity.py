@@ -38,6 +38,19 @@ def test_unseen_misspellings_and_abuse_at_the_very_end_are_caught(spark, model):
     assert max(scores(spark, model, [long, *(prose(n, 62) for n in range(1000, 1050))])) < 0.1
 
 
+def test_repeating_a_harmless_word_raises_no_alarm(spark, model):
+    words = sorted(set(prose(0, 40).split()))
+    assert max(scores(spark, model, [f"{word} " * 300 for word in words])) < 0.3
+
+
+def test_a_few_examples_teach_a_stem_with_unseen_endings(spark):
+    toxic = [f"{prose(n, 80)} grotz{prose(n, 1)} {prose(-n, 80)} grotz{prose(n + 50, 1)}" for n in range(8)]
+    docs = documents(spark, toxic + [prose(n, 160) for n in range(100, 180)])
+    few = train_toxicity(docs, table_of(spark, LABELS, [(n, int(n < 8)) for n in range(88)]))
+    assert min(scores(spark, few, [f"grotzix {prose(n, 120)} grotzum" for n in range(200, 220)])) >= 0.3
+    assert max(scores(spark, few, [prose(n, 160) for n in range(300, 400)])) < 0.3
+
+
 def test_odd_texts_get_a_score_that_depends_on_the_text_alone(spark, model):
     together = scores(spark, model, [*ODD_TEXTS, *ODD_TEXTS])
     assert all(0 < score < 0.3 for score in together) and together[: len(ODD_TEXTS)] == together[len(ODD_TEXTS) :]
