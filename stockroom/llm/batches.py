@@ -61,6 +61,12 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def joined_tokens(spellings: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The spellings of each run of ids, joined."""
+    data, token_bounds = flat_bytes(spellings.take(ids))
+    return binary_array(data, token_bounds[bounds])
+
+
 def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     """Lists of 32-bit integers from their values end to end."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.astype(np.int32, copy=False)))

@@ -8,11 +8,13 @@ splits such a run itself, so the ids of the pieces are always the ids of the who
 """
 
 import string
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from stockroom.llm.batches import binary_array, flat_bytes
+from stockroom.llm.batches import binary_array, bounds_of, flat_bytes, ranges
 
 CUT_PUNCTUATION = ".,;:!?"
 #: The longest piece that fits a key: three 64-bit words, of which the last byte holds the length.
@@ -106,3 +108,49 @@ class PieceTable:
     def _differs(self, slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
         difference = self._keys.take(slots, axis=0) ^ keys
         return (difference[:, 0] | difference[:, 1] | difference[:, 2]) != 0
+
+
+class PieceCache:
+    """The ids of the pieces seen so far, in front of a function that encodes one. When full, it starts afresh."""
+
+    def __init__(self, encode: Callable[[bytes], list[int]], vocabulary_size: int, slot_bits: int, max_ids: int):
+        self._encode, self._slot_bits, self._max_ids = encode, slot_bits, max_ids
+        self._id_type = np.min_scalar_type(vocabulary_size - 1)
+        self._forget()
+
+    def ids(self, pieces: pa.Array, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces end to end, and the bounds of each text among them."""
+        starts, counts = self._locate(pieces, keys_of(pieces))
+        return self._ids.take(ranges(starts, counts)).astype(np.int32), bounds_of(counts)[text_bounds]
+
+    def counts(self, pieces: pa.Array, keys: np.ndarray) -> np.ndarray:
+        """The number of ids of each piece."""
+        return self._locate(pieces, keys)[1]
+
+    def _locate(self, pieces: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each piece's ids start in the cache, and how many they are."""
+        if not self._places.room or self._used > self._max_ids:
+            self._forget()
+        places = self._places.find(keys)
+        missed = np.flatnonzero(places < 0)
+        if len(missed):
+            distinct = pieces.take(missed).dictionary_encode()
+            places[missed] = self._learn(distinct.dictionary)[distinct.indices.to_numpy()]
+        return places >> 32, places & 0xFFFFFFFF
+
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        encoded = list(map(self._encode, pieces.to_numpy(zero_copy_only=False)))
+        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        bounds = self._used + bounds_of(counts)
+        if bounds[-1] > len(self._ids):
+            self._ids = np.resize(self._ids, bounds[-1] * 3 // 2)
+        self._ids[self._used : bounds[-1]] = np.fromiter(chain.from_iterable(encoded), np.int32)
+        self._used = bounds[-1]
+        places = bounds[:-1] << 32 | counts
+        self._places.add(keys_of(pieces), places)
+        return places
+
+    def _forget(self) -> None:
+        self._places = PieceTable(self._slot_bits, np.int64)
+        self._ids = np.zeros(1, self._id_type)
+        self._used = 0

@@ -7,7 +7,6 @@ import os
 import re
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +14,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from stockroom.llm import pretokens
-from stockroom.llm.batches import binary_array, bounds_of, flat_bytes, ranges
+from stockroom.llm.batches import joined_tokens
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # A worker's cache holds 1.4 million pieces in 64 MB, and up to this many of their ids.
@@ -47,6 +46,11 @@ def to_bytes(token: str) -> bytes:
     return token.translate(_CHARACTER_BYTES).encode("latin-1")
 
 
+def vocabulary_path(name: str, folder: str | None = None) -> Path:
+    """Where a vocabulary file lies: at an absolute path, or in ``folder``, by default ``$TOKENIZER_DIR``."""
+    return Path(name) if os.path.isabs(name) else Path(folder or os.environ[FOLDER_VARIABLE], name)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition in the format of the tokenizers library, and its number of ids."""
@@ -62,7 +66,7 @@ class Vocabulary:
         recognised inside texts, as its library does by default; a rank file has none. Anything but
         byte-level BPE with the standard split pattern is refused. Truncation and padding are off.
         """
-        path = Path(name) if os.path.isabs(name) else Path(folder or os.environ[FOLDER_VARIABLE], name)
+        path = vocabulary_path(name, folder)
         tokenizer = _from_ranks(path) if path.suffix == ".tiktoken" else Tokenizer.from_file(str(path))
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -71,6 +75,10 @@ class Vocabulary:
             raise ValueError(f"{name} isn't byte-level BPE with the standard split pattern")
         return cls(definition, max(tokenizer.get_vocab().values()) + 1)
 
+    def without_special_tokens(self) -> "Vocabulary":
+        """The same vocabulary, but reading the strings of its special tokens as plain text."""
+        return Vocabulary(json.dumps(json.loads(self.definition) | {"added_tokens": []}), self.size)
+
 
 def _from_ranks(path: Path) -> Tokenizer:
     """Under ranks, any two tokens merge if they spell a third, and the lowest-ranked result goes first."""
@@ -107,22 +115,20 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._size = vocabulary.size
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._forget()
+        self._tokenize = self._tokenizer.model.tokenize
+        self._cache = pretokens.PieceCache(self._encode_piece, vocabulary.size, CACHE_SLOT_BITS, CACHE_IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
-        pieces, text_bounds = pretokens.cut(texts)
-        starts, counts = self._locate(pieces, pretokens.keys_of(pieces))
-        return self._ids.take(ranges(starts, counts)).astype(np.int32), bounds_of(counts)[text_bounds]
+        return self._cache.ids(*pretokens.cut(texts))
 
     def count(self, pieces: pa.Array, keys: np.ndarray) -> np.ndarray:
         """The number of ids of each piece."""
-        return self._locate(pieces, keys)[1]
+        return self._cache.counts(pieces, keys)
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The bytes of each run of ids. Tokens are joined as bytes, which reunites split characters."""
-        data, token_bounds = flat_bytes(self.token_bytes.take(ids))
-        return binary_array(data, token_bounds[bounds]).cast(pa.binary())
+        return joined_tokens(self.token_bytes, ids, bounds).cast(pa.binary())
 
     @cached_property
     def token_bytes(self) -> pa.Array:
@@ -134,40 +140,11 @@ class Encoder:
             tokens[number] = token.content.encode()
         return pa.array(tokens, pa.large_binary())
 
-    def _locate(self, pieces: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each piece's ids start in the cache, and how many they are."""
-        if not self._places.room or self._used > CACHE_IDS:
-            self._forget()
-        places = self._places.find(keys)
-        missed = np.flatnonzero(places < 0)
-        if len(missed):
-            distinct = pieces.take(missed).dictionary_encode()
-            places[missed] = self._learn(distinct.dictionary)[distinct.indices.to_numpy()]
-        return places >> 32, places & 0xFFFFFFFF
-
-    def _learn(self, pieces: pa.Array) -> np.ndarray:
-        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
-        encoded = []
-        for piece in pieces.to_numpy(zero_copy_only=False):
-            text = piece.decode(errors="replace")
-            if _PLAIN_WORD.fullmatch(text):
-                encoded.append([token.id for token in tokenize(to_characters(piece))])
-            else:
-                encoded.append(encode(text, add_special_tokens=False).ids)
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        bounds = self._used + bounds_of(counts)
-        if bounds[-1] > len(self._ids):
-            self._ids = np.resize(self._ids, bounds[-1] * 3 // 2)
-        self._ids[self._used : bounds[-1]] = np.fromiter(chain.from_iterable(encoded), np.int32)
-        self._used = bounds[-1]
-        places = bounds[:-1] << 32 | counts
-        self._places.add(pretokens.keys_of(pieces), places)
-        return places
-
-    def _forget(self) -> None:
-        self._places = pretokens.PieceTable(CACHE_SLOT_BITS, np.int64)
-        self._ids = np.zeros(1, np.min_scalar_type(self._size - 1))
-        self._used = 0
+    def _encode_piece(self, piece: bytes) -> list[int]:
+        text = piece.decode(errors="replace")
+        if _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in self._tokenize(to_characters(piece))]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=1)
