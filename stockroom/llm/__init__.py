@@ -1,14 +1,17 @@
 """Preparing text for language-model training. Nothing else in the library imports this package.
 
-``toxicity``      a subword classifier, and a filter on its score
-``exact_dedup``   groups of identical texts
-``simhash``       groups of nearly identical texts
-``mixing``        repeating and sampling documents until sources reach their shares
-``bpe``           byte-level BPE ids with offsets, and their decoding
-``token_counts``  the number of tokens of every text
-``token_files``   bit-packed token files with random access
-``chat``          conversations rendered by a template, with turn and loss spans
-``warc``          web archives, written with revisit records and read in parallel
-``neighbours``    nearest vectors through graph indexes
-``queries``       each of these as a job on a folder of tables
+``toxicity``         a subword classifier, and a filter on its score
+``exact_dedup``      groups of identical texts
+``simhash``          groups of nearly identical texts
+``mixing``           repeating and sampling documents until sources reach their shares
+``bpe``              byte-level BPE ids with offsets, and their decoding
+``sentence_pieces``  SentencePiece ids, and their decoding
+``alignment``        how the tokens of two tokenizers line up, and which ids go together
+``token_counts``     the number of tokens of every text
+``token_files``      bit-packed token files with random access
+``chat``             conversations rendered by a template, with turn and loss spans
+``prefix_trie``      the leading turns that conversations share
+``warc``             web archives, written with revisit records and read in parallel
+``neighbours``       nearest vectors through graph indexes
+``queries``          each of these as a job on a folder of tables
 """

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stockroom import storage
+from stockroom.llm.alignment import TokenizerPair, count_linked_pairs, score_links
 from stockroom.llm.batches import batches_of, rows_of, text_or_empty
 from stockroom.llm.bpe import encode_texts
 from stockroom.llm.chat import InstructTemplate, format_conversations
 from stockroom.llm.exact_dedup import find_exact_duplicates
 from stockroom.llm.mixing import mix_sources
 from stockroom.llm.neighbours import build_index, search_index
+from stockroom.llm.prefix_trie import PrefixTrie
+from stockroom.llm.sentence_pieces import PieceModel, encode_pieces
 from stockroom.llm.simhash import find_near_duplicates
 from stockroom.llm.token_counts import count_tokens
 from stockroom.llm.token_files import TokenFiles, write_token_files
@@ -30,6 +33,7 @@ from stockroom.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 END_ID = 2
 TOKEN_LIMIT = 512
 KEEP = "largest"
@@ -49,6 +53,9 @@ _CHAT_DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_END_DIGESTS = pa.schema({"node": pa.binary(), "ends_sha256": pa.string()})
+# The ids that end at a node are listed in runs of up to 2 to the power of this.
+_RUN_BITS = 12
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
@@ -165,3 +172,56 @@ def packed_documents(spark: SparkSession, data_dir: str, output_dir: str | None
     stored = TokenFiles.open(spark, folder).read(as_bytes=True)
     n_tokens = (F.octet_length("ids") / 4).cast("bigint")
     return stored.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document by a SentencePiece model, between its begin and end id, and decode it again."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_pieces(docs, PieceModel.load(PIECES_FILE), with_ends=True, round_trip=True, as_bytes=True).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def trie_digests(trie: PrefixTrie) -> DataFrame:
+    """Every node with its counts, and a digest of the ids of the conversations that end at it.
+
+    A digest is sequential. So a node's ids are sorted and spelled out in bounded runs, in parallel, and only
+    the finished runs stream through one task.
+    """
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for node, runs in groupby(rows_of(batches), itemgetter(0)):
+            digest = hashlib.sha256(next(runs)[1].encode())
+            for _, listing in runs:
+                digest.update(f",{listing}".encode())
+            yield node, digest.hexdigest()
+
+    listing = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
+    runs = trie.ends.groupBy("node", F.shiftright("conv_id", _RUN_BITS).alias("run")).agg(listing.alias("listing"))
+    ends = runs.repartition("node").sortWithinPartitions("node", "run").drop("run").mapInArrow(
+        lambda batches: batches_of(digests(batches), _END_DIGESTS), from_arrow_schema(_END_DIGESTS)
+    )
+    return trie.nodes.join(ends, "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    docs, tokenizers = read_table(spark, data_dir, "documents"), TokenizerPair.load(TOKENIZER_FILE, PIECES_FILE)
+
+    def digest(listing: Column) -> Column:
+        return F.when(listing == "", "").otherwise(F.sha2(listing, 256))
+
+    scored = score_links(docs, tokenizers, count_linked_pairs(docs, tokenizers), keep_groups_as=digest)
+    return scored.drop("n_overlaps").withColumnRenamed("groups", "groups_sha256")
