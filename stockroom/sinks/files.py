@@ -1,17 +1,30 @@
-"""Plain output folders. Each write replaces the folder's content, so a rerun adds nothing twice."""
+"""Plain output folders. Each write replaces the folder as a whole, so a rerun adds nothing twice.
+
+The rows are written beside it and then switched in, so a write that fails leaves the earlier content.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from stockroom import storage
 from stockroom.operators.documents import JSON_OPTIONS
+from stockroom.sinks.publication import Publication
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet and return a scan of what was written."""
-    rows.write.mode("overwrite").parquet(path)
+    _replace(rows, path, rows.write.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per line, without null fields, and return a scan of what was written."""
-    rows.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+    _replace(rows, path, rows.write.options(**JSON_OPTIONS).json)
     return rows.sparkSession.read.schema(rows.schema).json(path)
+
+
+def _replace(rows: DataFrame, path: str, write: Callable[[str], None]) -> None:
+    folder, name = storage.split(rows.sparkSession, path)
+    with Publication(rows.sparkSession, folder, [name]).replacing() as drafts:
+        write(drafts[name])

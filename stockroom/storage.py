@@ -5,11 +5,13 @@ Everything goes through Hadoop's file system layer, so a path means the same her
 """
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +19,9 @@ from pyspark.sql import functions as F
 
 SHARED_ROOT_SETTING = "spark.checkpoint.dir"
 
+# The tables stored so far within the innermost ``passing_tables`` block of this thread, if any.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 
 class OverlapError(ValueError):
     """Writing a job's output would destroy its input."""
@@ -33,17 +38,34 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def split(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The absolute form of the folder that a path lies in, and its name there."""
+    folder, _, name = qualify(spark, path).rpartition("/")
+    return f"{folder}/", name
+
+
+def literal(path: str) -> str:
+    """A pattern that matches just this path, whatever characters it has."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, in order."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, which may hold wildcards, names anything."""
     file_system, location = _locate(spark, pattern)
     return bool(file_system.globStatus(location))
 
 
-def require_outside(spark: SparkSession, path: str, *outputs: str) -> None:
-    """Refuse to go on if replacing one of the output folders would destroy what lies at ``path``."""
-    for output in outputs:
-        if join(qualify(spark, path), "").startswith(join(qualify(spark, output), "")):
-            raise OverlapError(f"The job replaces {output}, so its source and its tables can't lie inside it")
+def require_outside(spark: SparkSession, path: str, *folders: str) -> None:
+    """Refuse to go on if ``path`` lies in a folder that the job replaces, or reads all of."""
+    for folder in folders:
+        if join(qualify(spark, path), "").startswith(join(qualify(spark, folder), "")):
+            raise OverlapError(f"{path} can't lie inside {folder}, which the job reads or replaces as a whole")
 
 
 def size(spark: SparkSession, path: str) -> int:
@@ -58,6 +80,14 @@ def discard(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path at which there is nothing yet."""
+    file_system, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_locate(spark, path)[1], target):
+        raise OSError(f"Couldn't move {path} to {new_path}")
+
+
 def new_output(spark: SparkSession, path: str) -> str:
     """The absolute form of a folder that a job is about to fill. It is an error if it holds anything."""
     if exists(spark, join(path, "*")):
@@ -148,7 +178,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     columnar and has a known size, so later steps read only the columns they need and Spark can
     check whether it is small enough to broadcast.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, purpose), rows.sparkSession)
+    path = scratch_folder(rows.sparkSession, purpose)
+    if (stored := _passing.get()) is not None:
+        stored.append(path)
+    return store(rows, path, rows.sparkSession)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` stores within a block as soon as the block ends."""
+    stored = []
+    outer = _passing.set(stored)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for path in stored:
+            discard(spark, path)
 
 
 def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
@@ -162,12 +208,13 @@ def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like ``materialize``, but read in the given session and removed when the block ends."""
     path = fresh_folder(spark, "staged")
     try:
-        yield _store(rows, path, spark)
+        yield store(rows, path, spark)
     finally:
         discard(spark, path)
 
 
-def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+def store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    """Write rows to a new or empty folder, and return a scan of them in the given session."""
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
