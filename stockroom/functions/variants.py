@@ -49,7 +49,12 @@ def elements(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """One of string, number, boolean, null, array and object; SQL null for an absent value."""
-    return F.try_element_at(F.expr(_JSON_TYPES), F.left(F.schema_of_variant(value), F.lit(3)))
+    return json_type_of(F.schema_of_variant(value))
+
+
+def json_type_of(variant_type: Column) -> Column:
+    """``json_type`` from a value's ``schema_of_variant``, which is costly enough to compute only once."""
+    return F.try_element_at(F.expr(_JSON_TYPES), F.left(variant_type, F.lit(3)))
 
 
 def is_string(value: Column) -> Column:
@@ -64,7 +69,12 @@ def is_number(value: Column) -> Column:
 
 def is_integer(value: Column) -> Column:
     """Whether a number was written without a fraction or an exponent; 4.0 was not."""
-    return F.schema_of_variant(value).rlike(f"^({_INTEGER})$")
+    return is_integer_type(F.schema_of_variant(value))
+
+
+def is_integer_type(variant_type: Column) -> Column:
+    """``is_integer`` from a value's ``schema_of_variant``."""
+    return variant_type.rlike(f"^({_INTEGER})$")
 
 
 def as_string(value: Column) -> Column:

@@ -1,141 +1,183 @@
-"""The collection's validator: required fields, types and minimums, checked on JSON text."""
+"""Checking JSON text against a document store's validator, as the store would."""
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from stockroom.functions import variants
 from stockroom.functions.numbers import INT_MAX, INT_MIN
 from stockroom.functions.planning import once
 from stockroom.functions.text import labels_that_apply
 from stockroom.functions.times import parse_utc_date_time
-
-
-@dataclass(frozen=True)
-class Rule:
-    """What a document must satisfy at one dotted path. Undeclared fields are free."""
-
-    path: str
-    type: str
-    required: bool = True
-    minimum: int | None = None
-
-    @property
-    def parent(self) -> str:
-        """The path of the object that holds this field; empty at the top."""
-        return self.path.rpartition(".")[0]
-
+from stockroom.operators.json_schema import NUMBERS, RULE_TYPE, SIZE_KEYWORDS, Validator
+from stockroom.schema import DOCUMENT_SCHEMA, ID_COLUMNS, STOCK_FIELDS
 
 # The declared shape of an inventory document.
-INVENTORY_RULES = (
-    Rule("_id", "string"),
-    Rule("inventory_id", "string"),
-    Rule("product_id", "string"),
-    Rule("warehouse_id", "string"),
-    Rule("stock", "object"),
-    Rule("stock.available", "int", minimum=0),
-    Rule("stock.reserved", "int", minimum=0),
-    Rule("stock.damaged", "int", minimum=0),
-    Rule("stock.reorder_level", "int", minimum=0),
-    Rule("last_updated", "string"),
-    Rule("batch_number", "string", required=False),
-    Rule("pipeline_loaded_at", "date", required=False),
+INVENTORY_VALIDATOR = json.dumps(
+    {
+        "bsonType": "object",
+        "required": ["_id", *ID_COLUMNS, "stock", "last_updated"],
+        "properties": {
+            **{name: {"bsonType": "string"} for name in ("_id", *ID_COLUMNS, "last_updated", "batch_number")},
+            "stock": {
+                "bsonType": "object",
+                "required": STOCK_FIELDS,
+                "properties": {name: {"bsonType": "int", "minimum": 0} for name in STOCK_FIELDS},
+            },
+            "pipeline_loaded_at": {"bsonType": "date"},
+        },
+    }
 )
 
 NOT_AN_OBJECT = "not_an_object"
 MISSING = "missing"
 WRONG_TYPE = "wrong_type"
 BELOW_MINIMUM = "below_minimum"
-
-# The one rule that text which is no JSON object is held to.
-_WHOLE = Rule("$", "object")
-_RULE_SCHEMA = "path string, type string, required boolean, minimum bigint"
+WHOLE_DOCUMENT = "$"
 
 
 def extended_date(value: Column) -> Column:
     """The instant of an Extended JSON date, an object whose only field is ``$date``; else null."""
     time = parse_utc_date_time(variants.as_string(variants.field(value, "$date")))
-    return F.when(F.size(variants.fields(value)) == 1, time)
+    return F.when(variants.field(value, "$date").isNotNull() & (F.size(variants.fields(value)) == 1), time)
 
 
-def stored_type(value: Column) -> Column:
-    """The type that a document store would give a JSON value; null if the value is absent."""
-    json_type = variants.json_type(value)
+def stored_type(value: Column, variant_type: Column) -> Column:
+    """The type that a document store would give a JSON value, from its ``schema_of_variant``; null if absent."""
+    json_type = variants.json_type_of(variant_type)
     integer_type = F.when(value.try_cast("double").between(INT_MIN, INT_MAX), "int").otherwise("long")
     return (
-        F.when(json_type == "number", F.when(variants.is_integer(value), integer_type).otherwise("double"))
+        F.when(json_type == "number", F.when(variants.is_integer_type(variant_type), integer_type).otherwise("double"))
         .when((json_type == "object") & extended_date(value).isNotNull(), "date")
         .otherwise(F.when(json_type == "boolean", "bool").otherwise(json_type))
     )
 
 
-def find_violations(offered: DataFrame, column: str, *keep: str, rules: Sequence[Rule] = INVENTORY_RULES) -> DataFrame:
-    """Check the JSON text in ``column`` against the rules, parsing it once and shuffling nothing.
+def find_violations(offered: DataFrame, column: str, *keep: str, validator: str = INVENTORY_VALIDATOR) -> DataFrame:
+    """Check the JSON text in ``column`` against a ``$jsonSchema``, parsing it once and shuffling nothing.
+
+    One row per violation: the columns to keep, the ``path`` of field names and array positions, the broken
+    ``keyword``, the ``problem`` in the inventory's own words, the ``expected`` and ``actual`` type, the ``value``
+    if it is out of range, and the ``document_id`` if ``_id`` is a string.
 
-    One row per violation: the columns to keep, ``path``, ``problem``, the ``expected`` and ``actual``
-    type, the ``value`` if it is too low, and the ``document_id`` if ``_id`` is a string. Text that
-    is no whole object has just that violation, and fields are only checked inside an object.
+    Keywords apply independently, each to the kind of value that it is about. Text that is no whole object
+    has just that violation. A validator that can't be applied in full raises a ``ValidatorError`` at once.
     """
-    rule, actual, number = F.col("rule"), F.col("actual"), F.col("found").try_cast("double")
-    is_whole = rule["path"] == _WHOLE.path
-    is_inside_object = ~rule["path"].contains(".") | (variants.json_type(F.col("holder")) == "object")
-    problems = {
-        NOT_AN_OBJECT: is_whole,
-        MISSING: ~is_whole & actual.isNull() & rule["required"] & is_inside_object,
-        WRONG_TYPE: actual != rule["type"],
-        BELOW_MINIMUM: actual.isin("int", "long", "double") & (number < rule["minimum"]),
-    }
-    faulty = _pair_with_rules(offered, column, keep, rules).where(reduce(or_, problems.values()))
-    return faulty.withColumn("problem", F.explode(labels_that_apply(problems))).select(
-        *keep,
-        rule["path"].alias("path"),
-        "problem",
-        rule["type"].alias("expected"),
-        "actual",
-        F.when(F.col("problem") == BELOW_MINIMUM, number).alias("value"),
-        "document_id",
+    compiled = Validator(validator)
+    rules = F.from_json(F.lit(compiled.to_json()), f"array<{RULE_TYPE}>")
+    rule = F.get(rules, "rule")
+    places = _whole_documents(offered, column, keep)
+    for depth in range(compiled.depth):
+        places = _with_places_below(places, rule, depth, compiled.keywords)
+
+    broken = _broken_keywords(rule, compiled.keywords)
+    keyword, actual = F.col("keyword"), F.col("actual")
+    problem = (
+        F.when(actual == NOT_AN_OBJECT, NOT_AN_OBJECT)
+        .when(keyword == "required", MISSING)
+        .when(keyword == "bsonType", WRONG_TYPE)
+        .when(keyword == "minimum", BELOW_MINIMUM)
+        .otherwise(keyword)
+    )
+    faulty = places.where(reduce(or_, broken.values()))
+    return faulty.withColumn("keyword", F.explode(labels_that_apply(broken))).select(
+        *(F.col("kept")[name].alias(name) for name in keep),
+        F.coalesce("path", F.lit(WHOLE_DOCUMENT)).alias("path"),
+        F.when(keyword == "bsonType", rule["type_keyword"]).otherwise(keyword).alias("keyword"),
+        problem.alias("problem"),
+        rule["declared_type"].alias("expected"),
+        F.nullif(actual, F.lit(NOT_AN_OBJECT)).alias("actual"),
+        F.when(keyword.isin("minimum", "maximum"), F.col("found").try_cast("double")).alias("value"),
+        F.col("kept")["_document_id"].alias("document_id"),
     )
 
 
 def typed_document(document: Column) -> list[Column]:
     """The columns of an inventory document that has passed validation."""
 
-    def column(rule: Rule) -> Column:
-        value = variants.field(document, *rule.path.split("."))
-        if rule.type == "object":
-            inside = [r for r in INVENTORY_RULES if r.parent == rule.path]
-            typed = F.struct(*map(column, inside))
+    def column(field: StructField, *above: str) -> Column:
+        value = variants.field(document, *above, field.name)
+        if isinstance(field.dataType, StructType):
+            typed = F.struct(*(column(inner, *above, field.name) for inner in field.dataType))
         else:
-            typed = extended_date(value) if rule.type == "date" else value.try_cast(rule.type)
-        return typed.alias(rule.path.rpartition(".")[2])
-
-    return [column(rule) for rule in INVENTORY_RULES if not rule.parent]
-
-
-def _pair_with_rules(offered: DataFrame, column: str, keep: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
-    """One row per document and ``rule``, so that one small expression can check them all.
-
-    It has the value ``found`` at the rule's path, its ``actual`` type, and the ``holder`` one level up.
-    """
-    document = F.col("document")
-
-    def value_at(path: str) -> Column:
-        return variants.field(document, *path.split(".")) if path else F.lit(None).cast("variant")
+            typed = extended_date(value) if field.dataType == TimestampType() else value.try_cast(field.dataType)
+        return typed.alias(field.name)
+
+    return [column(field) for field in StructType.fromDDL(DOCUMENT_SCHEMA)]
+
+
+def _whole_documents(offered: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
+    """A place is a row with the number of its ``rule``, its ``path``, the value ``found`` and its ``actual`` type."""
+    found = F.col("_document")
+    parsed = F.when(variants.opens_object(F.col(column)), variants.parse(F.col(column)))
+    document_id = variants.as_string(variants.field(found, "_id")).alias("_document_id")
+    return offered.select(*keep, once(parsed).alias("_document")).select(
+        F.struct(*keep, document_id).alias("kept"),
+        F.lit(0).alias("rule"),
+        F.lit(None).cast("string").alias("path"),
+        found.alias("found"),
+        F.when(found.isNull(), NOT_AN_OBJECT).otherwise("object").alias("actual"),
+    )
 
-    def entry(rule: Rule, path: str) -> Column:
-        declared = F.from_json(F.lit(json.dumps(asdict(rule))), _RULE_SCHEMA)
-        return F.struct(declared.alias("rule"), value_at(path).alias("found"), value_at(rule.parent).alias("holder"))
 
-    is_object = document.isNotNull() & variants.opens_object(F.col(column))
-    entries = F.when(is_object, F.array(*(entry(rule, rule.path) for rule in rules)))
-    return (
-        offered.select(*keep, column, once(variants.parse(F.col(column))).alias("document"))
-        .withColumn("document_id", variants.as_string(value_at("_id")))
-        .select(*keep, "document_id", F.inline(entries.otherwise(F.array(entry(_WHOLE, "")))))
-        .select("*", once(stored_type(F.col("found"))).alias("actual"))
-    )
+def _with_places_below(places: DataFrame, rule: Column, depth: int, keywords: set[str]) -> DataFrame:
+    """The same places, and those that the rules name directly below the ones at a depth."""
+    found, members = F.col("found"), F.col("members")
+
+    def place(number: Column, path: Column, value: Column, known_type: Column) -> Column:
+        return F.struct(number.alias("rule"), path.alias("path"), value.alias("found"), known_type.alias("known"))
+
+    def below(number: Column, step: Column, value: Column) -> Column:
+        return place(number, F.concat_ws(".", "path", step), value, F.lit(None).cast("string"))
+
+    def is_open(kind: str) -> Column:
+        return (F.col("actual") == kind) & (rule["depth"] == depth)
+
+    itself = F.array(place(F.col("rule"), F.col("path"), found, F.col("actual")))
+    declared = F.transform(rule["fields"], lambda f: below(f["rule"], f["name"], F.try_element_at(members, f["name"])))
+    more = [F.when(members.isNotNull(), declared)]
+    if "additionalProperties" in keywords:
+        others = F.map_entries(F.map_filter(members, lambda name, _: ~F.array_contains(rule["fields"]["name"], name)))
+        undeclared = F.transform(others, lambda entry: below(rule["other_fields"], entry["key"], entry["value"]))
+        more.append(F.when(rule["other_fields"].isNotNull(), undeclared))
+    if "items" in keywords:
+        items = F.transform(variants.elements(found), lambda item, at: below(rule["items"], at, item))
+        more.append(F.when(is_open("array") & rule["items"].isNotNull(), items))
+
+    opened = places.select("*", once(F.when(is_open("object"), variants.fields(found))).alias("members"))
+    listed = opened.select("kept", F.inline(F.concat(itself, *(F.coalesce(some, F.array()) for some in more))))
+    described = listed.select("*", once(F.when(F.isnull("known"), F.schema_of_variant(found))).alias("variant_type"))
+    actual = F.coalesce("known", stored_type(found, F.col("variant_type")))
+    return described.select("kept", "rule", "path", "found", once(actual).alias("actual"))
+
+
+def _broken_keywords(rule: Column, keywords: set[str]) -> dict[str, Column]:
+    """For each keyword that a validator uses, whether a place breaks it. Null means that it doesn't."""
+    found, actual = F.col("found"), F.col("actual")
+    exact = F.struct(found.try_cast("double").alias("near"), found.try_cast("decimal(38,18)").alias("exact"))
+    number, text = F.when(actual.isin(*NUMBERS), exact), F.when(actual == "string", found.cast("string"))
+    broken = {"required": actual.isNull() & rule["is_required"], "bsonType": ~F.array_contains(rule["types"], actual)}
+    for bound, is_beyond in (("minimum", number < rule["minimum"]), ("maximum", number > rule["maximum"])):
+        if bound in keywords:
+            broken[bound] = is_beyond | rule[f"excludes_{bound}"] & (number == rule[bound])
+    for keyword in sorted(keywords.intersection(SIZE_KEYWORDS)):
+        limit = F.try_element_at(rule["sizes"], F.lit(keyword))
+        size = F.length(text) if keyword.endswith("Length") else F.array_size(variants.elements(found))
+        broken[keyword] = limit > size if keyword.startswith("min") else limit < size
+    if "pattern" in keywords:
+        broken["pattern"] = ~F.rlike(text, rule["pattern"])
+    if "additionalProperties" in keywords:
+        broken["additionalProperties"] = rule["is_forbidden"] & actual.isNotNull()
+    if "enum" in keywords:
+        is_member = (
+            F.when(actual == "string", F.array_contains(rule["enum_strings"], text))
+            .when(actual.isin(*NUMBERS), F.array_contains(rule["enum_numbers"], number))
+            .otherwise(F.exists(rule["enum_others"], lambda other: F.to_json(F.parse_json(other)) == F.to_json(found)))
+        )
+        broken["enum"] = found.isNotNull() & ~is_member
+    return broken

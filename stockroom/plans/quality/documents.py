@@ -1,4 +1,6 @@
-"""How documents break the collection's validator: those that others offer, and those stored."""
+"""How documents break a collection's validator: those that others offer, and those stored."""
+
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,40 @@ from stockroom.operators import validation
 from stockroom.operators.documents import json_text
 from stockroom.sources.tables import read_table
 
+# A validator that is proposed for the product collection.
+PRODUCT_VALIDATOR = json.dumps(
+    {
+        "required": ["_id", "name", "price"],
+        "properties": {
+            "name": {"bsonType": "string"},
+            "image_url": {"bsonType": "string"},
+            "price": {"bsonType": ["int", "long", "double"], "minimum": 200},
+            "sizes": {"bsonType": "array", "items": {"enum": ["S", "M", "L", "XL"]}},
+            "care": {
+                "bsonType": "object",
+                "required": ["iron", "wash_c"],
+                "properties": {"iron": {"bsonType": "bool"}, "wash_c": {"bsonType": "int", "minimum": 40}},
+            },
+        },
+    }
+)
+
+
+def validator_dry_run(
+    spark: SparkSession,
+    data_dir: str,
+    inventory_validator: str = validation.INVENTORY_VALIDATOR,
+    product_validator: str = PRODUCT_VALIDATOR,
+) -> DataFrame:
+    """List all that two validators, given as JSON text, would refuse in the offered and the exported documents."""
+
+    def refusals(collection: str, table: str, key: str, validator: str) -> DataFrame:
+        found = validation.find_violations(read_table(spark, data_dir, table), "doc", key, validator=validator)
+        return found.select(F.lit(collection).alias("collection"), F.col(key).alias("row_no"), "path", "keyword")
+
+    inventory = refusals("inventory", "incoming_docs", "doc_no", inventory_validator)
+    return inventory.union(refusals("products", "product_exports", "export_no", product_validator))
+
 
 def validate_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the required fields that each offered document lacks, or that it is no object at all."""
