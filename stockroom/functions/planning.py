@@ -1,8 +1,8 @@
-"""Two ways of phrasing a query that save Spark a lot of work."""
+"""Ways of phrasing and sizing a query that save Spark a lot of work."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,3 +23,13 @@ def sort_hash(keys: Sequence[str]) -> Column:
     would need the whole rows, and with a hash in front hardly any does.
     """
     return F.hash(*keys)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with. For a scan it comes from the sizes of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def may_broadcast(rows: DataFrame) -> bool:
+    """Whether rows are within the session's limit for a broadcast."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.numbers import ceil_div
-from stockroom.functions.planning import sort_hash
+from stockroom.functions.planning import may_broadcast, sort_hash
 
 # Each side of a tile holds about this many rows.
 TILE_ROWS = 256
+# A stream's hot key is spread over so many tasks.
+SALTS = 16
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,6 +29,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return joined.drop("_key_hash")
 
 
+def stream_lookup(events: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner ``lookup`` inside a stateful stream, where Spark turns adaptive execution off.
+
+    A dimension that is too large to broadcast is copied for each of some salts instead, and a column of the
+    events that varies within a key picks the copy.
+    """
+    if may_broadcast(dimension):
+        return events.join(F.broadcast(dimension), keys)
+    salted = events.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: tuple[str, str]) -> DataFrame:
     """Inner join for keys that have many rows on both sides and whose matches are all wanted.
 

@@ -1,5 +1,7 @@
 """Replace-or-insert by key. Both sides hold a key at most once, and never a null one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +25,19 @@ def merge(stored: DataFrame, incoming: DataFrame, key: str, on_match: Column, *k
     of ``on_match``, an expression over the structs of ``pair_up``; where that is skipped, the stored
     row stays. ``keep`` adds further expressions over those structs to the result.
     """
+    return decide(pair_up(stored, incoming, key), stored.columns, on_match, *keep)
+
+
+def decide(pairs: DataFrame, columns: Sequence[str], on_match: Column, *keep: Column) -> DataFrame:
+    """``merge`` for rows that are paired up already."""
     action = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("incoming").isNull(), "kept")
         .otherwise(on_match)
     )
-    decided = pair_up(stored, incoming, key).withColumn("action", action)
+    decided = pairs.withColumn("action", action)
     winner = F.when(F.col("action").isin("kept", "skipped"), F.col("stored")).otherwise(F.col("incoming"))
-    return decided.select(*(winner[name].alias(name) for name in stored.columns), "action", *keep)
+    return decided.select(*(winner[name].alias(name) for name in columns), "action", *keep)
 
 
 def change_counts(stored: DataFrame, incoming: DataFrame, key: str, *more: Column) -> DataFrame:

@@ -7,20 +7,24 @@ seeing the version before. There may be many readers, but only one writer at a t
 """
 
 import json
+import re
+import threading
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from stockroom import storage
-from stockroom.functions.planning import sort_hash
+from stockroom.functions.planning import estimated_bytes, sort_hash
+from stockroom.sinks.buckets import bucket_of, read_bucketed, write_bucketed
 
 # Bounds the list of touched buckets that a lookup collects. Beyond it, buckets grow instead.
 MAX_BUCKETS = 8192
+MAX_CHANGES = 16
 
 
 @dataclass(frozen=True)
@@ -32,7 +36,7 @@ class Version:
     changes: Sequence[str] = ()
     #: The last load or stream batch that this version includes.
     progress: int | None = None
-    #: How many folders the snapshot is split into, by a hash of the key.
+    #: How many of Spark's buckets the snapshot is split into by the key. One means that it isn't.
     buckets: int = 1
 
     @property
@@ -47,8 +51,10 @@ class VersionedTable:
     """A keyed table with atomic replaces and upserts, and a record of how far loading has come.
 
     An upsert writes only the changed rows. After ``max_changes`` of them the table is rewritten as
-    one snapshot, which keeps reading cheap. A snapshot is split into buckets of about ``bucket_bytes``,
-    so that looking up a few keys reads only a few of them.
+    one snapshot, which keeps reading cheap; without such a limit, that is left to ``compact``.
+
+    A snapshot is split into Spark's buckets, of about ``bucket_bytes``. Spark joins them by the key where
+    they lie, and looking up a few keys reads only a few of them.
 
     The last ``kept_versions`` versions stay readable. A writer removes the folders that it wrote itself
     once none of those needs them; what earlier runs left behind is listed by ``expired_folders``.
@@ -60,7 +66,7 @@ class VersionedTable:
         path: str,
         key: str,
         schema: str,
-        max_changes: int = 16,
+        max_changes: int | None = MAX_CHANGES,
         kept_versions: int = 32,
         bucket_bytes: int = 64 << 20,
     ):
@@ -74,6 +80,7 @@ class VersionedTable:
         self._last_seen: int | None = None
         # The folders that this writer made, with the last version that needs each.
         self._own_folders: dict[str, int] = {}
+        self._committing = threading.Lock()
 
     def version(self, number: int | None = None) -> Version:
         """The given version, or else the newest. Version 0 is the empty table."""
@@ -91,19 +98,42 @@ class VersionedTable:
             return snapshot
         changes = self._aged(map(self._scan, version.changes))
         untouched = snapshot.join(changes.select(self.key), self.key, "left_anti")
-        return self._newest(changes).unionByName(untouched)
+        newest = self._newest(changes) if len(version.changes) > 1 else changes.drop("_age")
+        return newest.unionByName(untouched)
 
     def read_keys(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
         """Only the rows whose keys occur in ``keys``.
 
-        If that is a small stored table, Spark broadcasts it, and nothing else here is shuffled.
+        The keys go to the buckets, or are broadcast if they are a small stored table. Only the matches move on.
         """
         version = version or self.version()
-        touched = None
-        if version.buckets > 1:
-            touched = [row[0] for row in keys.select(self._bucket(version.buckets)).distinct().collect()]
-        parts = self._aged([self._scan(version.snapshot, touched), *map(self._scan, version.changes)])
-        return self._newest(parts.join(keys.select(self.key), self.key, "left_semi"))
+        parts = [part.join(keys.select(self.key), self.key, "left_semi") for part in self._parts_for(keys, version)]
+        return self._newest(self._aged(parts))
+
+    def with_stored(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add the struct ``stored``, with the given columns of the row that has the same key; null if there is none.
+
+        It is for tables with one row per key. Only the named columns are read. Once the table is in buckets,
+        ``rows`` are shuffled to them once and the stored side stays where it is.
+        """
+        parts = self._parts_for(rows, self.version())
+        names = [f"_stored_{age}" for age in range(len(parts))]
+        for name, part in zip(names, reversed(parts)):
+            rows = rows.join(part.select(self.key, F.struct(*columns).alias(name)), self.key, "left")
+        return rows.withColumn("stored", F.coalesce(*names)).drop(*names)
+
+    def make_room(self, rows: DataFrame) -> Version:
+        """Get ready to load a stored table, and return the version to load it into.
+
+        If the two together call for buckets, or for more than twice as many as there are, the table is
+        rewritten first. That is the only time at which a load shuffles it.
+        """
+        version = self.version()
+        buckets = self._buckets_for(version, estimated_bytes(rows))
+        if buckets == 1 or version.buckets > 1 and buckets <= 2 * version.buckets:
+            return version
+        snapshot = self._write(self.read(version), buckets)
+        return self._commit(Version(version.number + 1, snapshot, (), version.progress, buckets))
 
     def adopt(self, parquet_path: str) -> None:
         """Start from existing Parquet data without copying it, unless the table has begun already.
@@ -125,9 +155,26 @@ class VersionedTable:
         number = self.version().number + 1
         self._commit(self._snapshot(number, self.read(version), version.progress, like=version))
 
-    def upsert(self, rows: DataFrame, progress: int | None = None) -> None:
-        """Replace all stored rows of each key that ``rows`` has, and insert the other keys."""
-        self._add_changes(self.version(), self._write(rows), progress)
+    def upsert(self, rows: DataFrame, progress: int | None = None, in_buckets: bool = False) -> None:
+        """Replace all stored rows of each key that ``rows`` has, and insert the other keys.
+
+        Rows that are many should go ``in_buckets`` like the snapshot's, so that no later join shuffles them.
+        """
+        folder = self._write(rows, self.version().buckets if in_buckets else 1)
+        with self._committing:
+            self._add_changes(self.version(), folder, progress)
+
+    def compact(self) -> None:
+        """Fold the upserts so far into a new snapshot. Another thread may go on with ``upsert`` meanwhile."""
+        base = self.version()
+        if not base.changes:
+            return
+        folded = self._snapshot(base.number, self.read(base), base.progress, like=base)
+        with self._committing:
+            now = self.version()
+            if now.snapshot == base.snapshot:
+                since = now.changes[len(base.changes) :]
+                self._commit(replace(folded, number=now.number + 1, changes=since, progress=now.progress))
 
     def upsert_in_steps(self, rows: DataFrame, column: str, steps: Sequence[int]) -> None:
         """One upsert for each step in turn, of the rows whose ``column`` has that value.
@@ -166,7 +213,7 @@ class VersionedTable:
         changes = (*current.changes, folder) if folder else current.changes
         progress = current.progress if progress is None else progress
         version = Version(current.number + 1, current.snapshot, changes, progress, current.buckets)
-        if len(changes) > self.max_changes:
+        if self.max_changes is not None and len(changes) > self.max_changes:
             version = self._snapshot(version.number, self.read(version), progress, like=version)
         return self._commit(version)
 
@@ -182,37 +229,45 @@ class VersionedTable:
 
     def _snapshot(self, number: int, rows: DataFrame, progress: int | None, like: Version) -> Version:
         """Write all rows, in as many buckets as a version of about their size calls for."""
-        size = sum(storage.size(self.spark, self._path_of(folder)) for folder in like.folders)
-        buckets = min(size // self.bucket_bytes + 1, MAX_BUCKETS)
+        buckets = self._buckets_for(like)
         return Version(number, self._write(rows, buckets), (), progress, buckets)
 
+    def _buckets_for(self, version: Version, more_bytes: int = 0) -> int:
+        size = more_bytes + sum(storage.size(self.spark, self._path_of(folder)) for folder in version.folders)
+        return max(min(size // self.bucket_bytes + 1, MAX_BUCKETS), version.buckets)
+
     def _write(self, rows: DataFrame, buckets: int = 1) -> str:
+        """A new data folder. The name of one in buckets ends in their number."""
         folder = self._new_folder()
-        writer = self._conform(rows).write
         if buckets > 1:
-            bucketed = self._conform(rows, self._bucket(buckets)).hint("rebalance", "_bucket")
-            writer = bucketed.write.partitionBy("_bucket")
-        writer.parquet(self._path_of(folder))
+            folder = f"{folder}-{buckets}"
+            write_bucketed(self._conform(rows), self._path_of(folder), self.key, buckets)
+        else:
+            self._conform(rows).write.parquet(self._path_of(folder))
         self._own_folders[folder] = self._newest_number()
         return folder
 
     def _conform(self, rows: DataFrame, *more) -> DataFrame:
         return rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema), *more)
 
-    def _bucket(self, buckets: int) -> Column:
-        key = F.col(self.key).cast(self.schema[self.key].dataType)
-        return F.pmod(F.hash(key), F.lit(buckets)).alias("_bucket")
+    def _parts_for(self, keys: DataFrame, version: Version) -> list[DataFrame]:
+        """Scans of a version's folders, oldest first, that leave out the buckets which none of the keys is in."""
+        touched = None
+        if version.buckets > 1:
+            bucket = bucket_of(F.col(self.key).cast(self.schema[self.key].dataType), version.buckets)
+            touched = [row[0] for row in keys.select(bucket).distinct().collect()]
+        return [self._scan(folder, touched) for folder in (version.snapshot, *version.changes)]
 
     def _path_of(self, folder: str) -> str:
         """The table's own folders are named relative to it, so that it can be moved."""
         return folder if ":" in folder else storage.join(self.path, folder)
 
-    def _scan(self, folder: str | None, buckets: Sequence[int] | None = None) -> DataFrame:
+    def _scan(self, folder: str | None, only: Sequence[int] | None = None) -> DataFrame:
         if folder is None:
             return no_rows(self.spark, self.schema)
-        schema = self.schema if buckets is None else StructType([*self.schema, StructField("_bucket", IntegerType())])
-        rows = self.spark.read.schema(schema).parquet(self._path_of(folder))
-        return (rows if buckets is None else rows.where(F.col("_bucket").isin(buckets))).select(self.schema.names)
+        if named := re.fullmatch(r"data/\w+-(\d+)", folder):
+            return read_bucketed(self.spark, self._path_of(folder), self.schema, self.key, int(named[1]), only)
+        return self.spark.read.schema(self.schema).parquet(self._path_of(folder)).select(self.schema.names)
 
     @staticmethod
     def _aged(parts: Iterable[DataFrame]) -> DataFrame:

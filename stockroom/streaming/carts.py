@@ -4,45 +4,59 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stockroom import storage
 from stockroom.functions.numbers import amount_or_zero, value_of
 from stockroom.functions.planning import sort_hash
 from stockroom.operators.carts import with_catalog
 from stockroom.operators.cleansing import valid_reports
-from stockroom.operators.joins import lookup
+from stockroom.operators.joins import lookup, stream_lookup
 from stockroom.operators.ordering import Ordering, RunningMax
 from stockroom.schema import AMOUNT, KEY
+from stockroom.sinks.table import MAX_CHANGES, VersionedTable
 from stockroom.sources.tables import read_table
 from stockroom.streaming.job import DistinctAddsJob, StreamJob, accumulate
 from stockroom.streaming.replay import replay_table
 
 
-class CartTotals(DistinctAddsJob):
-    """Keeps one row per cart with its lines and their total. Carts never expire."""
+class CartTotals(StreamJob):
+    """Keeps one row per cart with its lines and their total. Carts never expire.
+
+    The seen events and the totals live in Spark's state store, which a batch reads by key. It passes on the
+    carts that it changed, and those are added to ``totals`` without reading anything there, so a batch costs
+    what it changes. ``catch_up`` folds the changes together once they are many. Beside a query that runs on,
+    call ``totals.compact()`` from time to time.
+    """
+
+    OUTPUT_MODE = "update"
 
     def __init__(self, spark: SparkSession, output_dir: str, products: DataFrame):
         super().__init__(spark, output_dir)
-        self.products = products
-        self.totals = self.table(
-            "totals", "cart_id", f"cart_id bigint, line_count bigint, total {AMOUNT}, last_added_at timestamp"
+        self.prices = products.select(F.col("_id").alias("product_id"), F.col("price").cast(AMOUNT))
+        schema = f"cart_id bigint, line_count bigint, total {AMOUNT}, last_added_at timestamp"
+        self.totals = VersionedTable(spark, storage.join(output_dir, "totals"), "cart_id", schema, max_changes=None)
+
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        adds = stream.select("add_id", "cart_id", "product_id", "added_at").dropDuplicates(["add_id"])
+        carts = stream_lookup(adds, self.prices, ["product_id"], "add_id").groupBy("cart_id").agg(
+            F.count("*").alias("line_count"),
+            amount_or_zero(F.sum("price")).alias("total"),
+            F.max("added_at").alias("last_added_at"),
         )
+        return super().start(carts, **trigger)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = with_catalog(batch, self.products).select(
-            "cart_id",
-            F.lit(1).alias("line_count"),
-            F.col("price").alias("total"),
-            F.col("added_at").alias("last_added_at"),
-        )
-        accumulate(
-            self.totals,
-            lines,
-            batch_id,
-            F.sum("line_count").alias("line_count"),
-            amount_or_zero(F.sum("total")).alias("total"),
-            F.max("last_added_at").alias("last_added_at"),
-        )
+        if self.totals.version().includes(batch_id):
+            # The table has this batch from before a stop, but Spark saves its state only if it is computed.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            self.totals.upsert(batch, batch_id)
+
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        if len(self.totals.version().changes) > MAX_CHANGES:
+            self.totals.compact()
 
 
 def stream_cart_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

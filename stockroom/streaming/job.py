@@ -18,6 +18,8 @@ class StreamJob(ABC):
     make that harmless, which ``AppendLog`` and ``fold_into`` do.
     """
 
+    OUTPUT_MODE = "append"
+
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = configure(spark)
         self.output_dir = output_dir
@@ -29,8 +31,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow a stream in the background, with the arguments of Spark's ``trigger``."""
         checkpoint = storage.join(self.output_dir, "checkpoint")
-        writer = stream.writeStream.foreachBatch(self._run_batch).option("checkpointLocation", checkpoint)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = stream.writeStream.outputMode(self.OUTPUT_MODE).foreachBatch(self._run_batch)
+        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=checkpoint)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, and return."""

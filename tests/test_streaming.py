@@ -2,6 +2,7 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,8 @@ from stockroom import storage
 from stockroom.jobs import all_jobs
 from stockroom.plans.ingest.feeds import inventory_quarantine
 from stockroom.sql import statement_for
-from stockroom.streaming.carts import CartVisits
+from stockroom.streaming import carts
+from stockroom.streaming.carts import CartTotals, CartVisits
 from stockroom.streaming.inventory import DeliveryIntake, FeedQuality, LiveCollection, ReorderAlerts
 from stockroom.streaming.replay import replay_table
 from tests.support import assert_same, feed_of, query, rows_of, table_of, utc
@@ -86,6 +88,33 @@ def test_a_late_add_joins_two_visits_and_a_redelivered_one_changes_nothing(spark
     assert arrive((4, "10:30"), (2, "10:00")) == [apart[0], ("10:00", "11:00", 3, 2)]
 
 
+def test_cart_totals_come_from_the_state_and_a_batch_writes_only_its_own_carts(spark, tmp_path, monkeypatch):
+    products = table_of(spark, "_id string, price decimal(18,2)", [("P1", Decimal("2.50")), ("P2", None)])
+    totals = tmp_path / "job/totals"
+
+    def arrive(*adds: tuple[int, int, str]) -> CartTotals:
+        table_of(spark, ADDS, [(*add, utc("2026-01-05")) for add in adds]).write.parquet(f"{tmp_path}/adds", "append")
+        job = CartTotals(spark, f"{tmp_path}/job", products)
+        job.catch_up(spark.readStream.schema(ADDS).parquet(f"{tmp_path}/adds"))
+        return job
+
+    arrive((1, 1, "P1"), (2, 1, "P2"), (3, 2, "P1"), (4, 3, "P2"))
+    # The earlier output is deliberately corrupted for a while, so reading it would fail.
+    earlier = {part: part.read_bytes() for part in totals.rglob("*.parquet")}
+    for part in earlier:
+        part.write_bytes(b"not Parquet")
+    job = arrive((5, 1, "P1"), (3, 2, "P1"), (6, 3, "unlisted"))
+    changed = spark.read.parquet(f"{totals}/{job.totals.version().changes[-1]}")
+    assert rows_of(changed.drop("last_added_at")) == [(1, 3, 5)]
+
+    for part, content in earlier.items():
+        part.write_bytes(content)
+    monkeypatch.setattr(carts, "MAX_CHANGES", 2)
+    job = arrive((7, 2, "P1"))
+    assert rows_of(job.totals.read().drop("last_added_at")) == [(1, 3, 5), (2, 2, 5), (3, 1, 0)]
+    assert not job.totals.version().changes
+
+
 def test_a_load_that_arrives_in_parts_is_refused(spark, tmp_path):
     job = ReorderAlerts(spark, str(tmp_path))
     job.process(feed_of(spark, {"available_stock": "0"}), 0)
