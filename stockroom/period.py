@@ -2,6 +2,8 @@
 
 from datetime import UTC, datetime, timedelta
 
+# The Monday of the first weekly load.
+PERIOD_START = datetime(2026, 1, 5, tzinfo=UTC)
 # The Monday after the last weekly load: the run time of loads and the "now" of reports.
 PERIOD_END = datetime(2026, 3, 30, tzinfo=UTC)
 # Models learn from what happened before this instant and predict the horizon after it.
