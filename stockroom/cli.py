@@ -13,18 +13,24 @@ from pathlib import Path
 from stockroom import storage
 from stockroom.jobs import all_jobs
 from stockroom.operators.cleansing import MissingColumnsError
+from stockroom.operators.json_schema import ValidatorError
+from stockroom.operators.validation import find_violations
 from stockroom.plans.catalog.snapshot import snapshot_catalog
-from stockroom.plans.ingest.archive import import_csv_archive
-from stockroom.plans.ingest.blobs import ingest_blobs
-from stockroom.plans.ingest.run import collection_table, run_ingest
+from stockroom.plans.collection.migration import migrate_collection
+from stockroom.plans.ingest.archive import import_csv_archive, import_parquet_files
+from stockroom.plans.ingest.blobs import ingest_blobs, ingest_container
+from stockroom.plans.ingest.run import RunOutputs, collection_table, run_ingest
 from stockroom.session import create_session
 from stockroom.sinks.document_store import open_store
 from stockroom.sinks.files import write_table
-from stockroom.sources.addresses import UnsupportedFormatError, UnsupportedSchemeError
+from stockroom.sources.addresses import FetchError, UnsupportedFormatError, UnsupportedSchemeError
 from stockroom.sources.collections import MongoCollection, StoreReadError
+from stockroom.sources.csv_records import MixedHeadersError
+from stockroom.sources.exports import read_export
 from stockroom.sources.feeds import SourceNotFoundError
-from stockroom.sources.remote import FetchError
 from stockroom.sources.synthetic import DEFAULT_RECORDS
+from stockroom.sources.tables import read_tables
+from stockroom.sources.web import WebClient
 
 logger = logging.getLogger(__name__)
 
@@ -32,10 +38,12 @@ logger = logging.getLogger(__name__)
 _REFUSALS = (
     FetchError,
     MissingColumnsError,
+    MixedHeadersError,
     SourceNotFoundError,
     StoreReadError,
     UnsupportedFormatError,
     UnsupportedSchemeError,
+    ValidatorError,
     storage.OverlapError,
 )
 
@@ -66,6 +74,7 @@ def _ingest(options: argparse.Namespace) -> None:
         options.source_format,
         options.synth_records,
         per_file=options.per_file,
+        fetch=WebClient(retries=options.retries),
         run_at=options.run_at,
         single_file=options.single_file,
         collection=collection,
@@ -79,15 +88,45 @@ def _ingest_blobs(options: argparse.Namespace) -> None:
     logger.info("Accounted for %d blobs in %s", write_table(outcomes, path).count(), path)
 
 
+def _ingest_container(options: argparse.Namespace) -> None:
+    settings = {name: getattr(options, name) for name in ("prefix", "quoted_line_breaks", "run_at")}
+    ingest_container(create_session(), options.container, options.output_json, **settings)
+
+
+def _recover(options: argparse.Namespace) -> None:
+    _, publication = RunOutputs.beside(create_session(), options.output_json)
+    logger.info("Put the earlier outputs back" if publication.recover() else "The last run had finished")
+    print(*publication.retired_folders(), sep="\n")
+
+
 def _import_archive(options: argparse.Namespace) -> None:
-    reports = import_csv_archive(create_session(), options.archive_dir, options.output_dir)
+    import_files = import_csv_archive if options.format == "csv" else import_parquet_files
+    reports = import_files(create_session(), options.archive_dir, options.output_dir)
     logger.info("%s now holds %d reports", options.output_dir, reports.count())
 
 
-def _snapshot_catalog(options: argparse.Namespace) -> None:
+def _migrate(options: argparse.Namespace) -> None:
+    spark = create_session()
+    store = open_store(spark, _store_address(options), options.mongo_db, options.mongo_collection)
+    stored, feed = read_tables(spark, options.data_dir, "inventory_store", "inventory_feed")
+    migrate_collection(stored, feed, store, options.output_dir, options.run_at)
+
+
+def _try_validator(options: argparse.Namespace) -> None:
+    documents = read_export(create_session(), options.documents)
+    found = find_violations(documents, "doc", "doc", validator=options.validator.read_text(encoding="utf-8"))
+    for keyword, count in write_table(found, options.output_dir).groupBy("keyword").count().collect():
+        logger.info("%d violations of %s", count, keyword)
+
+
+def _store_address(options: argparse.Namespace) -> str:
     if not options.mongo_uri:
         raise StoreReadError("Give --mongo-uri or set MONGO_URI")
-    collection = MongoCollection(options.mongo_uri, options.mongo_db, options.mongo_collection)
+    return options.mongo_uri
+
+
+def _snapshot_catalog(options: argparse.Namespace) -> None:
+    collection = MongoCollection(_store_address(options), options.mongo_db, options.mongo_collection)
     logger.info("Saved %d documents", snapshot_catalog(create_session(), collection, options.table).count())
 
 
@@ -118,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--source-uri", help="path, pattern or http(s), az or cluster address; default: built-in feed")
     option("--source-format", help="csv (default), json or parquet")
     option("--per-file", action="store_true", help="read each CSV or JSON file by its own columns")
+    option("--retries", type=int, default=WebClient.retries, help="how often to resume a broken download")
     option("--synth-records", type=int, default=DEFAULT_RECORDS, help="rows of the built-in feed")
     option("--output-json", required=True, help="folder to replace with the documents")
     option("--single-file", action="store_true", help="write the documents as one file")
@@ -132,8 +172,19 @@ def _parser() -> argparse.ArgumentParser:
     option("--output-json", required=True, help="folder to replace with the documents")
     option("--run-at", type=datetime.fromisoformat, help="load time to stamp; default: now")
 
-    option = command("import-archive", _import_archive, "Import CSV files of any size and layout into one table.")
-    option("--archive-dir", required=True, help="folder of CSV files, each named by its load")
+    option = command("ingest-container", _ingest_container, "Ingest all blobs of a container, in any mix of formats.")
+    option("--container", required=True, help="in the account of $AZURE_STORAGE_CONNECTION_STRING")
+    option("--prefix", default="", help="only the blobs whose names begin with this")
+    option("--quoted-line-breaks", action="store_true", help="let quoted CSV cells span lines")
+    option("--output-json", required=True, help="folder to replace with the documents")
+    option("--run-at", type=datetime.fromisoformat, help="load time to stamp; default: now")
+
+    option = command("recover", _recover, "Undo a run that died while publishing, and list the folders that can go.")
+    option("--output-json", required=True, help="the folder of documents that the run was given")
+
+    option = command("import-archive", _import_archive, "Import files of any size and layout into one table.")
+    option("--archive-dir", required=True, help="folder of files; CSV files are named by their load")
+    option("--format", choices=("csv", "parquet"), default="csv", help="default: csv")
     option("--output-dir", required=True, help="give the same folder again to add or replace files")
 
     option = command("snapshot-catalog", _snapshot_catalog, "Copy the product collection from MongoDB to a table.")
@@ -142,6 +193,19 @@ def _parser() -> argparse.ArgumentParser:
     option("--mongo-collection", default="products", help="collection in that database")
     option("--table", required=True, help="versioned table that takes the snapshot")
 
+    option = command("migrate", _migrate, "Move the collection into a store with a validator, and catch it up.")
+    option("--data-dir", required=True, help="folder with the shop's tables")
+    option("--mongo-uri", default=os.getenv("MONGO_URI"), help="the store; default: $MONGO_URI")
+    option("--mongo-db", default="shop", help="database in the store")
+    option("--mongo-collection", default="inventory", help="collection in that database")
+    option("--run-at", type=datetime.fromisoformat, help="load time to stamp; default: now")
+    option("--output-dir", required=True, help="takes the outcomes, the quarantine and the summary")
+
+    option = command("try-validator", _try_validator, "List all that a validator would refuse in some documents.")
+    option("--validator", type=Path, required=True, help="file with a $jsonSchema")
+    option("--documents", required=True, help="JSON Lines files")
+    option("--output-dir", required=True, help="folder to replace with the violations")
+
     option = command("run", _run, "Run one job and write its result as Parquet to OUTPUT_DIR/result.")
     option("job", choices=all_jobs(), metavar="JOB", help="see the list command")
     option("--data-dir", required=True, help="folder with the shop's tables")

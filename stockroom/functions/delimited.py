@@ -5,10 +5,18 @@ from pyspark.sql import functions as F
 
 # A comma and the cell after it: quoted, with "" for a quote inside, or else plain.
 _CELL = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
+# Whole cells, and then a quote that nothing closes. A quote opens a cell only as its first character.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_OPEN_CELL = rf'^(?:(?:"{_QUOTED_TEXT}"[^,]*+|[^",][^,]*+)?+,)*+"{_QUOTED_TEXT}\z'
+
+
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line that begins a record ends inside a quoted cell, so that the record goes on in the next."""
+    return line.contains('"') & line.rlike(_OPEN_CELL)
 
 
 def cells(line: Column) -> Column:
-    """The cells of one line. Double quotes protect commas, and nothing is trimmed."""
+    """The cells of one record. Double quotes protect commas and line breaks, and nothing is trimmed."""
     quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
     return F.when(line.contains('"'), F.transform(quoted_cells, _unquote)).otherwise(F.split(line, ","))
 

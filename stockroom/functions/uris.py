@@ -1,4 +1,4 @@
-"""Taking source addresses apart without decoding or normalising them.
+"""Taking source addresses apart, as they were written.
 
 The patterns mean the same to Spark and to Python's ``re``, so that one address given to a job and
 a table of addresses are treated alike.
@@ -36,3 +36,9 @@ def suffix(uri: Column) -> Column:
 def without_secrets(uri: Column) -> Column:
     """The address as it may be logged: no user information, query or fragment."""
     return F.regexp_replace(uri, SAFE_PARTS, "$1$2")
+
+
+def plain_path(file_uri: Column) -> Column:
+    """A file's address, which Spark's readers percent-encode, as ``storage.qualify`` spells it."""
+    decoded = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
+    return F.replace(F.when(file_uri.contains("%"), decoded).otherwise(file_uri), F.lit(":///"), F.lit(":/"))

@@ -15,10 +15,12 @@ from stockroom.functions.text import is_empty, labels_that_apply
 from stockroom.functions.times import to_time
 from stockroom.schema import (
     FEED_COLUMNS,
+    FEED_SCHEMA,
     ID_COLUMNS,
     KEY,
     QUANTITIES,
     REPORT_COLUMNS,
+    REPORT_SCHEMA,
     STATE_COLUMNS,
     TEXT_COLUMNS,
 )
@@ -27,6 +29,9 @@ from stockroom.session import require_utc
 MISSING_COLUMN = "missing_column:%s"
 TYPE_MISMATCH = "type_mismatch:%s:expected=string:actual=%s"
 BAD_TIMESTAMP = "bad_timestamp:last_updated"
+#: A file's findings, each with the position of its feed column.
+FINDINGS_TYPE = "array<struct<position: int, finding: string>>"
+CHECKED_SCHEMA = f"{REPORT_SCHEMA}, rejected struct<{FEED_SCHEMA}, reasons array<string>>"
 
 
 class MissingColumnsError(ValueError):
@@ -101,6 +106,19 @@ def rejected_rows(feed: DataFrame, *keep: str) -> DataFrame:
     return raw.where(rules.is_rejected).withColumn("reasons", rules.reasons)
 
 
+def checked_rows(feed: DataFrame, *keep: str) -> DataFrame:
+    """Every row cleansed and judged in one pass, in a form that is the same whatever types the feed has.
+
+    ``rejected`` is null for a valid report. For any other row it has the raw values as text, and the ``reasons``.
+    """
+    raw, rules = with_rules(feed, *keep)
+    timed = raw.select("*", once(rules.updated_at).alias("updated_at"))
+    as_sent = (F.col(name).cast("string").alias(name) for name in FEED_COLUMNS)
+    rejected = F.when(rules.lacks_id | F.isnull("updated_at"), F.struct(*as_sent, rules.reasons.alias("reasons")))
+    cleansed = (rules.report[name] for name in (KEY, *STATE_COLUMNS))
+    return timed.select(*cleansed, "updated_at", rejected.alias("rejected"), *keep)
+
+
 @cache
 def _rules_for(column_types: tuple[DataType, ...]) -> Rules:
     """Cached because every expression costs calls to the JVM, and streams ask in every batch."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockroom.operators.cleansing import cleanse, valid_reports
 from stockroom.operators.ordering import Ordering, Previous
 from stockroom.operators.ranking import latest_per_key
-from stockroom.schema import KEY, PRECEDENCE, STATE_COLUMNS
+from stockroom.schema import KEY, PRECEDENCE, REPORT_COLUMNS, STATE_COLUMNS
 
 
 def newest_reports(reports: DataFrame, *within: str) -> DataFrame:
@@ -17,6 +17,18 @@ def newest_reports(reports: DataFrame, *within: str) -> DataFrame:
     return latest_per_key(reports, [KEY, *within], PRECEDENCE)
 
 
+def traced_reports(reports: DataFrame, *trace: str) -> DataFrame:
+    """Each record's winning report, with columns that tell where it came from.
+
+    ``reports`` is the number of the record's reports. Any other name is a column of the winning row, from
+    the lowest ``file_id`` where several files hold that row.
+    """
+    sums = [name for name in trace if name == "reports"]
+    last_ties = {"inverted_id": F.bitwise_not("file_id")} if len(sums) < len(trace) else {}
+    rows = reports.withColumns({"reports": F.lit(1)} | last_ties).select(*REPORT_COLUMNS, *trace, *last_ties)
+    return latest_per_key(rows, [KEY], [*PRECEDENCE, *last_ties], sums).drop(*last_ties)
+
+
 def versions(reports: DataFrame, *columns: str) -> DataFrame:
     """One row per record and instant. Where reports disagree, the greatest state stands.
 

@@ -17,7 +17,7 @@ from stockroom.operators.validation import find_violations, typed_document
 from stockroom.period import PERIOD_END
 from stockroom.plans.ingest.run import after_last_load, collection_table, load_documents
 from stockroom.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
-from stockroom.sinks.document_store import open_store, send_documents
+from stockroom.sinks.document_store import OutboxStore, open_store, send_documents
 from stockroom.sinks.files import write_json_lines, write_table
 from stockroom.sinks.table import VersionedTable
 from stockroom.sources.exports import read_export
@@ -85,16 +85,26 @@ def document_store_load(
 ) -> DataFrame:
     """Send the feed's documents to the store at ``address``, or to an outbox, and count the writes.
 
-    What a store reports changes when a task is retried. So the counts come from comparing what was
-    sent with the stored collection, which the store is taken to hold beforehand.
+    A store's counts come from its own replies; what it refuses changes nothing, and goes to ``refused`` in the
+    output folder. An outbox can't reply, so there the counts come from comparing what was sent with the
+    stored collection, which the store is taken to hold.
     """
     feed, stored = read_tables(spark, data_dir, "inventory_feed", "inventory_store")
-    address = address or storage.join(storage.output_folder(spark, output_dir, "store"), "outbox")
-    store = open_store(spark, address, database, collection)
+    output_dir = storage.output_folder(spark, output_dir, "store")
+    store = open_store(spark, address or storage.join(output_dir, "outbox"), database, collection)
     documents = storage.materialize(feed_documents(feed, run_at), "documents")
-    logger.info("Loaded %s: %s", store, send_documents(documents, store))
-    without_batch = F.count_if(F.col("incoming.batch_number").isNull()).alias("without_batch_number")
-    return change_counts(stored.select(*DOCUMENT_COLUMNS), documents, "_id", without_batch)
+    receipt, _, refused = send_documents(documents, store)
+    logger.info("Loaded %s: %s", store, receipt)
+    if isinstance(store, OutboxStore):
+        without_batch = F.count_if(F.isnull("incoming.batch_number")).alias("without_batch_number")
+        return change_counts(stored.select(*DOCUMENT_COLUMNS), documents, "_id", without_batch)
+    write_table(refused, storage.join(output_dir, "refused"))
+    sent, _, inserted, written = receipt
+    counts = dict(sent=sent, inserted=inserted, modified=written - inserted, unchanged=sent - written, written=written)
+    return documents.agg(
+        *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
+        F.count_if(F.isnull("batch_number")).alias("without_batch_number"),
+    )
 
 
 def collection_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,41 +1,63 @@
-"""Importing an archive of large CSV files, whose layouts differ, into one typed table of all reports."""
+"""Importing folders of CSV or Parquet files, whose layouts differ, into one typed table of all reports.
+
+Both kinds of import keep their tables in ``FileImports``, and may share a folder. A file is known by its
+path within the folder that it came in, and one that is imported again replaces all its earlier rows.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import storage
-from stockroom.operators.cleansing import rejected_rows, valid_reports
+from stockroom.functions import uris
+from stockroom.operators.cleansing import checked_rows
 from stockroom.operators.joins import lookup
-from stockroom.schema import FEED_COLUMNS, REPORT_COLUMNS
-from stockroom.sources import deliveries
+from stockroom.schema import REPORT_COLUMNS
+from stockroom.sinks.imports import FileImports
+from stockroom.sources import deliveries, parquet_files
 from stockroom.sources.addresses import Source
-from stockroom.sources.feeds import read_file_lines
+from stockroom.sources.feeds import Location, locate
 
 
 def import_csv_archive(spark: SparkSession, archive_dir: str, output_dir: str) -> DataFrame:
-    """Cleanse every line of a folder's CSV files, and return the table of all reports imported so far.
+    """Cleanse every record of a folder's CSV files, and return the table of all reports imported so far.
+
+    Files of any size are read in splits, each by its own header, and no line is shuffled. A file that lacks
+    a feed column is set aside. The number that a file's name ends in is its ``load_no``.
+    """
+    location = _folder(spark, archive_dir, "csv", output_dir)
+    file = location.name_of(uris.plain_path(F.col("source_uri"))).alias("file")
+    records = location.records()
+    layouts = deliveries.csv_layouts(records).withColumn("file", file)
+
+    headers = location.files().join(layouts, "file", "left").select(F.col("file").alias("file_id"), "types")
+    unknown = {"error": F.lit(None).cast("string"), "stored_rows": F.lit(None).cast("bigint")}
+    files = deliveries.check_files(headers).withColumnRenamed("file_id", "file").withColumns(unknown)
+    complete = layouts.where(F.forall("places", lambda place: place.isNotNull()))
+    feed = deliveries.parse_csv_records(records, complete, "file").where("is_row")
 
-    Files of any size are read in splits, each by its own header, and no line is shuffled. The number
-    that a file's name ends in is its ``load_no``. ``output_dir`` gets ``reports``, ``quarantine`` with
-    the rejected rows and their reasons, and ``files`` with the findings, where a file that lacks a feed
-    column shows as set aside. All three are partitioned by ``file`` name, and importing a file again
-    replaces its partitions.
+    reports = FileImports(spark, output_dir).add(files, [checked_rows(feed, "file")]).reports
+    load_no = F.regexp_extract("file", r"((?:(?<![^/])-)?\d+)(?:\.[a-zA-Z]\w*)+\z", 1).try_cast("int")
+    return reports.select(load_no.alias("load_no"), *REPORT_COLUMNS)
+
+
+def import_parquet_files(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """Cleanse every row of a folder's Parquet files, each under its own schema, and return all reports so far.
+
+    Columns bind by name, in any case and order. A file that lacks one, or can't be read to its end, is set
+    aside without a row. Each report has its ``file`` and that file's findings as ``schema_errors``.
     """
-    parsed = deliveries.parse_file_lines(read_file_lines(spark, Source.resolve(archive_dir, "csv")), "csv")
-    # Spark percent-encodes paths, but leaves a plus sign as it is.
-    name = F.url_decode(F.replace(F.substring_index("source_uri", "/", -1), F.lit("+"), F.lit("%2B")))
-    lines = storage.materialize(parsed.withColumn("file", name).drop("source_uri"), "lines")
-    checks = deliveries.check_files(lines).join(lines.select("file_id", "file").distinct(), "file_id")
-    checks = storage.materialize(checks, "checks")
-    usable = lookup(lines.where("is_row"), deliveries.unusable_files(checks), ["file_id"], "left_anti")
-    load_no = F.regexp_extract("file", r"((?:^-)?\d+)(?:\.[a-zA-Z]\w*)+\z", 1).try_cast("int")
-    feed = usable.select(*FEED_COLUMNS, load_no.alias("load_no"), "file")
-
-    def save(rows: DataFrame, table: str) -> DataFrame:
-        path = storage.join(output_dir, table)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file").parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
-    save(checks.drop("file_id"), "files")
-    save(rejected_rows(feed, "load_no", "file"), "quarantine")
-    return save(valid_reports(feed, "load_no", "file"), "reports").select("load_no", *REPORT_COLUMNS)
+    location = _folder(spark, folder, "parquet", output_dir)
+    footers = parquet_files.scan_footers(location.files())
+    checked = parquet_files.read_by_layout(footers, lambda path: {"file": location.name_of(path)})
+    reports, _, files = FileImports(spark, output_dir).add(footers, checked)
+    findings = files.select("file", F.array_join("findings.finding", ",").alias("schema_errors"))
+    return lookup(reports, findings, ["file"])
+
+
+def _folder(spark: SparkSession, folder: str, source_format: str, output_dir: str) -> Location:
+    location = locate(spark, Source.resolve(folder, source_format))
+    if location.source.kind != "blob":
+        storage.require_outside(spark, output_dir, location.path)
+    return replace(location, options={**location.options, "recursiveFileLookup": "true"})

@@ -1,29 +1,85 @@
-"""The inventory job on many blobs at once, with an account of what became of each."""
+"""The inventory job on many blobs at once, in any mix of formats, with an account of what became of each.
+
+The executors copy the blobs to shared staging and unpack them on the way. Each is then read by its own
+columns and types. A blob's ``status`` is ok, not_found, missing_columns, or not_read if its format is
+unknown or it is damaged, in which case its ``error`` says so. Only those that are ok contribute rows.
+"""
 
 from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import storage
-from stockroom.operators.cleansing import valid_reports
-from stockroom.operators.ranking import latest_per_key
-from stockroom.plans.ingest.run import count_records, file_checks_dir, ingest_lines
-from stockroom.schema import KEY, PRECEDENCE
-from stockroom.session import configure
-from stockroom.sources import deliveries, remote
-from stockroom.sources.addresses import Source, resolve_deliveries
-from stockroom.sources.blobs import BlobAccount
-from stockroom.sources.feeds import read_file_lines
+from stockroom.operators.cleansing import CHECKED_SCHEMA, checked_rows
+from stockroom.operators.history import traced_reports
+from stockroom.operators.joins import lookup
+from stockroom.operators.ordering import Ordering, Position
+from stockroom.plans.ingest.run import IngestResult, ingest_checked
+from stockroom.session import configure, ship_library
+from stockroom.sources import compression, csv_records, deliveries, parquet_files, remote
+from stockroom.sources.addresses import DAMAGED, FORMATS, NOT_FOUND, FetchError, Source, resolve_deliveries
+from stockroom.sources.blobs import AzureService, BlobAccount, BlobService
+from stockroom.sources.feeds import Location
 
 #: Takes a request, as a dict of its columns with its ``address``, and its account, and yields the blob's bytes.
 BlobFetcher = Callable[[dict, BlobAccount], Iterator[bytes]]
 
+_PACKED = rf"\.({'|'.join(compression.CODECS)})"
+_NAMES_PER_BATCH = 5000
+
 
 def fetch_blob(request: dict, account: BlobAccount) -> Iterator[bytes]:
     """Download through the Azure client."""
-    return remote.download_blob(request["source_uri"], account.connection_string)
+    return AzureService().read(account, request["container"], request["path"])
+
+
+def ingest_container(
+    spark: SparkSession,
+    container: str,
+    output_json: str,
+    connection_string: str | None = None,
+    service: BlobService = AzureService(),
+    prefix: str = "",
+    quoted_line_breaks: bool = False,
+    **options,
+) -> IngestResult:
+    """``ingest`` all blobs of a container whose names begin with ``prefix`` as one feed.
+
+    A name shows its blob's format and compression, as in ``week-3.csv.gz``. Each document also has the
+    ``blob_name`` of its winning row, the first by code point if several hold it, and the number of its
+    record's valid ``reports``. Rejected rows name their blob too, and the folder ending in ``_files`` accounts
+    for every blob. CSV is read line by line unless it may have ``quoted_line_breaks``.
+
+    The connection string defaults to the environment's. A blob that is damaged or has gone doesn't stop the
+    others, but any other failure to fetch one ends the run before it publishes anything.
+    """
+    account = BlobAccount.parse(connection_string or remote.blob_connection_string())
+    names = _list_blobs(configure(spark), lambda: service.names(account, container, prefix))
+    source_format = F.regexp_extract(F.lower("blob_name"), rf"\.({'|'.join(FORMATS)})(?:{_PACKED})?\z", 1)
+    blobs = Ordering.sample(names, None, ["blob_name"]).with_columns(names, file_id=Position()).select(
+        "*",
+        F.concat(F.lit(f"az://{container}/"), "blob_name").alias("source_uri"),
+        F.nullif(source_format, F.lit("")).alias("format"),
+        _compression(F.col("blob_name")),
+    )
+    blobs = storage.materialize(blobs, "blob-list")
+
+    def fetch(blob: dict) -> Iterator[bytes]:
+        return service.read(account, container, blob["blob_name"])
+
+    checked, outcomes = _read(blobs, fetch, quoted_line_breaks)
+    return ingest_checked(
+        lookup(checked, blobs.select("file_id", "blob_name"), ["file_id"]),
+        Source("blob", "mixed", f"az://{container}/{prefix}", None),
+        output_json,
+        file_checks=blobs.drop("source_uri").join(outcomes, "file_id"),
+        trace=("blob_name", "reports"),
+        **options,
+    )
 
 
 def ingest_blobs(
@@ -31,45 +87,29 @@ def ingest_blobs(
     output_json: str,
     connection_strings: Mapping[str, str] | None = None,
     fetch: BlobFetcher = fetch_blob,
+    quoted_line_breaks: bool = False,
     **options,
 ) -> DataFrame:
     """Ingest the blobs among (file_id, source_uri, source_format) as one feed, and list each one's outcome.
 
     ``connection_strings`` maps patterns of container names to their accounts, and the first that
-    matches counts. By default the environment's serves for all. ``status`` is ok, not_found,
-    missing_columns or not_read. A missing blob doesn't stop the others, but any other failure to fetch
-    one ends the run before it publishes anything. ``documents`` counts those won by a blob's rows.
+    matches counts. By default the environment's serves for all. ``documents`` counts those won by a blob's
+    rows; where several hold a winning row, the lowest id gets the credit. The rest is as for a container.
     """
-    spark = configure(requests.sparkSession)
+    configure(requests.sparkSession)
     given = connection_strings or {".*": remote.blob_connection_string()}
     accounts = [BlobAccount.parse(text) for text in given.values()]
-    blobs = _addressed(requests, list(given), accounts)
-
-    staging_dir = storage.scratch_folder(spark, "blobs")
-    is_text = F.col("format").isin(*deliveries.TEXT_FORMATS)
-    wanted = blobs.withColumn("suffix", F.concat(F.lit("."), F.when(is_text, F.col("format")).otherwise("other")))
-    staged = remote.stage_remote_feeds(wanted, staging_dir, lambda blob: fetch(blob, accounts[blob["account"]]))
-    failure = staged.where(F.col("error") != remote.NOT_FOUND).select("file_id", "error").first()
-    if failure:
-        raise remote.FetchError(f"Couldn't fetch the blob of file {failure.file_id}: {failure.error}")
-
-    lines = storage.materialize(_staged_lines(staged, storage.join(staging_dir, "files")), "lines")
-    ingest_lines(lines, blobs, Source("blob", "mixed", "az://*", None), output_json, **options)
-    checks = spark.read.parquet(file_checks_dir(output_json))
-    feed = deliveries.feed_rows(lines, deliveries.unusable_files(checks))
-    # Where several files hold a record's winning row, the lowest id gets the credit.
-    reports = valid_reports(feed, "file_id").withColumn("inverted_id", F.bitwise_not("file_id"))
-    winners = latest_per_key(reports, [KEY], [*PRECEDENCE, "inverted_id"])
-    status = (
-        F.when(F.col("error").isNotNull(), "not_found")
-        .when(F.col("absent_columns").isNull(), "not_read")
-        .when(F.size("absent_columns") > 0, "missing_columns")
-        .otherwise("ok")
-    )
+    blobs = _addressed(requests, list(given), accounts).select("*", _compression(F.col("path")))
+    checked, outcomes = _read(blobs, lambda blob: fetch(blob, accounts[blob["account"]]), quoted_line_breaks)
+    file_checks = blobs.select("file_id", "logged_uri").join(outcomes, "file_id")
+    ingest_checked(checked, Source("blob", "mixed", "az://*", None), output_json, file_checks=file_checks, **options)
+
+    winners = traced_reports(checked.where(F.isnull("rejected")), "file_id")
     parts = [
-        staged.select("file_id", "error"),
-        checks.select("file_id", "absent_columns"),
-        count_records(feed, "file_id"),
+        outcomes.select("file_id", "status"),
+        checked.groupBy("file_id").agg(
+            F.count("*").alias("input_records"), F.count("rejected").alias("invalid_records")
+        ),
         winners.groupBy("file_id").agg(F.count("*").alias("documents")),
     ]
     counts = ("input_records", "invalid_records", "documents")
@@ -77,11 +117,35 @@ def ingest_blobs(
         "file_id",
         "address",
         "credential",
-        status.alias("status"),
-        *(F.when(status == "ok", F.coalesce(name, F.lit(0))).alias(name) for name in counts),
+        "status",
+        *(F.when(F.col("status") == "ok", F.coalesce(name, F.lit(0))).alias(name) for name in counts),
     )
 
 
+def _list_blobs(spark: SparkSession, list_names: Callable[[], Iterator[str]]) -> DataFrame:
+    """A service hands out names page after page, so one task follows the pages and stores them as they come."""
+    schema = pa.schema({"blob_name": pa.string(), "error": pa.string()})
+
+    def follow_pages(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            names = iter(list_names())
+            while page := list(islice(names, _NAMES_PER_BATCH)):
+                yield pa.record_batch([page, [None] * len(page)], schema=schema)
+        except Exception as error:
+            yield pa.record_batch([[None], [str(FetchError.of(error))]], schema=schema)
+
+    ship_library(spark)
+    listed = spark.range(0, 1, 1, 1).mapInArrow(follow_pages, "blob_name string, error string")
+    listed = storage.materialize(listed, "blob-names")
+    if failure := listed.where(F.isnotnull("error")).first():
+        raise FetchError(f"Couldn't list the container: {failure.error}")
+    return listed.select("blob_name")
+
+
+def _compression(name: Column) -> Column:
+    return F.nullif(F.regexp_extract(F.lower(name), rf"{_PACKED}\z", 1), F.lit("")).alias("compression")
+
+
 def _addressed(requests: DataFrame, patterns: list[str], accounts: list[BlobAccount]) -> DataFrame:
     """The requests for blobs, with the number of their ``account``, their ``address`` and kind of ``credential``."""
     blobs = resolve_deliveries(requests, *requests.drop("file_id").columns).where("kind = 'blob'").drop("error")
@@ -96,20 +160,64 @@ def _addressed(requests: DataFrame, patterns: list[str], accounts: list[BlobAcco
     )
 
 
-def _staged_lines(staged: DataFrame, folder: str) -> DataFrame:
+def _read(blobs: DataFrame, fetch: remote.Fetcher, quoted_line_breaks: bool) -> tuple[DataFrame, DataFrame]:
+    """The ``checked_rows`` of the blobs that are ok, and every blob's status and findings."""
+    staging_dir = storage.scratch_folder(blobs.sparkSession, "blobs")
+    suffix = F.concat(F.lit("."), F.when(F.col("format").isin(*FORMATS), F.col("format")).otherwise("other"))
+    staged = remote.stage_remote_feeds(blobs.withColumn("suffix", suffix), staging_dir, fetch)
+    if failure := staged.where(~F.col("error").isin(NOT_FOUND, DAMAGED)).first():
+        raise FetchError(f"Couldn't fetch the blob of file {failure.file_id}: {failure.error}")
+
+    whole = staged.where(F.isnull("error"))
+    lines = storage.materialize(_text_lines(whole, storage.join(staging_dir, "files"), quoted_line_breaks), "lines")
+    typed, typed_checks = _typed_rows(whole.where("suffix = '.parquet'"))
+    checks = deliveries.check_files(lines).unionByName(typed_checks, allowMissingColumns=True)
+    status = (
+        F.when(F.col("error") == NOT_FOUND, "not_found")
+        .when(F.isnotnull("error") | F.isnull("absent_columns"), "not_read")
+        .when(F.size("absent_columns") > 0, "missing_columns")
+        .otherwise("ok")
+    )
+    outcomes = staged.join(checks, "file_id", "left").withColumn("error", F.coalesce("error", "read_error"))
+    outcomes = outcomes.select("file_id", status.alias("status"), "error", "findings", "absent_columns")
+    outcomes = storage.materialize(outcomes, "checks")
+    rows = checked_rows(lines.where("is_row"), *deliveries.PROVENANCE).unionByName(typed, allowMissingColumns=True)
+    return lookup(rows, outcomes.where("status <> 'ok'").select("file_id"), ["file_id"], "left_anti"), outcomes
+
+
+def _staged_id(path: Column) -> Column:
+    return F.substring_index(F.substring_index(path, "/", -1), ".", 1).cast("bigint")
+
+
+def _text_lines(staged: DataFrame, folder: str, quoted_line_breaks: bool) -> DataFrame:
     """The parsed lines of the staged text files. Spark's readers skip empty files, so every file gets a blank line."""
     spark, parsed = staged.sparkSession, []
     for name in deliveries.TEXT_FORMATS:
-        lines = staged.where((F.col("suffix") == f".{name}") & F.isnull("error")).selectExpr(
+        lines = staged.where(F.col("suffix") == f".{name}").selectExpr(
             "file_id",
             "staged_path AS source_uri",
             "named_struct('file_block_start', 0L, 'number', 0L) AS position",
             "string(NULL) AS line",
+            "false AS is_broken",
         )
         pattern = storage.join(folder, f"*.{name}")
         if storage.exists(spark, pattern):
-            file_id = F.regexp_extract("source_uri", r"(-?\d+)\.\w+\z", 1).cast("bigint")
-            found = read_file_lines(spark, Source("cluster", name, pattern, pattern))
-            lines = lines.unionByName(found.withColumn("file_id", file_id))
-        parsed.append(deliveries.parse_file_lines(lines, name))
+            # As a filter on one folder, the pattern spares Spark from looking up every file on its own.
+            files = Location(spark, Source("cluster", name, pattern, pattern), folder, {"pathGlobFilter": f"*.{name}"})
+            found = files.records() if quoted_line_breaks else csv_records.single_line_records(files.lines())
+            lines = found.withColumn("file_id", _staged_id(F.col("source_uri"))).unionByName(lines)
+        parsed.append(deliveries.parse_file_lines(lines, name).drop("source_uri"))
     return reduce(DataFrame.unionByName, parsed)
+
+
+def _typed_rows(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored ``checked_rows`` of the staged Parquet files, and each file's findings and ``read_error``."""
+    spark = staged.sparkSession
+    footers = parquet_files.scan_footers(staged.select("file_id", F.col("staged_path").alias("path")))
+    folder = storage.scratch_folder(spark, "typed")
+    for part in parquet_files.read_by_layout(footers, lambda path: {"file_id": _staged_id(path)}):
+        part.write.mode("append").parquet(folder)
+    rows = spark.read.schema(f"{CHECKED_SCHEMA}, file_id bigint").parquet(folder)
+    error = parquet_files.read_error(F.coalesce("count", F.lit(0))).alias("read_error")
+    counted = footers.join(rows.groupBy("file_id").count(), "file_id", "left")
+    return rows, counted.select("file_id", "findings", "absent_columns", error)

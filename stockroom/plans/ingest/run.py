@@ -2,26 +2,29 @@
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import storage
 from stockroom.functions import uris
-from stockroom.operators.cleansing import rejected_rows, schema_findings, with_rules
-from stockroom.operators.documents import feed_documents
-from stockroom.operators.merge import merge
+from stockroom.operators.cleansing import rejected_rows, schema_findings, valid_reports, with_rules
+from stockroom.operators.documents import JSON_OPTIONS, nest
+from stockroom.operators.history import traced_reports
+from stockroom.operators.merge import decide
 from stockroom.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, KEY
-from stockroom.sinks.document_store import DocumentStore, send_documents
-from stockroom.sinks.files import write_json_lines, write_table
+from stockroom.sinks.document_store import DocumentStore, Receipt, send_documents
+from stockroom.sinks.publication import Publication
 from stockroom.sinks.table import VersionedTable
-from stockroom.sources import deliveries
+from stockroom.sources import deliveries, remote
 from stockroom.sources.addresses import Source
 from stockroom.sources.feeds import file_location, read_feed, read_file_lines
 from stockroom.sources.synthetic import DEFAULT_RECORDS
+from stockroom.sources.web import WebClient
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +36,7 @@ SUMMARY_SCHEMA = """
     mongo_loaded boolean
 """
 # Columns that tell where a row came from. Rejects keep those that the feed has.
-_PROVENANCE = ("load_no", "_corrupt_record", *deliveries.PROVENANCE)
+_PROVENANCE = ("load_no", "blob_name", "_corrupt_record", *deliveries.PROVENANCE)
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,8 @@ class RunSummary:
     valid_records: int
     #: Whether the documents were also loaded into a collection or a store.
     mongo_loaded: bool = False
+    #: What the store said, if there was one.
+    store: Receipt | None = None
 
     @property
     def superseded_records(self) -> int:
@@ -63,6 +68,8 @@ class RunSummary:
             "schema_valid": not self.schema_errors,
             "superseded_records": self.superseded_records,
         }
+        if record.pop("store"):
+            record["store"] = self.store._asdict()
         storage.write_text(spark, path, json.dumps(record) + "\n")
 
 
@@ -75,17 +82,68 @@ class IngestResult:
     summary: RunSummary
 
 
-def collection_table(spark: SparkSession, path: str) -> VersionedTable:
+class Screened(NamedTuple):
+    """A feed, told apart but not yet computed."""
+
+    reports: DataFrame
+    rejects: DataFrame
+    #: Has the ``count`` of all rows once the rejects are written.
+    rows: Observation
+    findings: Sequence[str] = ()
+
+
+class RunOutputs(NamedTuple):
+    """The names or the paths of all that a run may publish."""
+
+    documents: str | None
+    quarantine: str | None
+    #: Each file's findings, if they were checked one by one.
+    files: str | None
+    #: The documents that a store refused.
+    refused: str | None
+    summary: str | None
+
+    @classmethod
+    def beside(cls, spark: SparkSession, output_json: str) -> tuple["RunOutputs", Publication]:
+        """The names that go with a folder of documents, and the set that they form."""
+        folder, name = storage.split(spark, output_json)
+        names = cls(name, f"{name}_quarantine", f"{name}_files", f"{name}_refused", SUMMARY_FILE)
+        return names, Publication(spark, folder, names)
+
+    def at(self, paths: Mapping[str, str]) -> "RunOutputs":
+        """The paths of these names."""
+        return RunOutputs(*map(paths.get, self))
+
+
+def published_outputs(spark: SparkSession, output_json: str) -> RunOutputs:
+    """Where to read the outputs of the last run that finished, even if a later one died while publishing."""
+    names, publication = RunOutputs.beside(spark, output_json)
+    return names.at(publication.current())
+
+
+def collection_table(spark: SparkSession, path: str, **options) -> VersionedTable:
     """The inventory collection as a table, with the ``action`` that last concerned each document and when."""
-    return VersionedTable(spark, path, "_id", f"{DOCUMENT_SCHEMA}, action string, action_version int")
+    return VersionedTable(spark, path, "_id", f"{DOCUMENT_SCHEMA}, action string, action_version int", **options)
 
 
-def load_documents(collection: VersionedTable, documents: DataFrame, on_match: Column) -> None:
-    """``merge`` stored documents into the collection. Only their own keys are written."""
-    version = collection.version()
-    stored = collection.read_keys(documents, version).select(*DOCUMENT_COLUMNS)
-    merged = merge(stored, documents, "_id", on_match)
-    collection.upsert(merged.withColumn("action_version", F.lit(version.number + 1)))
+def load_documents(collection: VersionedTable, documents: DataFrame, on_match: Column | None = None) -> None:
+    """Merge a stored table of documents into the collection. Only their own keys are written."""
+    version = collection.make_room(documents)
+    merged = merged_documents(collection, documents, on_match)
+    collection.upsert(merged.withColumn("action_version", F.lit(version.number + 1)), in_buckets=True)
+
+
+def merged_documents(collection: VersionedTable, documents: DataFrame, on_match: Column | None = None) -> DataFrame:
+    """The rows that a load would write, with their ``action``.
+
+    A document replaces the stored one, for which the stored keys are all that is read. ``on_match`` may
+    decide otherwise, as in ``merge``.
+    """
+    if on_match is not None:
+        incoming = documents.select("_id", F.struct(*DOCUMENT_COLUMNS).alias("incoming"))
+        return decide(collection.with_stored(incoming, *DOCUMENT_COLUMNS), DOCUMENT_COLUMNS, on_match)
+    action = F.when(F.isnull("stored"), "inserted").otherwise("replaced")
+    return collection.with_stored(documents, "_id").select(*DOCUMENT_COLUMNS, action.alias("action"))
 
 
 def after_last_load(collection: VersionedTable) -> DataFrame:
@@ -103,28 +161,46 @@ def run_ingest(
     synthetic_records: int = DEFAULT_RECORDS,
     *,
     per_file: bool = False,
+    fetch: remote.Fetcher | WebClient = WebClient(),
     **options,
 ) -> IngestResult:
     """Read a source and ``ingest`` it with the given options. No source means the built-in feed.
 
-    ``per_file`` is for folders of CSV or JSON files that don't all have the same columns.
+    ``per_file`` is for folders of CSV or JSON files that don't all have the same columns. ``fetch`` says
+    how to download a source that can't be read in place.
 
     Raises ``UnsupportedSchemeError``, ``UnsupportedFormatError``, ``SourceNotFoundError``,
     ``FetchError``, ``OverlapError`` or ``MissingColumnsError``, all before any output is touched.
     """
     source = Source.resolve(source_uri, source_format)
     if source.kind in ("local", "cluster"):
-        storage.require_outside(spark, file_location(source), *_replaced_folders(output_json))
+        storage.require_outside(spark, file_location(source), *_replaced_folders(spark, output_json))
     logger.info("Reading %s", source)
     if per_file and source.kind != "synthetic" and source.format in deliveries.TEXT_FORMATS:
-        lines = deliveries.parse_file_lines(read_file_lines(spark, source), source.format)
+        lines = deliveries.parse_file_lines(read_file_lines(spark, source, fetch), source.format)
         lines = storage.materialize(lines, "lines")
         return ingest_lines(lines, lines.select("file_id", "source_uri").distinct(), source, output_json, **options)
-    return ingest(read_feed(spark, source, synthetic_records), source, output_json, **options)
+    return ingest(read_feed(spark, source, synthetic_records, fetch), source, output_json, **options)
+
+
+def ingest(feed: DataFrame, source: Source, output_json: str, **options) -> IngestResult:
+    """Check and cleanse a raw feed, and ``publish`` it with the given options."""
+    rows = Observation()
+    rejects = rejected_rows(feed.observe(rows, F.count("*").alias("count")), *_provenance(feed))
+    screened = Screened(valid_reports(feed, *_provenance(feed)), rejects, rows, schema_findings(feed.schema))
+    return publish(screened, source, output_json, **options)
 
 
-def ingest(
-    feed: DataFrame,
+def ingest_checked(checked: DataFrame, source: Source, output_json: str, **options) -> IngestResult:
+    """``ingest`` for the ``checked_rows`` of files whose types differ."""
+    rows = Observation()
+    rejects = checked.observe(rows, F.count("*").alias("count")).where(F.isnotnull("rejected"))
+    screened = Screened(checked.where(F.isnull("rejected")), rejects.select("rejected.*", *_provenance(checked)), rows)
+    return publish(screened, source, output_json, **options)
+
+
+def publish(
+    feed: Screened,
     source: Source,
     output_json: str,
     *,
@@ -133,54 +209,55 @@ def ingest(
     store: DocumentStore | None = None,
     single_file: bool = False,
     file_checks: DataFrame | None = None,
+    trace: Sequence[str] = (),
 ) -> IngestResult:
-    """Check, cleanse and publish a raw feed, and load it into a collection or a store if given.
+    """Publish a feed's documents, and load them into a collection or a store if given.
 
-    The folder ``output_json`` is replaced by the documents as JSON Lines. Beside it go the rejected
-    rows, in a folder of the same name ending in ``_quarantine``, and last of all the summary. With
-    the same ``run_at``, a rerun leaves the same output. All of it is computed into scratch tables and
-    loaded before any of it is published, so a feed or a load that fails leaves the earlier run's whole.
+    The folder ``output_json`` is replaced by the documents as JSON Lines, and the other ``RunOutputs`` go
+    beside it. Each is written once, and all are switched in together after the loads have succeeded, so a run
+    that fails at any step leaves the earlier run's whole. With the same ``run_at``, a rerun leaves the same
+    output, and repeats the loads harmlessly.
 
-    ``single_file`` is for small outputs that another tool takes as one file. ``file_checks`` stands in
-    for the check of the feed's schema where the files behind it were checked one by one.
+    ``single_file`` is for small outputs that another tool takes as one file. ``file_checks`` stands in for the
+    feed's own findings where the files behind it were checked one by one. ``trace`` adds the fields of
+    ``traced_reports`` to the published documents.
     """
-    spark = feed.sparkSession
+    spark = feed.reports.sparkSession
     if collection is not None:
-        storage.require_outside(spark, collection.path, *_replaced_folders(output_json))
-    run_at = _load_time(run_at)
-    findings = schema_findings(feed.schema) if file_checks is None else _distinct_findings(file_checks)
+        storage.require_outside(spark, collection.path, *_replaced_folders(spark, output_json))
+    run_at = load_time(run_at)
+    findings = feed.findings if file_checks is None else _distinct_findings(file_checks)
     if findings:
         logger.warning("The schema of %s is not as expected: %s", source.logged_uri, findings)
 
-    # The counts ride along on the two writes, so the feed is read twice and shuffled once.
-    rows = Observation()
-    provenance = [name for name in _PROVENANCE if name in feed.columns]
-    rejected = rejected_rows(feed.observe(rows, F.count("*").alias("count")), *provenance)
-    rejects, invalid_records = storage.materialize_counted(rejected, "rejects")
-    newest, valid_records = storage.materialize_counted(feed_documents(feed, run_at), "documents")
-
-    if collection is not None:
-        load_documents(collection, newest, F.lit("replaced"))
-    if store is not None:
-        logger.info("Loaded %s: %s", store, send_documents(newest, store))
-
-    summary = RunSummary(
-        source.logged_uri,
-        source.format,
-        run_at,
-        findings,
-        input_records=rows.get["count"],
-        invalid_records=invalid_records,
-        valid_records=valid_records,
-        mongo_loaded=collection is not None or store is not None,
-    )
-    if file_checks is not None:
-        write_table(file_checks, file_checks_dir(output_json))
-    quarantine = write_table(rejects, quarantine_dir(output_json))
-    documents = write_json_lines(newest.repartition(1) if single_file else newest, output_json)
-    summary.write(spark, summary_path(spark, output_json))
+    documents = nest(traced_reports(feed.reports, *trace), run_at, *trace)
+    documents = documents.repartition(1) if single_file else documents
+    names, publication = RunOutputs.beside(spark, output_json)
+    with publication.replacing() as paths:
+        drafts, receipt = names.at(paths), None
+        # The counts ride along on the two writes, so the feed is read twice and shuffled once.
+        invalid, valid, count = Observation(), Observation(), F.count("*").alias("count")
+        feed.rejects.observe(invalid, count).write.parquet(drafts.quarantine)
+        documents.observe(valid, count).write.options(**JSON_OPTIONS).json(drafts.documents)
+        if file_checks is not None:
+            file_checks.write.parquet(drafts.files)
+
+        written = spark.read.schema(documents.schema).json(drafts.documents)
+        if collection is not None:
+            load_documents(collection, written)
+        if store is not None:
+            receipt, _, refused = send_documents(written, store)
+            refused.write.parquet(drafts.refused)
+        counts = (observed.get["count"] for observed in (feed.rows, invalid, valid))
+        is_loaded = collection is not None or store is not None
+        summary = RunSummary(source.logged_uri, source.format, run_at, findings, *counts, is_loaded, receipt)
+        summary.write(spark, drafts.summary)
     logger.info("Finished: %s", summary)
-    return IngestResult(documents, quarantine, summary)
+    return IngestResult(
+        spark.read.schema(documents.schema).json(publication.path(names.documents)),
+        spark.read.schema(feed.rejects.schema).parquet(publication.path(names.quarantine)),
+        summary,
+    )
 
 
 def ingest_deliveries(files: DataFrame, source: Source, output_json: str, **options) -> IngestResult:
@@ -223,22 +300,18 @@ def dry_run(feed: DataFrame, source: Source, run_at: datetime | None = None) ->
     """The summary that ``ingest`` would give, from a single pass that writes nothing."""
     counts = count_records(feed).drop("superseded_records").first().asDict()
     findings = schema_findings(feed.schema)
-    return RunSummary(source.logged_uri, source.format, _load_time(run_at), findings, **counts)
-
+    return RunSummary(source.logged_uri, source.format, load_time(run_at), findings, **counts)
 
-def quarantine_dir(output_json: str) -> str:
-    """Where a run keeps its rejected rows."""
-    return f"{output_json.rstrip('/')}_quarantine"
 
-
-def file_checks_dir(output_json: str) -> str:
-    """Where a run on delivered files keeps its findings on each."""
-    return f"{output_json.rstrip('/')}_files"
+def load_time(run_at: datetime | None) -> datetime:
+    """A run's one time in UTC, to the millisecond that documents keep. It defaults to now."""
+    run_at = run_at or datetime.now(UTC)
+    in_utc = run_at.astimezone(UTC) if run_at.tzinfo else run_at.replace(tzinfo=UTC)
+    return in_utc.replace(microsecond=in_utc.microsecond // 1000 * 1000)
 
 
-def summary_path(spark: SparkSession, output_json: str) -> str:
-    """Where a run leaves its summary: in the folder that holds its output."""
-    return storage.join(storage.qualify(spark, output_json).rpartition("/")[0], SUMMARY_FILE)
+def _provenance(feed: DataFrame) -> list[str]:
+    return [name for name in _PROVENANCE if name in feed.columns]
 
 
 def _distinct_findings(file_checks: DataFrame) -> list[str]:
@@ -246,12 +319,6 @@ def _distinct_findings(file_checks: DataFrame) -> list[str]:
     return [finding for _, finding in sorted(file_checks.select(F.inline("findings")).distinct().collect())]
 
 
-def _replaced_folders(output_json: str) -> list[str]:
-    return [output_json, quarantine_dir(output_json), file_checks_dir(output_json)]
-
-
-def _load_time(run_at: datetime | None) -> datetime:
-    """The run's one time in UTC, to the millisecond that documents keep. It defaults to now."""
-    run_at = run_at or datetime.now(UTC)
-    in_utc = run_at.astimezone(UTC) if run_at.tzinfo else run_at.replace(tzinfo=UTC)
-    return in_utc.replace(microsecond=in_utc.microsecond // 1000 * 1000)
+def _replaced_folders(spark: SparkSession, output_json: str) -> list[str]:
+    names, publication = RunOutputs.beside(spark, output_json)
+    return list(map(publication.path, names))

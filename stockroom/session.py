@@ -57,6 +57,12 @@ def require_utc(spark: SparkSession) -> None:
         raise RuntimeError(f"The session time zone is {zone}, not UTC. Call stockroom.session.configure first.")
 
 
+def pin_file_splits(spark: SparkSession) -> None:
+    """Keep Spark from cutting the same files differently when executors come and go, for scans that are read twice."""
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable on the executors, for the few steps that run Python there."""
     package = Path(__file__).parent

@@ -1,31 +1,38 @@
 """Sending documents to an outside store as replace-or-insert requests, from the executors."""
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
 from time import time_ns
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import storage
 from stockroom.operators.ranking import latest_per_key
 from stockroom.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
 from stockroom.session import ship_library
+from stockroom.sinks.store_replies import INSERTED, QUEUED, REFUSED, Reply
 from stockroom.sinks.table import no_rows
-from stockroom.task_files import whole_file
+from stockroom.task_files import read_if_present, whole_file
 
 REQUESTS_PER_BULK = 1000
 
-#: Replaces or inserts documents by ``_id`` in any order, and returns how many that wrote.
-BulkUpsert = Callable[[list[dict]], int]
+#: Replaces or inserts documents by ``_id`` in any order. One that is refused stops no other.
+BulkUpsert = Callable[[list[dict]], Reply]
+
+_REPLIES = f"""
+    _id string, outcome string, reasons array<struct<path: string, rule: string>>,
+    written bigint, document struct<{DOCUMENT_SCHEMA}>
+"""
+_REASONS = pa.list_(pa.struct({"path": pa.string(), "rule": pa.string()}))
 
 
 class DocumentStore(Protocol):
@@ -36,13 +43,26 @@ class DocumentStore(Protocol):
 
 
 class Receipt(NamedTuple):
-    """What one load sent to a store."""
+    """The counts of one load, by the store's word."""
 
     sent: int
-    #: Inserted plus modified, by the store's word. A retried task finds its work done and counts less.
+    refused: int
+    inserted: int
+    #: Inserted, or changed in some field.
     written: int
 
 
+class StoreLoad(NamedTuple):
+    """A store's account of one load. The tables are stored, so reading them sends nothing again."""
+
+    receipt: Receipt
+    #: Each ``_id`` with its ``outcome``: inserted, matched or refused, or queued in an outbox. A refused
+    #: one has the store's ``reasons``.
+    outcomes: DataFrame
+    #: The refused documents, unchanged, with those ``reasons``.
+    refused: DataFrame
+
+
 @dataclass(frozen=True)
 class MongoStore:
     """A MongoDB collection. The executors need ``pymongo``."""
@@ -55,10 +75,13 @@ class MongoStore:
     def connect(self) -> Iterator[BulkUpsert]:
         import pymongo
 
-        def bulk_upsert(documents: list[dict]) -> int:
+        def bulk_upsert(documents: list[dict]) -> Reply:
             requests = [pymongo.ReplaceOne({"_id": d["_id"]}, d, upsert=True) for d in documents]
-            outcome = target.bulk_write(requests, ordered=False)
-            return outcome.upserted_count + outcome.modified_count
+            try:
+                result = target.bulk_write(requests, ordered=False).bulk_api_result
+            except pymongo.errors.BulkWriteError as error:
+                result = error.details
+            return Reply.of_bulk_result(result, len(documents))
 
         with pymongo.MongoClient(self.uri) as client:
             target = client.get_database(self.database).get_collection(self.collection)
@@ -83,10 +106,10 @@ class OutboxStore:
 
     @contextmanager
     def connect(self) -> Iterator[BulkUpsert]:
-        def bulk_upsert(documents: list[dict]) -> int:
+        def bulk_upsert(documents: list[dict]) -> Reply:
             lines = (json.dumps(d, default=_extended_date, ensure_ascii=False) for d in documents)
             requests.write("".join(f"{line}\n" for line in lines).encode())
-            return len(documents)
+            return Reply([QUEUED] * len(documents), [None] * len(documents), written=0)
 
         with whole_file(f"{self.path}/{time_ns()}-{uuid.uuid4().hex}.json") as requests:
             yield bulk_upsert
@@ -110,35 +133,61 @@ def open_store(spark: SparkSession, address: str, database: str, collection: str
     return OutboxStore(storage.qualify(spark, address), database, collection)
 
 
-def send_documents(documents: DataFrame, store: DocumentStore, bulk_size: int = REQUESTS_PER_BULK) -> Receipt:
-    """Replace or insert every document by its ``_id``.
+def send_documents(documents: DataFrame, store: DocumentStore, bulk_size: int = REQUESTS_PER_BULK) -> StoreLoad:
+    """Replace or insert every document by its ``_id``, and return what the store made of each.
 
     Each task that has documents opens one connection and sends them in bulks. Null fields are left
-    out and the load time goes as a date. Sending a document again is harmless, so tasks may retry.
+    out and the load time goes as a date.
+
+    Sending a document again is harmless, but the store would call it matched and unchanged. So every reply is
+    saved in shared storage as it arrives, and a task that is run again sends only the bulks that have none.
+    For that, ``documents`` should be a stored table, whose tasks get the same rows each time.
     """
-    ship_library(documents.sparkSession)
-    counts = documents.select(*DOCUMENT_COLUMNS).mapInArrow(
-        partial(_send_partition, store, bulk_size), "sent bigint, written bigint"
+    spark = documents.sparkSession
+    ship_library(spark)
+    saved_replies = storage.qualify(spark, storage.scratch_folder(spark, "replies"))
+    send = partial(_send_partition, store, bulk_size, saved_replies)
+    totals, outcome = Observation(), F.col("outcome")
+    replies = documents.select(*DOCUMENT_COLUMNS).mapInArrow(send, _REPLIES).observe(
+        totals,
+        F.count("*").alias("sent"),
+        *(F.count_if(outcome == kind).alias(kind) for kind in (REFUSED, INSERTED)),
+        F.coalesce(F.sum("written"), F.lit(0)).alias("written"),
     )
-    sent, written = counts.agg(F.sum("sent"), F.sum("written")).first()
-    return Receipt(sent or 0, written or 0)
-
-
-def _send_partition(store: DocumentStore, bulk_size: int, batches: Iterator[pa.RecordBatch]):
-    bulks = (
-        [_without_nulls(row) for row in batch.slice(start, bulk_size).to_pylist()]
-        for batch in batches
-        for start in range(0, batch.num_rows, bulk_size)
+    replies = storage.materialize(replies, "outcomes")
+    refused = replies.where(outcome == REFUSED).select("document.*", "reasons")
+    return StoreLoad(Receipt(**totals.get), replies.select("_id", "outcome", "reasons"), refused)
+
+
+def _send_partition(
+    store: DocumentStore, bulk_size: int, saved_replies: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    bulk_upsert = None
+    with ExitStack() as connection:
+        for bulk in (batch.slice(start, bulk_size) for batch in batches for start in range(0, len(batch), bulk_size)):
+            path = f"{saved_replies}/{hashlib.sha256(json.dumps(bulk['_id'].to_pylist()).encode()).hexdigest()}"
+            if saved := read_if_present(path):
+                reply = Reply(*json.loads(saved))
+            else:
+                bulk_upsert = bulk_upsert or connection.enter_context(store.connect())
+                reply = bulk_upsert(list(map(_without_nulls, bulk.to_pylist())))
+                with whole_file(path) as file:
+                    file.write(json.dumps(reply).encode())
+            yield _as_rows(reply, bulk)
+
+
+def _as_rows(reply: Reply, bulk: pa.RecordBatch) -> pa.RecordBatch:
+    """A row for each request. The first carries the bulk's count, and refused ones their documents."""
+    is_accepted = pa.array([outcome != REFUSED for outcome in reply.outcomes])
+    return pa.record_batch(
+        {
+            "_id": bulk["_id"],
+            "outcome": pa.array(reply.outcomes, pa.string()),
+            "reasons": pa.array([given and list(map(tuple, given)) for given in reply.reasons], _REASONS),
+            "written": pa.array([reply.written] + [0] * (len(bulk) - 1), pa.int64()),
+            "document": pa.StructArray.from_arrays(bulk.columns, bulk.column_names, mask=is_accepted),
+        }
     )
-    first = next(bulks, None)
-    if first is None:
-        return
-    sent = written = 0
-    with store.connect() as bulk_upsert:
-        for bulk in chain([first], bulks):
-            sent += len(bulk)
-            written += bulk_upsert(bulk)
-    yield pa.RecordBatch.from_pydict({"sent": [sent], "written": [written]})
 
 
 def _without_nulls(document: dict) -> dict:

@@ -17,6 +17,22 @@ KINDS = {"http": "http", "https": "http", "az": "blob", "file": "local"}
 CLUSTER_SCHEMES = ("hdfs", "viewfs", "s3a", "abfs", "abfss", "wasbs", "gs")
 # How summaries name the built-in feed.
 SYNTHETIC_SOURCE = "synthetic-generator"
+# The errors recorded for a source that doesn't exist, and for one that can't be read to its end.
+NOT_FOUND = "Nothing exists at this address"
+DAMAGED = "The file is cut off or damaged"
+
+
+class FetchError(RuntimeError):
+    """A remote source couldn't be read. The message never holds its address or credentials."""
+
+    @classmethod
+    def of(cls, error: Exception) -> "FetchError":
+        """A client's error. Clients quote the address in their messages, so only the kind of failure is kept."""
+        if isinstance(error, FetchError):
+            return error
+        if 404 in (getattr(error, "code", None), getattr(error, "status_code", None)):
+            return cls(NOT_FOUND)
+        return cls(f"{type(error).__name__} {getattr(error, 'code', '')}".strip())
 
 
 class UnsupportedSchemeError(ValueError):

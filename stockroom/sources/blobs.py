@@ -1,10 +1,12 @@
 """Blob storage accounts, reached by account key, access token or an endpoint of their own."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from stockroom.functions import uris
-from stockroom.sources.remote import FetchError
+from stockroom.sources.addresses import FetchError
 
 DEFAULT_SUFFIX = "core.windows.net"
 
@@ -50,3 +52,33 @@ class BlobAccount:
             token = self.secret.removeprefix("?")
             options = {f"fs.azure.account.auth.type.{host}": "SAS", f"fs.azure.sas.fixed.token.{host}": token}
         return f"abfss://{container}@{host}/{path.lstrip('/')}", options
+
+
+class BlobService(Protocol):
+    """A way to reach an account's blobs. It travels to the executors."""
+
+    def names(self, account: BlobAccount, container: str, prefix: str) -> Iterator[str]:
+        """The names in a container that begin with a prefix."""
+
+    def read(self, account: BlobAccount, container: str, name: str) -> Iterator[bytes]:
+        """The bytes of one blob."""
+
+
+class AzureService:
+    """The Azure client, which takes every kind of connection string. The executors need ``azure-storage-blob``."""
+
+    def names(self, account: BlobAccount, container: str, prefix: str) -> Iterator[str]:
+        with self._open(account, container) as client:
+            yield from client.list_blob_names(name_starts_with=prefix or None)
+
+    def read(self, account: BlobAccount, container: str, name: str) -> Iterator[bytes]:
+        with self._open(account, container) as client:
+            yield from client.download_blob(name).chunks()
+
+    @staticmethod
+    def _open(account: BlobAccount, container: str):
+        try:
+            from azure.storage.blob import ContainerClient
+        except ImportError:
+            raise FetchError("Install azure-storage-blob on the executors to stage blobs") from None
+        return ContainerClient.from_connection_string(account.connection_string, container)

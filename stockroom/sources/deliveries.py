@@ -30,6 +30,7 @@ _CHUNK_LINES = 1000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Stands in for the type of a column that a line has only under another case.
 _OTHER_CASE = "other_case"
+_CSV_CELL = "nullif(get(`values`, places[%d]), '')"
 
 
 def is_readable(formats: tuple[str, ...] = TEXT_FORMATS) -> Column:
@@ -41,7 +42,8 @@ def parse_lines(files: DataFrame, formats: tuple[str, ...] = TEXT_FORMATS) -> Da
     """One row per non-blank line of the readable files, and at least one per file.
 
     The nine feed columns are text. ``is_row`` is false for a CSV header and for the one row of an
-    empty file. For ``check_files``, ``types`` has the type of each feed column that a line names.
+    empty file. For ``check_files``, ``types`` has the type of each feed column that a CSV header or a
+    JSON line names.
     """
     readers = {"csv": _csv_bodies, "json": lambda bodies: _json_cells(_lines(bodies, lambda split: split))}
     parsed = (readers[name](files.where(is_readable((name,)))) for name in formats)
@@ -49,22 +51,31 @@ def parse_lines(files: DataFrame, formats: tuple[str, ...] = TEXT_FORMATS) -> Da
 
 
 def parse_file_lines(lines: DataFrame, source_format: str) -> DataFrame:
-    """``parse_lines`` for a scan of text files, with each file's ``source_uri``. No line is shuffled.
+    """``parse_lines`` for the records of text files, with each file's ``source_uri``. No line is shuffled.
 
     A file of any size is read in splits. CSV takes a first pass to find the headers, one row per file,
     which the lines then look their columns up in. Blank lines stay, but aren't rows.
     """
-    lines = lines.withColumn("line", F.when(F.col("line").rlike(r"\S"), F.col("line")))
     if source_format == "json":
-        return _as_feed(_json_cells(lines, "source_uri"), "source_uri")
-    first = F.min(F.when(F.col("line").isNotNull(), F.struct("position", "line")))
-    headers = lines.groupBy("file_id").agg(first.alias("header"))
+        return _as_feed(_json_cells(_blank_as_null(lines), "source_uri"), "source_uri")
+    return parse_csv_records(lines, csv_layouts(lines), "source_uri")
+
+
+def csv_layouts(records: DataFrame) -> DataFrame:
+    """A stored table of each file's header: the ``places`` of the feed columns, and ``types`` for ``check_files``."""
+    first = F.min(F.when(F.col("line").isNotNull(), F.struct("position", "line"))).alias("header")
+    headers = _blank_as_null(records).groupBy("file_id").agg(first, F.max("source_uri").alias("source_uri"))
     layouts = _with_layout(headers, F.col("header.line")).select(
-        "file_id", F.col("header.position").alias("header_position"), "places", "types"
+        "file_id", "source_uri", F.col("header.position").alias("header_position"), "places", "types"
     )
-    bound = lookup(lines, storage.materialize(layouts, "headers"), ["file_id"])
+    return storage.materialize(layouts, "headers")
+
+
+def parse_csv_records(records: DataFrame, layouts: DataFrame, *keep: str) -> DataFrame:
+    """``parse_lines`` for the records of the files that have a layout, with any of its columns to keep."""
+    bound = lookup(_blank_as_null(records).drop("source_uri"), layouts, ["file_id"])
     is_row = F.col("line").isNotNull() & (F.col("position") != F.col("header_position"))
-    return _as_feed(_csv_cells(bound, is_row, "source_uri"), "source_uri")
+    return _as_feed(_csv_cells(bound, is_row, F.col("is_broken"), *keep), *keep)
 
 
 def check_files(lines: DataFrame) -> DataFrame:
@@ -120,6 +131,10 @@ def _lines(files: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> Data
     return usual.union(large.repartition("file_id", floor_div(F.col("index"), _CHUNK_LINES)))
 
 
+def _blank_as_null(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line", F.when(F.col("line").rlike(r"\S"), F.col("line")))
+
+
 def _as_feed(parsed: DataFrame, *keep: str) -> DataFrame:
     columns = (f"get(cells, {index}) AS {name}" for index, name in enumerate(FEED_COLUMNS))
     return parsed.selectExpr("file_id", "is_row", *columns, "broken_line", "types", *keep)
@@ -127,7 +142,7 @@ def _as_feed(parsed: DataFrame, *keep: str) -> DataFrame:
 
 def _csv_bodies(files: DataFrame) -> DataFrame:
     lines = _lines(files, lambda split: _with_layout(split, F.get("lines", 0)).drop("names"))
-    return _csv_cells(lines, F.coalesce(F.col("index") > 0, F.lit(False)))
+    return _csv_cells(lines, F.coalesce(F.col("index") > 0, F.lit(False)), F.lit(False))
 
 
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:
@@ -136,13 +151,13 @@ def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     return bound.withColumn("types", _types(lambda _: F.lit("string")))
 
 
-def _csv_cells(lines: DataFrame, is_row: Column, *keep: str) -> DataFrame:
-    return lines.select("*", once(delimited.cells(F.col("line"))).alias("values")).select(
+def _csv_cells(lines: DataFrame, is_row: Column, is_broken: Column, *keep: str) -> DataFrame:
+    return lines.select("*", once(F.when(~is_broken, delimited.cells(F.col("line")))).alias("values")).select(
         "file_id",
         is_row.alias("is_row"),
-        F.transform("places", lambda place: F.nullif(F.get("values", place), F.lit(""))).alias("cells"),
-        F.lit(None).cast("string").alias("broken_line"),
-        "types",
+        F.expr(f"array({', '.join(_CSV_CELL % index for index in range(len(FEED_COLUMNS)))})").alias("cells"),
+        F.when(is_broken, F.col("line")).alias("broken_line"),
+        F.when(~is_row, F.col("types")).alias("types"),
         *keep,
     )
 

@@ -2,18 +2,22 @@
 
 import os
 import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import storage
 from stockroom.functions import uris
-from stockroom.session import configure
-from stockroom.sources import remote
-from stockroom.sources.addresses import Source
+from stockroom.session import configure, pin_file_splits
+from stockroom.sources import csv_records, remote
+from stockroom.sources.addresses import NOT_FOUND, FetchError, Source
 from stockroom.sources.blobs import BlobAccount
 from stockroom.sources.synthetic import DEFAULT_RECORDS, synthetic_feed
+from stockroom.sources.web import WebClient, download_in_parts
 
 # No reader is given a schema: the job has to see the columns and types that were really sent.
 READ_OPTIONS = {
@@ -27,44 +31,116 @@ READ_OPTIONS = {
     "json": {},
     "parquet": {},
 }
+# The extensions by which Spark's readers know a compressed file.
+_COMPRESSED = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
+# The splits of a file in parts are ordered by one number, of which so many bits count bytes within a part.
+_PART_BITS = 36
+_LINE_COLUMNS = ("file_id", "source_uri", "position", "line")
 
 
 class SourceNotFoundError(FileNotFoundError):
     """Nothing exists at the source's path."""
 
 
+@dataclass(frozen=True)
+class Location:
+    """Where Spark can read a source: in place, or in shared staging."""
+
+    spark: SparkSession
+    source: Source
+    path: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    #: Whether the files here are the consecutive parts of a single one, each named by its number.
+    is_in_parts: bool = False
+
+    def load(self, read_as: str, **options: str) -> DataFrame:
+        """A scan by one of Spark's readers."""
+        try:
+            return self.spark.read.load(self.path, read_as, **self.options, **options)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise SourceNotFoundError(f"Nothing to read at {self.source.logged_uri}") from None
+
+    def lines(self) -> DataFrame:
+        """Every ``line`` up to its LF, read in splits, with any columns that the folders' names give.
+
+        ``file_id`` is a hash of the file's ``source_uri``. ``position`` orders the lines of a file, and is the
+        same each time that this scan is read.
+        """
+        pin_file_splits(self.spark)
+        text = self.load("text", lineSep="\n")
+        path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+        if self.is_in_parts:
+            part = F.col("_metadata.file_name").cast("bigint")
+            path, start = F.lit(self.source.logged_uri), F.shiftleft(part, _PART_BITS) + start
+        position = F.struct(start.alias("file_block_start"), F.monotonically_increasing_id().alias("number"))
+        columns = zip((F.xxhash64(path), path, position, F.col("value")), _LINE_COLUMNS)
+        return text.select(*(column.alias(name) for column, name in columns), *text.columns[1:])
+
+    def records(self) -> DataFrame:
+        """Like ``lines`` without their endings, but a CSV record is one row however many lines it takes."""
+        lines = self.lines().select(*_LINE_COLUMNS)
+        if self.source.format == "csv" and csv_records.spans_lines(lines):
+            return csv_records.whole_records(lines)
+        return csv_records.single_line_records(lines)
+
+    def files(self) -> DataFrame:
+        """The ``path`` of every ``file`` in Spark's own index of this location, empty ones included."""
+        found = self.spark.createDataFrame(pa.table({"uri": pa.array(self.load("text").inputFiles(), pa.string())}))
+        return found.select(uris.plain_path(F.col("uri")).alias("path")).withColumn("file", self.name_of(F.col("path")))
+
+    def name_of(self, path: Column) -> Column:
+        """A file's path within this folder, or its last segment if this isn't a folder."""
+        folder = storage.join(self.path if self.source.kind == "blob" else storage.qualify(self.spark, self.path), "")
+        within = F.substr(path, F.lit(len(folder) + 1))
+        return F.when(path.startswith(folder), within).otherwise(F.substring_index(path, "/", -1))
+
+
 def read_feed(
     spark: SparkSession,
     source: Source,
     synthetic_records: int = DEFAULT_RECORDS,
-    fetch: remote.Fetcher = remote.fetch_from_network,
+    fetch: remote.Fetcher | WebClient = WebClient(),
 ) -> DataFrame:
     """The raw rows of a source: a file, a folder or a pattern, or else the built-in feed.
 
-    Blobs and files are read in place, in parallel. A web address, or a blob at an endpoint of its own,
-    can't be split, so an executor first copies it to shared staging.
+    Files of any size are read in splits, also where quoted CSV cells span lines. See ``locate`` for ``fetch``.
     """
     configure(spark)
     if source.kind == "synthetic":
         return synthetic_feed(spark, synthetic_records)
-    return _load(spark, source, fetch, source.format, READ_OPTIONS[source.format])
+    location = locate(spark, source, fetch)
+    if source.format == "csv" and location.is_in_parts:
+        return csv_records.as_table(location.records())
+    if source.format == "csv" and csv_records.spans_lines(location.load("text"), "value"):
+        lines = location.lines()
+        return csv_records.as_table(csv_records.whole_records(lines), *lines.drop(*_LINE_COLUMNS).columns)
+    return location.load(source.format, **READ_OPTIONS[source.format])
 
 
-def read_file_lines(
-    spark: SparkSession, source: Source, fetch: remote.Fetcher = remote.fetch_from_network
-) -> DataFrame:
-    """Every ``line`` of a source's text files, read in splits. ``file_id`` is a hash of the file's path.
+def read_file_lines(spark: SparkSession, source: Source, fetch: remote.Fetcher | WebClient = WebClient()) -> DataFrame:
+    """The ``records`` of a source's text files, to be parsed by each file's own columns."""
+    return locate(spark, source, fetch).records()
 
-    ``position`` orders the lines of a file, and is the same each time that this scan is read.
+
+def locate(spark: SparkSession, source: Source, fetch: remote.Fetcher | WebClient = WebClient()) -> Location:
+    """Make a source readable. Files and blobs are read in place; the executors copy all else to shared staging.
+
+    A ``WebClient`` fetches plain text in parallel ranges, and other files in one resumable transfer. A
+    ``Fetcher`` of the caller's own takes its place for whole files.
     """
     configure(spark)
-    path = F.col("_metadata.file_path")
-    return _load(spark, source, fetch, "text", {"lineSep": "\n"}).select(
-        F.xxhash64(path).alias("file_id"),
-        path.alias("source_uri"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number")).alias("position"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
+    if source.kind in ("local", "cluster"):
+        return Location(spark, source, file_location(source))
+    if source.kind == "blob" and (in_place := BlobAccount.parse(remote.blob_connection_string()).locate(source.uri)):
+        return Location(spark, source, *in_place)
+    try:
+        return _download(spark, source, fetch)
+    except FetchError as error:
+        if str(error) == NOT_FOUND:
+            raise SourceNotFoundError(f"Nothing to read at {source.logged_uri}") from None
+        raise FetchError(f"Couldn't fetch {source.logged_uri}: {error}") from None
 
 
 def file_location(source: Source) -> str:
@@ -75,36 +151,20 @@ def file_location(source: Source) -> str:
     return f"file://{os.path.expanduser(source.uri)}" if source.uri.startswith("~") else source.uri
 
 
-def _load(
-    spark: SparkSession, source: Source, fetch: remote.Fetcher, read_as: str, options: dict[str, str]
-) -> DataFrame:
-    reader = spark.read.format(read_as).options(**options)
-    if source.kind in ("local", "cluster"):
-        path = file_location(source)
-    elif source.kind == "blob" and (in_place := BlobAccount.parse(remote.blob_connection_string()).locate(source.uri)):
-        path, reader = in_place[0], reader.options(**in_place[1])
-    else:
-        path = _download(spark, source, fetch)
-    try:
-        return reader.load(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise SourceNotFoundError(f"Nothing to read at {source.logged_uri}") from None
-
-
-def _download(spark: SparkSession, source: Source, fetch: remote.Fetcher) -> str:
-    uri = source.uri
+def _download(spark: SparkSession, source: Source, fetch: remote.Fetcher | WebClient) -> Location:
+    uri, staging_dir = source.uri, storage.scratch_folder(spark, "download")
+    is_plain_text = source.format != "parquet" and not source.logged_uri.lower().endswith(_COMPRESSED)
+    if isinstance(fetch, WebClient) and source.kind == "http" and is_plain_text:
+        if download_in_parts(spark, uri, staging_dir, fetch):
+            return Location(spark, source, staging_dir, is_in_parts=True)
 
     def fetch_source(request: dict):
-        return fetch(request | {"source_uri": uri})
+        request = request | {"source_uri": uri}
+        return remote.fetch_from_network(request, fetch) if isinstance(fetch, WebClient) else fetch(request)
 
     # Plans end up in logs, so this one only sees the address without its credentials.
     request = spark.range(1).select(F.col("id").alias("file_id"), F.lit(source.logged_uri).alias("source_uri"))
-    staging_dir = storage.scratch_folder(spark, "download")
     outcome = remote.stage_remote_feeds(request, staging_dir, fetch_source).first()
-    if outcome.error == remote.NOT_FOUND:
-        raise SourceNotFoundError(f"Nothing to read at {source.logged_uri}")
     if outcome.status != "staged":
-        raise remote.FetchError(f"Couldn't fetch {source.logged_uri}: {outcome.error}")
-    return outcome.staged_path
+        raise FetchError(outcome.error)
+    return Location(spark, source, outcome.staged_path)

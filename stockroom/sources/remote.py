@@ -5,12 +5,6 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import partial
-from urllib.parse import unquote, urlsplit
-from urllib.request import (
-    HTTPBasicAuthHandler,
-    HTTPPasswordMgrWithPriorAuth,
-    build_opener,
-)
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,16 +13,15 @@ from pyspark.sql import functions as F
 from stockroom import storage
 from stockroom.functions import uris
 from stockroom.session import ship_library
-from stockroom.sources.addresses import delivery_kind
+from stockroom.sources.addresses import FetchError, delivery_kind
+from stockroom.sources.blobs import AzureService, BlobAccount
+from stockroom.sources.compression import unpacked
+from stockroom.sources.web import WebClient
 from stockroom.task_files import whole_file
 
 # The variable from which Azure's own tools take their credentials.
 CONNECTION_STRING_VARIABLE = "AZURE_STORAGE_CONNECTION_STRING"
 DEFAULT_SUFFIX = ".csv"
-CHUNK_BYTES = 1 << 20
-TIMEOUT_SECONDS = 60
-# The error recorded for a source that doesn't exist.
-NOT_FOUND = "Nothing exists at this address"
 
 #: Takes a request, as a dict of its columns, and yields the bytes at its ``source_uri``.
 Fetcher = Callable[[dict], Iterator[bytes]]
@@ -39,10 +32,6 @@ _MANIFEST = """
 """
 
 
-class FetchError(RuntimeError):
-    """A remote source couldn't be read. The message never holds its address or credentials."""
-
-
 def blob_connection_string() -> str:
     """The credentials for blob storage, or an error that says how to give them."""
     connection_string = os.environ.get(CONNECTION_STRING_VARIABLE)
@@ -51,22 +40,12 @@ def blob_connection_string() -> str:
     return connection_string
 
 
-def fetch_from_network(request: dict) -> Iterator[bytes]:
-    """Download from a web server or from blob storage."""
-    if request["kind"] == "blob":
-        return download_blob(request["source_uri"], blob_connection_string())
-    return _download_http(request["source_uri"])
-
-
-def download_blob(uri: str, connection_string: str) -> Iterator[bytes]:
-    """Download ``az://container/blob`` with the Azure client, which takes every kind of connection string."""
-    try:
-        from azure.storage.blob import BlobClient
-    except ImportError:
-        raise FetchError("Install azure-storage-blob on the executors to stage blobs") from None
-    _, container, path = re.match(uris.URI_PARTS, uri).groups()
-    with BlobClient.from_connection_string(connection_string, container, path.lstrip("/")) as blob:
-        yield from blob.download_blob().chunks()
+def fetch_from_network(request: dict, client: WebClient = WebClient()) -> Iterator[bytes]:
+    """Download from blob storage, or from a web server, resuming a transfer that breaks off."""
+    if request["kind"] != "blob":
+        return client.read(request["source_uri"])
+    _, container, path = re.match(uris.URI_PARTS, request["source_uri"]).groups()
+    return AzureService().read(BlobAccount.parse(blob_connection_string()), container, path.lstrip("/"))
 
 
 def fetch_recorded(request: dict) -> Iterator[bytes]:
@@ -82,7 +61,8 @@ def stage_remote_feeds(requests: DataFrame, staging_dir: str, fetch: Fetcher = f
     Bodies stream through the tasks a chunk at a time. A fetch that fails is recorded and the others
     go on. The list is written to ``staging_dir/manifest`` at once, so that using it fetches nothing
     again; it holds no addresses, as those may carry credentials. A copy is named by its ``file_id``
-    and its address's extension, or the request's own ``suffix``.
+    and its address's extension, or the request's own ``suffix``. It is unpacked if the request names
+    its ``compression``.
     """
     spark = requests.sparkSession
     ship_library(spark)
@@ -115,9 +95,10 @@ def _stage(folder: str, fetch: Fetcher, request: dict) -> dict:
     suffix = request["suffix"] if re.fullmatch(r"\.\w{1,16}", request["suffix"]) else ""
     path = f"{folder}/{request['file_id']}{suffix}"
     digest, size = hashlib.sha256(), 0
+    chunks, compression = _chunks(fetch, request), request.get("compression")
     try:
         with whole_file(path) as copy:
-            for chunk in _chunks(fetch, request):
+            for chunk in unpacked(chunks, compression) if compression else chunks:
                 size += copy.write(chunk)
                 digest.update(chunk)
     except FetchError as error:
@@ -129,24 +110,5 @@ def _chunks(fetch: Fetcher, request: dict) -> Iterator[bytes]:
     """Tell the source's failures from those of staging, which should fail the task instead."""
     try:
         yield from fetch(request)
-    except FetchError:
-        raise
     except Exception as error:
-        if 404 in (getattr(error, "code", None), getattr(error, "status_code", None)):
-            raise FetchError(NOT_FOUND) from None
-        # Clients quote the address in their messages, so only the kind of failure is kept.
-        raise FetchError(f"{type(error).__name__} {getattr(error, 'code', '')}".strip()) from None
-
-
-def _download_http(uri: str) -> Iterator[bytes]:
-    address = urlsplit(uri)
-    url = address._replace(netloc=address.netloc.rpartition("@")[2]).geturl()
-    passwords = HTTPPasswordMgrWithPriorAuth()
-    if address.username is not None:
-        user, password = unquote(address.username), unquote(address.password or "")
-        passwords.add_password(None, url, user, password, is_authenticated=True)
-    opener = build_opener(HTTPBasicAuthHandler(passwords))
-    with opener.open(url, timeout=TIMEOUT_SECONDS) as response:
-        yield from iter(partial(response.read, CHUNK_BYTES), b"")
-        if response.length:
-            raise FetchError("The connection closed before the whole body had arrived")
+        raise FetchError.of(error) from None

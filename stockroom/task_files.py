@@ -8,6 +8,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyarrow import NativeFile
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -40,10 +41,19 @@ def open_file(uri: str) -> NativeFile:
     return file_system.open_input_file(path)
 
 
+def read_if_present(uri: str) -> bytes | None:
+    """The content of a small file, or None if there is no such file."""
+    try:
+        with open_file(uri) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None
+
+
 def _locate(uri: str) -> tuple[FileSystem, str]:
     scheme, colon, rest = uri.partition(":")
     if scheme == "file":
         return LocalFileSystem(), "/" + rest.lstrip("/")
     if not colon or "/" in scheme:
         raise ValueError(f"{uri} has no scheme, so a task can't tell which storage it lies in")
-    return FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

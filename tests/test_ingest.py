@@ -13,6 +13,7 @@ from stockroom.period import PERIOD_END
 from stockroom.plans.ingest.archive import import_csv_archive
 from stockroom.plans.ingest.run import after_last_load, collection_table, run_ingest
 from stockroom.schema import FEED_COLUMNS
+from stockroom.sinks.imports import FileImports
 from stockroom.sources.addresses import Source, UnsupportedFormatError, UnsupportedSchemeError
 from stockroom.sources.deliveries import check_files, parse_file_lines, parse_lines
 from stockroom.sources.feeds import SourceNotFoundError, read_file_lines
@@ -245,8 +246,9 @@ def test_importing_an_archived_file_again_replaces_its_rows(spark, tmp_path):
         (2, "R1", None),
         (2, "R1", "B, 1"),
     ]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine").select("load_no")) == [(1,), (2,)]
-    set_aside = spark.read.parquet(f"{tmp_path}/out/files").where("size(absent_columns) > 0")
+    _, quarantine, files = FileImports(spark, f"{tmp_path}/out").read()
+    assert rows_of(quarantine.select("file")) == [("1.csv",), ("week 2.csv",)]
+    set_aside = files.where("size(absent_columns) > 0")
     assert rows_of(set_aside.select("file")) == [("3.csv",)]
 
 
@@ -254,11 +256,12 @@ def test_the_command_line_imports_an_archive_and_asks_for_missing_credentials(sp
     (tmp_path / "in").mkdir()
     (tmp_path / "in/7.csv").write_text(CSV)
     assert cli.main(["import-archive", f"--archive-dir={tmp_path}/in", f"--output-dir={tmp_path}/out"]) == 0
-    assert spark.read.parquet(f"{tmp_path}/out/reports").where("load_no = 7").count() == 2
+    assert FileImports(spark, f"{tmp_path}/out").read().reports.where("file = '7.csv'").count() == 2
+    spark.range(1).write.parquet(f"{tmp_path}/requests")
     for variable in ("MONGO_URI", "AZURE_STORAGE_CONNECTION_STRING"):
         monkeypatch.delenv(variable, raising=False)
     assert cli.main(["snapshot-catalog", f"--table={tmp_path}/catalog"]) == 1
-    assert cli.main(["ingest-blobs", f"--requests={tmp_path}/out/files", f"--output-json={tmp_path}/documents"]) == 1
+    assert cli.main(["ingest-blobs", f"--requests={tmp_path}/requests", f"--output-json={tmp_path}/documents"]) == 1
     printed = capsys.readouterr().err
     assert "MONGO_URI" in printed and "AZURE_STORAGE_CONNECTION_STRING" in printed
 

@@ -21,11 +21,13 @@ from stockroom.plans.catalog.snapshot import snapshot_catalog
 from stockroom.plans.ingest.blobs import ingest_blobs
 from stockroom.schema import FEED_COLUMNS
 from stockroom.sinks.document_store import MongoStore, OutboxStore, open_store, send_documents
+from stockroom.sinks.store_replies import Reply
 from stockroom.sources import remote
-from stockroom.sources.addresses import Source
+from stockroom.sources.addresses import NOT_FOUND, FetchError, Source
 from stockroom.sources.blobs import BlobAccount
 from stockroom.sources.collections import MongoCollection
 from stockroom.sources.feeds import SourceNotFoundError, read_feed
+from stockroom.sources.web import WebClient
 from stockroom.task_files import whole_file
 from tests.support import feed_of, rows_of, table_of
 
@@ -55,7 +57,7 @@ def test_a_web_feed_is_staged_by_an_executor_and_read_from_there(spark):
             raise PermissionError(request["source_uri"])
 
     assert rows_of(read_feed(spark, Source.resolve("https://host/feed?token=secret"), fetch=fetch)) == [("1", "2")]
-    with pytest.raises(remote.FetchError, match=r"^Couldn't fetch https://host/feed: PermissionError$"):
+    with pytest.raises(FetchError, match=r"^Couldn't fetch https://host/feed: PermissionError$"):
         read_feed(spark, Source.resolve("https://host/feed?token=wrong"), fetch=fetch)
 
 
@@ -73,15 +75,15 @@ def test_a_download_sends_the_addresses_credentials_as_a_header_and_notices_a_sh
     assert b"".join(remote.fetch_from_network(request)) == b"body"
     assert seen == [("http://host/feed.csv?v=1", f"Basic {base64.b64encode(b'reader:p@ss').decode()}")]
     missing_bytes = 3
-    with pytest.raises(remote.FetchError, match="closed"):
-        list(remote.fetch_from_network(request))
+    with pytest.raises(FetchError, match="closed"):
+        list(remote.fetch_from_network(request, WebClient(pause_seconds=0)))
 
 
 def test_a_blob_needs_a_connection_string(spark, monkeypatch):
     monkeypatch.delenv(remote.CONNECTION_STRING_VARIABLE, raising=False)
-    with pytest.raises(remote.FetchError, match=remote.CONNECTION_STRING_VARIABLE):
+    with pytest.raises(FetchError, match=remote.CONNECTION_STRING_VARIABLE):
         read_feed(spark, Source.resolve("az://box/feed.csv"))
-    with pytest.raises(remote.FetchError, match=remote.CONNECTION_STRING_VARIABLE):
+    with pytest.raises(FetchError, match=remote.CONNECTION_STRING_VARIABLE):
         list(remote.fetch_from_network({"kind": "blob", "source_uri": "az://box/feed.csv"}))
 
 
@@ -104,10 +106,11 @@ def test_documents_go_out_in_bulks_with_a_real_date_and_without_nulls(documents,
         @contextmanager
         def connect(self):
             bulks = []
-            yield lambda bulk: bulks.append(bulk) or 1
+            yield lambda bulk: bulks.append(bulk) or Reply(["matched"] * len(bulk), [None] * len(bulk), 1)
             Path(folder, "bulks.json").write_text(json.dumps(bulks, default=lambda time: {"time": time.isoformat()}))
 
-    assert send_documents(documents.coalesce(1).sortWithinPartitions("_id"), RecordingStore(), 3) == (7, 3)
+    load = send_documents(documents.coalesce(1).sortWithinPartitions("_id"), RecordingStore(), 3)
+    assert (load.receipt.sent, load.receipt.written) == (7, 3)
     bulks = json.loads((tmp_path / "bulks.json").read_text())
     assert list(map(len, bulks)) == [3, 3, 1]
     assert "batch_number" not in bulks[0][0] and bulks[0][1]["batch_number"] == ""
@@ -119,7 +122,7 @@ def test_no_connection_is_opened_for_no_documents(documents):
         def connect(self):
             raise AssertionError("connected")
 
-    assert send_documents(documents.repartition(2).where("rand() > 1"), UnreachableStore()) == (0, 0)
+    assert send_documents(documents.repartition(2).where("rand() > 1"), UnreachableStore()).receipt == (0, 0, 0, 0)
 
 
 def test_sending_twice_is_harmless(spark, documents, tmp_path):
@@ -136,14 +139,21 @@ def test_a_mongo_store_sends_unordered_upserts_and_hides_its_address(spark, monk
     monkeypatch.setitem(sys.modules, "pymongo", pymongo)
     client = pymongo.MongoClient.return_value.__enter__.return_value
     bulk_write = client.get_database.return_value.get_collection.return_value.bulk_write
-    bulk_write.return_value = SimpleNamespace(upserted_count=2, modified_count=3)
+    bulk_write.return_value = SimpleNamespace(bulk_api_result={"nUpserted": 2, "nModified": 3})
 
+    class BulkWriteError(Exception):
+        details = {"nUpserted": 0, "nModified": 1, "writeErrors": [{"index": 0, "code": 121, "errmsg": "invalid"}]}
+
+    pymongo.errors.BulkWriteError = BulkWriteError
     store = open_store(spark, "mongodb://loader:secret@host", "shop", "inventory")
     assert isinstance(store, MongoStore) and "secret" not in repr(store)
     with store.connect() as bulk_upsert:
-        assert bulk_upsert([{"_id": "R1", "product_id": "P1"}]) == 5
+        assert bulk_upsert([{"_id": "R1", "product_id": "P1"}]).written == 5
     pymongo.ReplaceOne.assert_called_once_with({"_id": "R1"}, {"_id": "R1", "product_id": "P1"}, upsert=True)
     bulk_write.assert_called_once_with([pymongo.ReplaceOne.return_value], ordered=False)
+    bulk_write.side_effect = BulkWriteError
+    with store.connect() as bulk_upsert:
+        assert bulk_upsert([{"_id": "R1"}, {"_id": "R2"}]) == (["refused", "matched"], [[("$", "invalid")], None], 1)
 
 
 def test_a_second_load_into_an_outbox_replaces_the_first_by_id(spark, documents, tmp_path):
@@ -161,7 +171,7 @@ def test_a_signature_admits_a_blob_in_place_and_is_never_printed():
             "fs.azure.account.auth.type.shop.dfs.core.windows.net": "SAS",
             "fs.azure.sas.fixed.token.shop.dfs.core.windows.net": "sv=1&sig=secret",
         }
-    with pytest.raises(remote.FetchError, match="SharedAccessSignature"):
+    with pytest.raises(FetchError, match="SharedAccessSignature"):
         BlobAccount.parse("AccountName=shop")
 
 
@@ -200,7 +210,7 @@ def test_every_blob_is_accounted_for_and_a_refused_one_stops_the_run(spark, tmp_
         if account.secret != "secret":
             raise PermissionError(account.secret)
         if name not in bodies:
-            raise remote.FetchError(remote.NOT_FOUND)
+            raise FetchError(NOT_FOUND)
         yield bodies[name].encode()
 
     rows = [(n - 1, f"az://box/{name}?x", {"other": "xml"}.get(name)) for n, name in enumerate([*bodies, "gone"])]
@@ -213,7 +223,7 @@ def test_every_blob_is_accounted_for_and_a_refused_one_stops_the_run(spark, tmp_
         (2, "not_read", None, None, None),
         (3, "not_found", None, None, None),
     ]
-    with pytest.raises(remote.FetchError, match="PermissionError$"):
+    with pytest.raises(FetchError, match="PermissionError$"):
         ingest_blobs(requests, f"{tmp_path}/documents", {".*": "AccountName=shop;AccountKey=wrong"}, fetch)
     assert spark.read.json(f"{tmp_path}/documents").count() == 1
 
