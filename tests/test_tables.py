@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 
 from stockroom import storage
 from stockroom.operators import carts
+from stockroom.operators.documents import feed_documents
 from stockroom.operators.merge import upsert
 from stockroom.period import PERIOD_END
 from stockroom.plans.carts.adds import cart_add_and_save
 from stockroom.plans.carts.stored import cart_lines_in_order, total_carts
 from stockroom.plans.catalog.listing import catalog_refresh
 from stockroom.plans.collection import weekly
-from stockroom.plans.collection.loads import collection_json_export, upsert_newer_only, validated_collection_load
+from stockroom.plans.collection.loads import (
+    collection_json_export,
+    load_newer,
+    upsert_newer_only,
+    validated_collection_load,
+)
 from stockroom.plans.ingest.feeds import inventory_ingest_upsert, inventory_quarantine
+from stockroom.plans.ingest.run import after_last_load, collection_table, load_documents, merged_documents
 from stockroom.plans.quality.feed import quarantine_replay
 from stockroom.sinks.table import VersionedTable
 from stockroom.sources.tables import read_table, table_path
 from stockroom.sql import statement_for
-from tests.support import assert_same, query, rows_of, table_of
+from tests.support import assert_same, physical_plan, query, rows_of, table_of
 
 SCHEMA = "key string, value int"
 
@@ -197,11 +204,13 @@ def test_looking_up_a_key_reads_only_its_bucket(spark, tmp_path):
     version = table.version()
     assert version.buckets > 4 and table.read().count() == 1500
     keys = table_of(spark, "key string", [("700",), ("1200",)])
-    needed = {f"_bucket={row[0]}" for row in keys.select(F.pmod(F.hash("key"), F.lit(version.buckets))).collect()}
+    needed = {f"_{row[0]:05d}." for row in keys.select(F.pmod(F.hash("key"), F.lit(version.buckets))).collect()}
     # The other buckets are deliberately corrupted, so reading one would fail.
-    for part in (tmp_path / version.snapshot).glob("*/*.parquet"):
-        if part.parent.name not in needed:
-            part.write_bytes(b"not Parquet")
+    parts = (tmp_path / version.snapshot).glob("*.parquet")
+    others = [part for part in parts if not any(bucket in part.name for bucket in needed)]
+    for part in others:
+        part.write_bytes(b"not Parquet")
+    assert len(others) == version.buckets - len(needed)
     assert rows_of(table.read_keys(keys)) == [("1200", 2), ("700", 1)]
 
 
@@ -217,3 +226,58 @@ def test_a_writer_expires_its_own_old_snapshots_and_lists_those_of_earlier_runs(
     assert table.expired_folders() == [f"{tmp_path}/{table.version(1).snapshot}"]
     table.restore(table.version(4))
     assert rows_of(table.read()) == [("a", 3)]
+
+
+def moved_scans(rows) -> str:
+    """The parts of a plan that lie below an exchange."""
+
+    def below(node) -> str:
+        if "Exchange" in node.nodeName():
+            return node.toString()
+        return "".join(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan().initialPlan())
+
+
+def test_loads_into_a_large_collection_leave_the_stored_side_where_it_is(sliced_spark, shop, tmp_path):
+    feed = read_table(sliced_spark, shop, "inventory_feed")
+    bucketed = collection_table(sliced_spark, f"{tmp_path}/it's large", bucket_bytes=12_000)
+    small = collection_table(sliced_spark, f"{tmp_path}/small")
+    loads = [feed.where(rows) for rows in ("load_no < 9", "load_no = 9 AND hash(inventory_id) > 0", "load_no = 5")]
+    first, second, late = (storage.materialize(feed_documents(rows, PERIOD_END), "documents") for rows in loads)
+    for collection in (bucketed, small):
+        collection.adopt(table_path(shop, "inventory_store"))
+        load_documents(collection, first)
+        # Such tiny buckets are mostly footer, which would soon call for more of them.
+        collection.bucket_bytes *= 10
+        load_documents(collection, second)
+    version = bucketed.version()
+    assert version.buckets > 2 and len(version.changes) == 2 and small.version().buckets == 1
+
+    load = merged_documents(bucketed, late)
+    plan = physical_plan(load)
+    assert plan.count("Bucketed: true") == plan.count("ReadSchema: struct<_id:string>") == 3
+    assert plan.count("Exchange") == 1 and "spark_catalog" not in moved_scans(load)
+    # Reading it all moves the rows of the two loads, but not those of the snapshot.
+    assert moved_scans(bucketed.read()).count("ReadSchema: struct<_id:string,") == 2
+
+    for collection in (bucketed, small):
+        load_newer(collection, late)
+    assert rows_of(after_last_load(bucketed)) == rows_of(after_last_load(small))
+    assert bucketed.version().snapshot == version.snapshot and not sliced_spark.catalog.listTables()
+
+
+def test_a_table_is_compacted_while_upserts_go_on(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), "key", SCHEMA, max_changes=None)
+    for step, key in enumerate("aba"):
+        table.upsert(table_of(spark, SCHEMA, [(key, step)]), step)
+    read = table.read
+
+    def read_and_be_overtaken(version):
+        table.upsert(table_of(spark, SCHEMA, [("b", 3)]), 3)
+        return read(version)
+
+    monkeypatch.setattr(table, "read", read_and_be_overtaken)
+    table.compact()
+    assert rows_of(read()) == [("a", 2), ("b", 3)]
+    assert (len(table.version().changes), table.version().progress) == (1, 3)
