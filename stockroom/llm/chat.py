@@ -6,7 +6,9 @@ doesn't begin with the one before, the template rewrites history and no spans ca
 """
 
 import re
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,12 +20,9 @@ from pyspark.sql.types import StructType
 from stockroom.llm.batches import batches_of, prepare, rows_of, text_or_empty
 from stockroom.operators.ordering import Ordering, Position
 
-# Rendering every prefix costs the square of the turns, and a part has to fit in memory.
-MAX_TURNS = 512
-MAX_CHARACTERS = 4_000_000
-
 # Tied rows are ordered by so many characters and then by a hash, which keeps the sort keys small.
 _OPENING = 32
+_ORDER = ("is_unnumbered", "turn", "role", "opening", "text_hash")
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _RESULT = f"first_turn bigint, n_turns int, text string, turn_spans {_SPANS}, loss_spans {_SPANS}, rewritten_at bigint"
 
@@ -55,6 +54,9 @@ class InstructTemplate:
     more if there are some already. So no text can forge a turn, and ``parse`` restores it exactly.
     """
 
+    #: A template's promise that a conversation is just its turns, each rendered alone, end to end.
+    renders_turns_alone = True
+
     _CONTROL = r"((?:<(?=\\*/?s>)|\[(?=\\*(?:/?INST|REPLY|ROLE|/?TEXT)\])))"
     _TO_ESCAPE, _ESCAPED = re.compile(_CONTROL), re.compile(_CONTROL + r"\\")
     _TURN = re.compile(r"\[INST\](.*?)\[/INST\]|\[REPLY\](.*?)</s>|\[ROLE\](.*?)\[TEXT\](.*?)\[/TEXT\]", re.DOTALL)
@@ -105,22 +107,28 @@ def render(template: Template, messages: Sequence[Message], loss_roles: Collecti
 
 
 def format_conversations(
-    turns: DataFrame, template: Template, loss_roles: Collection[str] = ("assistant",), max_turns: int = MAX_TURNS
+    turns: DataFrame,
+    template: Template,
+    loss_roles: Collection[str] = ("assistant",),
+    part_turns: int | None = None,
+    restart: bool = False,
 ) -> DataFrame:
-    """Render the rows (conv_id, turn, role, text) as one ``text`` per conversation, with its spans.
+    """Render the rows (conv_id, turn, role, text) as the template's ``text`` for each whole conversation.
 
     The result has ``conv_id``, ``first_turn`` (counted from 0), ``n_turns``, ``text``, ``turn_spans``,
     ``loss_spans`` and ``rewritten_at``. The last is the first turn that made the template change its
     earlier output, in which case the spans are null.
 
-    A conversation beyond ``max_turns`` or ``MAX_CHARACTERS`` continues in further rows, each rendered
-    as a conversation of its own, so no task has to hold it whole and no turn is lost. One with very
-    many rows is also cut where ``Ordering`` slices it. The turns are shuffled once.
+    A conversation costs the square of its turns, in one task. ``part_turns`` spreads long ones over rows of
+    so many turns, whose texts join up to the whole. That is an error unless the template ``renders_turns_alone``,
+    or ``restart`` asks for windows that are each rendered as a conversation of their own.
 
     Null roles and texts are empty, null turns come last, and the rows with a null ``conv_id`` are one
     conversation. Rows that share a turn number are all kept, ordered by role and text. Other columns
-    are ignored.
+    are ignored, and no rows give none.
     """
+    if part_turns and not (restart or getattr(template, "renders_turns_alone", False)):
+        raise ValueError("This template can't be continued in parts. Render whole conversations, or restart each part")
     prepare(turns.sparkSession)
     rows = turns.select(
         "conv_id",
@@ -129,37 +137,30 @@ def format_conversations(
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     ).withColumns({"opening": F.left("text", F.lit(_OPENING)), "text_hash": F.xxhash64("text")})
-    ordering = Ordering.sample(rows, "conv_id", ["is_unnumbered", "turn", "role", "opening", "text_hash"])
-    placed = ordering.with_columns(rows, position=Position())
     schema = StructType([rows.schema["conv_id"], *StructType.fromDDL(_RESULT)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def format_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def formatted() -> Iterator[tuple]:
-            for conv_id, first, messages in _parts(rows_of(batches), max_turns):
+            for (conv_id, first), part in groupby(rows_of(batches), itemgetter(0, 1)):
+                messages = [Message(*row[2:]) for row in part]
                 text, turn_spans, loss_spans, rewritten_at = render(template, messages, loss_roles)
                 rewritten_at = None if rewritten_at is None else first + rewritten_at
                 yield conv_id, first, len(messages), text, turn_spans, loss_spans, rewritten_at
 
         return batches_of(formatted(), arrow_schema)
 
-    in_order = placed.sortWithinPartitions("conv_id", "position").select("conv_id", "position", "role", "text")
+    parts = _in_parts(rows, part_turns) if part_turns else rows.repartition("conv_id").withColumn("first", F.lit(0))
+    in_order = parts.sortWithinPartitions("conv_id", "first", *_ORDER).select("conv_id", "first", "role", "text")
     return in_order.mapInArrow(format_parts, schema)
 
 
-def _parts(rows: Iterable[tuple], max_turns: int) -> Iterator[tuple[object, int, list[Message]]]:
-    """Runs of consecutive turns of one conversation, with the number of turns before each."""
-    current, first, messages, characters = None, 0, [], 0
-    for conv_id, position, role, text in rows:
-        follows = conv_id == current and position == first + len(messages) + 1
-        if not (messages and follows and len(messages) < max_turns and characters < MAX_CHARACTERS):
-            if messages:
-                yield current, first, messages
-            current, first, messages, characters = conv_id, position - 1, [], 0
-        messages.append(Message(role, text))
-        characters += len(text)
-    if messages:
-        yield current, first, messages
+def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Add the number of the ``first`` turn of each row's part, and bring each part into one partition."""
+    ordering, before = Ordering.sample(rows, "conv_id", _ORDER), F.col("position") - 1
+    parts = ordering.with_columns(rows, position=Position()).withColumn("first", before - before % part_turns)
+    # Only the slices of a hot conversation can cut through a part.
+    return parts.repartition("conv_id", "first") if ordering.cuts else parts
 
 
 def _shared_length(one: str, other: str) -> int:

@@ -34,6 +34,7 @@ from stockroom.sources.tables import read_table
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
+PART_TURNS = 512
 END_ID = 2
 TOKEN_LIMIT = 512
 KEEP = "largest"
@@ -61,7 +62,8 @@ _RUN_BITS = 12
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and digest what can be read back from each: its turns, and the text under its loss mask.
 
-    A digest is sequential, so the parts of a long conversation stream through one task in order.
+    The parts of a long conversation are rendered in parallel, and join up to exactly its whole text. A digest
+    is sequential, so they then stream through one task in order.
     """
     template = InstructTemplate()
 
@@ -79,7 +81,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
                 formatted_chars += len(text)
             yield conv_id, n_turns, all_turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    parts = format_conversations(turns, template).repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    parts = format_conversations(turns, template, part_turns=PART_TURNS)
+    parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
     return parts.select(F.col("conv_id").cast("bigint"), "text", "loss_spans").mapInArrow(
         lambda batches: batches_of(digests(batches), _CHAT_DIGESTS), from_arrow_schema(_CHAT_DIGESTS)
     )

@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -54,12 +55,27 @@ def test_a_template_that_rewrites_history_is_detected(spark):
     ]
 
 
-def test_a_long_conversation_is_split_into_parts_that_lose_no_turn(spark):
+def test_a_long_conversation_is_rendered_whole_and_a_late_rewrite_is_detected(sliced_spark):
+    def numbered(messages):
+        return "<bos>" + "".join(f"{n}.{role}:{text}|" for n, (role, text) in enumerate(messages))
+
+    messages = [Message(("user", "assistant")[n % 2], str(n)) for n in range(600)]
+    turns = table_of(sliced_spark, TURNS, [(1, n, *message) for n, message in enumerate(messages)]).repartition(4)
+    assert rows_of(format_conversations(turns, numbered).select("n_turns", "text")) == [(600, numbered(messages))]
+    assert rows_of(format_conversations(turns, lambda some: numbered(some[-513:])).select("rewritten_at")) == [(513,)]
+    with pytest.raises(ValueError, match="can't be continued"):
+        format_conversations(turns, numbered, part_turns=512)
+    windows = format_conversations(turns, numbered, part_turns=512, restart=True).select("first_turn", "text")
+    assert rows_of(windows) == [(0, numbered(messages[:512])), (512, numbered(messages[512:]))]
+
+
+def test_parts_are_the_same_however_a_conversation_is_sliced_and_lose_no_turn(spark, sliced_spark):
     rows = [(1, n, ("user", "assistant")[n % 2], str(n)) for n in range(7)]
-    parts = format_conversations(table_of(spark, TURNS, rows[::-1]), InstructTemplate(), max_turns=3)
-    found = rows_of(parts.select("first_turn", "n_turns", "text"))
-    assert [part[:2] for part in found] == [(0, 3), (3, 3), (6, 1)]
-    assert "".join(part[2] for part in found) == InstructTemplate()([Message(*row[2:]) for row in rows])
+    for session in (spark, sliced_spark):
+        parts = format_conversations(table_of(session, TURNS, rows[::-1]), InstructTemplate(), part_turns=3)
+        found = rows_of(parts.select("first_turn", "n_turns", "text"))
+        assert [part[:2] for part in found] == [(0, 3), (3, 3), (6, 1)]
+        assert "".join(part[2] for part in found) == InstructTemplate()([Message(*row[2:]) for row in rows])
 
 
 def test_digests_of_odd_rows_and_a_hot_conversation(sliced_spark):
