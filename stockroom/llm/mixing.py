@@ -6,26 +6,27 @@ random odds divided by their inclusion odds, and the lowest are taken.
 
 A fixed number of documents isn't a fixed number of words, so a source is sampled in strata of similar
 size, whose quotas are chosen so that the words add up. That also keeps the source's spread of lengths.
-A large stratum is drawn in random lots of bounded size, so no task ranks a whole source. Only the
-targets are worked out in one task, from one row per source.
+Each stratum is ranked as a whole, in slices and without its texts, to find the last document of its
+sample. Every document then compares itself with that one where it lies. Only the targets are worked out
+in one task, from one row per source.
 """
 
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom import storage
-from stockroom.functions.numbers import ceil_div
 from stockroom.functions.planning import once
 from stockroom.llm.batches import text_or_empty
 from stockroom.operators.joins import lookup
+from stockroom.operators.ordering import Ordering, Position, RunningSum
 from stockroom.session import configure
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Sizes within a stratum differ by at most 19%.
 STRATA_PER_DOUBLING = 4
-LOT_ROWS = 256
 
 _STRATUM = ["source", "stratum"]
 _ADDED = ("size", "source_size", "target", "copies")
@@ -51,7 +52,9 @@ def mix_sources(
 
     Null is a source like any other. A null or blank text has size 0 and gets the whole copies only.
     The draws are hashes of the seed, id and text, so reruns agree however the rows are partitioned.
-    Repeated rows are documents of their own. Other columns pass through, unless named like a new one.
+    Repeated rows are documents of their own. Documents are taken whole, so a source of a few very long ones
+    may miss its target by half of one, and even give nothing. Other columns pass through, unless named like a
+    new one, and no rows give none.
     """
     mixed = _mix(docs, weights, share, max_copies, preference, seed)
     kept = [F.col(own).alias(name) for own, name in zip(mixed.columns, docs.columns) if name.lower() not in _ADDED]
@@ -92,26 +95,50 @@ def _mix(
             "preference": F.coalesce("preference", "size"),
         }
     )
-    strata = sized.groupBy(*_STRATUM).agg(F.count("*").alias("docs"), F.sum("size").alias("words"))
-    quotas = _quotas(_targets(storage.materialize(strata, "strata"), weights, share, max_copies))
-
-    lot = F.pmod("draw", ceil_div(F.col("docs"), LOT_ROWS))
-    drawn = lookup(sized, storage.materialize(quotas, "quotas"), _STRATUM).withColumn("lot", lot)
-    in_lot = Window.partitionBy(*_STRATUM, "lot")
-    # A lot's part of the quota, rounded at random so that the parts add up without bias.
-    part = F.col("quota") * F.count("*").over(in_lot) / F.col("docs")
-    drawn = drawn.withColumns(
-        {
-            "picks": F.floor(part + _uniform(F.lit(seed), *_STRATUM, "lot")),
-            "lot_preference": F.sum("preference").over(in_lot),
-        }
+    draws = storage.materialize(sized.drop(*own), "draws")
+    strata = draws.groupBy(*_STRATUM).agg(
+        F.count("*").alias("docs"), F.sum("size").alias("words"), F.sum("preference").alias("all_preference")
+    )
+    quotas = _quotas(_targets(strata, weights, share, max_copies))
+    quotas = storage.materialize(quotas.withColumn("stratum_id", F.monotonically_increasing_id()), "quotas")
+    cut_offs = _cut_offs(lookup(draws, quotas.where("quota > 0"), _STRATUM))
+    cut_offs = storage.materialize(quotas.join(cut_offs, "stratum_id", "left"), "cut-offs")
+
+    def with_copies(rows: DataFrame, is_picked: Column) -> DataFrame:
+        copies = F.col("whole_copies") + F.when(is_picked, 1).otherwise(0)
+        return rows.withColumn("copies", copies.cast("int")).select(*own, *_ADDED)
+
+    drawn, place = lookup(sized, cut_offs, _STRATUM), F.struct(_pareto_rank(), "draw")
+    if cut_offs.where("cuts_repeats").isEmpty():
+        return with_copies(drawn, place <= F.col("last"))
+    # Repeated rows rank alike. Where a sample ends among them, they have to be numbered.
+    is_tied = F.coalesce(F.col("cuts_repeats") & (place == F.col("last")), F.lit(False))
+    tied = storage.materialize(drawn.where(is_tied).withColumn("row", F.monotonically_increasing_id()), "tied")
+    tied = Ordering.sample(tied, "stratum_id", ["row"]).with_columns(tied, repeat=Position())
+    others = with_copies(drawn.where(~is_tied), place <= F.col("last"))
+    return others.union(with_copies(tied, F.col("repeat") <= F.col("last_picks")))
+
+
+def _pareto_rank() -> Column:
+    """A document's random odds over its inclusion odds. One without any chance comes last."""
+    share = F.coalesce(F.try_divide("preference", "all_preference"), F.lit(0))
+    inclusion, chance = F.least(F.col("quota") * share, F.lit(1)), _uniform(F.col("draw"))
+    rank = F.try_divide(chance / (1 - chance) * (1 - inclusion), inclusion)
+    return F.least(rank, F.lit(sys.float_info.max)).alias("rank")
+
+
+def _cut_offs(draws: DataFrame) -> DataFrame:
+    """The rank and draw of the ``last`` document in each stratum's sample, and how many of its repeats are in."""
+    ranked = draws.select("stratum_id", "quota", _pareto_rank(), "draw")
+    distinct, repeats = ranked.groupBy(*ranked.columns).count(), F.col("count")
+    placed = Ordering.sample(ranked, "stratum_id", ["rank", "draw"]).with_columns(distinct, upto=RunningSum(repeats))
+    picks = F.col("quota") - F.col("upto") + repeats
+    return placed.where(picks.between(1, repeats)).select(
+        "stratum_id",
+        F.struct("rank", "draw").alias("last"),
+        picks.alias("last_picks"),
+        (picks < repeats).alias("cuts_repeats"),
     )
-    inclusion = F.least(F.col("picks") * F.coalesce(F.try_divide("preference", "lot_preference"), F.lit(0)), F.lit(1))
-    chance = _uniform(F.col("draw"))
-    pareto_rank = F.try_divide(chance / (1 - chance) * (1 - inclusion), inclusion)
-    is_picked = F.row_number().over(in_lot.orderBy(pareto_rank.asc_nulls_last(), chance)) <= F.col("picks")
-    copies = (F.col("whole_copies") + is_picked.cast("int")).cast("int")
-    return drawn.withColumn("copies", copies).select(*own, *_ADDED)
 
 
 def _targets(strata: DataFrame, weights: Weights, share: float, max_copies: float) -> DataFrame:
@@ -121,7 +148,7 @@ def _targets(strata: DataFrame, weights: Weights, share: float, max_copies: floa
         raise ValueError("There must be weights; they and the share can't be negative, and max_copies is positive")
     sources = strata.groupBy("source").agg(
         F.sum("words").alias("source_size"),
-        F.sort_array(F.collect_list(F.struct("stratum", "docs", "words")), asc=False).alias("strata"),
+        F.sort_array(F.collect_list(F.struct("stratum", "docs", "words", "all_preference")), False).alias("strata"),
     )
     name = F.col("source.name")
     if isinstance(weights, Mapping):
@@ -168,10 +195,10 @@ def _quotas(sources: DataFrame) -> DataFrame:
     allotted = sources.withColumns({"quota": quotas, "whole_copies": whole_copies})
     per_source = ["source", "source_size", "target", "whole_copies"]
     return allotted.select(*per_source, F.inline(F.arrays_zip("strata", "quota"))).select(
-        *per_source, "strata.stratum", "strata.docs", "quota"
+        *per_source, "strata.stratum", "strata.all_preference", "quota"
     )
 
 
-def _uniform(*values: Column | str) -> Column:
-    """A number strictly between 0 and 1 that depends only on the values."""
-    return (F.shiftrightunsigned(F.xxhash64(*values), 32) + 0.5) / 2**32
+def _uniform(draw: Column) -> Column:
+    """A number strictly between 0 and 1 that depends only on a document's draw."""
+    return (F.shiftrightunsigned(F.xxhash64(draw), 12) + 0.5) / 2**52

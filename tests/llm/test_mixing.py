@@ -46,18 +46,37 @@ def test_targets_of_a_case_worked_by_hand(sliced_spark):
     assert Counter(doc_id for (doc_id,) in rows_of(repeated.select("doc_id"))) == expected
 
 
-def test_a_large_stratum_is_sampled_in_lots_by_preference_and_reruns_agree(spark):
-    docs = spark.range(6000).selectExpr("id AS doc_id", "'a b' AS text", "'web' AS source")
+def test_a_large_stratum_is_one_pareto_sample_of_exactly_its_quota(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "'a b' AS text", "'web' AS source")
     preference = F.when(F.col("doc_id") % 3 == 0, 3).when(F.col("doc_id") % 3 == 1, 1).otherwise(0)
 
-    def mix(rows, seed=0):
-        return dict(rows_of(mix_sources(rows, {"web": 1}, 1.2, 3, preference, seed).select("doc_id", "copies")))
+    def extra(rows, seed=0) -> set[int]:
+        copies = dict(rows_of(mix_sources(rows, {"web": 1}, 1.2, 3, preference, seed).select("doc_id", "copies")))
+        assert len(copies) == 60_000 and set(copies.values()) == {1, 2}
+        return {doc_id for doc_id, count in copies.items() if count == 2}
 
-    copies = mix(docs)
-    extra = Counter(doc_id % 3 for doc_id, count in copies.items() if count == 2)
-    assert set(copies.values()) == {1, 2} and extra.total() == pytest.approx(1200, abs=10)
-    assert extra[0] == pytest.approx(900, abs=60) and extra[2] == 0
-    assert copies == mix(docs.repartition(5)) != mix(docs, seed=1)
+    def pareto_rank(doc_id: int, draw: int) -> float:
+        chance, inclusion = ((draw % 2**64 >> 12) + 0.5) / 2**52, 12_000 * (3, 1)[doc_id % 3] / 80_000
+        return chance / (1 - chance) / (inclusion / (1 - inclusion))
+
+    draws = rows_of(docs.where(preference > 0).select("doc_id", F.xxhash64(F.xxhash64(F.lit(0), "doc_id", "text"))))
+    expected = {doc_id for doc_id, _ in sorted(draws, key=lambda row: pareto_rank(*row))[:12_000]}
+    assert extra(docs) == extra(docs.repartition(5)) == expected
+    assert sum(doc_id % 3 == 0 for doc_id in expected) == pytest.approx(9000, abs=200)
+    other = extra(docs, seed=1)
+    assert len(other) == 12_000 and other != expected
+
+
+def test_a_sample_that_ends_among_repeated_rows_takes_just_enough_of_them(sliced_spark):
+    docs = table_of(sliced_spark, DOCUMENTS, [(7, "a b", "web")] * 90 + [(n, "c d", "web") for n in range(10)])
+    assert mixed_documents(docs.repartition(3), [1], share=0.37).count() == 37
+
+
+def test_a_very_long_document_is_taken_whole_or_not_at_all_and_is_never_shuffled(spark):
+    docs = documents(spark, ["word " * 1_000_000])
+    mixes = [mix_sources(docs, [1], share) for share in (0.4, 0.6)]
+    assert [rows_of(mixed.select("size", "copies")) for mixed in mixes] == [[(10**6, 0)], [(10**6, 1)]]
+    assert "Exchange hashpartitioning" not in physical_plan(mixes[1])
 
 
 def test_sources_without_weight_or_words_give_nothing(spark):
