@@ -7,7 +7,6 @@ end of a long text isn't diluted. Embeddings and softmax are trained together on
 """
 
 import io
-import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom import storage
-from stockroom.llm.batches import binary_array, bounds_of, flat_bytes, prepare, ranges, text_or_empty
+from stockroom.llm.batches import bounds_of, prepare, ranges, text_or_empty
+from stockroom.llm.words import words_of
 
 BUCKET_BITS = 20
 NGRAM_SIZES = (3, 4, 5, 6)
@@ -36,8 +36,6 @@ SPARSITY = 1e-6
 # Vectors whose gradients stay below this move more slowly, so that rare n-grams don't memorise texts.
 GRADIENT_FLOOR = 0.01
 
-# Signs that stand in for letters in disguised words count as letters, as does everything beyond ASCII.
-_IS_WORD_BYTE = bytes(byte > 0x7F or chr(byte) in string.ascii_letters + string.digits + "@$*" for byte in range(256))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -103,7 +101,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that each whole ``text`` is toxic. Nothing else enters it.
 
     A null text or one without words is scored as a passage of unknown words. Repeated rows are each
-    scored. Other columns pass through, except that ``score`` replaces one of that name.
+    scored, and no rows give none. Other columns pass through, except that ``score`` replaces one of that name.
     """
     return docs.withColumn("score", _scorer(docs.sparkSession, model)(text_or_empty()))
 
@@ -187,18 +185,11 @@ class _Bags:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Bags":
-        data, text_bounds = flat_bytes(texts)
-        in_word = np.frombuffer(data.tobytes().translate(_IS_WORD_BYTE), bool)
-        continues = np.concatenate([[False], in_word[1:] & in_word[:-1], [False]])[: len(data) + 1]
-        continues[text_bounds] = False
-        starts, ends = np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
-        words = binary_array(data[in_word], bounds_of(ends - starts)).dictionary_encode()
-
-        word_bounds = np.searchsorted(starts, text_bounds)
+        words, word_bounds = words_of(texts)
         word_counts = np.diff(word_bounds)
         passage_bounds = bounds_of(np.maximum(-(-word_counts // PASSAGE_WORDS), 1))
         shifts = np.repeat(passage_bounds[:-1] * PASSAGE_WORDS - word_bounds[:-1], word_counts)
-        use_passages = (np.arange(len(starts)) + shifts) // PASSAGE_WORDS
+        use_passages = (np.arange(len(words)) + shifts) // PASSAGE_WORDS
         buckets, owners = _ngrams(words.dictionary)
         word_ngrams = np.maximum(np.bincount(owners, minlength=len(words.dictionary)), 1)
         return cls(buckets, owners, word_ngrams, words.indices.to_numpy(), use_passages, passage_bounds)

@@ -1,13 +1,20 @@
 """The classifier generalises to held-out texts and misspellings. The insults are made up for the tests."""
 
+import math
+import random
 import zlib
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stockroom.llm import queries
-from stockroom.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
+from stockroom.llm import queries, toxicity
+from stockroom.llm.toxicity import ToxicityModel, drop_toxic, fit, score_toxicity, train_toxicity
+from stockroom.llm.words import split_words, words_of
 from tests import quality
 from tests.llm.support import ODD_TEXTS, documents, prose, stored
 from tests.support import data_dir, physical_plan, rows_of, table_of
@@ -38,6 +45,74 @@ def test_unseen_misspellings_and_abuse_at_the_very_end_are_caught(spark, model):
     assert max(scores(spark, model, [long, *(prose(n, 62) for n in range(1000, 1050))])) < 0.1
 
 
+def test_words_are_found_in_any_script():
+    text = "Ünï\u00a0f@ke—ｗｉｄｅ，in\u200bvisible 你是笨蛋。ok字 " + "ab" * 17
+    assert list(split_words(text))[:9] == ["Ünï", "f@ke", "wide", "invisible", "你是笨", "是笨蛋", "ok", "字", "ab" * 5]
+
+
+@given(st.lists(st.lists(st.sampled_from([*" .aéяΩ語の\u00a0\u3000\u200b，🙂$ĳ", "x" * 15])).map("".join), max_size=4))
+def test_a_batch_is_cut_like_its_texts(texts):
+    words, bounds = words_of(pa.array(texts, pa.string()))
+    found = [[word.decode() for word in words[start:end].to_pylist()] for start, end in zip(bounds, bounds[1:])]
+    assert found == [list(split_words(text)) for text in texts]
+
+
+def test_other_spaces_change_no_score_and_leaving_them_out_hides_no_insult(model):
+    texts = [insulting(seed) for seed in range(500, 520)] + [prose(seed, 62) for seed in range(520, 540)]
+
+    def spaced_by(space: str) -> list[float]:
+        return model.scores(pa.array([text.replace(" ", space) for text in texts])).tolist()
+
+    assert spaced_by(" ") == spaced_by("\u00a0") == spaced_by("\u3000") == spaced_by("、")
+    assert min(spaced_by("")[:20]) >= 0.3 > max(spaced_by("")[20:])
+
+
+@pytest.mark.parametrize("insult", ["笨蛋", "大笨蛋呀"])
+def test_an_insult_in_unspaced_text_is_learned(insult):
+    def unspaced(seed: int) -> str:
+        characters = [chr(0x4E00 + code) for code in random.Random(seed).choices(range(500), k=120)]
+        characters.insert(seed % 120, insult * (seed % 4 == 0))
+        return "".join(characters)
+
+    is_toxic = np.arange(1000) % 4 == 0
+    texts = pa.array(map(unspaced, range(1000)))
+    found = fit(texts[:800], is_toxic[:800].astype(int), {0: 600, 1: 200}).scores(texts[800:])
+    assert list(found >= 0.3) == list(is_toxic[800:])
+
+
+def test_scores_equal_those_of_a_plain_loop(model):
+    vectors, zero = dict(zip(model.buckets.tolist(), model.embeddings.astype(float))), np.zeros(toxicity.DIMENSIONS)
+
+    def bucket(ngram: str) -> int:
+        code = 0
+        for character in ngram:
+            code = (code ^ ord(character)) * 0x9E3779B97F4A7C15 % 2**64
+        return code >> 64 - toxicity.BUCKET_BITS
+
+    def vector(word: str) -> np.ndarray:
+        marked = f"<{word.lower()}>"
+        ngrams = [marked[at : at + size] for size in toxicity.NGRAM_SIZES for at in range(len(marked) - size + 1)]
+        return np.mean([vectors.get(bucket(ngram), zero) for ngram in ngrams], axis=0)
+
+    def score(text: str) -> float:
+        words, size, odds = list(split_words(text)), toxicity.PASSAGE_WORDS, []
+        for start in range(0, max(len(words), 1), size):
+            clean, toxic = sum(map(vector, words[start : start + size]), zero) / size @ model.weights + model.bias
+            odds.append(math.exp(toxic - clean))
+        return 1 - 1 / (1 + np.mean(odds))
+
+    texts = [*ODD_TEXTS[1:], "Blockhead!", "blockage", f"{prose(1, 700)} dunder {prose(2, 100)}", insulting(3)]
+    assert model.scores(pa.array(texts)) == pytest.approx(list(map(score, texts)), rel=1e-4)
+
+
+def test_the_gradient_equals_a_numeric_one():
+    bags, chance = toxicity._Bags.of(pa.array([prose(1, 600), "", prose(2, 30)])), np.random.default_rng(0)
+    evidence, nudge = chance.normal(0, 50, (2, 1 << toxicity.BUCKET_BITS))
+    errors = np.array([0.7, 1.0, -0.4])
+    numeric = errors @ (bags.pool(evidence + 1e-5 * nudge)[0] - bags.pool(evidence - 1e-5 * nudge)[0]) / 2e-5
+    assert bags.spread(errors, bags.pool(evidence)[1], len(evidence)) @ nudge == pytest.approx(numeric, rel=1e-6)
+
+
 def test_repeating_a_harmless_word_raises_no_alarm(spark, model):
     words = sorted(set(prose(0, 40).split()))
     assert max(scores(spark, model, [f"{word} " * 300 for word in words])) < 0.3
