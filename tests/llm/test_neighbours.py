@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockroom import storage
-from stockroom.llm import queries
+from stockroom.llm import neighbours, queries
 from stockroom.llm.neighbours import build_index, search_index
 from stockroom.llm.proximity_graph import build_edges, robust_prune
 from tests.llm.support import stored
@@ -46,16 +46,45 @@ def test_every_node_can_be_reached_and_degrees_are_bounded():
     assert len(reached) == 700 and edges.shape[1] <= 13
 
 
-def test_recall_over_several_shards_and_blocks_with_a_dense_cluster(spark):
+def test_recall_over_several_shards_with_a_dense_cluster(spark):
     chance = np.random.default_rng(1)
     points = chance.normal(size=(4500, 32))
     points[::3] = points[0] + 1e-3 * chance.normal(size=(1500, 32))
     vectors = dict(enumerate(points.tolist()))
     table = table_of(spark, VECTORS, vectors.items())
     index = storage.materialize(build_index(table, shard_rows=2000), "graph")
-    assert index.agg(F.count_distinct("shard"), F.sum(F.size("vec_ids"))).first() == (3, 4500)
-    found = rows_of(search_index(index, table.where("vec_id % 25 = 0"), 5, block_rows=100))
-    assert recall(found, vectors, list(range(0, 4500, 25)), 5) >= 0.95
+    sizes = [size for _, size in rows_of(index.where("shard >= 0").groupBy("shard").agg(F.sum(F.size("vec_ids"))))]
+    assert sum(sizes) == 4500 and max(sizes) <= 2000
+    found = rows_of(search_index(index, table.where("vec_id % 10 = 0"), 5))
+    assert recall(found, vectors, list(range(0, 4500, 10)), 5) >= 0.95
+
+
+def test_a_query_visits_about_as_many_shards_when_clustered_data_grow_fourfold(spark, monkeypatch):
+    visits, visits_per_query = neighbours._Routes.visits, []
+
+    def counted(routes, asked, probes):
+        visits_per_query.append(visits(routes, asked, probes).count() / asked.count())
+        return visits(routes, asked, probes)
+
+    monkeypatch.setattr(neighbours._Routes, "visits", counted)
+    for size in (1500, 6000):
+        chance = np.random.default_rng(size)
+        points = np.repeat(chance.normal(size=(size // 50, 24)), 50, axis=0) + 0.2 * chance.normal(size=(size, 24))
+        vectors = dict(enumerate(points.tolist()))
+        table = table_of(spark, VECTORS, vectors.items())
+        index = storage.materialize(build_index(table, shard_rows=300), "graph")
+        found = rows_of(search_index(index, table.where("vec_id % 5 = 0"), 5))
+        assert recall(found, vectors, list(range(0, size, 5)), 5) >= 0.95
+    all_of_small, small, all_of_large, large = visits_per_query
+    assert all_of_large > 3 * all_of_small and max(small, large) < 3
+
+
+def test_recall_on_wide_random_vectors(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(2400, 384)).tolist()))
+    table = table_of(spark, VECTORS, vectors.items())
+    index = storage.materialize(build_index(table, shard_rows=1200), "graph")
+    found = rows_of(search_index(index, table.where("vec_id % 8 = 0"), 5))
+    assert recall(found, vectors, list(range(0, 2400, 8)), 5) >= 0.95
 
 
 def test_odd_vectors_and_ties(spark):
