@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on all
-that the stage before it kept. All but the last return the columns of their input.
+that the stage before it kept. All but the last return the columns of their input, whatever their names, and
+the last ignores all but ``doc_id`` and ``text``. In every stage a null text is empty, and no rows give none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,10 @@ from stockroom.sources.tables import read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the folder's labelled documents; without any, all stay."""
+    """Drop what the classifier rejects. It learns from the folder's labelled documents; without any, all stay.
+
+    A text without words is scored like a harmless one, and repeated rows share their fate.
+    """
     model = queries.corpus_toxicity_model(spark, sf_dir, read_table(spark, sf_dir, "documents"))
     return drop_toxic(docs, model, queries.TOXIC_FROM)
 
@@ -51,8 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared storage and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents. Each result is written to shared storage and read again.
+
+    Once it is stored, the stage's working tables and the result before it are removed.
+    """
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = storage.materialize(stage(spark, docs, sf_dir), name)
+        folder = storage.scratch_folder(spark, name)
+        with storage.passing_tables(spark):
+            docs = storage.store(stage(spark, docs, sf_dir), folder, spark)
+        if earlier:
+            storage.discard(spark, earlier)
+        earlier = folder
     return docs
