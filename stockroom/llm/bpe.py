@@ -17,8 +17,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True,
     the bytes of one character all cover it. With ``round_trip``, ``decoded`` holds the bytes that the
     ids decode to, which saves a second trip to Python.
 
-    A null text is empty and has no ids. Every row is encoded on its own, repeated ones too. Other
-    columns pass through, except that the new ones replace any of the same names.
+    A null text is empty and has no ids. Every row is encoded on its own, repeated ones too, and no
+    rows give none. Other columns pass through, except that the new ones replace any of the same names.
     """
     shared = prepare(docs.sparkSession).sparkContext.broadcast(vocabulary)
     fields = {"ids": "array<int>"}

@@ -30,7 +30,8 @@ def find_exact_duplicates(docs: DataFrame, keep: Keep = "smallest", trie_bytes:
 
     Texts are equal if all their bytes are; null equals empty. Of a group, the smallest or largest
     integer ``doc_id`` stays, and a null one only if the group has no other. A repeated row counts
-    each time, and all rows with the id that stays are marked as kept. Other columns are ignored.
+    each time, and all rows with the id that stays are marked as kept. Other columns are ignored, and no
+    rows give none.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     groups = _settle(texts, keep, trie_bytes, F.unhex(F.sha2("text", 256))).select(

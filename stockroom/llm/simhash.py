@@ -57,7 +57,7 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     Documents link if their fingerprints differ in at most ``max_distance`` bits, and ``component_id``
     is the smallest id that links lead to. Null and blank texts have fingerprint 0 and link like any
     other. Repeated rows are all returned. A null id passes links on but names a group only if the
-    group has no other. Other columns are ignored.
+    group has no other. Other columns are ignored, and no rows give none.
     """
     return _grouped(docs, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
 

@@ -17,18 +17,21 @@ from stockroom.llm.vocabulary import Encoder, Vocabulary, worker_encoder
 
 # The broadcast table has 131,072 slots of 25 bytes, whatever the corpus.
 TABLE_SLOT_BITS = 17
-# Texts beyond this size take no part in choosing the frequent pre-tokens, which bounds the sample.
-SAMPLE_TEXT_BYTES = 8192
+# A sampled text gives a stretch of so many characters, from anywhere in it, which bounds the sample.
+SAMPLE_CHARACTERS = 2048
 
 
 def frequent_lengths(docs: DataFrame, vocabulary: Vocabulary, sample_rows: int = 2000) -> PieceTable:
-    """The first tier: the token counts of the pre-tokens that are commonest in ``sample_rows`` texts.
+    """The first tier: the token counts of the pre-tokens that are commonest in about ``sample_rows`` texts.
 
+    They are drawn evenly from all partitions, which takes a scan; pass the table on to save that in later runs.
     The sample only decides which tier answers for a pre-token. Counts are exact with any table.
     """
-    sample = docs.select(text_or_empty().alias("text")).where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
-    # Unlike a limit, take stops reading partitions once it has enough.
-    pieces, _ = pretokens.cut(pa.array([row.text for row in sample.take(sample_rows)], pa.string()))
+    texts = docs.select(text_or_empty().alias("text"))
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1) + 1
+    sample = texts.sample(min(sample_rows / max(texts.count(), 1), 1.0), seed=0)
+    stretches = sample.select(F.substring("text", start, SAMPLE_CHARACTERS)).toArrow()[0]
+    pieces, _ = pretokens.cut(stretches.combine_chunks())
     seen = pc.value_counts(pieces)
     table = PieceTable(TABLE_SLOT_BITS, np.int8)
     commonest = seen.field("values").take(np.argsort(-seen.field("counts").to_numpy(), kind="stable")[: table.room])
@@ -41,8 +44,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, frequent: PieceTable |
     """Add ``n_tokens``: the number of ids of each whole ``text``, without added special tokens.
 
     ``frequent`` is a table from ``frequent_lengths`` for the same vocabulary, by default that of
-    ``docs``. A null or empty text counts 0, and repeated rows are each counted. Other columns pass
-    through, except that ``n_tokens`` replaces one of that name.
+    ``docs``. A null or empty text counts 0, repeated rows are each counted, and no rows give none. Other
+    columns pass through, except that ``n_tokens`` replaces one of that name.
     """
     context = prepare(docs.sparkSession).sparkContext
     shared_vocabulary = context.broadcast(vocabulary)

@@ -100,7 +100,7 @@ def test_row_products_equal_the_dense_product(monkeypatch, block_terms):
         return Csr(np.cumsum([0, *(dense > 0).sum(axis=1)]), np.nonzero(dense)[1], dense[dense > 0])
 
     found, expected = compressed(left).times(compressed(right)), left @ right
-    assert [part.tolist() for part in found] == [part.tolist() for part in (*expected.nonzero(), expected[expected > 0])]
+    assert np.array_equal(found, [*expected.nonzero(), expected[expected > 0]])
 
 
 def test_overlaps_groups_and_links_of_odd_texts(spark, tokenizers, tokens_of):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stockroom import storage
+from stockroom.llm.batches import prepare
 from tests.llm.support import DOCUMENTS, prose
 from tests.support import rows_of, table_of
 
@@ -42,5 +43,8 @@ def test_planted_cases_go_stage_by_stage_and_clean_documents_stay(spark, tmp_pat
     assert Counter(rows_of(corpus_pipeline.run(spark, folder).select("doc_id", "decoded_sha256"))) == digests
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
+def test_an_empty_corpus_passes_through_and_only_the_last_table_is_left(spark, tmp_path, monkeypatch):
+    prepare(spark)
+    monkeypatch.setattr(storage, "shared_root", lambda _: f"{tmp_path}/shared")
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
+    assert [folder.name.partition("-")[0] for folder in tmp_path.glob("shared/*/*")] == ["bpe_encoding"]

@@ -85,7 +85,8 @@ def test_a_search_past_a_thousand_branches_takes_few_probes():
 
 def test_a_trie_worked_by_hand(spark):
     hello = ("user", "héllo")
-    conversations = {7: [hello, ("assistant", "hi")], 3: [hello, ("assistant", "yes")], 5: [hello], 9: [("tool", "héllo")]}
+    conversations = {7: [hello, ("assistant", "hi")], 3: [hello, ("assistant", "yes")]}
+    conversations |= {5: [hello], 9: [("tool", "héllo")]}
     trie = build_prefix_trie(conversation_paths(turns_of(spark, conversations)))
     assert rows_of(trie.nodes.drop("node", "parent")) == [
         (3, 0, None, 0, 4, 2, 3, 10),
@@ -116,7 +117,8 @@ def test_odd_rows(spark):
     rows = [(1, None, None, None), (1, -4, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, 2, "tool", "z")]
     rows += [(2, 9, "", ""), (None, 0, "user", "nobody's"), (3, 0, "ab", "c"), (4, 0, "a", "bc")]
     rows += [(5, 0, "user", long), (6, 0, "user", long), (7, 0, "user", f"{long}.")]
-    turns = table_of(spark, TURNS, rows).withColumns(dict.fromkeys(["depth", "size", "node", "_slice"], F.lit("theirs")))
+    clashing = dict.fromkeys(["depth", "size", "node", "_slice"], F.lit("theirs"))
+    turns = table_of(spark, TURNS, rows).withColumns(clashing)
     conversations = {conv_id: [(role, text)] for conv_id, _, role, text in rows if conv_id}
     conversations[1] = [("", ""), ("user", "b"), ("tool", "z"), ("user", "a"), ("user", "a")]
     assert rows_of(trie_digests(build_prefix_trie(conversation_paths(turns)))) == brute_force(conversations)
