@@ -7,7 +7,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from stockroom import storage
 from stockroom.plans.ingest.archive import import_csv_archive, import_parquet_files
