@@ -38,6 +38,7 @@ from stockroom.llm.batches import (
 )
 from stockroom.llm.vocabulary import Vocabulary, worker_encoder
 from stockroom.operators.joins import lookup
+from stockroom.operators.ordering import Ordering
 
 _INDEX_SCHEMA = "doc_id bigint, shard int, block_offset bigint, position bigint, shard_position bigint, n_tokens bigint"
 
@@ -98,9 +99,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_
                 stream.write(pack(ids, bits))
                 written += len(ids)
 
-    order = [F.col("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    index = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write_shard, _INDEX_SCHEMA)
+    index = _in_order(texts).mapInArrow(write_shard, _INDEX_SCHEMA)
     index.write.parquet(storage.join(folder, "documents"))
 
     files = TokenFiles(spark, folder, bits, end_id)
@@ -112,6 +112,17 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_
     return files
 
 
+def _in_order(texts: DataFrame) -> DataFrame:
+    """Sorted ranges of about equal rows. Unless one id fills a whole range, no text is read to cut them."""
+    count, order = shuffle_partitions(texts.sparkSession), [F.col("doc_id"), F.xxhash64("text")]
+    shares = [number / count for number in range(count)]
+    firsts = texts.agg(F.percentile_approx(F.coalesce("doc_id", F.lit(-(2**63))), shares, 100 * count)).first()[0] or []
+    if len(set(firsts)) < len(firsts):
+        return texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    by_id = Ordering(None, ("doc_id",), tuple(json.dumps({"doc_id": first}) for first in firsts[1:]))
+    return by_id.sliced(texts).repartitionById(count, "_slice").sortWithinPartitions(*order).select(texts.columns)
+
+
 @dataclass(frozen=True)
 class TokenFiles:
     """A complete set of token files."""
