@@ -127,7 +127,9 @@ def _whole_documents(offered: DataFrame, column: str, keep: Sequence[str]) -> Da
 
 def _with_places_below(places: DataFrame, rule: Column, depth: int, keywords: set[str]) -> DataFrame:
     """The same places, and those that the rules name directly below the ones at a depth."""
-    found, members = F.col("found"), F.col("members")
+    found, actual, members, is_due = F.col("found"), F.col("actual"), F.col("members"), rule["depth"] == depth
+    # A date is written as an object, and where it isn't allowed it is checked as one.
+    has_fields = (actual == "object") | (actual == "date") & ~F.array_contains(rule["types"], "date")
 
     def place(number: Column, path: Column, value: Column, known_type: Column) -> Column:
         return F.struct(number.alias("rule"), path.alias("path"), value.alias("found"), known_type.alias("known"))
@@ -135,10 +137,7 @@ def _with_places_below(places: DataFrame, rule: Column, depth: int, keywords: se
     def below(number: Column, step: Column, value: Column) -> Column:
         return place(number, F.concat_ws(".", "path", step), value, F.lit(None).cast("string"))
 
-    def is_open(kind: str) -> Column:
-        return (F.col("actual") == kind) & (rule["depth"] == depth)
-
-    itself = F.array(place(F.col("rule"), F.col("path"), found, F.col("actual")))
+    itself = F.array(place(F.col("rule"), F.col("path"), found, actual))
     declared = F.transform(rule["fields"], lambda f: below(f["rule"], f["name"], F.try_element_at(members, f["name"])))
     more = [F.when(members.isNotNull(), declared)]
     if "additionalProperties" in keywords:
@@ -147,9 +146,9 @@ def _with_places_below(places: DataFrame, rule: Column, depth: int, keywords: se
         more.append(F.when(rule["other_fields"].isNotNull(), undeclared))
     if "items" in keywords:
         items = F.transform(variants.elements(found), lambda item, at: below(rule["items"], at, item))
-        more.append(F.when(is_open("array") & rule["items"].isNotNull(), items))
+        more.append(F.when(is_due & (actual == "array") & rule["items"].isNotNull(), items))
 
-    opened = places.select("*", once(F.when(is_open("object"), variants.fields(found))).alias("members"))
+    opened = places.select("*", once(F.when(is_due & has_fields, variants.fields(found))).alias("members"))
     listed = opened.select("kept", F.inline(F.concat(itself, *(F.coalesce(some, F.array()) for some in more))))
     described = listed.select("*", once(F.when(F.isnull("known"), F.schema_of_variant(found))).alias("variant_type"))
     actual = F.coalesce("known", stored_type(found, F.col("variant_type")))

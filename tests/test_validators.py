@@ -87,6 +87,7 @@ def test_a_nested_validator_worked_by_hand(spark):
         (1, "lines.1.units", "minimum"),
         (2, "Lines.units", "required"),
         (2, "at", "type"),
+        (2, "at.units", "required"),
         (2, "lines", "required"),
         *((number, "$", "bsonType") for number in (3, 4, 5)),
     ]
