@@ -366,3 +366,168 @@ def test_availability_compares_the_sums_of_a_products_documents(run):
         ("new", 0, 0, 0, "untracked"),
         ("out", 1, 0, 0, "out_of_stock"),
     ]
+
+
+def in_load(load_no: int, *rows: dict) -> list[dict]:
+    return [row | {"load_no": load_no} for row in rows]
+
+
+def test_turnover_weighs_stock_by_time_and_follows_a_record_to_its_new_product(run):
+    # The period has twelve weeks from 5 January: 26 January is three weeks in, and 16 February six.
+    feed = [report("R1", "2025-12-01", 40), report("R1", "2026-01-26", 20), report("R1", "2026-02-16", 8, "P2")]
+    feed += [report("R2", "2026-01-26", 4), report("R2", "2026-03-09", 0), report("R2", "2026-03-30", 9, "too late")]
+    feed += [report("R3", "2026-01-01", 7, "too early"), report("R3", "2026-01-05", 0, "P3")]
+    assert run("stock_turnover", inventory_feed=feed * 2) == [
+        ("P1", 17.0, 0.75, 24, 24 / 17),
+        ("P2", 4.0, 0.5, 12, 3.0),
+        ("P3", 0.0, 0.0, 7, None),
+    ]
+
+
+def test_a_row_with_two_faults_counts_under_both_but_is_rejected_once(run):
+    feed = [report("R1", "2026-01-05", 1), report(" R1", "2026-01-06", 1, warehouse_id="W1 ")]
+    feed += [report("", "soon", 1), report("R2", "2026-01-05", 1, None), report("R3", "2026-01-05", 1, "P1", None)]
+    assert run("load_quality_report", inventory_feed=feed) == [
+        (1, "", 1, 1, 0, 0, 1, 0, 0, 1.0),
+        (1, "W1", 4, 2, 1, 1, 0, 1, 1, 0.5),
+    ]
+
+
+def test_each_repair_counts_under_the_first_kind_that_applies(run):
+    values = [" ", "2e3", "n/a", "2147483648", "-1.5", "-0.5", ".5", "12.75", "+5", "12.0"]
+    feed = [report("R1", "2026-01-05", value) for value in values] + [report("R1", "soon", "n/a")]
+    assert run("feed_repair_audit", inventory_feed=feed)[:2] == [
+        (1, "available_stock", 1, 2, 1, 1, 3, 2),
+        (1, "damaged_stock", 0, 0, 0, 0, 0, 10),
+    ]
+
+
+def test_the_trace_lists_only_values_that_change_or_reject(run):
+    feed = [report(" R1", "2026-01-05 10:00", "12.7"), report("R1", "soon", "12.7", product_id=" ")]
+    assert run("feed_cleansing_trace", inventory_feed=feed) == [
+        ("available_stock", "12.7", "12", False, 2),
+        ("inventory_id", " R1", "R1", False, 1),
+        ("last_updated", "soon", None, True, 1),
+        ("product_id", " ", "", True, 1),
+    ]
+
+
+def test_a_profile_tells_blank_from_padded_and_breaks_ties_by_code_point(run):
+    feed = [report(record, "2026-01-05", 1) for record in (None, "", "  ", "é🙂 ", "\tR", "a", "a", "B", "B")]
+    profiles = {row[1]: row[2:] for row in run("feed_column_profile", inventory_feed=feed)}
+    assert profiles["inventory_id"] == (9, 1, 2, 1, 6, 3, "B", 2)
+    assert profiles["batch_number"] == (9, 9, 0, 0, 0, None, None, 0)
+
+
+def test_reports_conflict_if_they_differ_once_cleansed_at_the_same_instant(run):
+    feed = [report("R1", "2026-01-05T10:00:00Z", 3), report("R1", "2026-01-05T15:30:00+05:30", 8)]
+    feed += [report("R1", "2026-01-06", 1, batch=batch) for batch in (None, "", " ")]
+    feed += [report("R2", "2026-01-06", available) for available in ("4", "4.9")]
+    assert run("feed_version_conflicts", inventory_feed=feed) == [
+        ("R1", utc("2026-01-05T10:00"), 2, 3, 8, False),
+        ("R1", utc("2026-01-06"), 2, 1, 1, True),
+    ]
+
+
+def test_a_row_is_late_only_before_the_newest_of_the_earlier_loads(run):
+    feed = in_load(1, report("R1", "2026-01-05T00:01:00", 1), report("R2", "2026-01-05T00:01:00", 1))
+    feed += in_load(3, report("R1", "2026-01-05T00:00:00.5", 1), report("R2", "2026-01-05T00:00:30", 1), feed[1])
+    assert run("feed_late_rows", inventory_feed=feed) == [(1, 2, 0, 2, 0, None), (3, 3, 2, 2, 1, 59)]
+
+
+def test_addresses_are_resolved_as_written_and_logged_without_secrets(run):
+    # The credentials are made up for the test.
+    sources = [("", "xml"), ("HTTPS://me:pw@host/a?k=1#f", None), ("az://box//a%20b?s", "XML"), ("ftp://h/a", "xml")]
+    files = [{"file_id": n, "source_uri": uri, "source_format": form} for n, (uri, form) in enumerate(sources)]
+    assert run("feed_source_resolution", feed_files=[*files, {"file_id": 4, "source_uri": "~/a.csv"}]) == [
+        (0, "synthetic", "xml", None, None, None, "synthetic-generator"),
+        (1, "http", "csv", None, None, None, "HTTPS://host/a"),
+        (2, "blob", "xml", "unsupported_format", "box", "a%20b", "az://box//a%20b"),
+        (3, "unsupported", "xml", "unsupported_scheme", None, None, "ftp://h/a"),
+        (4, "local", "csv", None, None, "~/a.csv", "~/a.csv"),
+    ]
+
+
+def as_stored(record: str, time: str, available: int) -> dict:
+    """The document that a ``report`` would make."""
+    stock = dict(zip(STOCK_FIELDS, (available, 1, 2, 5)))
+    return document(record, "P1", inventory_id=record, stock=stock, last_updated=time)
+
+
+def test_the_change_log_has_a_row_for_each_field_that_differs(run):
+    store = [as_stored(own, "2026-01-05T00:00:00Z", units) for own, units in (("same", 3), ("R1", -2), ("idle", 1))]
+    feed = [report("same", "2026-01-05", 3), report("R1", "2026-01-05", -2, batch=""), report("new", "2026-01-05", 1)]
+    assert run("collection_change_log", inventory_feed=feed, inventory_store=store) == [
+        ("R1", "batch_number", "update", None, ""),
+        ("R1", "stock.available", "update", "-2", "0"),
+        ("new", "_id", "insert", None, "new"),
+    ]
+
+
+def test_only_a_later_second_or_an_unreadable_stored_time_lets_a_report_in(run):
+    times = {"earlier": "2026-01-04T23:59:59Z", "equal": "2026-01-05T00:00:00Z", "idle": None, "vague": "2030-01-01"}
+    store = [as_stored(record, time, 1) for record, time in times.items()]
+    feed = [report(record, "2026-01-05T00:00:00.9", 7) for record in ("earlier", "equal", "vague", "new")]
+    merged = run("upsert_newer_only", inventory_feed=feed, inventory_store=store)
+    assert [(row[0], row[4], row[-1]) for row in merged] == [
+        ("earlier", 7, "replaced"),
+        ("equal", 1, "skipped"),
+        ("idle", 1, "kept"),
+        ("new", 7, "inserted"),
+        ("vague", 7, "replaced"),
+    ]
+
+
+def test_each_load_is_compared_with_the_collection_just_before_it(run):
+    feed = in_load(1, report("R1", "2026-01-05T00:00:00.5", 3), report("R2", "2026-01-05", 1))
+    feed += in_load(2, report("R1", "soon", 3)) + in_load(4, report("R1", "2026-01-01", 3), feed[1])
+    store = [as_stored(record, "2026-01-05T00:00:00Z", 3) for record in ("R1", "idle")]
+    assert run("upsert_counts_per_load", inventory_feed=feed, inventory_store=store) == [
+        (1, 1, 0, 1, 2, 3),
+        (2, 0, 0, 0, 0, 3),
+        (4, 0, 1, 1, 2, 3),
+    ]
+
+
+def test_an_outlier_needs_eight_versions_and_a_score_above_ten(run):
+    counts = {"R1": [10, 10, 10, 10, 11, 11, 20, 21], "few": [1, 1, 1, 1, 1, 1, 900], "edge": [5] * 7 + [15]}
+    feed = [report(own, f"2026-01-1{day}", units) for own in counts for day, units in enumerate(counts[own])]
+    assert run("stock_count_outliers", inventory_feed=feed * 2) == [("R1", utc("2026-01-17"), 21, 10.5, 0.5, 10.5)]
+
+
+def test_the_census_counts_top_level_fields_of_whole_objects(run):
+    # The cut-off document is made up for the test.
+    docs = ['{"a": 1', "[1]", '{"a": 1.5, "A": null}', '{"a": 2, "b": {"c": true}}', None]
+    assert run("catalog_field_census", product_exports=[{"export_no": n, "doc": d} for n, d in enumerate(docs)]) == [
+        ("A", "null", 1, 0.5, 2),
+        ("a", "number", 2, 1.0, 2),
+        ("b", "object", 1, 0.5, 3),
+    ]
+
+
+def test_a_days_ten_best_sellers_are_ranked_by_adds_and_then_by_id(run):
+    adds = [add(n, name, "2026-01-05T23:59:59") for n, name in enumerate("abcdefghijkk??")]
+    adds += [adds[0], add(99, "a", "2026-01-06")]
+    found = run("top_products_daily", cart_adds=adds, products=[product("k", 3), *map(product, "abcdefghij")])
+    assert "".join(row[2] for row in found) == "kabcdefghia"
+    assert found[0] == (date(2026, 1, 5), 1, "k", None, 2, 1, 6)
+    assert found[-1] == (date(2026, 1, 6), 1, "a", None, 1, 1, None)
+
+
+def test_an_add_counts_once_in_each_of_its_four_windows(run):
+    adds = [add(1, "P1", "2026-01-05T10:45"), add(2, "unlisted", "2026-01-05T10:14:59")]
+    windows = run("stream_add_activity", cart_adds=adds * 2, products=[product("P1", 4)])
+    assert [(f"{start:%H:%M}", *counts) for start, _, *counts in windows] == [
+        *((start, 1, 1, 0) for start in ("09:15", "09:30", "09:45")),
+        ("10:00", 2, 1, 4),
+        *((start, 1, 0, 4) for start in ("10:15", "10:30", "10:45")),
+    ]
+
+
+def test_a_stockout_flags_adds_for_exactly_a_day_whatever_the_restocks(run):
+    feed = [report("R2", "2026-01-05", 0), report("R1", "2026-01-05", "n/a"), report("R1", "2026-01-05T01:00", 9)]
+    times = ["2026-01-04T23:59:59", "2026-01-05", "2026-01-06", "2026-01-06T00:00:00.000001"]
+    adds = [add(n, "P1", time) for n, time in enumerate(times)] + [add(9, "P2", times[1])]
+    assert run("stream_adds_after_stockout", inventory_feed=feed, cart_adds=adds) == [
+        (n, 1, "P1", utc(times[n]), utc("2026-01-05"), "R1") for n in (1, 2)
+    ]
