@@ -17,6 +17,7 @@ from stockroom.operators.documents import JSON_OPTIONS, nest
 from stockroom.operators.history import traced_reports
 from stockroom.operators.merge import decide
 from stockroom.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, KEY
+from stockroom.session import run_together
 from stockroom.sinks.document_store import DocumentStore, Receipt, send_documents
 from stockroom.sinks.publication import Publication
 from stockroom.sinks.table import VersionedTable
@@ -237,10 +238,12 @@ def publish(
         drafts, receipt = names.at(paths), None
         # The counts ride along on the two writes, so the feed is read twice and shuffled once.
         invalid, valid, count = Observation(), Observation(), F.count("*").alias("count")
-        feed.rejects.observe(invalid, count).write.parquet(drafts.quarantine)
-        documents.observe(valid, count).write.options(**JSON_OPTIONS).json(drafts.documents)
-        if file_checks is not None:
-            file_checks.write.parquet(drafts.files)
+        run_together(
+            spark,
+            lambda: documents.observe(valid, count).write.options(**JSON_OPTIONS).json(drafts.documents),
+            lambda: feed.rejects.observe(invalid, count).write.parquet(drafts.quarantine),
+            *([] if file_checks is None else [lambda: file_checks.write.parquet(drafts.files)]),
+        )
 
         written = spark.read.schema(documents.schema).json(drafts.documents)
         if collection is not None:

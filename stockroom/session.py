@@ -3,8 +3,11 @@
 import io
 import threading
 import zipfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from stockroom import storage
@@ -57,6 +60,16 @@ def require_utc(spark: SparkSession) -> None:
         raise RuntimeError(f"The session time zone is {zone}, not UTC. Call stockroom.session.configure first.")
 
 
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions side by side, so that one fills the cores that another's last tasks leave idle.
+
+    They stay in the caller's job group. If any fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        for started in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            started.result()
+
+
 def pin_file_splits(spark: SparkSession) -> None:
     """Keep Spark from cutting the same files differently when executors come and go, for scans that are read twice."""
     if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:

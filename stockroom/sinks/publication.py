@@ -68,7 +68,8 @@ class Publication:
             yield {name: self._draft(run, name) for name in self.names}
             self._switch(run)
         finally:
-            self.recover()
+            if (unfinished := self._unfinished()) and unfinished.run == run:
+                self.recover()
             storage.discard(self.spark, self._draft(run))
 
     def recover(self) -> bool:

@@ -106,7 +106,7 @@ def test_an_ingest_writes_each_output_once_and_survives_a_failure_in_each(spark,
             write(owner, path, *more)
             if "/drafts/" in path:
                 written.append(path.rpartition("/")[2])
-                if written[-1] == broken:
+                if path.endswith(f"/{broken}"):
                     raise InterruptedError
 
         return attempt
@@ -115,7 +115,7 @@ def test_an_ingest_writes_each_output_once_and_survives_a_failure_in_each(spark,
         monkeypatch.setattr(owner, name, watched(getattr(owner, name)))
     monkeypatch.delattr(storage, "materialize")
     ingest(feed_of(spark, {}, {"product_id": ""}), SOURCE, output_json)
-    assert written == ["documents_quarantine", "documents", "pipeline_summary.json"]
+    assert sorted(written) == ["documents", "documents_quarantine", "pipeline_summary.json"]
     before = visible_files(tmp_path)
     for broken in list(written):
         with pytest.raises(InterruptedError):
