@@ -171,8 +171,10 @@ def _send_partition(
             else:
                 bulk_upsert = bulk_upsert or connection.enter_context(store.connect())
                 reply = bulk_upsert(list(map(_without_nulls, bulk.to_pylist())))
-                with whole_file(path) as file:
-                    file.write(json.dumps(reply).encode())
+                # What is only queued is lost with its task, and has to be sent again.
+                if QUEUED not in reply.outcomes:
+                    with whole_file(path) as file:
+                        file.write(json.dumps(reply).encode())
             yield _as_rows(reply, bulk)
 
 

@@ -13,7 +13,7 @@ from stockroom.period import PERIOD_END, TRAINING_CUT_OFF
 from stockroom.plans.collection import loads
 from stockroom.plans.collection.migration import SUMMARY_FILE, migrate_collection
 from stockroom.plans.ingest.run import ingest
-from stockroom.sinks.document_store import send_documents
+from stockroom.sinks.document_store import open_store, send_documents
 from stockroom.sinks.store_replies import Reply, StoreWriteError
 from stockroom.sources.addresses import Source
 from tests.support import feed_of, rows_of
@@ -78,17 +78,29 @@ def test_a_fault_of_the_store_is_no_refusal(kind):
         Reply.of_bulk_result({"nUpserted": 0, "nModified": 0, kind: [{"index": 0, "code": 10107}]}, 1)
 
 
-def test_a_task_that_is_run_again_keeps_the_replies_that_it_had(spark, store, tmp_path, monkeypatch):
-    in_order = feed_documents(records(spark, "R1", "R2", "R3", "R4", "R5", "bad"), PERIOD_END).coalesce(1).sort("_id")
-    documents, fresh = storage.materialize(in_order, "documents"), storage.fresh_folder
-    # A local session doesn't retry tasks, so a second load with the same replies stands in for the retry.
-    replies = f"{tmp_path}/replies"
+@pytest.fixture
+def retried(spark, tmp_path, monkeypatch):
+    """A local session doesn't retry tasks, so a second load with the same saved replies stands in for the retry."""
+    replies, fresh = f"{tmp_path}/replies", storage.fresh_folder
     monkeypatch.setattr(storage, "fresh_folder", lambda _, use: replies if use == "replies" else fresh(spark, use))
+
+
+def test_a_task_that_is_run_again_keeps_the_replies_that_it_had(spark, store, retried):
+    in_order = feed_documents(records(spark, "R1", "R2", "R3", "R4", "R5", "bad"), PERIOD_END).coalesce(1).sort("_id")
+    documents = storage.materialize(in_order, "documents")
     with pytest.raises(Exception, match="store is down"):
         send_documents(documents, store, 2)
     assert send_documents(documents, store, 2).receipt == (6, 1, 5, 5) == send_documents(documents, store, 2).receipt
 
 
+def test_a_task_that_is_run_again_queues_all_its_requests_again(spark, tmp_path, retried):
+    documents = storage.materialize(feed_documents(records(spark, "R1", "R2"), PERIOD_END), "documents")
+    for attempt in ("lost", "second"):
+        outbox = open_store(spark, f"{tmp_path}/{attempt}", "shop", "inventory")
+        send_documents(documents, outbox)
+    assert rows_of(outbox.received(spark)) == rows_of(documents)
+
+
 def test_an_ingest_quarantines_what_the_store_refuses_and_loads_the_rest(spark, store, tmp_path):
     result = ingest(records(spark, "R1", "bad", "R2"), Source.resolve("feed.csv"), f"{tmp_path}/documents", store=store)
     refused = spark.read.parquet(f"{tmp_path}/documents_refused")
