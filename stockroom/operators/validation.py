@@ -47,8 +47,12 @@ def extended_date(value: Column) -> Column:
     return F.when(variants.field(value, "$date").isNotNull() & (F.size(variants.fields(value)) == 1), time)
 
 
-def stored_type(value: Column, variant_type: Column) -> Column:
-    """The type that a document store would give a JSON value, from its ``schema_of_variant``; null if absent."""
+def stored_type(value: Column, variant_type: Column | None = None) -> Column:
+    """The type that a document store would give a JSON value; null if the value is absent.
+
+    Pass the value's ``schema_of_variant`` if a column has it already.
+    """
+    variant_type = F.schema_of_variant(value) if variant_type is None else variant_type
     json_type = variants.json_type_of(variant_type)
     integer_type = F.when(value.try_cast("double").between(INT_MIN, INT_MAX), "int").otherwise("long")
     return (
