@@ -11,11 +11,10 @@ from stockroom.operators.documents import feed_documents, flatten
 from stockroom.period import PERIOD_END
 from stockroom.plans.quality.documents import audit_collection
 from stockroom.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, QUANTITIES
-from stockroom.sinks.table import AppendLog, VersionedTable
+from stockroom.sinks.files import write_table
+from stockroom.sinks.table import VersionedTable
 from stockroom.sources.tables import read_table, table_path
 
-_FAULTS = "faults array<struct<path: string, problem: string, value: double>>"
-
 
 class RepairError(RuntimeError):
     """The repaired collection would still break the validator, so it wasn't published."""
@@ -40,8 +39,8 @@ def collection_repair(
     repaired = outcome.where(~is_set_aside)
     if not audit_collection(repaired.where("action <> 'kept'").select(*DOCUMENT_COLUMNS)).isEmpty():
         raise RepairError("Some repaired documents still break the validator")
-    quarantine = AppendLog(spark, storage.join(output_dir, "quarantine"), f"{DOCUMENT_SCHEMA}, {_FAULTS}")
-    quarantine.append(outcome.where(is_set_aside), version.number)
+    quarantine = storage.join(output_dir, "quarantine", f"batch={version.number}")
+    write_table(outcome.where(is_set_aside).select(*DOCUMENT_COLUMNS, "faults"), quarantine)
     collection.replace(repaired)
     return flatten(outcome).withColumn("violations", F.size("faults")).drop("faults")
 

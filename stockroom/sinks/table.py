@@ -290,7 +290,8 @@ class VersionedTable:
 class AppendLog:
     """A table that only grows, by one folder per stream batch.
 
-    A batch that is repeated after a stop replaces its own folder, so each row is there once.
+    A batch appears whole or not at all, and never changes. One that is repeated after a stop is taken to have
+    the same rows and isn't computed again, so each row is there once.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -300,7 +301,7 @@ class AppendLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        typed.write.mode("overwrite").parquet(self._folder(batch_id))
+        storage.write_once(self.spark, self._folder(batch_id), typed.write.parquet)
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """All rows, or those of one batch."""
@@ -309,6 +310,11 @@ class AppendLog:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(path).select(self.schema.names)
 
+    def follow(self) -> DataFrame:
+        """All rows, earlier and to come, as a stream for another job."""
+        batches = storage.join(storage.literal(self.path), "batch=*")
+        return self.spark.readStream.schema(self.schema).parquet(batches).select(self.schema.names)
+
     def _folder(self, batch_id: int) -> str:
         return storage.join(self.path, f"batch={batch_id}")
 

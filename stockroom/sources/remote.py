@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stockroom import storage
 from stockroom.functions import uris
 from stockroom.session import ship_library
+from stockroom.sinks.files import write_table
 from stockroom.sources.addresses import FetchError, delivery_kind
 from stockroom.sources.blobs import AzureService, BlobAccount
 from stockroom.sources.compression import unpacked
@@ -73,9 +74,7 @@ def stage_remote_feeds(requests: DataFrame, staging_dir: str, fetch: Fetcher = f
     # A list of addresses is small however long the downloads take, so spread it over all cores.
     spread = remote.repartition(spark.sparkContext.defaultParallelism, "file_id")
     manifest = spread.mapInArrow(partial(_stage_all, folder, fetch), _MANIFEST)
-    manifest_dir = storage.join(staging_dir, "manifest")
-    manifest.write.mode("overwrite").parquet(manifest_dir)
-    return spark.read.schema(_MANIFEST).parquet(manifest_dir)
+    return write_table(manifest, storage.join(staging_dir, "manifest"))
 
 
 def _stage_all(folder: str, fetch: Fetcher, batches: Iterator[pa.RecordBatch]):

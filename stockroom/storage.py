@@ -9,7 +9,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -142,6 +142,22 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by someone else")
 
 
+def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Create a folder that is either whole or absent, unless it is there already.
+
+    ``write`` fills a draft that Spark's readers skip. The folder's files never change afterwards, so a
+    stream that follows the folder above sees each row once, however often the writer is stopped and repeated.
+    """
+    if exists(spark, literal(path)):
+        return
+    draft = join(path.rpartition("/")[0], f".draft-{uuid.uuid4().hex}")
+    try:
+        write(draft)
+        rename(spark, draft, path)
+    finally:
+        discard(spark, draft)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by the cluster."""
     root = spark.conf.get(SHARED_ROOT_SETTING, None) or spark.sparkContext.getCheckpointDir()

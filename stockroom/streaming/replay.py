@@ -14,8 +14,8 @@ DEFAULT_BATCHES = 3
 MAX_BATCH_BYTES = 8 << 30
 # Splitting a batch into files smaller than this costs more than reading them in parallel saves.
 _LEAST_FILE_ROWS = 25_000
-# Records what has been landed. Landed again under new file names, it would be streamed twice.
-_MARKER = "_LANDED"
+# A folder of landed loads is named by the last of them. Landed again, they would be streamed twice.
+_LANDED = "up-to-load_"
 
 
 def replay_table(
@@ -35,9 +35,7 @@ def replay_table(
     files = len(rows.inputFiles())
     if files < max(batches, 2):
         path = storage.join(work_dir, "landing", name)
-        if not storage.exists(spark, storage.join(path, _MARKER)):
-            _land(rows, path, _rows_per_file(rows, batches))
-            storage.write_text(spark, storage.join(path, _MARKER), "")
+        _land(rows, path, _rows_per_file(rows, batches))
         files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     reader = spark.readStream.schema(rows.schema)
     if storage.size(spark, path) > batches * max_bytes:
@@ -62,7 +60,6 @@ def replay_loads(
     feed, path = read_table(spark, data_dir, "inventory_feed"), table_path(data_dir, "inventory_feed")
     batches = max(batches, ceil(storage.size(spark, path) / max_bytes))
     landing = storage.join(work_dir, "landing")
-    marker = storage.join(landing, _MARKER)
 
     def in_batches(numbers: list[int]) -> list[list[int]]:
         step = max(ceil(len(numbers) / batches), 1)
@@ -71,8 +68,8 @@ def replay_loads(
     def landed() -> DataFrame:
         return spark.readStream.schema(feed.schema).option("recursiveFileLookup", "true").parquet(landing)
 
-    if storage.exists(spark, marker):
-        last_landed = int(storage.read_text(spark, marker))
+    if folders := storage.matches(spark, storage.join(storage.literal(landing), f"{_LANDED}*")):
+        last_landed = max(int(folder.rpartition(_LANDED)[2]) for folder in folders)
         loads = [load for load in loads if load > last_landed]
         if not loads:
             yield landed()
@@ -85,8 +82,7 @@ def replay_loads(
     rows_per_file = _rows_per_file(feed, batches)
     for numbers in in_batches(loads):
         rows = feed.where(F.col("load_no").between(numbers[0], numbers[-1]))
-        _land(rows, storage.join(landing, f"from-load-{numbers[0]}"), rows_per_file)
-        storage.write_text(spark, marker, str(numbers[-1]))
+        _land(rows, storage.join(landing, f"{_LANDED}{numbers[-1]}"), rows_per_file)
         yield landed()
 
 
@@ -98,4 +94,4 @@ def _rows_per_file(rows: DataFrame, batches: int) -> int:
 
 
 def _land(rows: DataFrame, folder: str, rows_per_file: int) -> None:
-    rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    storage.write_once(rows.sparkSession, folder, rows.write.option("maxRecordsPerFile", rows_per_file).parquet)
