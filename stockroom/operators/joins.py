@@ -29,17 +29,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return joined.drop("_key_hash")
 
 
-def stream_lookup(events: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """An inner ``lookup`` inside a stateful stream, where Spark turns adaptive execution off.
+def stream_lookup(
+    events: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A ``lookup`` inside a stateful stream, where Spark turns adaptive execution off.
 
     A dimension that is too large to broadcast is copied for each of some salts instead, and a column of the
     events that varies within a key picks the copy.
     """
     if may_broadcast(dimension):
-        return events.join(F.broadcast(dimension), keys)
+        return events.join(F.broadcast(dimension), keys, how)
     salted = events.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: tuple[str, str]) -> DataFrame:

@@ -4,59 +4,41 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from stockroom import storage
-from stockroom.functions.numbers import amount_or_zero, value_of
+from stockroom.functions.numbers import amount_or_zero
 from stockroom.functions.planning import sort_hash
-from stockroom.operators.carts import with_catalog
 from stockroom.operators.cleansing import valid_reports
 from stockroom.operators.joins import lookup, stream_lookup
 from stockroom.operators.ordering import Ordering, RunningMax
 from stockroom.schema import AMOUNT, KEY
-from stockroom.sinks.table import MAX_CHANGES, VersionedTable
 from stockroom.sources.tables import read_table
-from stockroom.streaming.job import DistinctAddsJob, StreamJob, accumulate
+from stockroom.streaming.job import DistinctAddsJob, RunningAggregate, StreamJob
 from stockroom.streaming.replay import replay_table
 
 
-class CartTotals(StreamJob):
-    """Keeps one row per cart with its lines and their total. Carts never expire.
+def priced_once(adds: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
+    """A stream of adds with each ``add_id`` once, at its catalog ``price``. ``listed`` is null if it isn't."""
+    events = adds.select("add_id", "cart_id", "product_id", "added_at").dropDuplicates(["add_id"])
+    prices = products.select(F.col("_id").alias("product_id"), F.col("price").cast(AMOUNT), F.lit(True).alias("listed"))
+    return stream_lookup(events, prices, ["product_id"], "add_id", how)
 
-    The seen events and the totals live in Spark's state store, which a batch reads by key. It passes on the
-    carts that it changed, and those are added to ``totals`` without reading anything there, so a batch costs
-    what it changes. ``catch_up`` folds the changes together once they are many. Beside a query that runs on,
-    call ``totals.compact()`` from time to time.
-    """
 
-    OUTPUT_MODE = "update"
+class CartTotals(RunningAggregate):
+    """Keeps one row per cart with its lines and their total. Carts never expire."""
 
     def __init__(self, spark: SparkSession, output_dir: str, products: DataFrame):
-        super().__init__(spark, output_dir)
-        self.prices = products.select(F.col("_id").alias("product_id"), F.col("price").cast(AMOUNT))
         schema = f"cart_id bigint, line_count bigint, total {AMOUNT}, last_added_at timestamp"
-        self.totals = VersionedTable(spark, storage.join(output_dir, "totals"), "cart_id", schema, max_changes=None)
+        super().__init__(spark, output_dir, "totals", "cart_id", schema)
+        self.products = products
+        self.totals = self.result
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        adds = stream.select("add_id", "cart_id", "product_id", "added_at").dropDuplicates(["add_id"])
-        carts = stream_lookup(adds, self.prices, ["product_id"], "add_id").groupBy("cart_id").agg(
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        return priced_once(stream, self.products).groupBy("cart_id").agg(
             F.count("*").alias("line_count"),
             amount_or_zero(F.sum("price")).alias("total"),
             F.max("added_at").alias("last_added_at"),
         )
-        return super().start(carts, **trigger)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.totals.version().includes(batch_id):
-            # The table has this batch from before a stop, but Spark saves its state only if it is computed.
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            self.totals.upsert(batch, batch_id)
-
-    def catch_up(self, stream: DataFrame) -> None:
-        super().catch_up(stream)
-        if len(self.totals.version().changes) > MAX_CHANGES:
-            self.totals.compact()
 
 
 def stream_cart_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,44 +49,25 @@ def stream_cart_totals(spark: SparkSession, data_dir: str, output_dir: str | Non
     return job.totals.read()
 
 
-class AddActivity(DistinctAddsJob):
+class AddActivity(RunningAggregate):
     """Keeps the number and value of adds in sliding windows. Late adds correct earlier windows."""
 
     LENGTH, SLIDE = "1 hour", "15 minutes"
 
     def __init__(self, spark: SparkSession, output_dir: str, products: DataFrame):
-        super().__init__(spark, output_dir)
+        schema = f"""window_start timestamp, window_end timestamp,
+            adds bigint, unlisted_adds bigint, added_value {AMOUNT}"""
+        super().__init__(spark, output_dir, "windows", "window_start", schema)
         self.products = products
-        self.windows = self.table(
-            "windows",
-            "window_start",
-            f"""window_start timestamp, window_end timestamp,
-            adds bigint, unlisted_adds bigint, added_value {AMOUNT}""",
-        )
+        self.windows = self.result
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Count per slide and product first: each add is then neither priced nor copied on its own.
-        slides = batch.groupBy(F.window("added_at", self.SLIDE)["start"].alias("slide"), "product_id").count()
-        adds = F.col("count")
-        priced = with_catalog(slides, self.products, "left").withColumn(
-            "window", F.window("slide", self.LENGTH, self.SLIDE)
-        )
-        changes = priced.select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            adds.alias("adds"),
-            F.when(F.col("listed"), 0).otherwise(adds).alias("unlisted_adds"),
-            value_of(adds, F.col("price")).alias("added_value"),
-        )
-        accumulate(
-            self.windows,
-            changes,
-            batch_id,
-            F.max("window_end").alias("window_end"),
-            F.sum("adds").alias("adds"),
-            F.sum("unlisted_adds").alias("unlisted_adds"),
-            amount_or_zero(F.sum("added_value")).alias("added_value"),
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        windows = priced_once(stream, self.products, "left").groupBy(F.window("added_at", self.LENGTH, self.SLIDE)).agg(
+            F.count("*").alias("adds"),
+            F.count_if(F.isnull("listed")).alias("unlisted_adds"),
+            amount_or_zero(F.sum("price")).alias("added_value"),
         )
+        return windows.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
 
 
 def stream_add_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,19 +5,20 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stockroom import storage
 from stockroom.functions.text import or_empty
 from stockroom.operators.cleansing import rejected_rows, valid_reports
 from stockroom.operators.documents import flatten, nest
-from stockroom.operators.history import newest_reports
+from stockroom.operators.history import newest_reports, traced_reports
 from stockroom.operators.ranking import latest_per_key
 from stockroom.plans.collection.weekly import load_numbers
 from stockroom.schema import DOCUMENT_SCHEMA, FEED_SCHEMA, KEY, PRECEDENCE, REPORT_SCHEMA
 from stockroom.sinks.table import VersionedTable
 from stockroom.sources import deliveries
 from stockroom.sources.tables import read_table
-from stockroom.streaming.job import StreamJob, accumulate, fold_into
+from stockroom.streaming.job import RunningAggregate, StreamJob, accumulate, fold_into
 from stockroom.streaming.replay import replay_loads, replay_table
 
 _REJECTS = f"{FEED_SCHEMA}, reasons array<string>"
@@ -25,18 +26,26 @@ _REJECTS = f"{FEED_SCHEMA}, reasons array<string>"
 _LIVE_DOCUMENTS = f"{DOCUMENT_SCHEMA}, updated_at timestamp"
 
 
-class LiveCollection(StreamJob):
-    """Keeps each record's newest report as its document, and counts its valid ``reports``."""
+class LiveCollection(RunningAggregate):
+    """Keeps each record's newest report as its document, and counts its valid ``reports``.
+
+    Rejected rows need no state, so a second query takes them to the quarantine at its own pace.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
-        self.documents = self.table("collection", "_id", f"{_LIVE_DOCUMENTS}, reports bigint")
+        super().__init__(spark, output_dir, "collection", "_id", f"{_LIVE_DOCUMENTS}, reports bigint")
+        self.documents = self.result
         self.quarantine = self.log("quarantine", _REJECTS)
 
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        return traced_reports(valid_reports(stream), "reports")
+
+    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
+        queries = super().start(stream, **trigger)
+        return [*queries, self._follow(rejected_rows(stream), self.quarantine.append, "quarantine-checkpoint", trigger)]
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(rejected_rows(batch), batch_id)
-        counted = valid_reports(batch).withColumn("reports", F.lit(1))
-        _keep_newest(self.documents, counted, batch_id, "reports")
+        super().process(nest(batch, datetime.now(UTC), "updated_at", "reports"), batch_id)
 
 
 def stream_inventory_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,7 +78,7 @@ class DeliveryIntake(StreamJob):
             self.quarantine.append(rejected_rows(feed, *deliveries.PROVENANCE), batch_id)
             # A file arrives whole and once, so the counts of files add up across batches.
             per_file = newest_reports(valid_reports(feed, "file_id"), "file_id").withColumn("files", F.lit(1))
-            _keep_newest(self.documents, per_file, batch_id, "files", "file_id")
+            _keep_newest(self.documents, per_file, batch_id)
 
 
 def stream_delivery_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -178,19 +187,17 @@ def _states_after_loads(known: DataFrame, loaded: DataFrame) -> DataFrame:
     return states.withColumns({"event": event, "is_last": is_last}).where("is_new").drop("state")
 
 
-def _keep_newest(table: VersionedTable, reports: DataFrame, batch_id: int, counter: str, *last_ties: str) -> None:
-    """Merge reports into a table of documents, adding up ``counter`` for each record.
+def _keep_newest(table: VersionedTable, reports: DataFrame, batch_id: int) -> None:
+    """Merge the files' reports into a table of documents, adding up ``files`` for each record.
 
-    The newest report wins by the usual tie rule, and among equal ones that with the lowest values
-    in the integer columns ``last_ties``.
+    The newest report wins by the usual tie rule, and among equal ones that with the lowest ``file_id``.
     """
-    inverted = {f"inverted_{name}": F.bitwise_not(name) for name in last_ties}
 
     def newest(rows: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
-        ranked = rows.withColumns(inverted)
-        return latest_per_key(ranked, [key], [*precedence, *inverted], [counter]).drop(*inverted)
+        ranked = rows.withColumn("inverted_id", F.bitwise_not("file_id"))
+        return latest_per_key(ranked, [key], [*precedence, "inverted_id"], ["files"]).drop("inverted_id")
 
-    documents = nest(newest(reports, KEY, PRECEDENCE), datetime.now(UTC), "updated_at", counter, *last_ties)
+    documents = nest(newest(reports, KEY, PRECEDENCE), datetime.now(UTC), "updated_at", "files", "file_id")
     # The stock fields are in feed order, so the struct compares as the tie rule wants.
     precedence = ["updated_at", "product_id", "warehouse_id", "stock", "batch_number"]
     fold_into(table, documents, batch_id, lambda rows: newest(rows, "_id", precedence))

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stockroom import storage
-from stockroom.session import configure
-from stockroom.sinks.table import AppendLog, VersionedTable
+from stockroom.session import configure, run_together
+from stockroom.sinks.table import MAX_CHANGES, AppendLog, VersionedTable
 
 
 class StreamJob(ABC):
-    """A streaming query whose tables and checkpoint live in one folder.
+    """Streaming queries whose tables and checkpoints live in one folder.
 
     After a stop, Spark runs the unfinished batch again under the same number. ``process`` has to
     make that harmless, which ``AppendLog`` and ``fold_into`` do.
@@ -28,30 +28,69 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the job's tables up to date with one batch."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         """Follow a stream in the background, with the arguments of Spark's ``trigger``."""
-        checkpoint = storage.join(self.output_dir, "checkpoint")
-        writer = stream.writeStream.outputMode(self.OUTPUT_MODE).foreachBatch(self._run_batch)
-        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=checkpoint)
+        return [self._follow(stream, self._run_batch, "checkpoint", trigger)]
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, and return."""
-        self.start(stream, availableNow=True).awaitTermination()
+        run_together(self.spark, *(query.awaitTermination for query in self.start(stream, availableNow=True)))
 
-    def table(self, name: str, key: str, schema: str) -> VersionedTable:
-        return VersionedTable(self.spark, storage.join(self.output_dir, name), key, schema)
+    def table(self, name: str, key: str, schema: str, **options) -> VersionedTable:
+        return VersionedTable(self.spark, storage.join(self.output_dir, name), key, schema, **options)
 
     def log(self, name: str, schema: str) -> AppendLog:
         return AppendLog(self.spark, storage.join(self.output_dir, name), schema)
 
+    def _follow(
+        self, stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict
+    ) -> StreamingQuery:
+        writer = stream.writeStream.outputMode(self.OUTPUT_MODE).foreachBatch(process)
+        writer = writer.trigger(**trigger) if trigger else writer
+        return writer.start(checkpointLocation=storage.join(self.output_dir, checkpoint))
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
 
 
+class RunningAggregate(StreamJob):
+    """A job whose one row per key lives in Spark's state store, and is mirrored in a table for readers.
+
+    A batch reads the state by key and passes on the rows that it changed. Those are added to the table without
+    reading anything there, so a batch costs what it changes, however large the table is. ``catch_up`` folds the
+    changes together once they are many. Beside a query that runs on, ``compact`` the table from time to time.
+    """
+
+    OUTPUT_MODE = "update"
+
+    def __init__(self, spark: SparkSession, output_dir: str, name: str, key: str, schema: str):
+        super().__init__(spark, output_dir)
+        self.result = self.table(name, key, schema, max_changes=None)
+
+    @abstractmethod
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        """The streaming aggregation. It has no watermark, so nothing is dropped for lateness."""
+
+    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
+        return super().start(self.aggregate(stream), **trigger)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.result.version().includes(batch_id):
+            # The table has this batch from before a stop, but Spark saves its state only if it is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.result.upsert(batch, batch_id)
+
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        if len(self.result.version().changes) > MAX_CHANGES:
+            self.result.compact()
+
+
 class DistinctAddsJob(StreamJob):
     """A job on add-to-cart events that sees each ``add_id`` once, however late it is redelivered."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         return super().start(stream.dropDuplicates(["add_id"]), **trigger)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -2,7 +2,9 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,17 +13,33 @@ from pyspark.sql import functions as F
 from stockroom import storage
 from stockroom.jobs import all_jobs
 from stockroom.plans.ingest.feeds import inventory_quarantine
+from stockroom.sinks.table import AppendLog, VersionedTable
 from stockroom.sql import statement_for
-from stockroom.streaming import carts
-from stockroom.streaming.carts import CartTotals, CartVisits
+from stockroom.streaming.carts import AddActivity, CartTotals, CartVisits
 from stockroom.streaming.inventory import DeliveryIntake, FeedQuality, LiveCollection, ReorderAlerts
-from stockroom.streaming.replay import replay_table
+from stockroom.streaming.replay import replay_loads, replay_table
 from tests.support import assert_same, feed_of, query, rows_of, table_of, utc
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 ADDS = "add_id bigint, cart_id bigint, product_id string, added_at timestamp"
 
 
+@contextmanager
+def unreadable(folder: Path):
+    """The folder's data is deliberately corrupted for a while, so reading it would fail."""
+    earlier = {part: part.read_bytes() for part in folder.rglob("*.parquet")}
+    assert earlier
+    for part in earlier:
+        part.write_bytes(b"not Parquet")
+    yield
+    for part, content in earlier.items():
+        part.write_bytes(content)
+
+
+def last_written(table: VersionedTable):
+    return table.spark.read.parquet(f"{table.path}/{table.version().changes[-1]}")
+
+
 @pytest.fixture(scope="module")
 def resumed(spark, awkward_shop, tmp_path_factory):
     """Each job's output folder and result after two stops.
@@ -90,7 +108,6 @@ def test_a_late_add_joins_two_visits_and_a_redelivered_one_changes_nothing(spark
 
 def test_cart_totals_come_from_the_state_and_a_batch_writes_only_its_own_carts(spark, tmp_path, monkeypatch):
     products = table_of(spark, "_id string, price decimal(18,2)", [("P1", Decimal("2.50")), ("P2", None)])
-    totals = tmp_path / "job/totals"
 
     def arrive(*adds: tuple[int, int, str]) -> CartTotals:
         table_of(spark, ADDS, [(*add, utc("2026-01-05")) for add in adds]).write.parquet(f"{tmp_path}/adds", "append")
@@ -99,22 +116,81 @@ def test_cart_totals_come_from_the_state_and_a_batch_writes_only_its_own_carts(s
         return job
 
     arrive((1, 1, "P1"), (2, 1, "P2"), (3, 2, "P1"), (4, 3, "P2"))
-    # The earlier output is deliberately corrupted for a while, so reading it would fail.
-    earlier = {part: part.read_bytes() for part in totals.rglob("*.parquet")}
-    for part in earlier:
-        part.write_bytes(b"not Parquet")
-    job = arrive((5, 1, "P1"), (3, 2, "P1"), (6, 3, "unlisted"))
-    changed = spark.read.parquet(f"{totals}/{job.totals.version().changes[-1]}")
-    assert rows_of(changed.drop("last_added_at")) == [(1, 3, 5)]
+    with unreadable(tmp_path / "job/totals"):
+        job = arrive((5, 1, "P1"), (3, 2, "P1"), (6, 3, "unlisted"))
+    assert rows_of(last_written(job.totals).drop("last_added_at")) == [(1, 3, 5)]
 
-    for part, content in earlier.items():
-        part.write_bytes(content)
-    monkeypatch.setattr(carts, "MAX_CHANGES", 2)
+    monkeypatch.setattr("stockroom.streaming.job.MAX_CHANGES", 2)
     job = arrive((7, 2, "P1"))
     assert rows_of(job.totals.read().drop("last_added_at")) == [(1, 3, 5), (2, 2, 5), (3, 1, 0)]
     assert not job.totals.version().changes
 
 
+def test_live_documents_come_from_the_state_and_a_late_report_only_counts(spark, tmp_path):
+    def arrive(*reports: dict) -> LiveCollection:
+        feed = feed_of(spark, *reports)
+        feed.write.parquet(f"{tmp_path}/feed", "append")
+        job = LiveCollection(spark, f"{tmp_path}/job")
+        job.catch_up(spark.readStream.schema(feed.schema).parquet(f"{tmp_path}/feed"))
+        return job
+
+    arrive({}, {"inventory_id": "R2"}, {"inventory_id": "R3"}, {"last_updated": "soon"})
+    late, tied = {"available_stock": "99", "last_updated": "2025"}, {"inventory_id": "R2", "available_stock": "11"}
+    with unreadable(tmp_path / "job/collection"):
+        job = arrive(late, tied, {"inventory_id": "R3", "product_id": " "})
+    shown = ["_id", "stock.available", "reports"]
+    assert rows_of(last_written(job.documents).select(shown)) == [("R1", 10, 2), ("R2", 11, 2)]
+    assert rows_of(job.documents.read().select(shown)) == [("R1", 10, 2), ("R2", 11, 2), ("R3", 10, 1)]
+    reasons = job.quarantine.read().select(F.explode("reasons"))
+    assert rows_of(reasons) == [("bad_timestamp:last_updated",), ("blank:product_id",)]
+
+
+def test_a_late_add_corrects_just_its_own_four_windows(sliced_spark, tmp_path):
+    products = table_of(sliced_spark, "_id string, price decimal(18,2)", [("P1", Decimal("2.50")), ("P2", None)])
+
+    def arrive(*adds: tuple[int, str | None, str]) -> AddActivity:
+        rows = [(add_id, 1, product, utc(time)) for add_id, product, time in adds]
+        table_of(sliced_spark, ADDS, rows).write.parquet(f"{tmp_path}/adds", "append")
+        job = AddActivity(sliced_spark, f"{tmp_path}/job", products)
+        job.catch_up(sliced_spark.readStream.schema(ADDS).parquet(f"{tmp_path}/adds"))
+        return job
+
+    arrive((1, "P1", "2026-01-05T10:00"), (2, "P2", "2026-03-01T10:00"))
+    with unreadable(tmp_path / "job/windows"):
+        job = arrive((3, None, "2026-01-05T10:30"), (2, "P2", "2026-03-01T10:00"))
+    corrected = [(f"{start:%H:%M}", *totals) for start, _, *totals in rows_of(last_written(job.windows))]
+    assert corrected == [("09:45", 2, 1, 2.5), ("10:00", 2, 1, 2.5), ("10:15", 1, 1, 0), ("10:30", 1, 1, 0)]
+    assert job.windows.read().count() == 10
+
+
+def test_a_follower_of_a_log_sees_each_row_once_whatever_happens_to_its_writer(spark, tmp_path):
+    log, seen = AppendLog(spark, f"{tmp_path}/log", "id bigint"), []
+
+    def follow() -> list[int]:
+        writer = log.follow().writeStream.foreachBatch(lambda batch, _: seen.extend(row.id for row in batch.collect()))
+        writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+        return sorted(seen)
+
+    assert follow() == []
+    log.append(spark.range(2), 0)
+    with pytest.raises(Exception, match="stopped by the test"):
+        log.append(spark.range(2, 4).selectExpr("if(id = 3, raise_error('stopped by the test'), id) AS id"), 1)
+    assert follow() == [0, 1]
+    log.append(spark.range(2), 0)
+    log.append(spark.range(2, 4), 1)
+    assert follow() == [0, 1, 2, 3] and log.read().count() == 4
+    assert sorted(path.name for path in (tmp_path / "log").iterdir()) == ["batch=0", "batch=1"]
+
+
+def test_loads_landed_before_a_stop_are_not_landed_again(spark, tmp_path):
+    loads = [-2, -1, 3, 10]
+    feed_of(spark, *({"load_no": load} for load in loads)).write.parquet(f"{tmp_path}/inventory_feed.parquet")
+    next(replay_loads(spark, str(tmp_path), loads, f"{tmp_path}/work", batches=2))
+    assert len(list(replay_loads(spark, str(tmp_path), loads, f"{tmp_path}/work", batches=4))) == 2
+    landed = spark.read.parquet(f"{tmp_path}/work/landing", recursiveFileLookup=True)
+    assert rows_of(landed.select("load_no")) == [(load,) for load in loads]
+
+
 def test_a_load_that_arrives_in_parts_is_refused(spark, tmp_path):
     job = ReorderAlerts(spark, str(tmp_path))
     job.process(feed_of(spark, {"available_stock": "0"}), 0)
