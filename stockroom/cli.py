@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from stockroom import storage
 from stockroom.jobs import all_jobs
 from stockroom.operators.cleansing import MissingColumnsError
@@ -17,12 +19,13 @@ from stockroom.operators.json_schema import ValidatorError
 from stockroom.operators.validation import find_violations
 from stockroom.plans.catalog.snapshot import snapshot_catalog
 from stockroom.plans.collection.migration import migrate_collection
-from stockroom.plans.ingest.archive import import_csv_archive, import_parquet_files
+from stockroom.plans.ingest.archive import FileNameClashError, import_csv_archive, import_parquet_files
 from stockroom.plans.ingest.blobs import ingest_blobs, ingest_container
 from stockroom.plans.ingest.run import RunOutputs, collection_table, run_ingest
 from stockroom.session import create_session
 from stockroom.sinks.document_store import open_store
 from stockroom.sinks.files import write_table
+from stockroom.sinks.imports import FileImports
 from stockroom.sources.addresses import FetchError, UnsupportedFormatError, UnsupportedSchemeError
 from stockroom.sources.collections import MongoCollection, StoreReadError
 from stockroom.sources.csv_records import MixedHeadersError
@@ -37,6 +40,7 @@ logger = logging.getLogger(__name__)
 # Mistakes in what was asked for, which deserve a message and not a stack trace.
 _REFUSALS = (
     FetchError,
+    FileNameClashError,
     MissingColumnsError,
     MixedHeadersError,
     SourceNotFoundError,
@@ -101,10 +105,21 @@ def _recover(options: argparse.Namespace) -> None:
 
 def _import_archive(options: argparse.Namespace) -> None:
     import_files = import_csv_archive if options.format == "csv" else import_parquet_files
-    reports = import_files(create_session(), options.archive_dir, options.output_dir)
+    reports = import_files(create_session(), options.archive_dir, options.output_dir, options.only_changed)
     logger.info("%s now holds %d reports", options.output_dir, reports.count())
 
 
+def _withdraw_files(options: argparse.Namespace) -> None:
+    imports = FileImports(create_session(), options.output_dir)
+    logger.info("Withdrew %d of %d files", imports.withdraw(F.col("file").isin(options.files)), len(options.files))
+
+
+def _compact_imports(options: argparse.Namespace) -> None:
+    imports = FileImports(create_session(), options.output_dir)
+    logger.info("Moved %d rows", imports.compact())
+    print(*imports.expired_folders(), sep="\n")
+
+
 def _migrate(options: argparse.Namespace) -> None:
     spark = create_session()
     store = open_store(spark, _store_address(options), options.mongo_db, options.mongo_collection)
@@ -186,6 +201,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--archive-dir", required=True, help="folder of files; CSV files are named by their load")
     option("--format", choices=("csv", "parquet"), default="csv", help="default: csv")
     option("--output-dir", required=True, help="give the same folder again to add or replace files")
+    option("--only-changed", action="store_true", help="skip files whose size and time of change are as last imported")
+
+    option = command("withdraw-files", _withdraw_files, "Take back all rows of some imported files.")
+    option("files", nargs="+", metavar="FILE", help="path within the folder that it came in")
+    option("--output-dir", required=True, help="the folder that the imports were given")
+
+    option = command("compact-imports", _compact_imports, "Shed replaced rows, and list the folders that can go.")
+    option("--output-dir", required=True, help="the folder that the imports were given")
 
     option = command("snapshot-catalog", _snapshot_catalog, "Copy the product collection from MongoDB to a table.")
     option("--mongo-uri", default=os.getenv("MONGO_URI"), help="the store; default: $MONGO_URI")

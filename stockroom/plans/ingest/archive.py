@@ -2,8 +2,10 @@
 
 Both kinds of import keep their tables in ``FileImports``, and may share a folder. A file is known by its
 path within the folder that it came in, and one that is imported again replaces all its earlier rows.
+With ``only_changed``, a file whose size and time of change are as at its last import isn't opened.
 """
 
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,48 +16,71 @@ from stockroom.functions import uris
 from stockroom.operators.cleansing import checked_rows
 from stockroom.operators.joins import lookup
 from stockroom.schema import REPORT_COLUMNS
-from stockroom.sinks.imports import FileImports
+from stockroom.sinks.imports import FileImports, Imported
 from stockroom.sources import deliveries, parquet_files
 from stockroom.sources.addresses import Source
 from stockroom.sources.feeds import Location, locate
 
+# From a location and its files to what ``FileImports.add`` takes.
+_Reader = Callable[[Location, DataFrame], tuple[DataFrame, Iterable[DataFrame]]]
 
-def import_csv_archive(spark: SparkSession, archive_dir: str, output_dir: str) -> DataFrame:
+
+class FileNameClashError(ValueError):
+    """Two files of one import would be known by the same name."""
+
+
+def import_csv_archive(spark: SparkSession, archive_dir: str, output_dir: str, only_changed: bool = False) -> DataFrame:
     """Cleanse every record of a folder's CSV files, and return the table of all reports imported so far.
 
     Files of any size are read in splits, each by its own header, and no line is shuffled. A file that lacks
     a feed column is set aside. The number that a file's name ends in is its ``load_no``.
     """
-    location = _folder(spark, archive_dir, "csv", output_dir)
-    file = location.name_of(uris.plain_path(F.col("source_uri"))).alias("file")
-    records = location.records()
-    layouts = deliveries.csv_layouts(records).withColumn("file", file)
-
-    headers = location.files().join(layouts, "file", "left").select(F.col("file").alias("file_id"), "types")
-    unknown = {"error": F.lit(None).cast("string"), "stored_rows": F.lit(None).cast("bigint")}
-    files = deliveries.check_files(headers).withColumnRenamed("file_id", "file").withColumns(unknown)
-    complete = layouts.where(F.forall("places", lambda place: place.isNotNull()))
-    feed = deliveries.parse_csv_records(records, complete, "file").where("is_row")
-
-    reports = FileImports(spark, output_dir).add(files, [checked_rows(feed, "file")]).reports
+    reports = _import(_folder(spark, archive_dir, "csv", output_dir), _read_csv, output_dir, only_changed).reports
     load_no = F.regexp_extract("file", r"((?:(?<![^/])-)?\d+)(?:\.[a-zA-Z]\w*)+\z", 1).try_cast("int")
     return reports.select(load_no.alias("load_no"), *REPORT_COLUMNS)
 
 
-def import_parquet_files(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+def import_parquet_files(spark: SparkSession, folder: str, output_dir: str, only_changed: bool = False) -> DataFrame:
     """Cleanse every row of a folder's Parquet files, each under its own schema, and return all reports so far.
 
     Columns bind by name, in any case and order. A file that lacks one, or can't be read to its end, is set
     aside without a row. Each report has its ``file`` and that file's findings as ``schema_errors``.
     """
     location = _folder(spark, folder, "parquet", output_dir)
-    footers = parquet_files.scan_footers(location.files())
-    checked = parquet_files.read_by_layout(footers, lambda path: {"file": location.name_of(path)})
-    reports, _, files = FileImports(spark, output_dir).add(footers, checked)
+    reports, _, files = _import(location, _read_parquet, output_dir, only_changed)
     findings = files.select("file", F.array_join("findings.finding", ",").alias("schema_errors"))
     return lookup(reports, findings, ["file"])
 
 
+def _import(location: Location, read: _Reader, output_dir: str, only_changed: bool) -> Imported:
+    imports, files = FileImports(location.spark, output_dir), location.stamped_files()
+    if clash := location.files().groupBy("file").count().where("count > 1").first():
+        raise FileNameClashError(f"Several files are named {clash.file}; give the folder above them, not a pattern")
+    if only_changed:
+        files = storage.materialize(imports.changed(files), "changed-files")
+        # Spark plans a scan from a list of its files, and already holds the longer list of the whole folder.
+        location = replace(location, only=[row.path for row in files.select("path").collect()])
+        if not location.only:
+            return imports.read()
+    return imports.add(*read(location, files))
+
+
+def _read_csv(location: Location, files: DataFrame) -> tuple[DataFrame, Iterable[DataFrame]]:
+    records = location.records()
+    layouts = deliveries.csv_layouts(records).withColumn("file", location.name_of(uris.plain_path(F.col("source_uri"))))
+    headers = files.select("file").join(layouts, "file", "left").select(F.col("file").alias("file_id"), "types")
+    unknown = {"error": F.lit(None).cast("string"), "stored_rows": F.lit(None).cast("bigint")}
+    checks = deliveries.check_files(headers).withColumnRenamed("file_id", "file").withColumns(unknown)
+    complete = layouts.where(F.forall("places", lambda place: place.isNotNull()))
+    feed = deliveries.parse_csv_records(records, complete, "file").where("is_row")
+    return files.join(checks, "file"), [checked_rows(feed, "file")]
+
+
+def _read_parquet(location: Location, files: DataFrame) -> tuple[DataFrame, Iterable[DataFrame]]:
+    footers = parquet_files.scan_footers(files)
+    return footers, parquet_files.read_by_layout(footers, lambda path: {"file": location.name_of(path)})
+
+
 def _folder(spark: SparkSession, folder: str, source_format: str, output_dir: str) -> Location:
     location = locate(spark, Source.resolve(folder, source_format))
     if location.source.kind != "blob":

@@ -3,13 +3,16 @@
 Each import writes its rows once, to a batch folder that never changes. A ledger, keyed by file, says which
 batch holds each file's rows. Updating the ledger commits reports, quarantine and findings at once, and it
 hides a file's earlier rows whether or not the file has any now. No earlier batch is read or rewritten.
+
+The ledger also knows each file's size and time of change, so that a folder can be imported again and again
+at the cost of what is new in it. Hidden rows take up room and slow readers down until ``compact`` is called.
 """
 
 import uuid
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import storage
@@ -23,7 +26,8 @@ _ROWS = f"{CHECKED_SCHEMA}, file string, batch string"
 _COUNTS = ("accepted_rows", "rejected_rows")
 _LEDGER = f"""
     file string, status string, error string, findings {FINDINGS_TYPE}, absent_columns array<string>,
-    accepted_rows bigint, rejected_rows bigint, batch string, batch_rows bigint
+    accepted_rows bigint, rejected_rows bigint, batch string, batch_rows bigint,
+    stamp struct<bytes: bigint, changed_at: timestamp>
 """
 
 
@@ -34,12 +38,19 @@ class Imported(NamedTuple):
     reports: DataFrame
     #: Every rejected row as text, with its ``reasons`` and ``file``.
     quarantine: DataFrame
-    #: Each file's ``status`` (imported, missing_columns or unreadable), its findings and, if imported, its counts.
+    #: Each file's ``status`` (imported, missing_columns, unreadable or withdrawn), findings and, if imported, counts.
     files: DataFrame
 
 
+class _Batch(NamedTuple):
+    name: str
+    rows: int
+    #: How many of them no longer count.
+    hidden: int
+
+
 class FileImports:
-    """The imports into one folder. There may be many readers, but only one import at a time."""
+    """The imports into one folder. There may be many readers, but only one writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -49,9 +60,9 @@ class FileImports:
     def add(self, files: DataFrame, checked: Iterable[DataFrame]) -> Imported:
         """Import some files from their ``checked_rows``, which have a ``file`` and may come in several parts.
 
-        ``files`` has each ``file`` with its ``findings``, ``absent_columns`` and ``error``, and the number of
-        its ``stored_rows`` if that is known. One that gave another number is unreadable, and none of its
-        rows count.
+        ``files`` has each ``file`` with its ``findings``, ``absent_columns``, ``error`` and ``stamp``, and the
+        number of its ``stored_rows`` if that is known. One that gave another number is unreadable, and none of
+        its rows count.
         """
         batch = uuid.uuid4().hex
         table = F.when(F.isnull("rejected"), "reports").otherwise("quarantine")
@@ -74,18 +85,53 @@ class FileImports:
         self._ledger.upsert(entries.withColumns(added))
         return self.read()
 
+    def changed(self, files: DataFrame) -> DataFrame:
+        """Those of some (file, stamp) that the ledger doesn't have with that stamp, or that couldn't be read."""
+        known = self._ledger.read().where("status <> 'unreadable'").select(F.struct("file", "stamp").alias("known"))
+        return files.join(known, F.struct("file", "stamp") == F.col("known"), "left_anti")
+
+    def withdraw(self, which: Column) -> int:
+        """Take back all rows of the files that meet a condition on ``Imported.files``, and return how many files do.
+
+        Such a file stays in the ledger, so it doesn't count as ``changed`` while it lies untouched in its folder.
+        """
+        entries = self._ledger.read().where(which & (F.col("status") != "withdrawn"))
+        entries, count = storage.materialize_counted(entries, "withdrawn")
+        if count:
+            withdrawn = {"status": F.lit("withdrawn")} | dict.fromkeys(_COUNTS, F.lit(None))
+            self._ledger.upsert(entries.withColumns(withdrawn))
+        return count
+
+    def compact(self, hidden_share: float = 0.25) -> int:
+        """Move the rows that count out of the batches in which over this share is hidden, and return their number.
+
+        Other batches aren't read. The tables hold the same rows before and after, and one update of the ledger
+        commits the move. The old batches stay for those still reading them, and are among the ``expired_folders``.
+        """
+        ledger = self._ledger.read()
+        sparse = {batch.name: batch for batch in self._live_batches(ledger) if batch.hidden > hidden_share * batch.rows}
+        if not sparse:
+            return 0
+        entries = ledger.where((F.col("status") == "imported") & F.col("batch").isin(*sparse))
+        entries, name = storage.materialize(entries, "moved"), uuid.uuid4().hex
+        for table in ("reports", "quarantine"):
+            rows = self._still_counting(table, sparse, entries).withColumn("batch", F.lit(name))
+            rows.write.parquet(storage.join(self._batches, name, f"table={table}"))
+        moved = sum(batch.rows - batch.hidden for batch in sparse.values())
+        self._ledger.upsert(entries.withColumns({"batch": F.lit(name), "batch_rows": F.lit(moved)}))
+        return moved
+
     def read(self) -> Imported:
         """The tables as they are now. Later imports don't affect the result.
 
         A batch in which every row still counts is scanned as it is; only the others are held against the ledger.
         """
         ledger = self._ledger.read()
-        live, batches = ledger.where("status = 'imported'").select("file", "batch"), self._live_batches(ledger)
+        batches = self._live_batches(ledger)
 
         def rows_of(table: str) -> DataFrame:
-            whole, partial = ([batch for batch in batches if batches[batch] == kind] for kind in (True, False))
-            still_counting = lookup(self._scan(table, partial), live, live.columns, "left_semi")
-            return self._scan(table, whole).unionByName(still_counting)
+            whole = self._scan(table, (batch.name for batch in batches if not batch.hidden))
+            return whole.unionByName(self._still_counting(table, (b.name for b in batches if b.hidden), ledger))
 
         return Imported(
             rows_of("reports").select(*REPORT_COLUMNS, "file"),
@@ -95,16 +141,20 @@ class FileImports:
 
     def expired_folders(self) -> list[str]:
         """The batches in which no row counts, those of failed imports included, for their owner to remove."""
-        live = self._live_batches(self._ledger.read())
+        live = {batch.name for batch in self._live_batches(self._ledger.read())}
         folders = storage.matches(self.spark, storage.join(self._batches, "*"))
         return [folder for folder in folders if folder.rpartition("/")[2] not in live]
 
     @staticmethod
-    def _live_batches(ledger: DataFrame) -> dict[str, bool]:
-        """The batches with rows that count, at most one for each import, and whether all their rows do."""
+    def _live_batches(ledger: DataFrame) -> list[_Batch]:
+        """The batches with rows that count, at most one for each import."""
         counting = F.sum(F.col("accepted_rows") + F.col("rejected_rows")).alias("counting")
         batches = ledger.groupBy("batch", "batch_rows").agg(counting).where("counting > 0")
-        return {batch: rows == counted for batch, rows, counted in batches.collect()}
+        return [_Batch(name, rows, rows - counted) for name, rows, counted in batches.collect()]
+
+    def _still_counting(self, table: str, batches: Iterable[str], ledger: DataFrame) -> DataFrame:
+        live = ledger.where("status = 'imported'").select("file", "batch")
+        return lookup(self._scan(table, batches), live, live.columns, "left_semi")
 
     def _scan(self, table: str, batches: Iterable[str]) -> DataFrame:
         folders = [storage.join(self._batches, batch, f"table={table}") for batch in batches]

@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -52,11 +52,14 @@ class Location:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     #: Whether the files here are the consecutive parts of a single one, each named by its number.
     is_in_parts: bool = False
+    #: The paths of the files here that are to be read, if not all are.
+    only: Sequence[str] = field(default=(), repr=False)
 
     def load(self, read_as: str, **options: str) -> DataFrame:
         """A scan by one of Spark's readers."""
+        paths = list(map(storage.literal, self.only)) or self.path
         try:
-            return self.spark.read.load(self.path, read_as, **self.options, **options)
+            return self.spark.read.load(paths, read_as, **self.options, **options)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -90,6 +93,14 @@ class Location:
         found = self.spark.createDataFrame(pa.table({"uri": pa.array(self.load("text").inputFiles(), pa.string())}))
         return found.select(uris.plain_path(F.col("uri")).alias("path")).withColumn("file", self.name_of(F.col("path")))
 
+    def stamped_files(self) -> DataFrame:
+        """``files`` with a ``stamp`` of each one's size and time of change, null if it is empty. None is opened."""
+        stamps = self.load("binaryFile").where("length > 0").select(
+            uris.plain_path(F.col("_metadata.file_path")).alias("path"),
+            F.struct(F.col("length").alias("bytes"), F.col("modificationTime").alias("changed_at")).alias("stamp"),
+        )
+        return self.files().join(stamps, "path", "left")
+
     def name_of(self, path: Column) -> Column:
         """A file's path within this folder, or its last segment if this isn't a folder."""
         folder = storage.join(self.path if self.source.kind == "blob" else storage.qualify(self.spark, self.path), "")

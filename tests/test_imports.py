@@ -1,5 +1,6 @@
 """Folders of CSV and Parquet files are imported file by file, and a file that comes again leaves nothing stale."""
 
+import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -7,9 +8,10 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from stockroom import storage
-from stockroom.plans.ingest.archive import import_csv_archive, import_parquet_files
+from stockroom import cli, storage
+from stockroom.plans.ingest.archive import FileNameClashError, import_csv_archive, import_parquet_files
 from stockroom.schema import FEED_COLUMNS
 from stockroom.sinks.imports import FileImports
 from stockroom.sources import parquet_files
@@ -130,3 +132,64 @@ def test_unreadable_parquet_files_give_no_row_and_withdraw_their_earlier_ones(sp
         ("sound", "imported", 20, 0),
         ("torn", "unreadable", None, None),
     ]
+
+
+def test_only_new_and_changed_files_are_read_again(spark, tmp_path):
+    texts = {"same.csv": HEADER + SOUND, "grown [1]+%20.csv": HEADER + SOUND, "emptied.csv": HEADER, "empty.csv": ""}
+    archive = folder_of(tmp_path / "in", texts)
+    import_csv_archive(spark, archive, f"{tmp_path}/out")
+
+    # Deliberately corrupted behind an unchanged size and time, so reading it again would show.
+    same = tmp_path / "in/same.csv"
+    before = same.stat()
+    same.write_text("x" * before.st_size)
+    os.utime(same, ns=(before.st_atime_ns, before.st_mtime_ns))
+    news = {"grown [1]+%20.csv": HEADER + SOUND + FAULTY, "emptied.csv": "", "a=1/new.csv": HEADER + SOUND * 2}
+    for changes in (news, {}):
+        import_csv_archive(spark, folder_of(tmp_path / "in", changes), f"{tmp_path}/out", only_changed=True)
+    assert account(spark, tmp_path / "out") == [
+        ("a=1/new.csv", "imported", 2, 0),
+        ("emptied.csv", "missing_columns", None, None),
+        ("empty.csv", "missing_columns", None, None),
+        ("grown [1]+%20.csv", "imported", 1, 1),
+        ("same.csv", "imported", 1, 0),
+    ]
+    assert len(list((tmp_path / "out/batches").iterdir())) == 2
+
+
+def test_a_withdrawn_file_stays_out_until_it_changes(spark, tmp_path):
+    def import_changed() -> list[tuple]:
+        return rows_of(import_parquet_files(spark, f"{tmp_path}/in", f"{tmp_path}/out", True).select("file"))
+
+    write_parquet(tmp_path / "in/kept")
+    write_parquet(tmp_path / "in/wrong", 2, product_id=["P1", ""])
+    assert import_changed() == [("kept",), ("wrong",)]
+    assert cli.main(["withdraw-files", "wrong", "unknown", "--output-dir", f"{tmp_path}/out"]) == 0
+    assert import_changed() == [("kept",)]
+    assert account(spark, tmp_path / "out") == [("kept", "imported", 1, 0), ("wrong", "withdrawn", None, None)]
+    write_parquet(tmp_path / "in/wrong", 2)
+    assert import_changed() == [("kept",), ("wrong",), ("wrong",)]
+
+
+def test_compacting_moves_only_sparse_batches_and_changes_no_table_even_if_it_stops(spark, tmp_path, monkeypatch):
+    first = {"1.csv": HEADER + SOUND * 2 + FAULTY, "2.csv": HEADER + SOUND * 3}
+    for name, texts in (("a", first), ("b", {"3.csv": HEADER + SOUND})):
+        import_csv_archive(spark, folder_of(tmp_path / name, texts), f"{tmp_path}/out")
+    imports = FileImports(spark, f"{tmp_path}/out")
+    assert imports.withdraw(F.col("accepted_rows") == 3) == 1
+    before = imports.read()
+    assert imports.compact(hidden_share=0.5) == 0
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(storage, "publish_text")
+        imports.compact()
+    assert imports.compact() == 3
+    after = imports.read()
+    assert list(map(rows_of, after)) == list(map(rows_of, before))
+    assert "Join" in physical_plan(before.reports) and "Join" not in physical_plan(after.reports)
+    assert len(imports.expired_folders()) == 2
+
+
+def test_files_that_would_share_a_name_in_the_ledger_are_refused(spark, tmp_path):
+    archive = folder_of(tmp_path / "in", dict.fromkeys(["north/1.csv", "south/1.csv"], HEADER + SOUND))
+    with pytest.raises(FileNameClashError, match="1.csv"):
+        import_csv_archive(spark, f"{archive}/*/1.csv", f"{tmp_path}/out")
