@@ -1,7 +1,8 @@
 """SentencePiece BPE encoding and decoding over Arrow batches. Neither shuffles anything.
 
 A batch is cut wherever two bytes meet that no token holds side by side. Each distinct piece between
-such cuts goes through the ``PrefixTable`` about once per worker. The sentencepiece library isn't needed.
+such cuts goes through the ``PrefixTable`` about once per worker. A very long text is taken a slice at a
+time between the same cuts, which changes no id. The sentencepiece library isn't needed.
 """
 
 import codecs
@@ -30,9 +31,12 @@ from stockroom.llm.batches import (
 )
 from stockroom.llm.prefix_table import PrefixTable
 from stockroom.llm.pretokens import PieceCache
+from stockroom.llm.slices import slices_of
 
 #: How a vocabulary spells a space. In a text it means a space too.
 SPACE_SIGN = "\N{LOWER ONE EIGHTH BLOCK}"
+# So many ids are spelled out at once.
+DECODED_IDS = 1 << 20
 
 # Field numbers and values of the model file, as in sentencepiece_model.proto.
 _PIECE, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
@@ -181,12 +185,27 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them. They have to be UTF-8."""
-        data, text_bounds = flat_bytes(pc.replace_substring(self.with_space(texts), SPACE_SIGN, " "))
-        is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1:-1] = self._may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_bound[text_bounds] = True
-        bounds = np.flatnonzero(is_bound)
-        return self._cache.ids(binary_array(data, bounds), np.searchsorted(bounds, text_bounds))
+        return self.encode_spaced(self.with_space(texts))
+
+    def encode_spaced(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``encode`` for texts that have their leading space, or for parts of those between safe cuts."""
+        data, text_bounds = flat_bytes(pc.replace_substring(texts, SPACE_SIGN, " "))
+        parts, id_bounds = [], 0
+        for start, end in slices_of(data, self.safe_cuts):
+            own, own_bounds = data[start:end], text_bounds.clip(start, end) - start
+            is_bound = self.safe_cuts(own)
+            is_bound[own_bounds] = True
+            bounds = np.flatnonzero(is_bound)
+            ids, ids_before = self._cache.ids(binary_array(own, bounds), np.searchsorted(bounds, own_bounds))
+            parts.append(ids)
+            id_bounds += ids_before
+        return np.concatenate(parts), id_bounds
+
+    def safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each position from 0 up to the length of some bytes, whether it lies between two that never merge."""
+        is_safe = np.zeros(len(data) + 1, bool)
+        is_safe[1:-1] = self._may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return is_safe
 
     def with_ends(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each run of ids between the begin and the end id."""
@@ -197,12 +216,23 @@ class PieceEncoder:
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
         """The text of each run of ids."""
-        joined = joined_tokens(self.token_bytes, ids, bounds).to_pylist()
-        visible = np.flatnonzero(~self._is_control.take(ids))
-        opens_word = np.append(self._opens_word.take(ids.take(visible)), False)[np.searchsorted(visible, bounds[:-1])]
-        texts = (text.removeprefix(self._space) if opens else text for text, opens in zip(joined, opens_word))
+        blocks = [
+            joined_tokens(self.token_bytes, ids[at : at + DECODED_IDS], (bounds - at).clip(0, DECODED_IDS)).to_pylist()
+            for at in range(0, len(ids) + 1, DECODED_IDS)
+        ]
+        joined = zip(map(b"".join, zip(*blocks)), self._open_with_a_word(ids, bounds[:-1]))
+        texts = (text.removeprefix(self._space) if opens else text for text, opens in joined)
         return pa.array([text.decode(errors=_EACH_STRAY_BYTE) for text in texts], pa.string())
 
+    def _open_with_a_word(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Whether the first id from each start on that isn't a control id begins with a space."""
+        controls = np.flatnonzero(self._is_control[ids])
+        visible_before = starts - np.searchsorted(controls, starts)
+        firsts = visible_before + np.searchsorted(controls - np.arange(len(controls)), visible_before, "right")
+        opens = firsts < len(ids)
+        opens[opens] = self._opens_word[ids[firsts[opens]]]
+        return opens
+
 
 @lru_cache(maxsize=1)
 def worker_piece_encoder(model: PieceModel) -> PieceEncoder:
