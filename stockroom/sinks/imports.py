@@ -41,6 +41,20 @@ class Imported(NamedTuple):
     #: Each file's ``status`` (imported, missing_columns, unreadable or withdrawn), findings and, if imported, counts.
     files: DataFrame
 
+    def reconciled(self) -> DataFrame:
+        """Each file's rows as counted in the two tables, and whether the ledger ``agrees``.
+
+        It doesn't if data was lost from storage, for instance with a folder that hadn't expired.
+        """
+        accepted = self.reports.groupBy("file").agg(
+            F.count("*").alias("report_rows"), F.max("updated_at").alias("newest_report")
+        )
+        rejected = self.quarantine.groupBy("file").agg(F.count("*").alias("quarantined_rows"))
+        found = ["report_rows", "quarantined_rows"]
+        files = self.files.join(accepted, "file", "left").join(rejected, "file", "left").fillna(0, [*found, *_COUNTS])
+        agrees = F.array(*found) == F.array(*_COUNTS)
+        return files.select("file", "status", *found, "newest_report", agrees.alias("agrees"))
+
 
 class _Batch(NamedTuple):
     name: str

@@ -193,3 +193,15 @@ def test_files_that_would_share_a_name_in_the_ledger_are_refused(spark, tmp_path
     archive = folder_of(tmp_path / "in", dict.fromkeys(["north/1.csv", "south/1.csv"], HEADER + SOUND))
     with pytest.raises(FileNameClashError, match="1.csv"):
         import_csv_archive(spark, f"{archive}/*/1.csv", f"{tmp_path}/out")
+
+
+def test_reconciling_finds_the_file_whose_rows_were_lost(spark, tmp_path):
+    texts = {"1.csv": HEADER + SOUND + FAULTY, "2.csv": HEADER + SOUND * 2, "3.csv": ""}
+    import_csv_archive(spark, folder_of(tmp_path / "in", texts), f"{tmp_path}/out")
+    for part in tmp_path.glob("out/batches/*/table=quarantine/*.parquet"):
+        part.unlink()
+    assert rows_of(FileImports(spark, f"{tmp_path}/out").read().reconciled()) == [
+        ("1.csv", "imported", 1, 0, utc("2026-01-05"), False),
+        ("2.csv", "imported", 2, 0, utc("2026-01-05"), True),
+        ("3.csv", "missing_columns", 0, 0, None, True),
+    ]
