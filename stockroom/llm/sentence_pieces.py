@@ -165,6 +165,8 @@ class PieceEncoder:
         #: What each id stands for; nothing for control ids.
         self.token_bytes = pa.array(spellings, pa.large_binary())
         self._is_control = np.array([entry.kind == _CONTROL for entry in entries])
+        self._continues = np.isin(np.arange(len(entries)), [byte_ids[byte] for byte in range(0x80, 0xC0)])
+        self._stray_id = byte_ids[0xFF]
         self._opens_word = np.array([entry.kind == _NORMAL and entry.text[0] == SPACE_SIGN for entry in entries])
 
         self._may_cut = np.ones((256, 256), bool)
@@ -216,17 +218,26 @@ class PieceEncoder:
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
         """The text of each run of ids."""
+        controls = np.flatnonzero(self._is_control[ids])
+        ids = self._parted_at(controls, ids)
         blocks = [
             joined_tokens(self.token_bytes, ids[at : at + DECODED_IDS], (bounds - at).clip(0, DECODED_IDS)).to_pylist()
             for at in range(0, len(ids) + 1, DECODED_IDS)
         ]
-        joined = zip(map(b"".join, zip(*blocks)), self._open_with_a_word(ids, bounds[:-1]))
+        joined = zip(map(b"".join, zip(*blocks)), self._open_with_a_word(ids, bounds[:-1], controls))
         texts = (text.removeprefix(self._space) if opens else text for text, opens in joined)
         return pa.array([text.decode(errors=_EACH_STRAY_BYTE) for text in texts], pa.string())
 
-    def _open_with_a_word(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def _parted_at(self, controls: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """No character reaches across a control id, so a byte that would continue one is made a stray byte."""
+        following = controls[controls + 1 < len(ids)] + 1
+        if len(parted := following[self._continues[ids[following]]]):
+            ids = ids.copy()
+            ids[parted] = self._stray_id
+        return ids
+
+    def _open_with_a_word(self, ids: np.ndarray, starts: np.ndarray, controls: np.ndarray) -> np.ndarray:
         """Whether the first id from each start on that isn't a control id begins with a space."""
-        controls = np.flatnonzero(self._is_control[ids])
         visible_before = starts - np.searchsorted(controls, starts)
         firsts = visible_before + np.searchsorted(controls - np.arange(len(controls)), visible_before, "right")
         opens = firsts < len(ids)

@@ -127,3 +127,10 @@ def test_the_job_agrees_with_the_library(spark, shop, library):
         return doc["doc_id"], len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 
     assert rows_of(queries.piece_encoded_documents(spark, shop)) == sorted(map(expected, stored(shop, "documents")))
+
+
+def test_every_short_run_of_control_ids_and_split_characters_gets_the_librarys_text(encoder, library):
+    pieces = ["<unk>", "<s>", "▁a", "<0x20>", "<0xC2>", "<0xE2>", "<0x80>"]
+    runs = [list(run) for size in range(6) for run in product(library.piece_to_id(pieces), repeat=size)]
+    ids, bounds = np.array([number for run in runs for number in run]), np.cumsum([0, *map(len, runs)])
+    assert encoder.decode(ids, bounds).to_pylist() == [library.decode(run) for run in runs]
