@@ -5,7 +5,8 @@ that overlap. Chains of overlaps are groups, which end where tokens of both side
 two token-by-group incidence matrices then has the links: all pairs of tokens that share a group.
 
 Texts are never shuffled. For statistics, the tokens of a text with the same id are one row of the group
-incidence, so the links of a long group are counted by multiplication and never listed.
+incidence, so the links of a long group are counted by multiplication and never listed. A very long text is
+aligned in slices that end where both tokenizers certainly cut, so between groups, and their figures are added up.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,7 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom import storage
-from stockroom.llm.batches import bounds_of, joined_tokens, list_array, prepare, text_or_empty, with_fields
+from stockroom.llm import pretokens, slices
+from stockroom.llm.batches import (
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    joined_tokens,
+    list_array,
+    prepare,
+    text_or_empty,
+    with_fields,
+)
 from stockroom.llm.sentence_pieces import PieceModel, worker_piece_encoder
 from stockroom.llm.sparse import Csr, Entries, owners
 from stockroom.llm.vocabulary import Vocabulary, worker_encoder
@@ -67,7 +78,7 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, with_links: bool =
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in fields.items()))
     def aligned(texts: pa.Array) -> pa.Array:
-        found = _Alignment(shared.value, texts)
+        found = _Alignment.of_texts(shared.value, texts)
         columns = [list_array(side.ids, side.texts) for side in (found.a, found.b)]
         for side in (found.a, found.b):
             columns.append(list_array(owners(side.groups) - found.text_groups[owners(side.texts)], side.texts))
@@ -94,7 +105,7 @@ def count_linked_pairs(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
         for batch in batches:
-            for _, pairs, _ in _Alignment(shared.value, batch[0]).linked_ids():
+            for pairs in _pairs_of_each_text(shared.value, batch):
                 pending.append(pairs)
                 size += len(pairs)
                 if size >= PENDING_PAIRS:
@@ -103,7 +114,8 @@ def count_linked_pairs(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
         if pending:
             yield counted(pending)
 
-    partial_counts = docs.select(_alignable_text()).mapInArrow(count_in_task, "pair bigint, documents bigint")
+    texts = docs.select(_alignable_text().alias("text"))
+    partial_counts = texts.mapInArrow(count_in_task, "pair bigint, documents bigint")
     counts = partial_counts.groupBy(*_ids_of(F.col("pair"))).agg(F.sum("documents").alias("documents"))
     counts = storage.materialize(counts, "linked-pairs")
     # One row per id of a vocabulary.
@@ -134,12 +146,18 @@ def score_links(
     common, rare = _split_by_count(counts, broadcast_pairs)
     shared, shared_counts = context.broadcast(tokenizers), context.broadcast(_PairCounts.of(common))
 
+    def scores(rows: pa.RecordBatch, found: _Alignment) -> pa.RecordBatch:
+        bounds = (found.a.texts, found.b.texts, found.text_groups, found.text_bounds(found.overlaps))
+        columns = [rows["doc_id"], *map(np.diff, bounds), *shared_counts.value.totals(found), found.listings()]
+        return pa.record_batch(columns, ["doc_id", *_SIZES, *_SCORES, "missed", "groups"])
+
     def score_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _Alignment(shared.value, batch["text"])
-            bounds = (found.a.texts, found.b.texts, found.text_groups, found.text_bounds(found.overlaps))
-            columns = [batch["doc_id"], *map(np.diff, bounds), *shared_counts.value.totals(found), found.listings()]
-            yield pa.record_batch(columns, ["doc_id", *_SIZES, *_SCORES, "missed", "groups"])
+            usual, long = _by_length(batch)
+            if len(usual):
+                yield scores(usual, _Alignment.of_texts(shared.value, usual["text"]))
+            for row in long:
+                yield _added_up([scores(row, found) for found in _Alignment.of_slices(shared.value, row["text"])])
 
     numbers = ", ".join(f"{name} bigint" for name in ("doc_id", *_SIZES, *_SCORES))
     scored = docs.select(F.col("doc_id").cast("bigint"), _alignable_text().alias("text")).mapInArrow(
@@ -149,6 +167,40 @@ def score_links(
     return (scored if rare is None else _with_rare_pairs(scored, rare)).select("doc_id", *_SIZES, *_SCORES, "groups")
 
 
+def _by_length(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, list[pa.RecordBatch]]:
+    """The rows whose texts are aligned together, and each one whose text takes several slices."""
+    is_long = pc.binary_length(batch["text"]).to_numpy() > slices.SLICE_BYTES
+    return batch.filter(~is_long), [batch.slice(at, 1) for at in np.flatnonzero(is_long)]
+
+
+def _pairs_of_each_text(tokenizers: TokenizerPair, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """In blocks: every linked pair of ids, once for each text that has it."""
+    usual, long = _by_length(batch)
+    if len(usual):
+        yield from (pairs for _, pairs, _ in _Alignment.of_texts(tokenizers, usual["text"]).linked_ids())
+    for row in long:
+        seen = np.zeros(0, np.int64)
+        for found in _Alignment.of_slices(tokenizers, row["text"]):
+            if not len(found.a.ids):
+                break
+            seen = np.unique(np.concatenate([seen, *(pairs for _, pairs, _ in found.linked_ids())]))
+        else:
+            yield seen
+
+
+def _added_up(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """A text's scores from those of its slices. If one of them has no tokens, neither has the text."""
+    for part in parts:
+        if part["n_a"][0].as_py() == 0:
+            return part
+    table = pa.Table.from_batches(parts)
+    missed = pc.list_flatten(table["missed"]).combine_chunks()
+    listings = pa.ListArray.from_arrays([0, len(parts)], table["groups"].combine_chunks())
+    sums = ([table[name].to_numpy().sum()] for name in (*_SIZES, *_SCORES))
+    joined = pa.ListArray.from_arrays([0, len(missed)], missed), pc.binary_join(listings, ";")
+    return pa.record_batch([parts[0]["doc_id"], *sums, *joined], table.column_names)
+
+
 def _split_by_count(counts: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
     """At most so many of the commonest pairs, and the rest if there is any."""
     level = F.floor(F.log2("documents") * 4)
@@ -195,10 +247,9 @@ class _Side(NamedTuple):
 class _Alignment:
     """The texts of one batch, end to end. No overlap or group reaches from one into the next."""
 
-    def __init__(self, tokenizers: TokenizerPair, texts: pa.Array):
+    def __init__(self, tokenizers: TokenizerPair, spaced: pa.Array):
         encoders = worker_encoder(tokenizers.a), worker_piece_encoder(tokenizers.b)
-        spaced = encoders[1].with_space(texts)
-        encodings = encoders[0].encode(spaced), encoders[1].encode(texts)
+        encodings = encoders[0].encode(spaced), encoders[1].encode_spaced(spaced)
         spelled = (joined_tokens(encoder.token_bytes, *encoding) for encoder, encoding in zip(encoders, encodings))
         is_spelled = pc.and_(*(pc.equal(joined, spaced) for joined in spelled)).to_numpy(zero_copy_only=False)
         ids = [all_ids[np.repeat(is_spelled, np.diff(bounds))] for all_ids, bounds in encodings]
@@ -217,6 +268,26 @@ class _Alignment:
         self.text_groups = np.searchsorted(self.a.groups, self.a.texts)
         self._id_count = max(len(encoder.token_bytes) for encoder in encoders)
 
+    @classmethod
+    def of_texts(cls, tokenizers: TokenizerPair, texts: pa.Array) -> "_Alignment":
+        """The alignment of whole texts."""
+        return cls(tokenizers, worker_piece_encoder(tokenizers.b).with_space(texts))
+
+    @classmethod
+    def of_slices(cls, tokenizers: TokenizerPair, text: pa.Array) -> Iterator["_Alignment"]:
+        """The alignment of each slice of a single text, in order."""
+        encoder = worker_piece_encoder(tokenizers.b)
+
+        def as_text(stretch: np.ndarray) -> pa.Array:
+            return binary_array(stretch, np.array([0, len(stretch)]))
+
+        def safe_for_both(stretch: np.ndarray) -> np.ndarray:
+            _, cuts_a = flat_bytes(pretokens.cut(as_text(stretch))[0])
+            return encoder.safe_cuts(stretch) & np.isin(np.arange(len(stretch) + 1), cuts_a)
+
+        data, _ = flat_bytes(encoder.with_space(text))
+        return (cls(tokenizers, as_text(data[start:end])) for start, end in slices.slices_of(data, safe_for_both))
+
     def links(self) -> Entries:
         """The tokens of A and of B that share a group."""
         return Csr.of_owners(self.a.groups).times(Csr.of_spans(self.b.groups))

@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stockroom.llm import queries, sparse
+from stockroom.llm import queries, slices, sparse
 from stockroom.llm.alignment import TokenizerPair, align_tokens, count_linked_pairs, score_links
 from stockroom.llm.sparse import Csr
 from stockroom.llm.vocabulary import to_bytes
@@ -135,6 +135,16 @@ def test_billions_of_links_in_one_group_are_counted_without_listing_them(spark,
     assert scored == brute_force(tokens_of, rows) and scored[0][4] > 2**32
 
 
+@pytest.mark.parametrize("broadcast_pairs", [0, 10**6])
+def test_texts_of_several_slices_are_scored_as_wholes(spark, tokenizers, tokens_of, broadcast_pairs):
+    long = prose(5, slices.SLICE_BYTES // 5)
+    rows = [(0, "short"), (1, long + " and another ending"), (2, long + " a late space sign ▁"), (3, prose(6, 50))]
+    docs = table_of(spark, DOCUMENTS, rows).coalesce(1)
+    scored = score_links(docs, tokenizers, count_linked_pairs(docs, tokenizers), broadcast_pairs=broadcast_pairs)
+    assert len(long.encode()) > slices.SLICE_BYTES + 1000
+    assert rows_of(scored.drop("n_overlaps")) == brute_force(tokens_of, rows)
+
+
 def test_no_rows_and_no_tokens(spark, tokenizers):
     for texts in ([], [None, ""]):
         docs = documents(spark, texts)
