@@ -21,11 +21,13 @@ from stockroom.plans.catalog.snapshot import snapshot_catalog
 from stockroom.plans.collection.migration import migrate_collection
 from stockroom.plans.ingest.archive import FileNameClashError, import_csv_archive, import_parquet_files
 from stockroom.plans.ingest.blobs import ingest_blobs, ingest_container
-from stockroom.plans.ingest.run import RunOutputs, collection_table, run_ingest
+from stockroom.plans.ingest.editions import compare_runs, published_runs, roll_back
+from stockroom.plans.ingest.run import Gate, RunOutputs, RunRefusedError, collection_table, run_ingest
 from stockroom.session import create_session
 from stockroom.sinks.document_store import open_store
 from stockroom.sinks.files import write_table
 from stockroom.sinks.imports import FileImports
+from stockroom.sinks.publication import EditionNotFoundError
 from stockroom.sources.addresses import FetchError, UnsupportedFormatError, UnsupportedSchemeError
 from stockroom.sources.collections import MongoCollection, StoreReadError
 from stockroom.sources.csv_records import MixedHeadersError
@@ -39,10 +41,12 @@ logger = logging.getLogger(__name__)
 
 # Mistakes in what was asked for, which deserve a message and not a stack trace.
 _REFUSALS = (
+    EditionNotFoundError,
     FetchError,
     FileNameClashError,
     MissingColumnsError,
     MixedHeadersError,
+    RunRefusedError,
     SourceNotFoundError,
     StoreReadError,
     UnsupportedFormatError,
@@ -80,6 +84,7 @@ def _ingest(options: argparse.Namespace) -> None:
         per_file=options.per_file,
         fetch=WebClient(retries=options.retries),
         run_at=options.run_at,
+        gate=Gate(options.max_invalid_share, options.max_shrink),
         single_file=options.single_file,
         collection=collection,
         store=store,
@@ -103,6 +108,23 @@ def _recover(options: argparse.Namespace) -> None:
     print(*publication.retired_folders(), sep="\n")
 
 
+def _list_runs(options: argparse.Namespace) -> None:
+    for run in published_runs(create_session(), options.output_json):
+        facts = (run.summary.get(name) for name in ("run_at", "valid_records", "invalid_records", "source_uri"))
+        print(run.number, "current" if run.is_current else "replaced", *facts, sep="\t")
+
+
+def _compare_runs(options: argparse.Namespace) -> None:
+    changes = compare_runs(create_session(), options.output_json, options.before, options.after)
+    storage.require_outside(changes.sparkSession, options.output_json, options.output_dir)
+    for change, count in write_table(changes, options.output_dir).groupBy("change").count().collect():
+        logger.info("%d documents %s", count, change)
+
+
+def _roll_back(options: argparse.Namespace) -> None:
+    logger.info("Run %d is current", roll_back(create_session(), options.output_json, options.to))
+
+
 def _import_archive(options: argparse.Namespace) -> None:
     import_files = import_csv_archive if options.format == "csv" else import_parquet_files
     reports = import_files(create_session(), options.archive_dir, options.output_dir, options.only_changed)
@@ -177,6 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--output-json", required=True, help="folder to replace with the documents")
     option("--single-file", action="store_true", help="write the documents as one file")
     option("--run-at", type=datetime.fromisoformat, help="load time to stamp; default: now")
+    option("--max-invalid-share", type=float, default=1.0, help="publish nothing if more of the rows are rejected")
+    option("--max-shrink", type=float, default=1.0, help="publish nothing if the documents get fewer by a larger share")
     option("--collection-table", help="versioned table to merge the documents into")
     option("--mongo-uri", default=os.getenv("MONGO_URI"), help="store or outbox folder; default: $MONGO_URI")
     option("--mongo-db", default="shop", help="database in the store")
@@ -197,6 +221,19 @@ def _parser() -> argparse.ArgumentParser:
     option = command("recover", _recover, "Undo a run that died while publishing, and list the folders that can go.")
     option("--output-json", required=True, help="the folder of documents that the run was given")
 
+    option = command("list-runs", _list_runs, "Show each kept run: number, state, time, documents, rejects, source.")
+    option("--output-json", required=True, help="the folder of documents that the runs were given")
+
+    option = command("compare-runs", _compare_runs, "List the documents that differ between two runs.")
+    option("before", type=int, help="a run's number")
+    option("after", type=int, help="another run's number")
+    option("--output-json", required=True, help="the folder of documents that the runs were given")
+    option("--output-dir", required=True, help="folder to replace with the differences")
+
+    option = command("roll-back", _roll_back, "Publish the outputs of another run again.")
+    option("--output-json", required=True, help="the folder of documents that the runs were given")
+    option("--to", type=int, help="the run's number; default: the one before the current run")
+
     option = command("import-archive", _import_archive, "Import files of any size and layout into one table.")
     option("--archive-dir", required=True, help="folder of files; CSV files are named by their load")
     option("--format", choices=("csv", "parquet"), default="csv", help="default: csv")

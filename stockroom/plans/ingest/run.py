@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -74,6 +74,34 @@ class RunSummary:
         storage.write_text(spark, path, json.dumps(record) + "\n")
 
 
+class RunRefusedError(ValueError):
+    """A run's counts don't pass its gate, so nothing was loaded or published."""
+
+
+@dataclass(frozen=True)
+class Gate:
+    """Limits that keep a damaged or cut-off delivery from replacing good outputs. The defaults pass any run."""
+
+    #: The share of the input that may be rejected.
+    max_invalid_share: float = 1.0
+    #: The share by which the documents may be fewer than those published now.
+    max_shrink: float = 1.0
+
+    def __post_init__(self):
+        if not (0 <= self.max_invalid_share <= 1 and 0 <= self.max_shrink <= 1):
+            raise RunRefusedError("The limits of a gate are shares from 0 to 1")
+
+    def check(self, run: RunSummary, published_records: int) -> None:
+        """Raise a ``RunRefusedError`` that names every limit which the run is beyond."""
+        faults = []
+        if run.invalid_records / max(run.input_records, 1) > self.max_invalid_share:
+            faults.append(f"{run.invalid_records} of its {run.input_records} rows are invalid")
+        if (published_records - run.valid_records) / max(published_records, 1) > self.max_shrink:
+            faults.append(f"it would replace {published_records} documents with {run.valid_records}")
+        if faults:
+            raise RunRefusedError(f"{run.source_uri} was not published: {' and '.join(faults)}")
+
+
 @dataclass(frozen=True)
 class IngestResult:
     """Scans of what a run wrote, and its summary."""
@@ -122,6 +150,11 @@ def published_outputs(spark: SparkSession, output_json: str) -> RunOutputs:
     return names.at(publication.current())
 
 
+def saved_summary(spark: SparkSession, outputs: RunOutputs) -> dict:
+    """The fields of the summary among a run's paths; none if there is no summary."""
+    return json.loads(storage.read_text(spark, outputs.summary)) if outputs.summary else {}
+
+
 def collection_table(spark: SparkSession, path: str, **options) -> VersionedTable:
     """The inventory collection as a table, with the ``action`` that last concerned each document and when."""
     return VersionedTable(spark, path, "_id", f"{DOCUMENT_SCHEMA}, action string, action_version int", **options)
@@ -171,7 +204,7 @@ def run_ingest(
     how to download a source that can't be read in place.
 
     Raises ``UnsupportedSchemeError``, ``UnsupportedFormatError``, ``SourceNotFoundError``,
-    ``FetchError``, ``OverlapError`` or ``MissingColumnsError``, all before any output is touched.
+    ``FetchError``, ``OverlapError``, ``MissingColumnsError`` or ``RunRefusedError``, all before any output is touched.
     """
     source = Source.resolve(source_uri, source_format)
     if source.kind in ("local", "cluster"):
@@ -208,6 +241,7 @@ def publish(
     run_at: datetime | None = None,
     collection: VersionedTable | None = None,
     store: DocumentStore | None = None,
+    gate: Gate | None = None,
     single_file: bool = False,
     file_checks: DataFrame | None = None,
     trace: Sequence[str] = (),
@@ -217,7 +251,7 @@ def publish(
     The folder ``output_json`` is replaced by the documents as JSON Lines, and the other ``RunOutputs`` go
     beside it. Each is written once, and all are switched in together after the loads have succeeded, so a run
     that fails at any step leaves the earlier run's whole. With the same ``run_at``, a rerun leaves the same
-    output, and repeats the loads harmlessly.
+    output, and repeats the loads harmlessly. A ``gate`` judges the run's counts before anything is loaded.
 
     ``single_file`` is for small outputs that another tool takes as one file. ``file_checks`` stands in for the
     feed's own findings where the files behind it were checked one by one. ``trace`` adds the fields of
@@ -235,7 +269,7 @@ def publish(
     documents = documents.repartition(1) if single_file else documents
     names, publication = RunOutputs.beside(spark, output_json)
     with publication.replacing() as paths:
-        drafts, receipt = names.at(paths), None
+        drafts = names.at(paths)
         # The counts ride along on the two writes, so the feed is read twice and shuffled once.
         invalid, valid, count = Observation(), Observation(), F.count("*").alias("count")
         run_together(
@@ -245,15 +279,19 @@ def publish(
             *([] if file_checks is None else [lambda: file_checks.write.parquet(drafts.files)]),
         )
 
+        counts = (observed.get["count"] for observed in (feed.rows, invalid, valid))
+        is_loaded = collection is not None or store is not None
+        summary = RunSummary(source.logged_uri, source.format, run_at, findings, *counts, is_loaded)
+        if gate is not None:
+            gate.check(summary, saved_summary(spark, names.at(publication.current())).get("valid_records", 0))
+
         written = spark.read.schema(documents.schema).json(drafts.documents)
         if collection is not None:
             load_documents(collection, written)
         if store is not None:
             receipt, _, refused = send_documents(written, store)
             refused.write.parquet(drafts.refused)
-        counts = (observed.get["count"] for observed in (feed.rows, invalid, valid))
-        is_loaded = collection is not None or store is not None
-        summary = RunSummary(source.logged_uri, source.format, run_at, findings, *counts, is_loaded, receipt)
+            summary = replace(summary, store=receipt)
         summary.write(spark, drafts.summary)
     logger.info("Finished: %s", summary)
     return IngestResult(

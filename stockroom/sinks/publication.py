@@ -5,13 +5,15 @@ moves the earlier outputs aside, moves the drafts in, and notes that it has fini
 the commit. A switch without it is undone: at once if the run is still alive, otherwise by the next run.
 Until then ``Publication.current`` finds each earlier output wherever the switch has left it.
 
+The outputs of one run are an edition. Replaced editions stay readable, and the same switch can bring one back.
+
 All earlier outputs leave before any draft arrives, so even the plain paths never show parts of two runs.
 This needs a file system that renames folders atomically, and one writer for a set of outputs at a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
@@ -22,6 +24,20 @@ from stockroom import storage
 JOURNAL = "_publications"
 
 
+class EditionNotFoundError(LookupError):
+    """An edition was never published, or some of its outputs have been removed."""
+
+
+@dataclass(frozen=True)
+class Edition:
+    """The outputs of one run. Numbers rise with each run, and 0 is whatever was there before the first."""
+
+    number: int
+    #: Where each output lies now, by name.
+    paths: Mapping[str, str]
+    is_current: bool
+
+
 @dataclass(frozen=True)
 class _Switch:
     number: int
@@ -29,6 +45,9 @@ class _Switch:
     #: The outputs that were there before, and those that the run wrote.
     earlier: Sequence[str]
     drafted: Sequence[str]
+    #: The edition that comes back in place of drafts, and the run that had moved it aside.
+    restores: int | None = None
+    retired_by: str | None = None
 
 
 class Publication:
@@ -62,15 +81,44 @@ class Publication:
 
         An output that gets no draft is retired with the rest of the earlier set.
         """
-        self.recover()
-        run = uuid.uuid4().hex
-        try:
+        with self._run() as run:
             yield {name: self._draft(run, name) for name in self.names}
-            self._switch(run)
-        finally:
-            if (unfinished := self._unfinished()) and unfinished.run == run:
-                self.recover()
-            storage.discard(self.spark, self._draft(run))
+            self._switch(run, [name for name in self.names if self._has(self._draft(run, name))])
+
+    def editions(self) -> list[Edition]:
+        """The editions that still have all their outputs, oldest first. It changes nothing."""
+        live, retired = self._read_journal()
+        unfinished = self._unfinished()
+        found = [Edition(live, paths, True)] if (paths := self.current()) else []
+        for number, switch in retired.items():
+            paths = {name: self._aside(switch.run, name) for name in switch.earlier}
+            if unfinished and unfinished.restores == number:
+                paths = {name: path if self._has(path) else self.path(name) for name, path in paths.items()}
+            if all(map(self._has, paths.values())):
+                found.append(Edition(number, paths, False))
+        return sorted(found, key=lambda edition: edition.number)
+
+    def edition(self, number: int) -> Edition:
+        """One of the ``editions``, or else an ``EditionNotFoundError``."""
+        editions = {edition.number: edition for edition in self.editions()}
+        if number not in editions:
+            raise EditionNotFoundError(f"{self.path(self.names[0])} has no whole edition {number}, only {[*editions]}")
+        return editions[number]
+
+    def restore(self, number: int | None = None) -> int:
+        """Make an edition current again, by default the newest before the current one, and return its number.
+
+        Nothing is copied or removed, so the edition that it replaces can be restored in turn.
+        """
+        with self._run() as run:
+            live, retired = self._read_journal()
+            if number is None:
+                number = max((edition.number for edition in self.editions() if edition.number < live), default=None)
+            if number is None:
+                raise EditionNotFoundError(f"{self.path(self.names[0])} has no whole edition before the current one")
+            if not self.edition(number).is_current:
+                self._switch(run, retired[number].earlier, restores=number, retired_by=retired[number].run)
+        return number
 
     def recover(self) -> bool:
         """Undo a switch that was never committed, and say whether there was one. It may be stopped and repeated."""
@@ -78,8 +126,8 @@ class Publication:
         if switch is None:
             return False
         for name in reversed(switch.drafted):
-            if not self._has(self._draft(switch.run, name)):
-                storage.rename(self.spark, self.path(name), self._draft(switch.run, name))
+            if not self._has(self._origin(switch, name)):
+                storage.rename(self.spark, self.path(name), self._origin(switch, name))
         for name in switch.earlier:
             if self._has(self._aside(switch.run, name)):
                 storage.rename(self.spark, self._aside(switch.run, name), self.path(name))
@@ -90,26 +138,51 @@ class Publication:
         """The folders with replaced outputs, and with the drafts of runs that died, for when none is running."""
         switch = self._unfinished()
         found = storage.matches(self.spark, storage.join(storage.literal(self._journal), "{drafts,retired}", "*"))
-        return [folder for folder in found if not (switch and folder.endswith(switch.run))]
-
-    def _switch(self, run: str) -> None:
-        switch = _Switch(
-            self._last_number() + 1,
-            run,
-            earlier=[name for name in self.names if self._has(self.path(name))],
-            drafted=[name for name in self.names if self._has(self._draft(run, name))],
-        )
+        needed = (switch.run, switch.retired_by) if switch else ()
+        return [folder for folder in found if folder.rpartition("/")[2] not in needed]
+
+    @contextmanager
+    def _run(self) -> Iterator[str]:
+        """The name of a new run. If the block leaves its switch unfinished, that is undone."""
+        self.recover()
+        run = uuid.uuid4().hex
+        try:
+            yield run
+        finally:
+            if (unfinished := self._unfinished()) and unfinished.run == run:
+                self.recover()
+            storage.discard(self.spark, self._draft(run))
+
+    def _switch(self, run: str, drafted: Sequence[str], **restoring) -> None:
+        earlier = [name for name in self.names if self._has(self.path(name))]
+        switch = _Switch(self._last_number() + 1, run, earlier, drafted, **restoring)
         storage.publish_text(self.spark, self._note(switch.number, "begun"), json.dumps(asdict(switch)))
         for name in reversed(switch.earlier):
             storage.rename(self.spark, self.path(name), self._aside(run, name))
         for name in switch.drafted:
-            storage.rename(self.spark, self._draft(run, name), self.path(name))
+            storage.rename(self.spark, self._origin(switch, name), self.path(name))
         storage.publish_text(self.spark, self._note(switch.number, "ended"), "committed")
 
     def _unfinished(self) -> _Switch | None:
         number = self._last_number()
         if number == 0 or self._has(self._note(number, "ended")):
             return None
+        return self._begun(number)
+
+    def _read_journal(self) -> tuple[int, dict[int, _Switch]]:
+        """The number of the current edition, and for each other one the switch that last moved it aside."""
+        live, retired = 0, {}
+        for number in range(1, self._last_number() + 1):
+            ended = self._note(number, "ended")
+            if self._has(ended) and storage.read_text(self.spark, ended) == "committed":
+                switch = self._begun(number)
+                if switch.earlier:
+                    retired[live] = switch
+                live = number if switch.restores is None else switch.restores
+                retired.pop(live, None)
+        return live, retired
+
+    def _begun(self, number: int) -> _Switch:
         return _Switch(**json.loads(storage.read_text(self.spark, self._note(number, "begun"))))
 
     def _last_number(self) -> int:
@@ -122,6 +195,9 @@ class Publication:
     def _draft(self, run: str, *name: str) -> str:
         return storage.join(self._journal, "drafts", run, *name)
 
+    def _origin(self, switch: _Switch, name: str) -> str:
+        return self._aside(switch.retired_by, name) if switch.retired_by else self._draft(switch.run, name)
+
     def _aside(self, run: str, name: str) -> str:
         return storage.join(self._journal, "retired", run, name)
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from stockroom import cli, storage
 from stockroom.period import PERIOD_END
-from stockroom.plans.ingest.run import ingest, published_outputs
+from stockroom.plans.ingest.editions import compare_runs, published_runs, roll_back
+from stockroom.plans.ingest.run import Gate, RunRefusedError, collection_table, ingest, published_outputs
 from stockroom.sinks.files import write_json_lines, write_table
-from stockroom.sinks.publication import Publication
+from stockroom.sinks.publication import EditionNotFoundError, Publication
 from stockroom.sources.addresses import Source
 from tests.support import feed_of, rows_of
 
@@ -53,6 +54,13 @@ def current(outputs: Publication) -> dict[str, str]:
     return {name: storage.read_text(outputs.spark, path) for name, path in outputs.current().items()}
 
 
+def editions(outputs: Publication) -> dict[int, dict[str, str]]:
+    return {
+        edition.number: {name: storage.read_text(outputs.spark, path) for name, path in edition.paths.items()}
+        for edition in outputs.editions()
+    }
+
+
 def plain(folder: Path) -> dict[str, str]:
     return {name: (folder / name).read_text() for name in NAMES if (folder / name).exists()}
 
@@ -143,3 +151,84 @@ def test_a_single_folder_survives_a_failed_task_and_may_be_made_from_itself(spar
     with pytest.raises(Exception, match="stop"):
         write(numbers.select(F.when(F.col("id") == 2, F.raise_error("stop")).otherwise(0)), f"{tmp_path}/numbers")
     assert rows_of(write(numbers.where("id > 0"), f"{tmp_path}/numbers")) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("dies", [False, True])
+@pytest.mark.parametrize("step", range(8))
+def test_a_failure_at_any_step_of_a_restore_loses_neither_edition(spark, tmp_path, step, dies):
+    outputs = Publication(spark, str(tmp_path), NAMES)
+    publish(outputs, EARLIER)
+    publish(outputs, LATER)
+    with failing(step, dies), pytest.raises(InterruptedError):
+        outputs.restore()
+    assert current(outputs) == LATER and len(set(plain(tmp_path).values())) <= 1
+    assert editions(outputs) == {1: EARLIER, 2: LATER}
+    assert (outputs.retired_folders() == []) == (dies and step > 0)
+    assert outputs.restore() == 1 and plain(tmp_path) == EARLIER
+    assert editions(outputs) == {1: EARLIER, 2: LATER}
+
+
+def test_editions_are_restored_in_any_order_unless_a_part_is_gone(spark, tmp_path):
+    outputs, found = Publication(spark, str(tmp_path), NAMES), {"documents": "found"}
+    assert outputs.editions() == []
+    (tmp_path / "documents").write_text("found")
+    publish(outputs, EARLIER)
+    publish(outputs, LATER)
+    steps = [(outputs.restore(number), plain(tmp_path)) for number in (None, None, 2, 2, 0)]
+    assert steps == [(1, EARLIER), (0, found), (2, LATER), (2, LATER), (0, found)]
+
+    Path(outputs.edition(1).paths["dropped"].removeprefix("file:")).unlink()
+    for number in (None, 1, 3):
+        with pytest.raises(EditionNotFoundError):
+            outputs.restore(number)
+    publish(outputs, EARLIER)
+    assert editions(outputs) == {0: found, 2: LATER, 7: EARLIER}
+
+
+def test_two_runs_are_compared_and_the_first_is_brought_back_byte_for_byte(spark, tmp_path):
+    output_json = f"{tmp_path}/documents"
+    first = feed_of(spark, {}, {"inventory_id": "R2"}, {"inventory_id": "R3"}, {"product_id": ""})
+    ingest(first, SOURCE, output_json, run_at=PERIOD_END)
+    before = visible_files(tmp_path)
+    edited = {"inventory_id": "R2", "available_stock": "7", "batch_number": None}
+    ingest(feed_of(spark, {}, edited, {"inventory_id": "R4"}), SOURCE, output_json)
+    assert roll_back(spark, output_json) == 1 and visible_files(tmp_path) == before
+    runs = [(run.number, run.is_current, run.summary["input_records"]) for run in published_runs(spark, output_json)]
+    assert runs == [(1, True, 4), (2, False, 3)]
+    assert rows_of(compare_runs(spark, output_json, 1, 2)) == [
+        ("R2", "changed", ["stock.available", "batch_number"], -3),
+        ("R3", "removed", [], -10),
+        ("R4", "added", [], 10),
+    ]
+
+
+def test_a_run_beyond_its_gate_loads_and_publishes_nothing(spark, tmp_path):
+    collection = collection_table(spark, f"{tmp_path}/collection")
+
+    def run(valid: int, invalid: int) -> None:
+        feed = feed_of(spark, *({"inventory_id": f"R{n}"} for n in range(valid)), *[{"product_id": ""}] * invalid)
+        ingest(feed, SOURCE, f"{tmp_path}/documents", collection=collection, gate=Gate(0.25, 0.5))
+
+    run(6, 2)
+    before = visible_files(tmp_path)
+    for valid, invalid, message in [(6, 3, "3 of its 9 rows"), (2, 0, "6 documents with 2"), (0, 1, "invalid and it")]:
+        with pytest.raises(RunRefusedError, match=message):
+            run(valid, invalid)
+        assert visible_files(tmp_path) == before
+    run(3, 1)
+    assert len(published_runs(spark, f"{tmp_path}/documents")) == 2
+
+
+def test_the_command_line_gates_lists_compares_and_rolls_back(spark, tmp_path, capsys):
+    def status(*arguments: str) -> int:
+        return cli.main([*arguments, f"--output-json={tmp_path}/documents"])
+
+    assert status("ingest", "--synth-records=4") == 0
+    assert status("ingest", "--synth-records=2", "--max-shrink=0.1") == status("ingest", "--max-shrink=10") == 1
+    assert status("roll-back") == 1
+    assert status("ingest", "--synth-records=2") == status("roll-back") == status("list-runs") == 0
+    listed = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [(*run[:2], run[3]) for run in listed] == [("1", "current", "4"), ("2", "replaced", "2")]
+    assert status("compare-runs", "1", "2", f"--output-dir={tmp_path}") == 1
+    assert status("compare-runs", "1", "2", f"--output-dir={tmp_path}/changes") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/changes").select("change")) == [("removed",)] * 2
