@@ -2,6 +2,7 @@
 
 Each rule is about one place in a document, and names the rules of the places below it by their numbers.
 A query takes the list as data, so its plan grows with the validator's depth but not with its width.
+Only the schemas under ``COMBINATIONS`` are spelled out in it, since each needs a verdict on a whole value.
 """
 
 import json
@@ -16,29 +17,32 @@ _TYPES = {
     "bsonType": _SHARED_TYPES | {name: (name,) for name in ("bool", "date", *NUMBERS)},
     "type": _SHARED_TYPES | {"boolean": ("bool",)},
 }
-SIZE_KEYWORDS = ("minLength", "maxLength", "minItems", "maxItems")
+SIZE_KEYWORDS = ("minLength", "maxLength", "minItems", "maxItems", "minProperties", "maxProperties")
+COMBINATIONS = ("allOf", "anyOf", "oneOf", "not", "dependencies")
 _NUMBER = (int, float)
 # The supported keywords, with the Python types that their values may have.
 _KEYWORDS = {
     **dict.fromkeys(_TYPES, (str, list)),
     **dict.fromkeys(("title", "description", "pattern"), (str,)),
-    **dict.fromkeys(("required", "enum"), (list,)),
-    **dict.fromkeys(("properties", "items"), (dict,)),
-    **dict.fromkeys(("minimum", "maximum"), _NUMBER),
-    **dict.fromkeys(("exclusiveMinimum", "exclusiveMaximum"), (bool,)),
+    **dict.fromkeys(("required", "enum", "allOf", "anyOf", "oneOf"), (list,)),
+    **dict.fromkeys(("properties", "patternProperties", "dependencies", "not"), (dict,)),
+    **dict.fromkeys(("minimum", "maximum", "multipleOf"), _NUMBER),
+    **dict.fromkeys(("exclusiveMinimum", "exclusiveMaximum", "uniqueItems"), (bool,)),
     **dict.fromkeys(SIZE_KEYWORDS, (int,)),
-    "additionalProperties": (bool, dict),
+    **dict.fromkeys(("additionalProperties", "additionalItems"), (bool, dict)),
+    "items": (dict, list),
 }
 
 #: A number as a double and, to part those that round alike, as a decimal if it fits one.
 NUMBER_TYPE = "struct<near: double, exact: decimal(38,18)>"
 RULE_TYPE = f"""struct<
-    depth: int, is_required: boolean, is_forbidden: boolean,
+    depth: int, is_required: boolean, forbidden_by: string,
     type_keyword: string, declared_type: string, types: array<string>,
     enum_strings: array<string>, enum_numbers: array<{NUMBER_TYPE}>, enum_others: array<string>,
     minimum: {NUMBER_TYPE}, maximum: {NUMBER_TYPE}, excludes_minimum: boolean, excludes_maximum: boolean,
-    sizes: map<string, bigint>, pattern: string,
-    fields: array<struct<name: string, rule: int>>, other_fields: int, items: int
+    multiple_of: {NUMBER_TYPE}, sizes: map<string, bigint>, pattern: string, has_unique_items: boolean,
+    declared: array<string>, fields: array<struct<name: string, rule: int>>,
+    matched_fields: array<struct<pattern: string, rule: int>>, other_fields: int, first_items: array<int>, items: int
 >"""
 
 
@@ -52,7 +56,9 @@ class Rule:
 
     depth: int
     is_required: bool = False
-    is_forbidden: bool = False
+    #: The keyword that any value here breaks.
+    forbidden_by: str | None = None
+    keywords: list[str] = field(default_factory=list)
     type_keyword: str = "bsonType"
     declared_type: str | None = None
     types: list[str] | None = None
@@ -64,11 +70,23 @@ class Rule:
     maximum: dict | None = None
     excludes_minimum: bool = False
     excludes_maximum: bool = False
+    multiple_of: dict | None = None
     sizes: dict[str, int] = field(default_factory=dict)
     pattern: str | None = None
+    has_unique_items: bool = False
+    #: The names under ``properties``. ``fields`` has the rules of these, and of those that are only required.
+    declared: list[str] = field(default_factory=list)
     fields: list[dict] = field(default_factory=list)
+    matched_fields: list[dict] = field(default_factory=list)
     other_fields: int | None = None
+    first_items: list[int] = field(default_factory=list)
     items: int | None = None
+    #: For each of the ``COMBINATIONS``, the rules that it tries on the same value.
+    branches: dict[str, list[int]] = field(default_factory=dict)
+
+    def to_json(self) -> str:
+        """The rule as a JSON object of ``RULE_TYPE``."""
+        return json.dumps(asdict(self))
 
 
 class Validator:
@@ -92,10 +110,20 @@ class Validator:
         whole = self.rules[self._compile(schema, "$jsonSchema", Rule(depth=0))]
         whole.declared_type, whole.types = whole.declared_type or "object", whole.types or ["object"]
 
+    @property
+    def outer_rules(self) -> list[int]:
+        """The numbers of the rules that lie in no combination. Only their violations are listed one by one."""
+        numbers = [0]
+        for number in numbers:
+            rule = self.rules[number]
+            named = (entry["rule"] for entry in rule.fields + rule.matched_fields)
+            numbers += filter(None, [*named, rule.other_fields, *rule.first_items, rule.items])
+        return numbers
+
     @property
     def depth(self) -> int:
-        """How many levels below the whole document its rules reach."""
-        return max(rule.depth for rule in self.rules)
+        """How many levels below the whole document its outer rules reach."""
+        return max(self.rules[number].depth for number in self.outer_rules)
 
     def to_json(self) -> str:
         """The rules as a JSON array of ``RULE_TYPE``."""
@@ -104,30 +132,58 @@ class Validator:
     def _compile(self, schema: object, place: str, rule: Rule) -> int:
         """Fill a rule in from a schema, add it and those below it, and return its number."""
         _check_keywords(schema, place)
-        self.keywords |= schema.keys()
+        rule.keywords = [rule.forbidden_by] if rule.forbidden_by else list(schema)
+        self.keywords.update(rule.keywords)
         self.rules.append(rule)
-        number, below = len(self.rules) - 1, rule.depth + 1
-        _read_types(schema, place, rule)
-        _read_limits(schema, place, rule)
+        number = len(self.rules) - 1
+        for read in (_read_types, _read_limits, self._read_fields, self._read_items, self._read_combinations):
+            read(schema, place, rule)
+        return number
 
-        required, properties = schema.get("required", []), schema.get("properties", {})
+    def _read_fields(self, schema: dict, place: str, rule: Rule) -> None:
+        required, properties, below = schema.get("required", []), schema.get("properties", {}), rule.depth + 1
         if not all(isinstance(name, str) for name in required):
             raise ValidatorError(f"{place}.required has to list field names")
-        others = schema.get("additionalProperties", True)
-
-        def compile_other(is_required: bool) -> int:
-            other = Rule(below, is_required, is_forbidden=others is False)
-            return self._compile(others if isinstance(others, dict) else {}, f"{place}.additionalProperties", other)
-
-        for name, inner in properties.items():
-            declared = self._compile(inner, f"{place}.properties.{name}", Rule(below, name in required))
-            rule.fields.append({"name": name, "rule": declared})
-        rule.fields += [{"name": name, "rule": compile_other(True)} for name in sorted({*required} - {*properties})]
-        if others is not True:
-            rule.other_fields = compile_other(False)
-        if "items" in schema:
-            rule.items = self._compile(schema["items"], f"{place}.items", Rule(below))
-        return number
+        rule.declared = list(properties)
+        for name, inner in (dict.fromkeys(required, {}) | properties).items():
+            number = self._compile(inner, f"{place}.properties.{name}", Rule(below, name in required))
+            rule.fields.append({"name": name, "rule": number})
+        for pattern, inner in schema.get("patternProperties", {}).items():
+            number = self._compile(inner, f"{place}.patternProperties.{pattern}", Rule(below))
+            rule.matched_fields.append({"pattern": pattern, "rule": number})
+        rule.other_fields = self._compile_rest(schema, "additionalProperties", place, below)
+
+    def _read_items(self, schema: dict, place: str, rule: Rule) -> None:
+        items, below = schema.get("items"), rule.depth + 1
+        if isinstance(items, list):
+            rule.first_items = [self._compile(one, f"{place}.items.{at}", Rule(below)) for at, one in enumerate(items)]
+            rule.items = self._compile_rest(schema, "additionalItems", place, below)
+        elif items is not None:
+            rule.items = self._compile(items, f"{place}.items", Rule(below))
+
+    def _compile_rest(self, schema: dict, keyword: str, place: str, depth: int) -> int | None:
+        """The rule for the fields or items that have none of their own, unless they may be anything."""
+        rest = schema.get(keyword, True)
+        if isinstance(rest, dict):
+            return self._compile(rest, f"{place}.{keyword}", Rule(depth))
+        return None if rest else self._compile({}, place, Rule(depth, forbidden_by=keyword))
+
+    def _read_combinations(self, schema: dict, place: str, rule: Rule) -> None:
+        for keyword in filter(schema.__contains__, COMBINATIONS):
+            given = schema[keyword]
+            if keyword == "dependencies":
+                branches = {f".{name}": _dependency(name, needed) for name, needed in given.items()}
+            else:
+                branches = {"": given} if keyword == "not" else {f".{at}": one for at, one in enumerate(given)}
+            for step, inner in branches.items():
+                number = self._compile(inner, f"{place}.{keyword}{step}", Rule(rule.depth))
+                rule.branches.setdefault(keyword, []).append(number)
+
+
+def _dependency(name: str, needed: object) -> dict:
+    """A schema for values that either have no such field, or have the fields or fit the schema that it needs."""
+    lacks_it = {"properties": {name: {"not": {}}}}
+    return {"anyOf": [lacks_it, {"required": needed} if isinstance(needed, list) else needed]}
 
 
 def _check_keywords(schema: object, place: str) -> None:
@@ -160,7 +216,11 @@ def _read_limits(schema: dict, place: str, rule: Rule) -> None:
         elif exclusive in schema:
             raise ValidatorError(f"{place}.{exclusive} needs a {bound}")
     rule.sizes = {keyword: schema[keyword] for keyword in SIZE_KEYWORDS if keyword in schema}
-    rule.pattern = schema.get("pattern")
+    rule.pattern, rule.has_unique_items = schema.get("pattern"), schema.get("uniqueItems", False)
+    if "multipleOf" in schema:
+        if schema["multipleOf"] <= 0:
+            raise ValidatorError(f"{place}.multipleOf has to be above 0")
+        rule.multiple_of = _number(schema["multipleOf"], f"{place}.multipleOf")
     if members := schema.get("enum"):
         rule.enum_strings = [member for member in members if type(member) is str]
         rule.enum_numbers = [_number(member, f"{place}.enum") for member in members if type(member) in _NUMBER]

@@ -1,9 +1,10 @@
 """Checking JSON text against a document store's validator, as the store would."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
-from operator import or_
+from itertools import starmap
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from stockroom.functions.numbers import INT_MAX, INT_MIN
 from stockroom.functions.planning import once
 from stockroom.functions.text import labels_that_apply
 from stockroom.functions.times import parse_utc_date_time
-from stockroom.operators.json_schema import NUMBERS, RULE_TYPE, SIZE_KEYWORDS, Validator
+from stockroom.operators.json_schema import NUMBERS, RULE_TYPE, SIZE_KEYWORDS, Rule, Validator
 from stockroom.schema import DOCUMENT_SCHEMA, ID_COLUMNS, STOCK_FIELDS
 
 # The declared shape of an inventory document.
@@ -70,7 +71,8 @@ def find_violations(offered: DataFrame, column: str, *keep: str, validator: str
     if it is out of range, and the ``document_id`` if ``_id`` is a string.
 
     Keywords apply independently, each to the kind of value that it is about. Text that is no whole object
-    has just that violation. A validator that can't be applied in full raises a ``ValidatorError`` at once.
+    has just that violation. A combination such as ``anyOf`` is one violation, at the value that it is about.
+    A validator that can't be applied in full raises a ``ValidatorError`` at once.
     """
     compiled = Validator(validator)
     rules = F.from_json(F.lit(compiled.to_json()), f"array<{RULE_TYPE}>")
@@ -79,8 +81,11 @@ def find_violations(offered: DataFrame, column: str, *keep: str, validator: str
     for depth in range(compiled.depth):
         places = _with_places_below(places, rule, depth, compiled.keywords)
 
-    broken = _broken_keywords(rule, compiled.keywords)
-    keyword, actual = F.col("keyword"), F.col("actual")
+    keyword, found, actual = F.col("keyword"), F.col("found"), F.col("actual")
+    broken = _broken_keywords(rule, compiled.keywords, found, actual)
+    for number in compiled.outer_rules:
+        for name, is_broken in _broken_combinations(compiled, compiled.rules[number], found, actual).items():
+            broken[name] = F.when(F.col("rule") == number, is_broken).otherwise(broken.get(name))
     problem = (
         F.when(actual == NOT_AN_OBJECT, NOT_AN_OBJECT)
         .when(keyword == "required", MISSING)
@@ -132,8 +137,6 @@ def _whole_documents(offered: DataFrame, column: str, keep: Sequence[str]) -> Da
 def _with_places_below(places: DataFrame, rule: Column, depth: int, keywords: set[str]) -> DataFrame:
     """The same places, and those that the rules name directly below the ones at a depth."""
     found, actual, members, is_due = F.col("found"), F.col("actual"), F.col("members"), rule["depth"] == depth
-    # A date is written as an object, and where it isn't allowed it is checked as one.
-    has_fields = (actual == "object") | (actual == "date") & ~F.array_contains(rule["types"], "date")
 
     def place(number: Column, path: Column, value: Column, known_type: Column) -> Column:
         return F.struct(number.alias("rule"), path.alias("path"), value.alias("found"), known_type.alias("known"))
@@ -141,41 +144,112 @@ def _with_places_below(places: DataFrame, rule: Column, depth: int, keywords: se
     def below(number: Column, step: Column, value: Column) -> Column:
         return place(number, F.concat_ws(".", "path", step), value, F.lit(None).cast("string"))
 
+    def each_below(number: Column, fields: Column) -> Column:
+        return F.transform(F.map_entries(fields), lambda entry: below(number, entry["key"], entry["value"]))
+
     itself = F.array(place(F.col("rule"), F.col("path"), found, actual))
     declared = F.transform(rule["fields"], lambda f: below(f["rule"], f["name"], F.try_element_at(members, f["name"])))
     more = [F.when(members.isNotNull(), declared)]
+    if "patternProperties" in keywords:
+        matched = F.transform(rule["matched_fields"], lambda f: each_below(f["rule"], _matching(members, f["pattern"])))
+        more.append(F.flatten(matched))
     if "additionalProperties" in keywords:
-        others = F.map_entries(F.map_filter(members, lambda name, _: ~F.array_contains(rule["fields"]["name"], name)))
-        undeclared = F.transform(others, lambda entry: below(rule["other_fields"], entry["key"], entry["value"]))
+        undeclared = each_below(rule["other_fields"], _undeclared(rule, members))
         more.append(F.when(rule["other_fields"].isNotNull(), undeclared))
     if "items" in keywords:
-        items = F.transform(variants.elements(found), lambda item, at: below(rule["items"], at, item))
-        more.append(F.when(is_due & (actual == "array") & rule["items"].isNotNull(), items))
+        items = F.transform(
+            variants.elements(found),
+            lambda item, at: below(F.coalesce(F.get(rule["first_items"], at), rule["items"]), at, item),
+        )
+        more.append(F.when(is_due & (actual == "array"), F.filter(items, lambda item: item["rule"].isNotNull())))
 
-    opened = places.select("*", once(F.when(is_due & has_fields, variants.fields(found))).alias("members"))
+    opened = places.select("*", once(F.when(is_due, _members(rule, found, actual))).alias("members"))
     listed = opened.select("kept", F.inline(F.concat(itself, *(F.coalesce(some, F.array()) for some in more))))
     described = listed.select("*", once(F.when(F.isnull("known"), F.schema_of_variant(found))).alias("variant_type"))
     actual = F.coalesce("known", stored_type(found, F.col("variant_type")))
     return described.select("kept", "rule", "path", "found", once(actual).alias("actual"))
 
 
-def _broken_keywords(rule: Column, keywords: set[str]) -> dict[str, Column]:
-    """For each keyword that a validator uses, whether a place breaks it. Null means that it doesn't."""
-    found, actual = F.col("found"), F.col("actual")
-    exact = F.struct(found.try_cast("double").alias("near"), found.try_cast("decimal(38,18)").alias("exact"))
-    number, text = F.when(actual.isin(*NUMBERS), exact), F.when(actual == "string", found.cast("string"))
+def _members(rule: Column, found: Column, actual: Column) -> Column:
+    """An object's fields, else null. A date is written as an object, and is checked as one where it isn't allowed."""
+    has_fields = (actual == "object") | (actual == "date") & ~F.array_contains(rule["types"], "date")
+    return F.when(has_fields, variants.fields(found))
+
+
+def _matching(members: Column, pattern: Column) -> Column:
+    return F.map_filter(members, lambda name, _: F.rlike(name, pattern))
+
+
+def _undeclared(rule: Column, members: Column) -> Column:
+    def is_undeclared(name: Column, _: Column) -> Column:
+        is_matched = F.exists(rule["matched_fields"], lambda matched: F.rlike(name, matched["pattern"]))
+        return ~F.array_contains(rule["declared"], name) & ~is_matched
+
+    return F.map_filter(members, is_undeclared)
+
+
+def _as_number(value: Column) -> Column:
+    return F.struct(value.try_cast("double").alias("near"), value.try_cast("decimal(38,18)").alias("exact"))
+
+
+def _broken_combinations(compiled: Validator, rule: Rule, found: Column, actual: Column) -> dict[str, Column]:
+    """For each combination of one rule, whether a value breaks it, by how many of its branches the value fits."""
+    broken = {}
+    for keyword, branches in rule.branches.items():
+        fitting = reduce(add, ((~_breaks(compiled, number, found, actual)).cast("int") for number in branches))
+        is_broken = {"anyOf": fitting == 0, "oneOf": fitting != 1, "not": fitting > 0}
+        broken[keyword] = found.isNotNull() & is_broken.get(keyword, fitting < len(branches))
+    return broken
+
+
+def _breaks(compiled: Validator, number: int, found: Column, actual: Column) -> Column:
+    """Whether a value breaks a rule or any below it, as one expression that is never null."""
+    own = compiled.rules[number]
+    rule = F.from_json(F.lit(own.to_json()), RULE_TYPE)
+    members, items = _members(rule, found, actual), variants.elements(found)
+
+    def any_breaks(inner: int, values: Column) -> Column:
+        typed = F.transform(values, lambda value: F.struct(value.alias("found"), stored_type(value).alias("actual")))
+        return F.exists(typed, lambda value: _breaks(compiled, inner, value["found"], value["actual"]))
+
+    below = {f["rule"]: F.array(F.try_element_at(members, F.lit(f["name"]))) for f in own.fields}
+    below = {inner: F.when(members.isNotNull(), value) for inner, value in below.items()}
+    below |= {f["rule"]: F.map_values(_matching(members, F.lit(f["pattern"]))) for f in own.matched_fields}
+    below |= {inner: F.slice(items, at, 1) for at, inner in enumerate(own.first_items, 1)}
+    if own.other_fields:
+        below[own.other_fields] = F.map_values(_undeclared(rule, members))
+    if own.items:
+        below[own.items] = F.filter(items, lambda _, at: at >= len(own.first_items))
+    here = _broken_keywords(rule, own.keywords, found, actual) | _broken_combinations(compiled, own, found, actual)
+    return F.coalesce(reduce(or_, [*here.values(), *starmap(any_breaks, below.items())]), F.lit(False))
+
+
+def _broken_keywords(rule: Column, keywords: Collection[str], found: Column, actual: Column) -> dict[str, Column]:
+    """For each of the keywords that is about a value itself, whether it is broken. Null means that it isn't."""
+    number, text = F.when(actual.isin(*NUMBERS), _as_number(found)), F.when(actual == "string", found.cast("string"))
     broken = {"required": actual.isNull() & rule["is_required"], "bsonType": ~F.array_contains(rule["types"], actual)}
     for bound, is_beyond in (("minimum", number < rule["minimum"]), ("maximum", number > rule["maximum"])):
         if bound in keywords:
             broken[bound] = is_beyond | rule[f"excludes_{bound}"] & (number == rule[bound])
-    for keyword in sorted(keywords.intersection(SIZE_KEYWORDS)):
+    if "multipleOf" in keywords:
+        rests = (F.try_mod(number[kind], rule["multiple_of"][kind]) != 0 for kind in ("exact", "near"))
+        broken["multipleOf"] = F.coalesce(*rests)
+    for keyword in filter(keywords.__contains__, SIZE_KEYWORDS):
         limit = F.try_element_at(rule["sizes"], F.lit(keyword))
-        size = F.length(text) if keyword.endswith("Length") else F.array_size(variants.elements(found))
+        parts = variants.elements(found) if keyword.endswith("Items") else F.map_keys(_members(rule, found, actual))
+        size = F.length(text) if keyword.endswith("Length") else F.array_size(parts)
         broken[keyword] = limit > size if keyword.startswith("min") else limit < size
     if "pattern" in keywords:
         broken["pattern"] = ~F.rlike(text, rule["pattern"])
-    if "additionalProperties" in keywords:
-        broken["additionalProperties"] = rule["is_forbidden"] & actual.isNotNull()
+    for keyword in filter(keywords.__contains__, ("additionalProperties", "additionalItems")):
+        broken[keyword] = (rule["forbidden_by"] == keyword) & actual.isNotNull()
+    if "uniqueItems" in keywords:
+        spelled = F.transform(
+            variants.elements(found),
+            lambda item: F.when(variants.is_number(item), F.to_json(_as_number(item))).otherwise(F.to_json(item)),
+        )
+        has_repeats = F.array_size(F.array_distinct(spelled)) < F.array_size(variants.elements(found))
+        broken["uniqueItems"] = rule["has_unique_items"] & has_repeats
     if "enum" in keywords:
         is_member = (
             F.when(actual == "string", F.array_contains(rule["enum_strings"], text))

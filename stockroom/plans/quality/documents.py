@@ -27,6 +27,33 @@ PRODUCT_VALIDATOR = json.dumps(
         },
     }
 )
+# What the storefront needs of a product, where no single field's type can say it.
+LISTING_RULES = json.dumps(
+    {
+        "anyOf": [
+            {"required": [name], "properties": {name: {"bsonType": "string", "minLength": 1}}}
+            for name in ("image_url", "image")
+        ],
+        "dependencies": {"price": ["name"]},
+        "patternProperties": {"[A-Z]": {"not": {}}},
+        "properties": {
+            "_id": {"oneOf": [{"bsonType": ["string", "number"]}, {"bsonType": "object", "required": ["$oid"]}]},
+            "price": {"multipleOf": 0.01},
+            "sizes": {"uniqueItems": True},
+        },
+    }
+)
+
+
+def catalog_rule_violations(spark: SparkSession, data_dir: str, validator: str = LISTING_RULES) -> DataFrame:
+    """List the exported products that break a rule of the storefront.
+
+    By default a product needs an image under the new or the old field name, and a name if it has a price. Field
+    names are in lower case, an id is text, a number or an object id, prices are whole paise and no size repeats.
+    """
+    exports = read_table(spark, data_dir, "product_exports")
+    found = validation.find_violations(exports, "doc", "export_no", validator=validator)
+    return found.select("export_no", "path", "keyword")
 
 
 def validator_dry_run(

@@ -3,12 +3,14 @@
 import json
 import random
 import re
+from fractions import Fraction
 
 import pytest
 
 from stockroom import cli
 from stockroom.operators.json_schema import Validator, ValidatorError
 from stockroom.operators.validation import find_violations
+from stockroom.plans.quality.documents import LISTING_RULES
 from tests.support import physical_plan, rows_of, table_of
 
 LINE = {
@@ -27,6 +29,18 @@ ORDER = {
     "properties": {"lines": {"bsonType": "array", "items": LINE}, "it's.odd": {"bsonType": "number"}},
     "additionalProperties": {"type": ["boolean", "object"], "required": ["units"]},
 }
+PARCEL = {
+    "required": ["sku", "x"],
+    "minProperties": 2,
+    "maxProperties": 2,
+    "properties": {"units": {"multipleOf": 0.5}},
+    "patternProperties": {"^s": {"type": "string"}, "s$": {"not": {"bsonType": "null"}, "multipleOf": 2}},
+    "additionalProperties": {"oneOf": [{"type": "number"}, {"minimum": 1}]},
+    "dependencies": {"units": ["tags"], "x": {"properties": {"sku": {"maxLength": 2}}}},
+    "items": [{"type": "string"}, {"anyOf": [{"type": "number"}, {"bsonType": "object", "required": ["x"]}]}],
+    "additionalItems": False,
+    "uniqueItems": True,
+}
 KINDS = {type(None): "null", bool: "bool boolean", str: "string", list: "array", dict: "object", float: "double number"}
 
 
@@ -43,7 +57,21 @@ def by_recursion(schema: dict | bool, value, *path):
         return
     kinds = (KINDS.get(type(value)) or ("int number" if abs(value) < 2**31 else "long number")).split()
     is_number, is_text, is_list = ("number" in kinds), isinstance(value, str), isinstance(value, list)
+    fields = value if isinstance(value, dict) else None
+
+    def fits(branch: dict | list) -> bool:
+        return not any(by_recursion({"required": branch} if isinstance(branch, list) else branch, value))
+
     breaks = {
+        "allOf": lambda branches: not all(map(fits, branches)),
+        "anyOf": lambda branches: not any(map(fits, branches)),
+        "oneOf": lambda branches: sum(map(fits, branches)) != 1,
+        "not": fits,
+        "dependencies": lambda needs: fields and not all(fits(needs[name]) for name in needs.keys() & fields),
+        "multipleOf": lambda unit: is_number and Fraction(str(value)) % Fraction(str(unit)),
+        "uniqueItems": lambda _: is_list and len({json.dumps(item, sort_keys=True) for item in value}) < len(value),
+        "minProperties": lambda least: fields is not None and len(fields) < least,
+        "maxProperties": lambda most: fields is not None and len(fields) > most,
         "bsonType": lambda types: not set(kinds) & set([types] if isinstance(types, str) else types),
         "enum": lambda members: json.dumps(1 if is_number and value == 1 else value) not in map(json.dumps, members),
         "minimum": lambda least: is_number and (value < least or value == least and "exclusiveMinimum" in schema),
@@ -59,10 +87,28 @@ def by_recursion(schema: dict | bool, value, *path):
     if isinstance(value, dict):
         yield from ((".".join([*path, name]), "required") for name in schema.get("required", []) if name not in value)
         for name, inner in value.items():
-            rules = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from by_recursion(rules, inner, *path, name)
+            own = [rules for pattern, rules in schema.get("patternProperties", {}).items() if re.search(pattern, name)]
+            own += [rules for declared, rules in schema.get("properties", {}).items() if declared == name]
+            for rules in own or [schema.get("additionalProperties", True)]:
+                yield from by_recursion(rules, inner, *path, name)
     for at, item in enumerate(value if is_list else []):
-        yield from by_recursion(schema.get("items", True), item, *path, str(at))
+        rules = schema.get("items", True)
+        if isinstance(rules, list):
+            rules = rules[at] if at < len(rules) else schema.get("additionalItems", True)
+        if rules is False:
+            yield ".".join([*path, str(at)]), "additionalItems"
+        else:
+            yield from by_recursion(rules, item, *path, str(at))
+
+
+def random_value(chance: random.Random, depth: int):
+    kind = chance.choice("sol" if depth else "s")
+    if kind == "o":
+        names = chance.sample(["sku", "units", "tags", "x"], chance.randrange(4))
+        return {name: random_value(chance, depth - 1) for name in names}
+    if kind == "l":
+        return [random_value(chance, depth - 1) for _ in range(chance.randrange(4))]
+    return chance.choice([None, True, False, 0, 1, -3, 10, 2**40, 0.5, 9.5, "", "gift", "AB", "É🙂"])
 
 
 def test_a_nested_validator_worked_by_hand(spark):
@@ -95,22 +141,45 @@ def test_a_nested_validator_worked_by_hand(spark):
 
 def test_random_documents_agree_with_a_recursive_check(spark):
     chance = random.Random(0)
-
-    def value(depth: int):
-        kind = chance.choice("sol" if depth else "s")
-        if kind == "o":
-            names = chance.sample(["sku", "units", "tags", "x"], chance.randrange(4))
-            return {name: value(depth - 1) for name in names}
-        if kind == "l":
-            return [value(depth - 1) for _ in range(chance.randrange(4))]
-        return chance.choice([None, True, False, 0, 1, -3, 10, 2**40, 0.5, 9.5, "", "gift", "AB", "É🙂"])
-
     others = chance.choices(["it's.odd", "lines", "x"], k=400)
-    docs = [{"lines": [value(3) for _ in range(3)], other: value(2)} for other in others]
+    docs = [{"lines": [random_value(chance, 3) for _ in range(3)], other: random_value(chance, 2)} for other in others]
     expected = [(number, *found) for number, doc in enumerate(docs) for found in by_recursion(ORDER, doc)]
     assert violations(spark, ORDER, list(map(json.dumps, docs))) == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    "schema",
+    [PARCEL, {"not": PARCEL}, {"oneOf": [LINE, {"items": LINE}], "allOf": [{"minItems": 1}, {"maxLength": 2}]}],
+    ids=["listed", "negated", "combined"],
+)
+def test_combinations_and_the_rarer_keywords_agree_with_a_recursive_check(spark, schema):
+    chance, validator = random.Random(1), {"properties": {"v": schema}}
+    sound = {"sku": "AB", "tags": ["gift"]}
+    docs = [{}, *({"v": value} for value in [sound, [sound], *(random_value(chance, 2) for _ in range(3000))])]
+    expected = [(number, *found) for number, doc in enumerate(docs) for found in by_recursion(validator, doc)]
+    assert 100 < len({number for number, *_ in expected}) < 2900
+    assert violations(spark, validator, list(map(json.dumps, docs))) == sorted(expected)
+
+
+def test_the_storefronts_rules_worked_by_hand(spark):
+    docs = [
+        '{"_id": {"$oid": "ab"}, "name": "Cap", "price": 0.07, "image": "a.png", "sizes": ["1", 1, true]}',
+        '{"_id": {}, "Name": "Cap", "price": 19.999, "image_url": "", "sizes": [1, 1e0]}',
+        '{"image_url": "a.png", "image": null, "sizes": [{"a": 1, "b": 2}, {"b": 2, "a": 1}]}',
+        None,
+    ]
+    assert violations(spark, json.loads(LISTING_RULES), docs) == [
+        (1, "$", "anyOf"),
+        (1, "$", "dependencies"),
+        (1, "Name", "not"),
+        (1, "_id", "oneOf"),
+        (1, "price", "multipleOf"),
+        (1, "sizes", "uniqueItems"),
+        (2, "sizes", "uniqueItems"),
+        (3, "$", "bsonType"),
+    ]
+
+
 def test_a_deep_validator_and_numbers_that_doubles_confuse(spark):
     schema, values = {"minimum": 2**62 + 1}, [2**62, 2**62 + 1]
     for _ in range(8):
@@ -124,7 +193,11 @@ def test_a_deep_validator_and_numbers_that_doubles_confuse(spark):
     [
         ("{", "isn't JSON"),
         ("[]", "has to be an object"),
-        ('{"properties": {"a": {"items": {"oneOf": []}}}}', r"properties\.a\.items has the unsupported keyword oneOf"),
+        ('{"properties": {"a": {"items": {"format": ""}}}}', r"properties\.a\.items has the unsupported keyword format"),
+        ('{"anyOf": [{}, {"not": {"default": 1}}]}', r"anyOf\.1\.not has the unsupported keyword default"),
+        ('{"oneOf": []}', "oneOf can't be"),
+        ('{"multipleOf": 0}', "above 0"),
+        ('{"dependencies": {"a": "b"}}', r"dependencies\.a.* has to be an object"),
         ('{"$jsonSchema": {}, "status": {"$in": [1]}}', "unsupported keyword"),
         ('{"bsonType": "integer"}', 'unsupported type "integer"'),
         ('{"bsonType": "int", "type": "number"}', "both"),
@@ -146,8 +219,8 @@ def test_a_validator_that_cannot_be_applied_in_full_is_refused(text, message):
 def test_the_command_line_tries_a_validator(spark, tmp_path, capsys):
     (tmp_path / "documents.json").write_text('{"lines": []}\n{}\n')
     places = [f"--validator={tmp_path}/rules", f"--documents={tmp_path}/documents.json", f"--output-dir={tmp_path}/out"]
-    for validator, exit_status in ((ORDER, 0), ({"not": {}}, 1)):
+    for validator, exit_status in ((ORDER, 0), ({"$ref": "#"}, 1)):
         (tmp_path / "rules").write_text(json.dumps(validator))
         assert cli.main(["try-validator", *places]) == exit_status
     assert rows_of(spark.read.parquet(f"{tmp_path}/out").select("doc", "path")) == [("{}", "lines")]
-    assert "unsupported keyword not" in capsys.readouterr().err
+    assert "unsupported keyword $ref" in capsys.readouterr().err
