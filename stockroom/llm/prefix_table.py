@@ -7,6 +7,7 @@ compatible with the last token of the prefix before it, and the ids can be read
 is linear in the text, however long its words are.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import cache, lru_cache
 from itertools import pairwise
@@ -23,19 +24,30 @@ _Stage = tuple[str, str, float]
 
 
 class PrefixTable:
-    """Encodes by a vocabulary of scored tokens, all of whose characters are tokens too."""
+    """Encodes by a vocabulary of scored tokens, all of whose characters are tokens too.
+
+    A token without a score is a fixed symbol. The leftmost and then longest are taken as they stand, and never merge.
+    """
 
     def __init__(self, ids: Mapping[str, int], scores: Mapping[str, float], byte_ids: Sequence[int]):
         self._ids, self._scores, self._byte_ids = ids, scores, byte_ids
         self._automaton = ahocorasick.Automaton()
-        for token in ids:
+        for token in scores:
             self._automaton.add_word(token, token)
         self._automaton.make_automaton()
+        fixed = sorted(ids.keys() - scores.keys(), key=len, reverse=True)
+        self._fixed = re.compile(f"({'|'.join(map(re.escape, fixed))})") if fixed else None
         self._stages = cache(self._merge_alone)
         self._may_follow = lru_cache(REMEMBERED_PAIRS)(self.are_compatible)
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text. A character that the vocabulary lacks gives the ids of its UTF-8 bytes."""
+        if self._fixed is None:
+            return self._merged(text)
+        parts = enumerate(self._fixed.split(text))
+        return [number for at, part in parts for number in ([self._ids[part]] if at % 2 else self._merged(part))]
+
+    def _merged(self, text: str) -> list[int]:
         last, may_follow = [_NO_TOKEN] * (len(text) + 1), self._may_follow
         # The entry for the empty prefix is the extra one at index -1.
         for end, token in self._automaton.iter(text):

@@ -41,7 +41,7 @@ DECODED_IDS = 1 << 20
 # Field numbers and values of the model file, as in sentencepiece_model.proto.
 _PIECE, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 1, 2, 3, 4, 6
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BEGIN_ID, _END_ID, _UNKNOWN_SURFACE = 3, 24, 41, 42, 44
 _RULES, _ADDS_SPACE, _TRIMS_SPACES, _ESCAPES_SPACES = 2, 3, 4, 5
 _BPE = 2
@@ -67,15 +67,16 @@ class PieceModel:
     def load(cls, name: str, folder: str | None = None) -> "PieceModel":
         """Read a ``.model`` file from ``folder``, by default ``$TOKENIZER_DIR``. Only the submitting program needs it.
 
-        It has to be BPE with byte fallback that leaves texts as they are: one that normalises them, trims
-        spaces or has symbols of the user's own is refused.
+        It has to be BPE with byte fallback that leaves texts as they are: one that normalises them or trims
+        spaces is refused. It may have user-defined symbols, such as the markers of a chat template.
         """
         model = cls(vocabulary.vocabulary_path(name, folder).read_bytes())
         entries, trainer, normalizer = model.entries(), model.settings(_TRAINER), model.settings(_NORMALIZER)
         tokens = {entry.text for entry in entries if entry.kind == _NORMAL}
         if not (
             trainer.get(_MODEL_TYPE) == _BPE
-            and {entry.kind for entry in entries} == {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}
+            and {entry.kind for entry in entries} - {_USER_DEFINED} == {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}
+            and not any(" " in entry.text for entry in entries)
             and tokens >= set("".join(tokens))
             and not (trainer.get(_SPACE_AS_SUFFIX) or normalizer.get(_TRIMS_SPACES, 1))
             and not (normalizer.get(_RULES) or model.settings(_DENORMALIZER).get(_RULES))
@@ -98,7 +99,12 @@ class PieceModel:
 
 
 def encode_pieces(
-    docs: DataFrame, model: PieceModel, with_ends: bool = False, round_trip: bool = False, as_bytes: bool = False
+    docs: DataFrame,
+    model: PieceModel,
+    with_ends: bool = False,
+    round_trip: bool = False,
+    as_bytes: bool = False,
+    offsets: bool = False,
 ) -> DataFrame:
     """Add the ``ids`` of each whole ``text``, as the sentencepiece library gives them without sampling.
 
@@ -106,12 +112,17 @@ def encode_pieces(
     text that they decode to, which saves a second trip to Python. With ``as_bytes``, the ids come as
     little-endian unsigned 32-bit integers in one binary value instead of as an array.
 
+    With ``offsets``, ``starts`` and ``ends`` hold each id's span of the text in code points. Of the byte ids
+    of one character the last covers it. The others have empty spans, like the ends and the added space.
+
     A null text is empty and has no ids but the ends. Bytes that aren't UTF-8 are read as U+FFFD. Every
     row is encoded on its own, repeated ones too, and no rows give none. Other columns pass through,
     except that the new ones replace any of the same names.
     """
     shared = prepare(docs.sparkSession).sparkContext.broadcast(model)
     fields = {"ids": "binary" if as_bytes else "array<int>"} | ({"decoded": "string"} if round_trip else {})
+    if offsets:
+        fields |= {"starts": "array<int>", "ends": "array<int>"}
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in fields.items()))
     def encoded(texts: pa.Array) -> pa.Array:
@@ -123,6 +134,8 @@ def encode_pieces(
             columns = [list_array(ids, bounds)]
         if round_trip:
             columns.append(encoder.decode(ids, bounds))
+        if offsets:
+            columns += [list_array(side, bounds) for side in encoder.spans(ids, bounds)]
         return pa.StructArray.from_arrays(columns, list(fields))
 
     return with_fields(docs, encoded(F.make_valid_utf8(text_or_empty())), *fields)
@@ -153,7 +166,8 @@ class PieceEncoder:
         self._space = b" " if model.settings(_NORMALIZER).get(_ADDS_SPACE, 1) else b""
         # A model without a begin or end id gives it as -1, which reads as a number beyond the vocabulary.
         self._ends = [trainer.get(_BEGIN_ID, 1), trainer.get(_END_ID, 2)]
-        ids = {e.text.replace(SPACE_SIGN, " "): number for number, e in enumerate(entries) if e.kind == _NORMAL}
+        spelled = (_NORMAL, _USER_DEFINED)
+        ids = {e.text.replace(SPACE_SIGN, " "): number for number, e in enumerate(entries) if e.kind in spelled}
         byte_ids = {int(e.text[1:-1], 16): number for number, e in enumerate(entries) if e.kind == _BYTE}
 
         unknown = trainer.get(_UNKNOWN_SURFACE, " \N{DOUBLE QUESTION MARK} ".encode())
@@ -167,13 +181,14 @@ class PieceEncoder:
         self._is_control = np.array([entry.kind == _CONTROL for entry in entries])
         self._continues = np.isin(np.arange(len(entries)), [byte_ids[byte] for byte in range(0x80, 0xC0)])
         self._stray_id = byte_ids[0xFF]
-        self._opens_word = np.array([entry.kind == _NORMAL and entry.text[0] == SPACE_SIGN for entry in entries])
+        self._opens_word = np.array([entry.kind in spelled and entry.text[0] == SPACE_SIGN for entry in entries])
+        self._characters = np.array([len(e.text) if e.kind in spelled else int(e.kind == _BYTE) for e in entries])
 
         self._may_cut = np.ones((256, 256), bool)
         self._may_cut[:, 0x80:0xC0] = False
         for spelling in map(str.encode, ids):
             self._may_cut[list(spelling[:-1]), list(spelling[1:])] = False
-        scores = {token: entries[number].score for token, number in ids.items()}
+        scores = {token: entries[number].score for token, number in ids.items() if entries[number].kind == _NORMAL}
         table = PrefixTable(ids, scores, [byte_ids[byte] for byte in range(256)])
         self._cache = PieceCache(
             lambda piece: table.encode(piece.decode()), len(entries), vocabulary.CACHE_SLOT_BITS, vocabulary.CACHE_IDS
@@ -216,6 +231,14 @@ class PieceEncoder:
         ids = np.insert(ids, np.repeat(bounds, 2)[1:-1], np.tile(self._ends, len(bounds) - 1))
         return ids, bounds + 2 * np.arange(len(bounds))
 
+    def spans(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each id of some whole encodings starts and ends in its text, in code points."""
+        lengths = self._characters.take(ids)
+        lengths[:-1] *= ~self._continues.take(ids[1:])
+        passed = bounds_of(lengths)
+        ends = passed[1:] - np.repeat(passed[bounds[:-1]], np.diff(bounds)) - len(self._space)
+        return (ends - lengths).clip(0), ends.clip(0)
+
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
         """The text of each run of ids."""
         controls = np.flatnonzero(self._is_control[ids])

@@ -15,7 +15,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stockroom.llm import queries, vocabulary
+from stockroom.llm import queries, slices, vocabulary
+from stockroom.llm.alignment import TokenizerPair, align_tokens
 from stockroom.llm.prefix_table import PrefixTable
 from stockroom.llm.sentence_pieces import PieceEncoder, PieceModel, decode_pieces, encode_pieces
 from tests.llm.support import ODD_TEXTS, documents, prose, stored
@@ -23,6 +24,8 @@ from tests.support import physical_plan, rows_of, table_of
 
 TEXTS = [*ODD_TEXTS, "▁a▁▁b ▁", "<s>a</s> <unk> <0x41>", " " * 1001 + "x", prose(1, 150_000), ODD_TEXTS[4]]
 FRAGMENTS = [*" \t\n\r.,;=-*'sae7é語🙂▁\x00� ", "    ", "<s>", "the", " the", "ing"]
+# Made-up symbols that overlap each other, hold spaces and begin inside common tokens.
+SYMBOLS = ["[INST]", "[/INST]", "[INST]]", "]▁[", "▁<t>", "\n\n", "\n\n\n", "he*", "🧿"]
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +43,19 @@ def encoder(model) -> PieceEncoder:
     return PieceEncoder(model)
 
 
+@pytest.fixture(scope="module")
+def with_symbols(model, tmp_path_factory) -> PieceModel:
+    """The model with a further entry of the user-defined kind for each symbol."""
+    entries = (b"\x0a%c\x0a%c%b\x18\x04" % (len(text) + 4, len(text), text) for text in map(str.encode, SYMBOLS))
+    folder = tmp_path_factory.mktemp("models")
+    (folder / "symbols.model").write_bytes(model.definition + b"".join(entries))
+    return PieceModel.load("symbols.model", str(folder))
+
+
+def library_spans(library: sentencepiece.SentencePieceProcessor, text: str) -> list[tuple[int, int]]:
+    return list(map(tuple, library.encode(text, return_type="offset_mapping")["offsets"]))
+
+
 def encode(encoder: PieceEncoder, texts: list[str]) -> list[list[int]]:
     ids, bounds = encoder.encode(pa.array(texts, pa.string()))
     return [ids[start:end].tolist() for start, end in pairwise(bounds)]
@@ -134,3 +150,32 @@ def test_every_short_run_of_control_ids_and_split_characters_gets_the_librarys_t
     runs = [list(run) for size in range(6) for run in product(library.piece_to_id(pieces), repeat=size)]
     ids, bounds = np.array([number for run in runs for number in run]), np.cumsum([0, *map(len, runs)])
     assert encoder.decode(ids, bounds).to_pylist() == [library.decode(run) for run in runs]
+
+
+@pytest.mark.parametrize("slice_bytes", [50, slices.SLICE_BYTES])
+def test_user_defined_symbols_get_the_librarys_ids_spans_and_text(with_symbols, monkeypatch, slice_bytes):
+    monkeypatch.setattr(slices, "SLICE_BYTES", slice_bytes)
+    library = sentencepiece.SentencePieceProcessor(model_proto=with_symbols.definition)
+    encoder, chance = PieceEncoder(with_symbols), random.Random(0)
+    fragments = [*FRAGMENTS, *SYMBOLS, "[", "]", "INST", "<t>", "𐍈"]
+    texts = ["".join(chance.choices(fragments, k=chance.randrange(20))) for _ in range(3000)]
+    ids, bounds = encoder.encode(pa.array(texts))
+    expected = library.encode(texts)
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
+    assert set(library.piece_to_id(SYMBOLS)) <= set(ids.tolist())
+    assert encoder.decode(ids, bounds).to_pylist() == [library.decode([1, *run]) for run in expected]
+    assert list(zip(*encoder.spans(ids, bounds))) == [span for text in texts for span in library_spans(library, text)]
+
+
+def test_odd_rows_get_the_librarys_spans_between_empty_ones_for_the_ends(spark, model, library):
+    docs = documents(spark, TEXTS).withColumn("starts", F.lit("theirs"))
+    result = encode_pieces(docs, model, with_ends=True, round_trip=True, offsets=True)
+    assert [list(zip(starts, ends)) for _, starts, ends in rows_of(result.select("doc_id", "starts", "ends"))] == [
+        [(0, 0), *library_spans(library, text), (len(text), len(text))] for text in (text or "" for text in TEXTS)
+    ]
+
+
+def test_a_symbol_is_aligned_with_all_tokens_that_the_other_side_makes_of_it(spark, with_symbols):
+    byte_level = TokenizerPair.load(queries.TOKENIZER_FILE, queries.PIECES_FILE).a
+    aligned = align_tokens(documents(spark, ["a[INST] b"]), TokenizerPair(byte_level, with_symbols)).first()
+    assert (aligned.ids_b[1], aligned.groups_a, aligned.groups_b) == (32000, [0, 1, 1, 1, 2], [0, 1, 2])
