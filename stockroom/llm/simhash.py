@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 from itertools import combinations, islice, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -79,11 +80,10 @@ def link_fingerprints(
 ) -> DataFrame:
     """Links (a, b) that connect the distinct ``fingerprint`` values as all pairs within the distance would.
 
-    By default a segment has about as many bits as ``node_count``, so that a lookup finds about one
-    row by chance. ``nodes`` is read twice, so it should be a stored table.
+    By default there are ``cheapest_segments``. ``nodes`` is read twice, so it should be a stored table.
     """
     spark = prepare(nodes.sparkSession)
-    segments = segments or max(2, min(64 // max(node_count, 1).bit_length(), max_distance))
+    segments = segments or cheapest_segments(node_count, max_distance)
     layout = _layout(segments, max_distance, (4 * node_count // tile_rows).bit_length())
     placed = nodes.select(
         "fingerprint", F.inline(F.concat(*(segment.cells(number) for number, segment in enumerate(layout))))
@@ -112,6 +112,19 @@ def link_fingerprints(
     )
 
 
+def cheapest_segments(node_count: int, max_distance: int) -> int:
+    """The number of segments with the fewest lookups and chance matches together, among so many fingerprints.
+
+    Fewer segments have larger balls to look up, and more segments are shorter and match more rows by chance.
+    """
+
+    def work(segment: _Segment) -> float:
+        lookups = sum(comb(segment.width, flipped) for flipped in range(segment.radius + 1))
+        return lookups * (1 + node_count / 2**segment.width)
+
+    return min(range(2, max(max_distance, 2) + 1), key=lambda count: sum(map(work, _layout(count, max_distance, 0))))
+
+
 def connect(links: DataFrame, chunk_links: int = CHUNK) -> DataFrame:
     """Label every ``fingerprint`` of the links (a, b) with a ``component`` that it shares.
 

@@ -9,7 +9,14 @@ import xxhash
 from pyspark.sql import functions as F
 
 from stockroom.llm import queries
-from stockroom.llm.simhash import connect, drop_near_duplicates, find_near_duplicates, fingerprint, link_fingerprints
+from stockroom.llm.simhash import (
+    cheapest_segments,
+    connect,
+    drop_near_duplicates,
+    find_near_duplicates,
+    fingerprint,
+    link_fingerprints,
+)
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, stored
 from tests.support import rows_of, table_of
 
@@ -57,6 +64,11 @@ def test_links_connect_what_all_pairs_would_in_any_layout(spark, distance, segme
     assert found == smallest_reachable(len(prints), all_links(prints, distance))
 
 
+def test_segments_get_longer_only_once_chance_matches_outweigh_the_larger_balls():
+    assert [cheapest_segments(count, 4) for count in (0, 50_000, 200_000, 2_200_000, 10**8)] == [4, 4, 3, 3, 2]
+    assert cheapest_segments(10, 1) == 2
+
+
 def test_a_crowd_of_near_copies_gives_a_forest_and_not_all_pairs(spark):
     nodes = spark.range(1024).select(F.col("id").alias("fingerprint"))
     assert link_fingerprints(nodes, 1024, 4).count() < 10 * 1024
