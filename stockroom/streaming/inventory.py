@@ -1,6 +1,5 @@
 """Stream jobs on stock reports."""
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,13 +11,11 @@ from stockroom.functions.text import or_empty
 from stockroom.operators.cleansing import rejected_rows, valid_reports
 from stockroom.operators.documents import flatten, nest
 from stockroom.operators.history import newest_reports, traced_reports
-from stockroom.operators.ranking import latest_per_key
 from stockroom.plans.collection.weekly import load_numbers
 from stockroom.schema import DOCUMENT_SCHEMA, FEED_SCHEMA, KEY, PRECEDENCE, REPORT_SCHEMA
-from stockroom.sinks.table import VersionedTable
 from stockroom.sources import deliveries
 from stockroom.sources.tables import read_table
-from stockroom.streaming.job import RunningAggregate, StreamJob, accumulate, fold_into
+from stockroom.streaming.job import RunningAggregate, StreamJob, accumulate
 from stockroom.streaming.replay import replay_loads, replay_table
 
 _REJECTS = f"{FEED_SCHEMA}, reasons array<string>"
@@ -55,18 +52,59 @@ def stream_inventory_upsert(spark: SparkSession, data_dir: str, output_dir: str
     return flatten(job.documents.read()).drop("loaded_at", "updated_at")
 
 
+class DeliveredCollection(RunningAggregate):
+    """Keeps each record's newest report as its document, from a stream with one report per record and file.
+
+    A document names the lowest ``file_id`` that holds its report, and counts the ``files`` that reported on it.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir, "collection", "_id", f"{_LIVE_DOCUMENTS}, file_id bigint, files bigint")
+
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        return traced_reports(stream, "file_id", "reports").withColumnRenamed("reports", "files")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(nest(batch, datetime.now(UTC), "updated_at", "file_id", "files"), batch_id)
+
+
 class DeliveryIntake(StreamJob):
     """Like ``LiveCollection``, from delivered files, each of which is checked on its own.
 
-    A document names the ``file_id`` that it came from and counts the ``files`` that reported on it.
+    Checking a file takes all its lines, so it can't come before an aggregation in the same query. One query
+    checks the files and logs their reports, and a ``DeliveredCollection`` follows that log meanwhile.
     """
 
+    # How often the collection looks for new reports while both catch up.
+    POLLING = "250 milliseconds"
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.documents = self.table("collection", "_id", f"{_LIVE_DOCUMENTS}, file_id bigint, files bigint")
+        self.collection = DeliveredCollection(spark, output_dir)
+        self.documents = self.collection.result
+        self.reports = self.log("reports", f"{REPORT_SCHEMA}, file_id bigint")
         self.quarantine = self.log("quarantine", f"{_REJECTS}, file_id bigint, broken_line string")
         self.set_aside = self.log("set_aside", "file_id bigint, status string, absent_columns array<string>")
 
+    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
+        if trigger.get("availableNow") or trigger.get("once"):
+            raise ValueError("The collection would stop before the reports are logged. Call catch_up instead.")
+        return [self._take_in(stream, trigger), *self.collection.start(self.reports.follow(), **trigger)]
+
+    def catch_up(self, stream: DataFrame) -> None:
+        [merging] = self.collection.start(self.reports.follow(), processingTime=self.POLLING)
+        try:
+            self._take_in(stream, {"availableNow": True}).awaitTermination()
+            # The first wait may be ended by a look at the log from just before its last batch appeared.
+            for _ in range(2):
+                merging.processAllAvailable()
+        finally:
+            merging.stop()
+        self.collection.compact_if_due()
+
+    def _take_in(self, stream: DataFrame, trigger: dict) -> StreamingQuery:
+        return self._follow(stream, self.process, "intake-checkpoint", trigger)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with storage.staged(deliveries.parse_lines(batch), self.spark) as lines:
             incomplete = deliveries.unusable_files(deliveries.check_files(lines))
@@ -77,8 +115,7 @@ class DeliveryIntake(StreamJob):
             feed = deliveries.feed_rows(lines, self.set_aside.read(batch_id))
             self.quarantine.append(rejected_rows(feed, *deliveries.PROVENANCE), batch_id)
             # A file arrives whole and once, so the counts of files add up across batches.
-            per_file = newest_reports(valid_reports(feed, "file_id"), "file_id").withColumn("files", F.lit(1))
-            _keep_newest(self.documents, per_file, batch_id)
+            self.reports.append(newest_reports(valid_reports(feed, "file_id"), "file_id"), batch_id)
 
 
 def stream_delivery_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -185,19 +222,3 @@ def _states_after_loads(known: DataFrame, loaded: DataFrame) -> DataFrame:
     )
     is_last = F.lead("load_no").over(in_turn).isNull()
     return states.withColumns({"event": event, "is_last": is_last}).where("is_new").drop("state")
-
-
-def _keep_newest(table: VersionedTable, reports: DataFrame, batch_id: int) -> None:
-    """Merge the files' reports into a table of documents, adding up ``files`` for each record.
-
-    The newest report wins by the usual tie rule, and among equal ones that with the lowest ``file_id``.
-    """
-
-    def newest(rows: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
-        ranked = rows.withColumn("inverted_id", F.bitwise_not("file_id"))
-        return latest_per_key(ranked, [key], [*precedence, "inverted_id"], ["files"]).drop("inverted_id")
-
-    documents = nest(newest(reports, KEY, PRECEDENCE), datetime.now(UTC), "updated_at", "files", "file_id")
-    # The stock fields are in feed order, so the struct compares as the tie rule wants.
-    precedence = ["updated_at", "product_id", "warehouse_id", "stock", "batch_number"]
-    fold_into(table, documents, batch_id, lambda rows: newest(rows, "_id", precedence))

@@ -75,7 +75,11 @@ class RunningAggregate(StreamJob):
         return super().start(self.aggregate(stream), **trigger)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.result.version().includes(batch_id):
+        version = self.result.version()
+        if version.includes(batch_id + 1):
+            # Spark repeats the last batch only. Going on would skip new rows as if the table had them.
+            raise RuntimeError(f"{self.result.path} is ahead of its checkpoint. Rebuild it in a new folder.")
+        if version.includes(batch_id):
             # The table has this batch from before a stop, but Spark saves its state only if it is computed.
             batch.write.format("noop").mode("append").save()
         else:
@@ -83,6 +87,10 @@ class RunningAggregate(StreamJob):
 
     def catch_up(self, stream: DataFrame) -> None:
         super().catch_up(stream)
+        self.compact_if_due()
+
+    def compact_if_due(self) -> None:
+        """Fold the table's changes together if they are many."""
         if len(self.result.version().changes) > MAX_CHANGES:
             self.result.compact()
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stockroom import storage
 from stockroom.jobs import all_jobs
 from stockroom.plans.ingest.feeds import inventory_quarantine
+from stockroom.schema import FEED_COLUMNS
 from stockroom.sinks.table import AppendLog, VersionedTable
 from stockroom.sql import statement_for
 from stockroom.streaming.carts import AddActivity, CartTotals, CartVisits
@@ -145,6 +146,34 @@ def test_live_documents_come_from_the_state_and_a_late_report_only_counts(spark,
     assert rows_of(reasons) == [("bad_timestamp:last_updated",), ("blank:product_id",)]
 
 
+def test_delivered_documents_come_from_the_state_whether_caught_up_or_followed(spark, tmp_path):
+    schema = "file_id bigint, source_uri string, source_format string, body string"
+
+    def deliver(file_id: int, **days: int):
+        lines = [",".join(FEED_COLUMNS), *(f"{key},P1,W1,{day},0,0,5,2026-01-{day},B1" for key, day in days.items())]
+        files = table_of(spark, schema, [(file_id, "stock.csv", "csv", "\n".join(lines))])
+        files.write.parquet(f"{tmp_path}/files", "append")
+        return spark.readStream.schema(schema).parquet(f"{tmp_path}/files")
+
+    DeliveryIntake(spark, f"{tmp_path}/job").catch_up(deliver(5, R1=20, R2=20, R3=20))
+    job = DeliveryIntake(spark, f"{tmp_path}/job")
+    with unreadable(tmp_path / "job/collection"):
+        for running in job.start(deliver(3, R1=10, R2=20), processingTime="100 milliseconds"):
+            for _ in range(2):
+                running.processAllAvailable()
+            running.stop()
+    shown, changed = ["_id", "stock.available", "file_id", "files"], [("R1", 20, 5, 2), ("R2", 20, 3, 2)]
+    assert rows_of(last_written(job.documents).select(shown)) == changed
+    assert rows_of(job.documents.read().select(shown)) == [*changed, ("R3", 20, 5, 1)]
+
+
+def test_a_table_whose_checkpoint_was_lost_is_not_silently_left_behind(spark, tmp_path):
+    job = CartTotals(spark, str(tmp_path), table_of(spark, "_id string, price decimal(18,2)", []))
+    job.process(job.totals.read(), 4)
+    with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
+        job.process(job.totals.read(), 0)
+
+
 def test_a_late_add_corrects_just_its_own_four_windows(sliced_spark, tmp_path):
     products = table_of(sliced_spark, "_id string, price decimal(18,2)", [("P1", Decimal("2.50")), ("P2", None)])
 
