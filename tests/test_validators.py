@@ -193,7 +193,7 @@ def test_a_deep_validator_and_numbers_that_doubles_confuse(spark):
     [
         ("{", "isn't JSON"),
         ("[]", "has to be an object"),
-        ('{"properties": {"a": {"items": {"format": ""}}}}', r"properties\.a\.items has the unsupported keyword format"),
+        ('{"properties": {"a": {"items": {"id": "a"}}}}', r"properties\.a\.items has the unsupported keyword id"),
         ('{"anyOf": [{}, {"not": {"default": 1}}]}', r"anyOf\.1\.not has the unsupported keyword default"),
         ('{"oneOf": []}', "oneOf can't be"),
         ('{"multipleOf": 0}', "above 0"),
