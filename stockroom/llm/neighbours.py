@@ -29,7 +29,7 @@ MAX_CELLS = 4096
 # The centres are fitted to a sample of about so many rows per cell, and of so many components in all at most.
 SAMPLE_ROWS_PER_CELL = 256
 SAMPLE_COMPONENTS = 1 << 24
-# About so many queries visit every cell, to learn how many cells the others have to.
+# So many indexed vectors visit every cell, to learn how many cells a query has to.
 PILOT_QUERIES = 256
 # The beam is as wide as the vectors are long, within these bounds.
 BEAM_WIDTHS = 128, 512
@@ -95,9 +95,11 @@ def search_index(
 ) -> DataFrame:
     """The ``k`` nearest found for each row (vec_id, embedding): ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    A query visits as many of its nearest cells as it took for a pilot sample of the queries to ``reach`` that
-    share of what all cells gave. With 1, every query visits every shard. A greater ``width`` of the beam raises
-    recall within a shard. ``index`` is read several times, so it should be a stored table.
+    A query visits as many of its nearest cells as it took for a pilot sample of the indexed vectors to ``reach``
+    that share of what all cells gave. That number belongs to the index, so a query finds the same whether it is
+    asked alone or among any others. With a ``reach`` of 1 every query visits every shard, which suits queries that
+    are unlike all indexed vectors. A greater ``width`` of the beam raises recall within a shard. ``index`` is read
+    several times, so it should be a stored table.
 
     The score is the cosine of the original vectors in double precision, and ties go to the smaller id.
     A query never finds its own id, and is compared only with vectors of its length. Queries that could
@@ -105,14 +107,17 @@ def search_index(
     its best score counts.
     """
     prepare(index.sparkSession)
-    queries, count = storage.materialize_counted(_usable(queries), "queries")
     routes = _Routes(index)
-    probes = routes.most_cells
-    if reach < 1 and probes > 1 and count > PILOT_QUERIES:
-        pilots = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(count)) < PILOT_QUERIES)
-        needed = _nearest(index, routes, pilots, probes, k, width).agg(F.percentile("probe", reach)).first()[0]
-        probes = probes if needed is None else int(np.ceil(needed)) + 1
-    return _nearest(index, routes, queries, probes, k, width).drop("probe")
+    probes = _probes_to_reach(index, routes, reach, k, width) if reach < 1 else routes.most_cells
+    return _nearest(index, routes, storage.materialize(_usable(queries), "queries"), probes, k, width).drop("probe")
+
+
+def _probes_to_reach(index: DataFrame, routes: "_Routes", reach: float, k: int, width: int | None) -> int:
+    """How many of their nearest cells hold that share of what the pilots find in all cells."""
+    nodes = index.where(F.col("shard") != _CELLS).select(F.get("vec_ids", 0).alias("vec_id"), "embedding", "dimension")
+    pilots = storage.materialize(nodes.orderBy(F.xxhash64("vec_id", "embedding")).limit(PILOT_QUERIES), "pilots")
+    needed = _nearest(index, routes, pilots, routes.most_cells, k, width).agg(F.percentile("probe", reach)).first()[0]
+    return routes.most_cells if needed is None else int(np.ceil(needed)) + 1
 
 
 def _fit_cells(usable: DataFrame, shard_rows: int) -> Cells:

@@ -79,6 +79,15 @@ def test_a_query_visits_about_as_many_shards_when_clustered_data_grow_fourfold(s
     assert all_of_large > 3 * all_of_small and max(small, large) < 3
 
 
+def test_a_query_finds_the_same_among_few_queries_as_among_many(spark):
+    vectors = dict(enumerate(np.random.default_rng(3).normal(size=(1200, 12)).tolist()))
+    table = table_of(spark, VECTORS, vectors.items())
+    index = storage.materialize(build_index(table, shard_rows=200), "graph")
+    among_many = rows_of(search_index(index, table, 5))
+    assert rows_of(search_index(index, table.where("vec_id < 200"), 5)) == [row for row in among_many if row[0] < 200]
+    assert recall(among_many, vectors, list(vectors), 5) >= 0.95
+
+
 def test_recall_on_wide_random_vectors(spark):
     vectors = dict(enumerate(np.random.default_rng(2).normal(size=(2400, 384)).tolist()))
     table = table_of(spark, VECTORS, vectors.items())
