@@ -8,6 +8,7 @@ from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
+from math import ceil
 from time import time_ns
 from typing import NamedTuple, Protocol
 
@@ -24,6 +25,8 @@ from stockroom.sinks.table import no_rows
 from stockroom.task_files import read_if_present, whole_file
 
 REQUESTS_PER_BULK = 1000
+# Sending costs far more than reading, so tasks are sized by documents and not by the bytes of their files.
+DOCUMENTS_PER_TASK = 25_000
 
 #: Replaces or inserts documents by ``_id`` in any order. One that is refused stops no other.
 BulkUpsert = Callable[[list[dict]], Reply]
@@ -136,8 +139,9 @@ def open_store(spark: SparkSession, address: str, database: str, collection: str
 def send_documents(documents: DataFrame, store: DocumentStore, bulk_size: int = REQUESTS_PER_BULK) -> StoreLoad:
     """Replace or insert every document by its ``_id``, and return what the store made of each.
 
-    Each task that has documents opens one connection and sends them in bulks. Null fields are left
-    out and the load time goes as a date.
+    A task takes a range of about ``DOCUMENTS_PER_TASK`` ids, opens one connection and sends its documents in bulks
+    of consecutive ids, so that a bulk touches one stretch of the store's index. Null fields are left out and the
+    load time goes as a date.
 
     Sending a document again is harmless, but the store would call it matched and unchanged. So every reply is
     saved in shared storage as it arrives, and a task that is run again sends only the bulks that have none.
@@ -148,7 +152,7 @@ def send_documents(documents: DataFrame, store: DocumentStore, bulk_size: int =
     saved_replies = storage.qualify(spark, storage.scratch_folder(spark, "replies"))
     send = partial(_send_partition, store, bulk_size, saved_replies)
     totals, outcome = Observation(), F.col("outcome")
-    replies = documents.select(*DOCUMENT_COLUMNS).mapInArrow(send, _REPLIES).observe(
+    replies = _in_id_ranges(documents).mapInArrow(send, _REPLIES).observe(
         totals,
         F.count("*").alias("sent"),
         *(F.count_if(outcome == kind).alias(kind) for kind in (REFUSED, INSERTED)),
@@ -159,13 +163,22 @@ def send_documents(documents: DataFrame, store: DocumentStore, bulk_size: int =
     return StoreLoad(Receipt(**totals.get), replies.select("_id", "outcome", "reasons"), refused)
 
 
+def _in_id_ranges(documents: DataFrame) -> DataFrame:
+    """Documents that share an id go to one task, and keep their order."""
+    tasks = max(ceil(documents.count() / DOCUMENTS_PER_TASK), 1)
+    numbered = documents.select(*DOCUMENT_COLUMNS, F.monotonically_increasing_id().alias("_number"))
+    return numbered.repartitionByRange(tasks, "_id").sortWithinPartitions("_id", "_number").drop("_number")
+
+
 def _send_partition(
     store: DocumentStore, bulk_size: int, saved_replies: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     bulk_upsert = None
+    bulks = (batch.slice(start, bulk_size) for batch in batches for start in range(0, len(batch), bulk_size))
     with ExitStack() as connection:
-        for bulk in (batch.slice(start, bulk_size) for batch in batches for start in range(0, len(batch), bulk_size)):
-            path = f"{saved_replies}/{hashlib.sha256(json.dumps(bulk['_id'].to_pylist()).encode()).hexdigest()}"
+        for number, bulk in enumerate(bulks):
+            ids = hashlib.sha256(json.dumps(bulk["_id"].to_pylist()).encode()).hexdigest()
+            path = f"{saved_replies}/{ids}-{number}"
             if saved := read_if_present(path):
                 reply = Reply(*json.loads(saved))
             else:

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyarrow import NativeFile
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 
 
 @contextmanager
@@ -50,6 +50,13 @@ def read_if_present(uri: str) -> bytes | None:
         return None
 
 
+def file_names(uri: str) -> list[str]:
+    """The sorted names of the complete files in a folder; none if there is no such folder."""
+    file_system, path = _locate(uri)
+    found = file_system.get_file_info(FileSelector(path, allow_not_found=True))
+    return sorted(info.base_name for info in found if info.is_file and not info.base_name.startswith("."))
+
+
 def _locate(uri: str) -> tuple[FileSystem, str]:
     scheme, colon, rest = uri.partition(":")
     if scheme == "file":

@@ -93,6 +93,20 @@ def test_a_task_that_is_run_again_keeps_the_replies_that_it_had(spark, store, re
     assert send_documents(documents, store, 2).receipt == (6, 1, 5, 5) == send_documents(documents, store, 2).receipt
 
 
+def test_the_documents_of_one_large_file_are_sent_by_several_tasks_in_id_order(spark, tmp_path):
+    one = storage.materialize(feed_documents(records(spark, "R1"), PERIOD_END), "document").drop("_id")
+    many = spark.range(0, 60_000, 1, 1).select(F.col("id").cast("string").alias("_id")).crossJoin(F.broadcast(one))
+    outbox = open_store(spark, str(tmp_path), "shop", "inventory")
+    assert send_documents(storage.materialize(many, "documents"), outbox).receipt.sent == 60_000
+    sent = [[json.loads(line)["_id"] for line in path.read_text().splitlines()] for path in tmp_path.rglob("*.json")]
+    assert len(sent) == 3 and sum(sorted(sent), []) == sorted(map(str, range(60_000)))
+
+
+def test_bulks_with_the_same_ids_each_get_their_own_reply(spark, store):
+    copies = feed_documents(records(spark, "R1"), PERIOD_END).crossJoin(spark.range(4)).coalesce(1)
+    assert send_documents(storage.materialize(copies, "documents"), store, 2).receipt == (4, 0, 1, 1)
+
+
 def test_a_task_that_is_run_again_queues_all_its_requests_again(spark, tmp_path, retried):
     documents = storage.materialize(feed_documents(records(spark, "R1", "R2"), PERIOD_END), "documents")
     for attempt in ("lost", "second"):
