@@ -1,10 +1,15 @@
 """Ways of phrasing and sizing a query that save Spark a lot of work."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Session setting: a step that is sized by its rows gives each task about this many.
+TASK_ROWS_SETTING = "spark.stockroom.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
 
 def once(value: Column) -> Column:
     """An expensive value for a ``select`` whose result is filtered or exploded afterwards.
@@ -25,6 +30,15 @@ def sort_hash(keys: Sequence[str]) -> Column:
     return F.hash(*keys)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """A number of partitions at which a task's share of some rows stays the same however many they are.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that sorting or grouping them takes.
+    """
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(ceil(rows / task_rows), spark.sparkContext.defaultParallelism)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with. For a scan it comes from the sizes of the files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

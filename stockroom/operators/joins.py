@@ -44,12 +44,15 @@ def stream_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: tuple[str, str]) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: tuple[str, str], tasks: int | None = None
+) -> DataFrame:
     """Inner join for keys that have many rows on both sides and whose matches are all wanted.
 
     Adaptive execution splits by input size and so misses a small key with a huge output. Here a
     key's matches are cut into square tiles that are shuffled apart. Both sides have to carry the
     two ``sizes`` columns, the key's left and right row counts; these are left out of the result.
+    The tiles go to so many ``tasks``, by default the session's number of shuffle partitions.
     """
     left_size, right_size = (ceil_div(F.col(name), TILE_ROWS) for name in sizes)
 
@@ -60,7 +63,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: tu
 
     tile = [*keys, "_tile_row", "_tile_column"]
     # A fixed number of partitions, or Spark would merge them on seeing how small the input is.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = tasks or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = spread(left, "_tile_row", left_size, "_tile_column", right_size)
     columns = spread(right, "_tile_column", right_size, "_tile_row", left_size)
     return rows.join(columns, tile).drop("_tile_row", "_tile_column")

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import storage
+from stockroom.functions.numbers import ceil_div
+from stockroom.functions.planning import tasks_for
 from stockroom.operators.carts import distinct_adds, steps_between_products
-from stockroom.operators.joins import lookup
+from stockroom.operators.joins import lookup, tiled_join
 from stockroom.operators.ordering import Ordering, Position
 from stockroom.operators.ranking import top_per_key
 from stockroom.period import HORIZON, TRAINING_CUT_OFF
@@ -22,6 +24,8 @@ HALF_LIVES = (4, 8, inf, 2)
 # Scores are integers in these units, so that ties are exact.
 _SCORE_UNIT = 10**9
 _RANKS_PER_TASK = 1000
+# A cart's candidates are scored in one part for every so many ranks that it asks for.
+_RANKS_PER_PART = 128
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str, cut_off: datetime = TRAINING_CUT_OFF) -> DataFrame:
@@ -82,24 +86,41 @@ def recommend(adds: DataFrame, products: DataFrame, cut_off: datetime, count: in
     none is too weak to count. The result is the exact top ``count``, found without trying every
     neighbour: a cart of n products holds at most n of them already, so whatever comes after a product's
     first n + ``count`` neighbours is beaten by ``count`` that are new. Popular products fill any gaps.
+
+    The candidates far outnumber the adds. So they are counted before they are made, and then made and
+    scored in as many tasks as that count calls for.
     """
     listed = products.select(F.col("_id").alias("product_id"))
     history = lookup(adds.where(F.col("added_at") < cut_off), listed, ["product_id"], "left_semi")
     history = storage.materialize(history, "history")
-    owned = history.select("cart_id", "product_id").distinct()
+    owned, owned_rows = storage.materialize_counted(history.select("cart_id", "product_id").distinct(), "owned")
     popular = _by_popularity(owned)
-    sizes = storage.materialize(owned.groupBy("cart_id").agg((F.count("*") + count).alias("last")), "sizes")
+    sizes = owned.groupBy("cart_id").agg((F.count("*") + count).alias("last"))
+    sizes, carts = storage.materialize_counted(sizes, "sizes")
+    owned = storage.materialize(lookup(owned, sizes, ["cart_id"]), "sized")
 
     # Ranks meet in bands that double in length, so a cart is never shown a popular product's whole list.
-    asking = lookup(owned, sizes, ["cart_id"]).withColumn("band", F.explode(F.sequence(F.lit(0), _band("last"))))
-    offered = _neighbours(history, popular).withColumn("band", _band("rank"))
-    ties = lookup(asking, offered, ["product_id", "band"]).where(F.col("rank") <= F.col("last"))
-    ties = ties.select("cart_id", F.col("neighbour").alias("product_id"), "points")
+    asking = owned.withColumn("band", F.explode(F.sequence(F.lit(0), _band("last"))))
+    offered = storage.materialize(_neighbours(history, popular).drop("descending"), "neighbours")
+    offered, band = offered.withColumn("band", _band("rank")), ["product_id", "band"]
+    askers, offers = (side.groupBy(band).count() for side in (asking, offered))
+    bands = storage.materialize(askers.join(offers, band).toDF(*band, "askers", "offers"), "bands")
+    matches = bands.agg(F.sum(F.col("askers") * F.col("offers"))).first()[0] or 0
+    # Each cart also brings its own products, and as many popular ones and ``count`` more.
+    tasks = tasks_for(adds.sparkSession, matches + 2 * owned_rows + count * carts)
+
+    ties = tiled_join(lookup(asking, bands, band), lookup(offered, bands, band), band, ("askers", "offers"), tasks)
+    ties = ties.where(F.col("rank") <= F.col("last"))
+    ties = ties.select("cart_id", "last", F.col("neighbour").alias("product_id"), "points")
     candidates = ties.union(_popular_candidates(sizes, popular)).unionByName(
         owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True
     )
+    part = F.pmod(F.xxhash64("product_id"), ceil_div(F.col("last"), _RANKS_PER_PART))
     scored = (
-        candidates.groupBy("cart_id", "product_id")
+        candidates.withColumn("part", part)
+        .drop("last")
+        .repartition(tasks, "cart_id", "part")
+        .groupBy("cart_id", "part", "product_id")
         .agg(F.max("points").alias("points"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
@@ -150,4 +171,4 @@ def _popular_candidates(sizes: DataFrame, popular: DataFrame) -> DataFrame:
         .withColumn("rank", F.explode(F.sequence(first, F.least(first + (_RANKS_PER_TASK - 1), "last"))))
     )
     points = F.floor(_SCORE_UNIT / 1000 / F.col("rank"))
-    return lookup(ranks, popular, ["rank"]).select("cart_id", "product_id", points.alias("points"))
+    return lookup(ranks, popular, ["rank"]).select("cart_id", "last", "product_id", points.alias("points"))

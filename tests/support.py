@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -82,6 +83,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def widest_stage(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and return the greatest number of tasks in any of its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
 def _in_utc(table: pa.Table) -> pa.Table:
     instant = pa.timestamp("us", "UTC")
     columns = [c.cast(instant) if pa.types.is_timestamp(c.type) else c for c in table.columns]

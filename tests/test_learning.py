@@ -9,11 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stockroom.functions.planning import TASK_ROWS_SETTING
 from stockroom.period import TRAINING_CUT_OFF
 from stockroom.plans.learning import demand, prices, segments, stock
+from stockroom.session import configure
 from stockroom.sources.tables import read_table, read_tables
 from tests import quality
-from tests.support import feed_of, rows_of, table_of
+from tests.support import feed_of, rows_of, table_of, widest_stage
 
 ADDS = "add_id bigint, cart_id bigint, product_id string, added_at timestamp"
 EARLIER = TRAINING_CUT_OFF - timedelta(days=1)
@@ -129,6 +131,22 @@ def test_cart_recommendations(spark, folder, shop):
         assert hits >= 1.4 * best_seller_hits
 
 
+def test_more_candidates_are_scored_by_more_tasks_with_the_same_result(spark):
+    chance = random.Random(0)
+    carts = [chance.sample(range(400), size) for size in [300] + [6] * 100]
+    held = [(cart, f"P{product}") for cart, products in enumerate(carts) for product in products]
+
+    def suggestions(session):
+        adds = table_of(session, ADDS, ((number, *add, EARLIER) for number, add in enumerate(held)))
+        products = table_of(session, "_id string", ((f"P{number}",) for number in range(400)))
+        return rows_of(demand.recommend(adds, products, TRAINING_CUT_OFF))
+
+    small_tasks, found = configure(spark.newSession()), []
+    small_tasks.conf.set(TASK_ROWS_SETTING, "100")
+    assert widest_stage(small_tasks, lambda: found.extend(suggestions(small_tasks))) > 60
+    assert len(found) == 5 * len(carts) and found == suggestions(spark)
+
+
 def test_demand_models_ignore_adds_from_the_cut_off_on(spark, shop):
     adds, products = read_tables(spark, shop, "cart_adds", "products")
     past = adds.where(F.col("added_at") < TRAINING_CUT_OFF).repartition(3)
