@@ -12,16 +12,29 @@ _OPEN_CELL = rf'^(?:(?:"{_QUOTED_TEXT}"[^,]*+|[^",][^,]*+)?+,)*+"{_QUOTED_TEXT}\
 
 def leaves_quote_open(line: Column) -> Column:
     """Whether a line that begins a record ends inside a quoted cell, so that the record goes on in the next."""
-    return line.contains('"') & line.rlike(_OPEN_CELL)
+    return line.contains('"') & ~_is_simply_quoted(line) & line.rlike(_OPEN_CELL)
 
 
 def cells(line: Column) -> Column:
     """The cells of one record. Double quotes protect commas and line breaks, and nothing is trimmed."""
     quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
-    return F.when(line.contains('"'), F.transform(quoted_cells, _unquote)).otherwise(F.split(line, ","))
+    # The pieces are the only element of an array, so that they are computed once though used twice.
+    pieces = F.array(F.split(F.replace(line, F.lit('","'), F.lit('"')), '"'))
+    between_quotes = F.transform(pieces, lambda split: F.slice(split, 2, F.size(split) - 2))[0]
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(_is_simply_quoted(line), between_quotes)
+        .otherwise(F.transform(quoted_cells, _unquote))
+    )
+
+
+def _is_simply_quoted(line: Column) -> Column:
+    """Whether every cell is quoted and none holds a quote, so that the line can be cut at each ``","``."""
+    ends_are_plain = line.startswith('"') & ~line.startswith('","') & ~line.endswith('","')
+    return ends_are_plain & F.replace(line, F.lit('","')).rlike(r'^"[^"]*+"\z')
 
 
 def _unquote(cell: Column) -> Column:
     inside = F.substring(cell, 2, F.length(cell) - 2)
-    is_quoted = (F.length(cell) >= 2) & cell.startswith('"') & cell.endswith('"')
+    is_quoted = cell.startswith('"') & cell.endswith('"') & (F.octet_length(cell) >= 2)
     return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)

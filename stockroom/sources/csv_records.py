@@ -82,6 +82,13 @@ def whole_records(lines: DataFrame, max_bytes: int = MAX_RECORD_BYTES) -> DataFr
     return records.select(*others, _without_ending(line).alias("line"), is_broken.alias("is_broken"))
 
 
+def first_records(records: DataFrame) -> DataFrame:
+    """Each file's ``source_uri``, and as ``header`` the position and line of its first record that isn't blank."""
+    header = F.min(F.when(F.col("line").rlike(r"\S"), F.struct("position", "line"))).alias("header")
+    # A file has one address. Collecting it makes Spark group by hashing, where ``max`` would have it sort every record.
+    return records.groupBy("file_id").agg(header, F.array_max(F.collect_set("source_uri")).alias("source_uri"))
+
+
 def as_table(records: DataFrame, *keep: str) -> DataFrame:
     """The cells of all records as text, under the header that their files have in common.
 

@@ -19,6 +19,7 @@ from stockroom.operators.cleansing import MISSING_COLUMN, TYPE_MISMATCH
 from stockroom.operators.joins import lookup
 from stockroom.schema import FEED_COLUMNS, TEXT_COLUMNS
 from stockroom.sources.addresses import delivery_format
+from stockroom.sources.csv_records import first_records
 
 TEXT_FORMATS = ("csv", "json")
 # Where a row came from, and its text if it couldn't be read. Rejects keep these.
@@ -63,9 +64,7 @@ def parse_file_lines(lines: DataFrame, source_format: str) -> DataFrame:
 
 def csv_layouts(records: DataFrame) -> DataFrame:
     """A stored table of each file's header: the ``places`` of the feed columns, and ``types`` for ``check_files``."""
-    first = F.min(F.when(F.col("line").isNotNull(), F.struct("position", "line"))).alias("header")
-    headers = _blank_as_null(records).groupBy("file_id").agg(first, F.max("source_uri").alias("source_uri"))
-    layouts = _with_layout(headers, F.col("header.line")).select(
+    layouts = _with_layout(first_records(records), F.col("header.line")).select(
         "file_id", "source_uri", F.col("header.position").alias("header_position"), "places", "types"
     )
     return storage.materialize(layouts, "headers")

@@ -3,18 +3,21 @@
 import csv
 import io
 import random
+import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from stockroom import storage
 from stockroom.functions import delimited
 from stockroom.plans.ingest.run import run_ingest
 from stockroom.schema import FEED_COLUMNS
 from stockroom.session import configure
-from stockroom.sources import csv_records
+from stockroom.sources import csv_records, deliveries
 from stockroom.sources.addresses import Source
 from stockroom.sources.feeds import locate, read_feed
-from tests.support import rows_of, table_of
+from tests.support import physical_plan, rows_of, table_of
 
 HEADER = ",".join(FEED_COLUMNS)
 
@@ -98,3 +101,21 @@ def test_a_runaway_record_is_never_gathered_and_loses_no_text(small_splits, tmp_
     *pieces, last = records.orderBy("position").select("line", "is_broken").collect()
     assert "\n".join(piece.line for piece in pieces) == runaway and last == ('2,"a\nb"', False)
     assert all(piece.is_broken and len(piece.line) < 100 for piece in pieces)
+
+
+def test_cells_of_every_short_line(spark):
+    def cells(line: str) -> list[str]:
+        found = re.findall(r',("(?:[^"]|"")*+"(?=,|$)|[^,]*)', f",{line}")
+        return [cell[1:-1].replace('""', '"') if re.fullmatch('".*"', cell) else cell for cell in found]
+
+    lines = sorted("".join(letters) for length in range(1, 10) for letters in product('",é', repeat=length))
+    found = table_of(spark, "line string", zip(lines)).select("line", delimited.cells(F.col("line")))
+    assert rows_of(found) == [(line, cells(line)) for line in lines]
+
+
+def test_headers_are_found_without_sorting_the_records(spark, tmp_path, monkeypatch):
+    (tmp_path / "feed.csv").write_text(f"\n \n{HEADER}\nR1,P1,W1,1,1,1,1,2026-01-01,B1\n")
+    monkeypatch.setattr(storage, "materialize", lambda rows, _: rows)
+    layouts = deliveries.csv_layouts(locate(spark, Source.resolve(str(tmp_path), "csv")).records())
+    assert "SortAggregate" not in physical_plan(layouts)
+    assert rows_of(layouts.select("places")) == [(list(range(9)),)]
