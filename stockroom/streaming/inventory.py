@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockroom import storage
+from stockroom.functions.numbers import floor_div
+from stockroom.functions.planning import sort_hash, tasks_for
 from stockroom.functions.text import or_empty
 from stockroom.operators.cleansing import rejected_rows, valid_reports
 from stockroom.operators.documents import flatten, nest
@@ -21,6 +23,8 @@ from stockroom.streaming.replay import replay_loads, replay_table
 _REJECTS = f"{FEED_SCHEMA}, reasons array<string>"
 # Documents keep the exact time of their report, since last_updated drops the fraction.
 _LIVE_DOCUMENTS = f"{DOCUMENT_SCHEMA}, updated_at timestamp"
+# A record that floods a load is thinned to one report for each stretch of so many rows of the feed.
+_STRETCH_ROWS = 50_000
 
 
 class LiveCollection(RunningAggregate):
@@ -171,7 +175,8 @@ def stream_feed_quality(spark: SparkSession, data_dir: str, output_dir: str | No
 class ReorderAlerts(StreamJob):
     """Logs when a load takes a record down to its reorder level, and when one lifts it again.
 
-    Loads have to arrive whole and in order, but a batch may hold several.
+    Loads have to arrive whole and in order, but a batch may hold several. A larger batch is sorted by more tasks,
+    not by larger ones.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -187,9 +192,10 @@ class ReorderAlerts(StreamJob):
         version = self.states.version()
         if version.includes(batch_id):
             return
-        loaded = newest_reports(valid_reports(batch, "load_no"), "load_no")
+        tasks = tasks_for(self.spark, batch.count())
+        loaded = _thinned(valid_reports(batch, "load_no"), tasks)
         known = self.states.read_keys(batch.select(F.trim(KEY).alias(KEY)).distinct(), version)
-        with storage.staged(_states_after_loads(known, loaded), self.spark) as steps:
+        with storage.staged(_states_after_loads(known, loaded, tasks), self.spark) as steps:
             self.alerts.append(steps.where(F.col("event").isNotNull()), batch_id)
             # The states go last: as long as they don't include the batch, it is redone from the same ones.
             self.states.upsert(steps.where("is_last"), batch_id)
@@ -204,13 +210,22 @@ def stream_reorder_alerts(spark: SparkSession, data_dir: str, output_dir: str |
     return job.alerts.read()
 
 
-def _states_after_loads(known: DataFrame, loaded: DataFrame) -> DataFrame:
+def _thinned(reports: DataFrame, tasks: int) -> DataFrame:
+    """A few reports for each record and load, among which is the winning one."""
+    stretches = reports.withColumn("stretch", floor_div(F.monotonically_increasing_id(), _STRETCH_ROWS))
+    return newest_reports(stretches.repartition(tasks, KEY, "load_no", "stretch"), "load_no", "stretch").drop("stretch")
+
+
+def _states_after_loads(known: DataFrame, loaded: DataFrame, tasks: int) -> DataFrame:
     """A record's state after each new load, with the ``event`` if its lowness changed."""
-    # A record has its known state and one row per load here.
-    in_turn = Window.partitionBy(KEY).orderBy("is_new", "load_no")
+    # A record has its known state and a few rows per load here. The last row of a load has seen them all.
+    in_turn, turn = Window.partitionBy("_hash", KEY).orderBy("is_new", "load_no"), F.struct("is_new", "load_no")
     steps = known.withColumn("is_new", F.lit(False)).unionByName(loaded.withColumn("is_new", F.lit(True)))
+    steps = steps.repartition(tasks, KEY).withColumn("_hash", sort_hash([KEY]))
     state = F.max(F.struct(*PRECEDENCE)).over(in_turn.rowsBetween(Window.unboundedPreceding, 0))
-    states = steps.select(KEY, "load_no", "is_new", state.alias("state")).select("*", "state.*")
+    ends_load = ~F.lead(turn).over(in_turn).eqNullSafe(turn)
+    states = steps.withColumns({"state": state, "ends_load": ends_load}).where("ends_load")
+    states = states.select("_hash", KEY, "load_no", "is_new", "state.*")
 
     is_low = F.col("available_stock") <= F.col("reorder_level")
     was_low = F.lag(is_low, default=False).over(in_turn)
@@ -221,4 +236,4 @@ def _states_after_loads(known: DataFrame, loaded: DataFrame) -> DataFrame:
         .when(was_low & ~is_low, "cleared")
     )
     is_last = F.lead("load_no").over(in_turn).isNull()
-    return states.withColumns({"event": event, "is_last": is_last}).where("is_new").drop("state")
+    return states.withColumns({"event": event, "is_last": is_last}).where("is_new").drop("_hash")

@@ -11,15 +11,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stockroom import storage
+from stockroom.functions.planning import TASK_ROWS_SETTING
 from stockroom.jobs import all_jobs
 from stockroom.plans.ingest.feeds import inventory_quarantine
 from stockroom.schema import FEED_COLUMNS
+from stockroom.session import configure
 from stockroom.sinks.table import AppendLog, VersionedTable
 from stockroom.sql import statement_for
 from stockroom.streaming.carts import AddActivity, CartTotals, CartVisits
 from stockroom.streaming.inventory import DeliveryIntake, FeedQuality, LiveCollection, ReorderAlerts
 from stockroom.streaming.replay import replay_loads, replay_table
-from tests.support import assert_same, feed_of, query, rows_of, table_of, utc
+from tests.support import assert_same, feed_of, query, rows_of, table_of, utc, widest_stage
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 ADDS = "add_id bigint, cart_id bigint, product_id string, added_at timestamp"
@@ -220,6 +222,21 @@ def test_loads_landed_before_a_stop_are_not_landed_again(spark, tmp_path):
     assert rows_of(landed.select("load_no")) == [(load,) for load in loads]
 
 
+def test_a_batch_of_alerts_takes_tasks_by_its_rows_and_only_a_loads_newest_report_counts(spark, tmp_path):
+    session = configure(spark.newSession())
+    session.conf.set(TASK_ROWS_SETTING, "2")
+    rows = [
+        {"load_no": load, "last_updated": f"2026-01-0{load}T10:{at:02d}:00Z", "available_stock": "09"[(load + at) % 2]}
+        for load in (1, 2)
+        for at in range(40)
+    ]
+    batch = storage.materialize(feed_of(session, *rows).repartition(5), "batch")
+    job = ReorderAlerts(session, str(tmp_path))
+    assert widest_stage(session, lambda: job.process(batch, 0)) >= 40
+    assert rows_of(job.alerts.read().select("load_no", "event")) == [(1, "raised"), (2, "cleared")]
+    assert rows_of(job.states.read().select("load_no", "updated_at")) == [(2, utc("2026-01-02T10:39:00"))]
+
+
 def test_a_load_that_arrives_in_parts_is_refused(spark, tmp_path):
     job = ReorderAlerts(spark, str(tmp_path))
     job.process(feed_of(spark, {"available_stock": "0"}), 0)
