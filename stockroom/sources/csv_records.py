@@ -35,6 +35,11 @@ MAX_BROADCAST_SPLITS = 1_000_000
 _SPLIT = ["file_id", "_split"]
 # Whether a line or a split ends inside a quoted cell: if it starts outside one, and if it starts inside.
 _ENDS_INSIDE = ["_from_outside", "_from_inside"]
+# ``delimited.leaves_quote_open`` from those two states, for Arrow's matcher, which reads each byte once.
+_QUOTED_TEXT = r'(?:[^"]|"")*'
+_PLAIN_TEXT = r'(?:[^",][^,]*)?'
+_OPENS_CELL = rf'(?:(?:"{_QUOTED_TEXT}")?{_PLAIN_TEXT},)*"{_QUOTED_TEXT}'
+_ENDING_INSIDE = rf"^{_OPENS_CELL}\z", rf'^{_QUOTED_TEXT}(?:"{_PLAIN_TEXT},{_OPENS_CELL})?\z'
 
 
 class MixedHeadersError(ValueError):
@@ -60,12 +65,7 @@ def whole_records(lines: DataFrame, max_bytes: int = MAX_RECORD_BYTES) -> DataFr
     """
     ship_library(lines.sparkSession)
     line = F.col("line")
-    marked = lines.select(
-        "*",
-        F.col("position.file_block_start").alias("_split"),
-        delimited.leaves_quote_open(line).alias("_from_outside"),
-        (~line.contains('"') | delimited.leaves_quote_open(F.concat(F.lit('"'), line))).alias("_from_inside"),
-    )
+    marked = lines.withColumn("_split", F.col("position.file_block_start"))
     midway, count = storage.materialize_counted(_splits_starting_inside(marked), "splits")
     if count <= MAX_BROADCAST_SPLITS:
         marked = marked.join(F.broadcast(midway), _SPLIT, "left")
@@ -95,8 +95,8 @@ def as_table(records: DataFrame, *keep: str) -> DataFrame:
     As in Spark's own reader, blank lines are skipped, empty and absent cells are null, and surplus ones are
     dropped. A broken record has no cells, but its text in ``_corrupt_record``.
     """
+    headers = first_records(records).where(F.isnotnull("header"))
     records = records.where(F.col("line").rlike(r"\S"))
-    headers = records.groupBy("file_id").agg(F.min(F.struct("position", "line")).alias("header"))
     headers = storage.materialize(headers.withColumn("names", delimited.cells(F.col("header.line"))), "headers")
     layouts = headers.groupBy(F.transform("names", lambda name: F.lower(name))).agg(F.max("names")).take(2)
     if len(layouts) > 1:
@@ -122,8 +122,8 @@ def _without_ending(line: Column) -> Column:
 
 def _splits_starting_inside(marked: DataFrame) -> DataFrame:
     """The prefix scan. It is that of ``_inside_after``, over one row per split."""
-    flags = marked.select(*_SPLIT, *_ENDS_INSIDE)
-    splits = flags.mapInArrow(_summarize_splits, flags.schema.toNullable())
+    summary = marked.select(*_SPLIT, *(F.lit(False).alias(name) for name in _ENDS_INSIDE)).schema.toNullable()
+    splits = marked.select(*_SPLIT, "line").mapInArrow(_summarize_splits, summary)
     from_outside, from_inside = map(F.col, _ENDS_INSIDE)
     before = Window.partitionBy("file_id").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(before) % 2 == 1)
@@ -132,11 +132,16 @@ def _splits_starting_inside(marked: DataFrame) -> DataFrame:
     return splits.select(*_SPLIT, starts_inside.alias("_starts_inside")).where("_starts_inside")
 
 
-def _inside_after(lines: pa.RecordBatch, starts_inside: bool) -> np.ndarray:
+def _ends_inside(lines: pa.RecordBatch) -> list[np.ndarray]:
+    """The two ``_ENDS_INSIDE`` of each line. Bytes are matched, so text that isn't UTF-8 does no harm."""
+    raw = lines["line"].cast(pa.large_binary())
+    return [pc.match_substring_regex(raw, pattern).to_numpy(zero_copy_only=False) for pattern in _ENDING_INSIDE]
+
+
+def _inside_after(from_outside: np.ndarray, from_inside: np.ndarray, starts_inside: bool) -> np.ndarray:
     """The state after each line. A line keeps the state, flips it, or settles it whatever it was."""
-    from_outside, from_inside = (lines[name].to_numpy(zero_copy_only=False) for name in _ENDS_INSIDE)
     flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
-    settled_at = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(lines)), -1))
+    settled_at = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(flipped)), -1))
     return np.where(settled_at >= 0, (from_outside ^ flipped)[settled_at], starts_inside) ^ flipped
 
 
@@ -156,8 +161,8 @@ def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterat
 def _summarize_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for split, parts in _by_split(batches):
         states = False, True
-        for lines in parts:
-            states = [_inside_after(lines, state)[-1] for state in states]
+        for ends_inside in map(_ends_inside, parts):
+            states = [_inside_after(*ends_inside, state)[-1] for state in states]
         yield pa.record_batch([[value] for value in (*split, *states)], [*_SPLIT, *_ENDS_INSIDE])
 
 
@@ -166,7 +171,7 @@ def _join_lines(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator
         is_inside = None
         for lines in parts:
             was_inside = lines["_starts_inside"][0].is_valid if is_inside is None else is_inside
-            states = _inside_after(lines, was_inside)
+            states = _inside_after(*_ends_inside(lines), was_inside)
             is_inside = states[-1]
             bounds = np.concatenate([[0], np.flatnonzero(~states[:-1]) + 1, [len(lines)]])
             first_lines = lines.drop_columns("line").take(bounds[:-1])

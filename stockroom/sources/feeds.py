@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -123,10 +123,10 @@ def read_feed(
         return synthetic_feed(spark, synthetic_records)
     location = locate(spark, source, fetch)
     if source.format == "csv" and location.is_in_parts:
-        return csv_records.as_table(location.records())
+        return _parsed_once(spark, location.records)
     if source.format == "csv" and csv_records.spans_lines(location.load("text"), "value"):
         lines = location.lines()
-        return csv_records.as_table(csv_records.whole_records(lines), *lines.drop(*_LINE_COLUMNS).columns)
+        return _parsed_once(spark, lambda: csv_records.whole_records(lines), *lines.drop(*_LINE_COLUMNS).columns)
     return location.load(source.format, **READ_OPTIONS[source.format])
 
 
@@ -162,6 +162,12 @@ def file_location(source: Source) -> str:
     return f"file://{os.path.expanduser(source.uri)}" if source.uri.startswith("~") else source.uri
 
 
+def _parsed_once(spark: SparkSession, records: Callable[[], DataFrame], *keep: str) -> DataFrame:
+    """The cells of CSV records as a stored table, as jobs read a feed several times. The records aren't kept."""
+    with storage.passing_tables(spark):
+        return storage.store(csv_records.as_table(records(), *keep), storage.scratch_folder(spark, "cells"), spark)
+
+
 def _download(spark: SparkSession, source: Source, fetch: remote.Fetcher | WebClient) -> Location:
     uri, staging_dir = source.uri, storage.scratch_folder(spark, "download")
     is_plain_text = source.format != "parquet" and not source.logged_uri.lower().endswith(_COMPRESSED)

@@ -6,6 +6,7 @@ import random
 import re
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +120,16 @@ def test_headers_are_found_without_sorting_the_records(spark, tmp_path, monkeypa
     layouts = deliveries.csv_layouts(locate(spark, Source.resolve(str(tmp_path), "csv")).records())
     assert "SortAggregate" not in physical_plan(layouts)
     assert rows_of(layouts.select("places")) == [(list(range(9)),)]
+
+
+def test_a_line_ends_inside_a_cell_from_either_state_exactly_when_pythons_reader_goes_on():
+    lines = ["".join(letters) for length in range(10) for letters in product('",é', repeat=length)]
+    for opening, found in zip(("", '"'), csv_records._ends_inside(pa.record_batch({"line": lines}))):
+        assert found.tolist() == [len(list(csv.reader([f"{opening}{line}\n", "next\n"]))) == 1 for line in lines]
+
+
+def test_records_that_span_lines_are_not_parsed_again_by_each_reader(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text('n,note\n1,"two\nlines"\n')
+    feed = read_feed(spark, Source.resolve(str(tmp_path), "csv"))
+    assert "regexp_extract_all" not in physical_plan(feed)
+    assert rows_of(feed) == [("1", "two\nlines", None)]
